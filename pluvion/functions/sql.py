@@ -54,6 +54,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def nullable_double(value: float | None) -> str:
+    """A double literal, or a null of that type."""
+    return "CAST(NULL AS DOUBLE)" if value is None else double(value)
+
+
 def date_literal(date: datetime.date | str) -> str:
     """A date literal; text must be a real date in ISO form."""
     return f"DATE '{datetime.date.fromisoformat(str(date))}'"

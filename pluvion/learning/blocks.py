@@ -1,0 +1,152 @@
+"""Training rows packed into blocks of NumPy arrays, and the passes that learners make over them.
+
+Learners read the same rows tens or hundreds of times. Packing them once spares every pass the conversion
+from Spark rows. Blocks are checkpointed as well as cached, so losing an executor costs only a re-read.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import add, itemgetter
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
+
+from pluvion.session import expose_package, materialize, task_count
+
+Block = dict[str, np.ndarray]
+Pairs = Iterable[tuple[int, Any]]
+
+BLOCK_BYTES = 16 << 20
+
+# Partial sums up to this size in total are fetched directly; larger ones are added up by a shuffle.
+DIRECT_SUM_BYTES = 24 << 20
+
+# The most partial sums of one key that a single task adds up.
+FAN_IN = 256
+
+_PAIR_SCHEMA = StructType().add("key", LongType()).add("source", LongType()).add("value", BinaryType())
+_BATCH_BYTES = 1 << 20
+
+
+class Blocks:
+    """A cached DataFrame with one block of rows in each of its rows."""
+
+    def __init__(self, frame: DataFrame):
+        stored = materialize(frame)
+        self.n_tasks = stored.rdd.getNumPartitions()
+        self._frame = stored.persist()
+
+    @classmethod
+    def pack(cls, rows: DataFrame, to_block: Callable[[pa.Table], Block]) -> Blocks:
+        """Cut each partition into blocks of bounded size."""
+
+        def blocks(batches: Iterator[pa.RecordBatch]) -> Pairs:
+            for run in _in_runs(batches, lambda batch: batch.nbytes, BLOCK_BYTES):
+                yield 0, to_block(pa.Table.from_batches(run))
+
+        expose_package()
+        return cls(rows.mapInArrow(lambda batches: _encoded(blocks(batches)), _PAIR_SCHEMA))
+
+    def map(self, change: Callable[[Block], Block]) -> Blocks:
+        """New blocks computed from these."""
+        return Blocks(_each_task(self._frame, lambda pairs: ((key, change(block)) for key, block in pairs)))
+
+    def sum_by_key(
+        self, emit: Callable[[Block], Pairs], task_bytes: int, finish: Callable[[int, np.ndarray], Any] | None = None
+    ) -> dict[int, Any]:
+        """Add up the arrays that ``emit`` gives for each key, and ``finish`` each total.
+
+        Every task adds up its own blocks first, to about ``task_bytes``, so the traffic does not grow with
+        the rows. The sums are always taken in task order and are therefore repeatable to the last bit.
+        """
+        finish = finish or (lambda _, total: total)
+
+        def task_sums(pairs: Pairs) -> Pairs:
+            sums = {}
+            for _, block in pairs:
+                for key, part in emit(block):
+                    sums[key] = sums[key] + part if key in sums else part
+            return sums.items()
+
+        def finished(pairs: Pairs) -> Pairs:
+            return ((key, finish(key, total)) for key, total in _added(pairs))
+
+        partial, n_sources = _each_task(self._frame, task_sums), self.n_tasks
+        if n_sources * task_bytes <= DIRECT_SUM_BYTES:
+            return dict(finished(_fetched(partial)))
+        while n_sources > FAN_IN:
+            n_sources = math.ceil(n_sources / FAN_IN)
+            partial = _each_task(_by_key(partial, F.expr(f"pmod(hash(source), {n_sources})")), _added)
+        return dict(_fetched(_each_task(_by_key(partial), finished)))
+
+    def gather_by_key(self, emit: Callable[[Block], Pairs], finish: Callable[[int, list], Any]) -> dict[int, Any]:
+        """Shuffle together the pieces that ``emit`` gives for each key; the caller bounds the size of a key."""
+
+        def finished(pairs: Pairs) -> Pairs:
+            return ((key, finish(key, [piece for _, piece in run])) for key, run in groupby(pairs, itemgetter(0)))
+
+        pieces = _each_task(self._frame, lambda pairs: (piece for _, block in pairs for piece in emit(block)))
+        return dict(_fetched(_each_task(_by_key(pieces), finished)))
+
+    def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Ordinary rows computed from the blocks."""
+        return self._frame.mapInArrow(
+            lambda batches: (rows for _, block in _decoded(batches) for rows in emit(block)), schema
+        )
+
+    def release(self) -> None:
+        """Give back the cache."""
+        self._frame.unpersist()
+
+
+def _each_task(frame: DataFrame, work: Callable[[Pairs], Pairs]) -> DataFrame:
+    return frame.mapInArrow(lambda batches: _encoded(work(_decoded(batches))), _PAIR_SCHEMA)
+
+
+def _by_key(frame: DataFrame, *salt) -> DataFrame:
+    return frame.repartition(task_count(frame.sparkSession), "key", *salt).sortWithinPartitions("key", "source")
+
+
+def _added(pairs: Pairs) -> Pairs:
+    return ((key, reduce(add, (part for _, part in run))) for key, run in groupby(pairs, itemgetter(0)))
+
+
+def _fetched(frame: DataFrame) -> Pairs:
+    return _decoded(frame.toArrow().sort_by([("key", "ascending"), ("source", "ascending")]).to_batches())
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Pairs:
+    for batch in batches:
+        for key, value in zip(batch["key"].to_pylist(), batch["value"], strict=True):
+            yield key, pickle.loads(value.as_buffer())
+
+
+def _encoded(pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    source = TaskContext.get().partitionId()
+    pickled = ((key, pickle.dumps(value, pickle.HIGHEST_PROTOCOL)) for key, value in pairs)
+    for run in _in_runs(pickled, lambda pair: len(pair[1]), _BATCH_BYTES):
+        keys, values = zip(*run, strict=True)
+        columns = [pa.array(keys, pa.int64()), pa.array([source] * len(run), pa.int64()), pa.array(values, pa.binary())]
+        yield pa.record_batch(columns, _PAIR_SCHEMA.names)
+
+
+def _in_runs(items: Iterable, size_of: Callable[[Any], int], run_size: int) -> Iterator[list]:
+    run, size = [], 0
+    for item in items:
+        run.append(item)
+        size += size_of(item)
+        if size >= run_size:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run

@@ -7,6 +7,7 @@ with a ``prob_rain``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pluvion.operators.metrics import merged_counts
 from pluvion.operators.ordering import slice_count
 from pluvion.session import expose_package
 
+VARIANTS = {"raw": "prob_rain", "calibrated": "calibrated_prob"}
 MAX_MODELS = 100_000
 
 _STEP_SCHEMA = "model_name string, low double, high double, n_wet bigint, n bigint"
@@ -105,9 +107,16 @@ def apply_sigmoid(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return project(fitted, *rows.columns, calibrated_prob=sigmoid("intercept + slope * prob_rain"))
 
 
-def method(kind: str) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame, DataFrame], DataFrame]]:
-    """The fit and apply functions of a kind of calibration."""
-    methods = {"isotonic": (fit_isotonic, apply_isotonic), "sigmoid": (fit_sigmoid, apply_sigmoid)}
+class Method(NamedTuple):
+    """How a kind of calibration is fitted, and how the fitted table is applied to rows."""
+
+    fit: Callable[[DataFrame], DataFrame]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def method(kind: str) -> Method:
+    """The calibration of that kind."""
+    methods = {"isotonic": Method(fit_isotonic, apply_isotonic), "sigmoid": Method(fit_sigmoid, apply_sigmoid)}
     if kind not in methods:
         raise ValueError(f"Unknown calibration {kind!r}; choose from {', '.join(methods)}")
     return methods[kind]
@@ -115,7 +124,7 @@ def method(kind: str) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataF
 
 def both_variants(calibrated_counts: DataFrame) -> DataFrame:
     """Outcome counts by ``model_name`` and ``variant_name``: 'raw' and 'calibrated'."""
-    variants = stack({"raw": ["prob_rain"], "calibrated": ["calibrated_prob"]}, ("variant_name", "prob_rain"))
+    variants = stack({name: [column] for name, column in VARIANTS.items()}, ("variant_name", "prob_rain"))
     stacked = calibrated_counts.selectExpr("model_name", "n_wet", "n_dry", variants)
     return merged_counts(stacked, ["model_name", "variant_name"])
 

@@ -1,0 +1,137 @@
+"""Training recurrent networks by parameter averaging (McDonald et al., 2010).
+
+In an epoch every task runs mini-batch Adam on its own rows from the shared weights, and Spark averages
+the results. All folds and candidates share the epoch's pass and the validation pass after it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from pluvion.learning.blocks import Block
+from pluvion.learning.examples import RAIN, TEMPERATURE, Examples, Subset
+from pluvion.learning.ranking import Scoring, measure_scorings
+from pluvion.models.recurrent import Architecture, RecurrentModel
+from pluvion.models.trees import logistic
+
+N_EPOCHS = 10
+PATIENCE = 5
+
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+
+
+@dataclass(frozen=True)
+class NetworkFit:
+    """One network to be trained."""
+
+    subset: Subset
+    architecture: Architecture
+    learning_rate: float
+    batch_size: int
+    wet_weight: float
+
+
+@dataclass(frozen=True)
+class BestEpoch:
+    """A network as it was after the epoch with the highest validation ROC-AUC."""
+
+    model: RecurrentModel
+    roc_auc: float | None
+    epoch_no: int
+
+
+def train_networks(
+    examples: Examples, fits: Sequence[NetworkFit], temp_feature: str, n_epochs: int = N_EPOCHS
+) -> list[BestEpoch]:
+    """Train the networks together; one that has not improved for five epochs drops out.
+
+    The temperature target is scaled like the input ``temp_feature``.
+    """
+    models = {key: _initial(examples, fit, temp_feature) for key, fit in enumerate(fits)}
+    # Adam's state of a network: weights, mean gradient, mean squared gradient, and the steps taken.
+    states = {key: np.pad(model.weights, (0, 2 * len(model.weights) + 1)) for key, model in models.items()}
+    best: dict[int, BestEpoch] = {}
+    for epoch_no in range(1, n_epochs + 1):
+        states = _epoch(examples, fits, models, states, epoch_no)
+        models = {key: replace(models[key], weights=state[: len(state) // 3]) for key, state in states.items()}
+        for key, auc in _validation_aucs(examples, fits, models).items():
+            if key not in best or (auc or 0) > (best[key].roc_auc or 0):
+                best[key] = BestEpoch(models[key], auc, epoch_no)
+            elif epoch_no - best[key].epoch_no >= PATIENCE:
+                del states[key]
+        if not states:
+            break
+    return [best[key] for key in range(len(fits))]
+
+
+def _initial(examples: Examples, fit: NetworkFit, temp_feature: str) -> RecurrentModel:
+    generator = np.random.default_rng(examples.seed)
+    weights = [generator.uniform(-1, 1, rows * columns) / np.sqrt(columns) for rows, columns in fit.architecture.shapes]
+    scaling = np.array(examples.scaling[fit.subset])
+    temp_scaling = scaling[:, examples.layout.features.index(temp_feature)].copy()
+    return RecurrentModel(fit.architecture, np.concatenate(weights, dtype=np.float32), *scaling, temp_scaling)
+
+
+def _epoch(
+    examples: Examples,
+    fits: Sequence[NetworkFit],
+    models: dict[int, RecurrentModel],
+    states: dict[int, np.ndarray],
+    epoch_no: int,
+) -> dict[int, np.ndarray]:
+    """The states after one more epoch: the mean of where each block left them, weighted by its rows."""
+    layout, sizes = examples.layout, [examples.size(fit.subset.train)[0] for fit in fits]
+    scalers = {key: replace(models[key], weights=np.zeros(0, np.float32)) for key in states}
+
+    def emit(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+        for key in states:
+            rows, x = layout.select(block, fits[key].subset, fits[key].subset.train)
+            if len(rows):
+                generator = np.random.default_rng([epoch_no, block["draw"].view(np.uint64)[0]])
+                targets = block[RAIN][rows], block[TEMPERATURE][rows]
+                # A task's copy of the states carries over from one of its blocks to the next.
+                states[key] = _descend(fits[key], scalers[key], states[key], x, *targets, generator)
+                yield key, states[key] * np.float32(len(rows) / sizes[key])
+
+    return examples.blocks.sum_by_key(emit, sum(state.nbytes for state in states.values()))
+
+
+def _descend(
+    fit: NetworkFit,
+    scaler: RecurrentModel,
+    state: np.ndarray,
+    x: np.ndarray,
+    labels: np.ndarray,
+    maxima: np.ndarray,
+    generator: np.random.Generator,
+) -> np.ndarray:
+    """Adam over shuffled mini-batches, on weighted cross-entropy for rain plus squared error for temperature."""
+    state, steps, temps = state.copy(), scaler.steps(x), (maxima - scaler.temp_scaling[0]) / scaler.temp_scaling[1]
+    weights, mean, square = state[:-1].reshape(3, -1)
+    for batch in np.array_split(generator.permutation(len(labels)), max(1, round(len(labels) / fit.batch_size))):
+        (log_odds, temp), gradient_of = fit.architecture.run(weights, steps.take(batch, axis=2), generator)
+        rain_error = np.where(labels[batch], fit.wet_weight, 1) * (logistic(log_odds.astype(float)) - labels[batch])
+        gradient = gradient_of(np.array([rain_error, 2 * (temp - temps[batch])], np.float32) / len(batch))
+        state[-1] += 1
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        unbiased_rate = fit.learning_rate * (1 - _SQUARE_DECAY ** state[-1]) ** 0.5 / (1 - _MEAN_DECAY ** state[-1])
+        weights -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+    return state
+
+
+def _validation_aucs(
+    examples: Examples, fits: Sequence[NetworkFit], models: dict[int, RecurrentModel]
+) -> dict[int, float | None]:
+    layout = examples.layout
+
+    def score(block: Block) -> Iterator[Scoring]:
+        for key, model in models.items():
+            rows, x = layout.select(block, fits[key].subset, fits[key].subset.validate)
+            yield key, model.outputs(x)[0], block[RAIN][rows]
+
+    measured = measure_scorings(examples.blocks, score, examples.n_rows)
+    return {key: measured.get(key, {}).get("roc_auc") for key in models}

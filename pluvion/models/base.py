@@ -7,15 +7,18 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# How a raw score becomes the prediction: it is log-odds, it is a share already, or it is a temperature.
+LOGISTIC, SHARE, IDENTITY = "logistic", "share", "identity"
+
 
 class MissingModelError(LookupError):
     """No saved model has the requested name."""
 
 
 class Model(Protocol):
-    """A fitted model. A classifier predicts the chance of rain, any other model a temperature."""
+    """A fitted model of the chance of rain or of a temperature."""
 
-    is_classifier: bool
+    link: str
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvion.functions.sql import double, schema_text, sigmoid
+from pluvion.models.base import LOGISTIC
 from pluvion.operators.bounded import small_table
 from pluvion.sources.tables import TABLE_TYPES
 
@@ -35,7 +36,7 @@ class LinearModel:
 
     intercept: Term
     terms: tuple[Term, ...]
-    is_classifier: bool
+    link: str
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -53,6 +54,18 @@ class LinearModel:
     def prediction(self) -> Column:
         return F.expr(self._linked(self.raw_score()))
 
+    def prediction_of(self, vector: str, features: Sequence[str]) -> Column:
+        """The prediction from an array of the named features, where null counts as 0.
+
+        With over a hundred terms this is much quicker to plan and compile than a sum that is written out.
+        """
+        slopes = {term.feature: self.intercept.spread * term.weight / term.spread for term in self.terms}
+        offset = self.intercept.center + self.intercept.spread * self.intercept.weight
+        offset -= sum(slopes[term.feature] * term.center for term in self.terms)
+        ordered = ", ".join(double(slopes.get(name, 0)) for name in features)
+        products = f"zip_with({vector}, array({ordered}), (x, slope) -> x * slope)"
+        return F.expr(self._linked(f"aggregate({products}, {double(offset)}, (sum, part) -> sum + coalesce(part, 0D))"))
+
     def curve(self, paths: Mapping[str, str]) -> Column:
         points = f"arrays_zip({', '.join(paths.values())})"
         point_type = f"array<struct<{', '.join(f'{feature}: double' for feature in paths)}>>"
@@ -64,7 +77,7 @@ class LinearModel:
         return small_table(spark, records, schema_text(TABLE_TYPES["model_terms"]))
 
     def _linked(self, score: str) -> str:
-        return sigmoid(score) if self.is_classifier else score
+        return sigmoid(score) if self.link == LOGISTIC else score
 
 
 def _sum_of(summands: list[str]) -> str:

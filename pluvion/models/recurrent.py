@@ -1,0 +1,151 @@
+"""Small recurrent networks that read a history and predict both rain and temperature."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pluvion.models.base import MissingModelError
+from pluvion.models.trees import logistic
+from pluvion.session import expose_package
+from pluvion.sources import files
+
+DENSE_SIZE = 64
+DROPOUT = 0.2
+
+_ROWS_PER_CHUNK = 512
+
+
+def _plain_cell(z: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable]:
+    return np.maximum(z, 0), memory, lambda d_state, d_memory: (d_state * (z > 0), d_memory)
+
+
+def _gated_cell(z: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable]:
+    gates = z.reshape(4, *memory.shape)
+    (admit, keep, show), proposal = 0.5 * np.tanh(0.5 * gates[:3]) + 0.5, np.tanh(gates[3])
+    updated = keep * memory + admit * proposal
+    squashed = np.tanh(updated)
+
+    def back(d_state: np.ndarray, d_memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        d_updated = d_memory + d_state * show * (1 - squashed * squashed)
+        d_admitted, d_kept = d_updated * admit, d_updated * keep
+        d_gates = [d_admitted * proposal * (1 - admit), d_kept * memory * (1 - keep), d_state * squashed * show * (1 - show)]
+        return np.vstack([*d_gates, d_admitted * (1 - proposal * proposal)]), d_kept
+
+    return show * squashed, updated, back
+
+
+# For each kind of cell: its step, which also returns the step's derivative, and its weight rows per unit.
+CELLS = {"rnn": (_plain_cell, 1), "lstm": (_gated_cell, 4)}
+
+
+class Architecture(NamedTuple):
+    """Recurrent layers, a dense layer on the last state, and two outputs: rain log-odds and scaled temperature."""
+
+    cell: str
+    n_inputs: int
+    hidden_size: int
+    n_layers: int
+
+    @property
+    def shapes(self) -> list[tuple[int, int]]:
+        """The weight matrices, each with its bias as the last column."""
+        size, rows = self.hidden_size, CELLS[self.cell][1] * self.hidden_size
+        layers = [(rows, n_inputs + size + 1) for n_inputs in [self.n_inputs] + [size] * (self.n_layers - 1)]
+        return [*layers, (DENSE_SIZE, size + 1), (2, DENSE_SIZE + 1)]
+
+    def run(self, weights: np.ndarray, steps: np.ndarray, noise: np.random.Generator | None = None):
+        """The outputs for inputs of shape (step, feature, row), and a map from their gradient to the weights'.
+
+        With ``noise``, dropout is applied between the layers.
+        """
+        pieces = np.split(weights, np.cumsum([rows * columns for rows, columns in self.shapes])[:-1])
+        *layers, dense, heads = (piece.reshape(shape) for piece, shape in zip(pieces, self.shapes, strict=True))
+        ones, zeros = np.ones((1, steps.shape[2]), weights.dtype), np.zeros((self.hidden_size, steps.shape[2]), weights.dtype)
+        tapes = []
+        for layer in layers:
+            drops = noise is not None and tapes
+            mask = (noise.random(steps.shape) >= DROPOUT) / weights.dtype.type(1 - DROPOUT) if drops else 1
+            state, memory, tape = zeros, zeros, []
+            for step in steps * mask:
+                joined = np.vstack([step, state, ones])
+                state, memory, back = CELLS[self.cell][0](layer @ joined, memory)
+                tape.append((joined, state, back))
+            steps = np.array([state for _, state, _ in tape])
+            tapes.append((layer, mask, tape))
+        last = np.vstack([steps[-1], ones])
+        shared = np.vstack([np.maximum(dense @ last, 0), ones])
+
+        def gradient(d_outputs: np.ndarray) -> np.ndarray:
+            d_dense = (heads.T @ d_outputs * (shared > 0))[:-1]
+            parts, d_steps = [d_dense @ last.T, d_outputs @ shared.T], np.zeros_like(steps)
+            d_steps[-1] = (dense.T @ d_dense)[:-1]
+            for layer, mask, tape in reversed(tapes):
+                d_state, d_memory, d_sums, d_inputs = zeros, zeros, [], []
+                for (_, _, back), d_step in zip(tape[::-1], d_steps[::-1], strict=True):
+                    d_sum, d_memory = back(d_state + d_step, d_memory)
+                    d_input, d_state, _ = np.split(layer.T @ d_sum, [-self.hidden_size - 1, -1])
+                    d_sums, d_inputs = [d_sum, *d_sums], [d_input, *d_inputs]
+                parts.insert(0, np.hstack(d_sums) @ np.hstack([joined for joined, _, _ in tape]).T)
+                d_steps = np.array(d_inputs) * mask
+            return np.concatenate([part.ravel() for part in parts])
+
+        return heads @ shared, gradient
+
+
+@dataclass(frozen=True)
+class RecurrentModel:
+    """A network with the scaling of its flattened history and of its temperature."""
+
+    architecture: Architecture
+    weights: np.ndarray
+    centers: np.ndarray
+    spreads: np.ndarray
+    temp_scaling: np.ndarray
+
+    def steps(self, x: np.ndarray) -> np.ndarray:
+        """Flattened histories, one per column, as scaled network inputs."""
+        scaled = (x - self.centers[:, None]) / self.spreads[:, None]
+        return scaled.astype(self.weights.dtype).reshape(-1, self.architecture.n_inputs, x.shape[1])
+
+    def outputs(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chance of rain and the temperature in degrees."""
+        raw = np.zeros((2, x.shape[1]))
+        for start in range(0, x.shape[1], _ROWS_PER_CHUNK):
+            chunk = slice(start, start + _ROWS_PER_CHUNK)
+            raw[:, chunk] = self.architecture.run(self.weights, self.steps(x[:, chunk]))[0]
+        return logistic(raw[0]), self.temp_scaling[0] + self.temp_scaling[1] * raw[1]
+
+    def predict(self, samples: DataFrame) -> DataFrame:
+        """Add ``prob_rain`` and ``temp_pred`` to rows with a ``history``."""
+
+        def both(histories: pa.Array) -> pa.Array:
+            x = histories.flatten().fill_null(0).to_numpy().reshape(len(histories), -1).T
+            return pa.StructArray.from_arrays(list(self.outputs(x)), ["prob_rain", "temp_pred"])
+
+        expose_package()
+        outputs = F.arrow_udf(both, "prob_rain double, temp_pred double")(F.flatten("history"))
+        return samples.withColumn("_outputs", outputs).select(*samples.columns, "_outputs.*")
+
+    def save(self, spark: SparkSession, folder: str, details: Mapping[str, Any]) -> None:
+        """Write the arrays as a one-row table, then the description that marks the model complete."""
+        arrays = {name: [values] for name, values in vars(self).items() if name != "architecture"}
+        files.write_json(spark, f"{folder}/model.json", None)
+        files.write_table(spark.createDataFrame(pa.table(arrays)), f"{folder}/arrays.parquet")
+        files.write_json(spark, f"{folder}/model.json", {"architecture": self.architecture._asdict(), "details": details})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> RecurrentModel:
+        """Read a model that ``save`` wrote."""
+        description = files.read_json(spark, f"{folder}/model.json")
+        if description is None:
+            raise MissingModelError(f"No saved network in {folder}")
+        stored = spark.read.parquet(f"{folder}/arrays.parquet").limit(1).toArrow()
+        arrays = {name: stored[name][0].values.to_numpy() for name in stored.column_names}
+        return cls(Architecture(**description["architecture"]), **arrays)

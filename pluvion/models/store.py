@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.columns import STATION_RATE
 from pluvion.functions.sql import quoted
-from pluvion.models.base import MissingModelError, Model, require_features
+from pluvion.models.base import IDENTITY, LOGISTIC, MissingModelError, Model, require_features
 from pluvion.models.linear import INTERCEPT, LinearModel, Term
 from pluvion.models.trees import MAX_NODES, NODE_COLUMNS, TreeEnsemble
 from pluvion.operators.bounded import collect_at_most
@@ -31,24 +31,24 @@ RAIN_HISTORY, TEMP_HISTORY = "rain_history", "temp_history"
 MAX_TERMS = 10_000
 
 
-def load_linear(spark: SparkSession, folder: str, name: str, is_classifier: bool = True) -> LinearModel:
+def load_linear(spark: SparkSession, folder: str, name: str, link: str = LOGISTIC) -> LinearModel:
     """Load a linear model from ``model_terms``."""
     rows = _rows_of(spark, folder, "model_terms", name).select(*Term._fields)
     terms = sorted(Term(*row) for row in collect_at_most(rows, MAX_TERMS, f"terms in model {name}"))
     intercept = next((term for term in terms if term.feature == INTERCEPT), None)
     if intercept is None:
         raise _missing(name, folder)
-    return LinearModel(intercept, tuple(term for term in terms if term is not intercept), is_classifier)
+    return LinearModel(intercept, tuple(term for term in terms if term is not intercept), link)
 
 
-def load_trees(spark: SparkSession, folder: str, name: str, is_classifier: bool = True) -> TreeEnsemble:
+def load_trees(spark: SparkSession, folder: str, name: str, link: str = LOGISTIC) -> TreeEnsemble:
     """Load a tree model from ``model_nodes``."""
     nodes = _rows_of(spark, folder, "model_nodes", name).select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow()
     if not nodes.num_rows:
         raise _missing(name, folder)
     if nodes.num_rows > MAX_NODES:
         raise ValueError(f"Model {name} has more than {MAX_NODES} nodes")
-    return TreeEnsemble(nodes, is_classifier)
+    return TreeEnsemble(nodes, link)
 
 
 def load_rain_models(spark: SparkSession, folder: str) -> dict[str, Model]:
@@ -58,7 +58,7 @@ def load_rain_models(spark: SparkSession, folder: str) -> dict[str, Model]:
 
 def load_forecasters(spark: SparkSession, folder: str) -> tuple[TreeEnsemble, TreeEnsemble]:
     """The boosted rain model and the boosted temperature model."""
-    return load_trees(spark, folder, RAIN_BOOST), load_trees(spark, folder, TEMP_BOOST, is_classifier=False)
+    return load_trees(spark, folder, RAIN_BOOST), load_trees(spark, folder, TEMP_BOOST, IDENTITY)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class TrainedModel:
             parts["station_counts"] = self.rates.counts
         files.write_json(spark, f"{folder}/model.json", None)
         in_parallel(spark, [lambda part=part: files.write_table(parts[part], table_path(folder, part)) for part in parts])
-        description = {"tables": list(parts), "is_classifier": self.model.is_classifier, "details": dict(self.details)}
+        description = {"tables": list(parts), "link": self.model.link, "details": dict(self.details)}
         files.write_json(spark, f"{folder}/model.json", description)
         return folder
 
@@ -97,7 +97,7 @@ class TrainedModel:
         load = load_trees if "model_nodes" in description["tables"] else load_linear
         has_rates = "station_counts" in description["tables"]
         rates = StationRates(spark.read.parquet(table_path(folder, "station_counts"))) if has_rates else None
-        return cls(load(spark, folder, name, description["is_classifier"]), rates, description["details"])
+        return cls(load(spark, folder, name, description["link"]), rates, description["details"])
 
     @staticmethod
     def is_saved(spark: SparkSession, models_dir: str, name: str) -> bool:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from pluvion.models.base import LOGISTIC, SHARE
 from pluvion.session import expose_package
 
 LEAF = "leaf"
@@ -39,10 +40,10 @@ class TreeEnsemble:
     compiles at a few dozen trees, and a forest has a million nodes.
     """
 
-    def __init__(self, nodes: pa.Table, is_classifier: bool):
+    def __init__(self, nodes: pa.Table, link: str):
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         names = nodes["feature"].cast(pa.string())
-        self.is_classifier = is_classifier
+        self.link = link
         self.features = tuple(sorted(set(names.unique().to_pylist()) - {LEAF}))
         self.node_no = nodes["node_no"].to_numpy()
         self.value = nodes["leaf_value"].to_numpy()
@@ -107,9 +108,12 @@ class TreeEnsemble:
         for tree in trees:
             node = self.roots[tree]
             for _ in range(self.depths[tree]):
-                node = self.left.take(node) + (cells.take(first_cell.take(node) + rows) >= self.threshold.take(node))
-            total += self.value.take(node)
+                node = self.left[node] + (cells[first_cell[node] + rows] >= self.threshold[node])
+            total += self.value[node]
         return total
 
     def _linked(self, scores: np.ndarray) -> np.ndarray:
-        return logistic(scores) if self.is_classifier else scores
+        if self.link == LOGISTIC:
+            return logistic(scores)
+        # Rounding can carry a sum of shares a hair beyond 1.
+        return np.clip(scores, 0, 1) if self.link == SHARE else scores

@@ -53,3 +53,12 @@ def modes(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 def typical_values(counts: DataFrame, group: Sequence[str], n_rows: int | None = None) -> DataFrame:
     """The median of each group of numbers and the mode of each group of texts."""
     return quantiles(counts, group, n_rows, number=0.5).unionByName(modes(counts, group), allowMissingColumns=True)
+
+
+def equal_frequency_limits(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """For each feature, the largest value of every bin but the last. A common value may fill several bins."""
+    running = running_totals(value_counts(rows, features).where("number IS NOT NULL"), ["field"], ["number"], seen="n")
+    ends_bin = f"seen < seen_total AND seen * {n_bins} DIV seen_total > (seen - n) * {n_bins} DIV seen_total"
+    # At most n_bins - 1 values of a feature end a bin.
+    found = dict(aggregate(running.where(ends_bin), ["field"], limits="sort_array(collect_list(number))").collect())
+    return {name: found.get(name, []) for name in features}

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pluvion.functions.sql import aggregate, derive, double, project, stack
-from pluvion.models.base import Model, require_features
+from pluvion.functions.sql import aggregate, derive, double, stack
+from pluvion.models.base import require_features
 from pluvion.models.linear import LinearModel
 from pluvion.models.trees import TreeEnsemble, as_matrix
-from pluvion.operators.bounded import small_table
-from pluvion.operators.metrics import classifier_metrics, outcome_counts
 from pluvion.operators.ordering import top_ranked
-from pluvion.operators.splits import SEED, shuffled
-from pluvion.session import expose_package, materialize
+from pluvion.session import expose_package
 
 # A leaf's table doubles with each feature on its path; this bounds what all tables together may hold.
 MAX_SHAPLEY_CELLS = 30_000_000
@@ -98,33 +95,6 @@ def rank_contributions(explained: DataFrame, features: Sequence[str], top: int =
     return top_ranked(summary, "mean_abs_value", "feature", top)
 
 
-def permutation_importance(rows: DataFrame, model: Model, features: Sequence[str], seed: int = SEED) -> DataFrame:
-    """The fall in exact ROC-AUC when each feature in turn is shuffled across all rows.
-
-    Two independent random orders pair every row with a donor. That one uniform permutation serves all
-    features: variant k of a row takes the donor's value of feature k and keeps the rest.
-    """
-    used = [name for name in features if name in model.features]
-    own = materialize(require_features(rows, model).select("obs_id", "label", *dict.fromkeys([*used, *model.features])))
-    donors = project(shuffled(own, [], seed + 1), "place", **{f"donor_{name}": name for name in used})
-    variants = {
-        name: f"array({', '.join([name, *(f'donor_{name}' if other == name else name for other in used)])})"
-        for name in used
-    }
-    probs = model.curve(variants) if used else F.array(model.prediction())
-    scored = shuffled(own, [], seed).join(donors, "place").select("label", F.posexplode(probs).alias("k", "prob_rain"))
-    # One row for each variant.
-    results = {row.k: row for row in classifier_metrics(outcome_counts(scored, ["k"]), ["k"]).collect()}
-    n_rows, base = (results[0].n_rows, results[0].roc_auc) if results else (0, None)
-    after = {name: results[k].roc_auc for k, name in enumerate(used, 1) if results}
-    table = small_table(
-        rows.sparkSession,
-        [(name, n_rows, base, after.get(name, base)) for name in features],
-        "feature string, n_rows bigint, base_auc double, shuffled_auc double",
-    )
-    return derive(table, auc_drop="base_auc - shuffled_auc")
-
-
 def _leaves(model: TreeEnsemble, node: int, path: dict[int, _Step]) -> Iterator[tuple[float, dict[int, _Step]]]:
     if model.is_leaf[node]:
         yield model.value[node], path

@@ -14,6 +14,7 @@ from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.distribution import HAS_VALUE, typical_values, value_counts
 from pluvion.operators.lookup import Lookup
 from pluvion.session import in_parallel, materialize, materialize_measured
+from pluvion.sources import files
 
 FILLED_FIELDS = tuple(field for field in WEATHER_FIELDS if field != "rain_tomorrow")
 MAX_MISSING_PERCENT = 40
@@ -53,6 +54,11 @@ class FillValues:
         self.by_station.table.write.mode("overwrite").parquet(f"{folder}/stations")
         self.summary().coalesce(1).write.mode("overwrite").parquet(f"{folder}/fallbacks")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether ``save`` ran to its end in this folder."""
+        return files.is_written(spark, f"{folder}/fallbacks")
+
     def summary(self) -> DataFrame:
         """The per-field figures as a table."""
         return small_table(self.by_station.table.sparkSession, self.fields.values(), _FIELD_SCHEMA)

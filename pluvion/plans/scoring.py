@@ -10,6 +10,7 @@ from pluvion.columns import MODEL_FEATURES, PREDICTION_TYPES
 from pluvion.functions.sql import aggregate, date_literal, derive, over, quoted, schema_text
 from pluvion.functions.weather import IS_LABELLED
 from pluvion.models import store
+from pluvion.models.base import IDENTITY
 from pluvion.operators import changes, metrics, prediction
 from pluvion.operators.bounded import one_row_each
 from pluvion.operators.features import scorable
@@ -174,7 +175,7 @@ def _scored_from_history(spark: SparkSession, data_dir: str, date: str) -> DataF
         spark,
         [
             lambda: store.load_linear(spark, data_dir, store.RAIN_HISTORY),
-            lambda: store.load_linear(spark, data_dir, store.TEMP_HISTORY, is_classifier=False),
+            lambda: store.load_linear(spark, data_dir, store.TEMP_HISTORY, IDENTITY),
             lambda: scorable_reports(spark, data_dir),
         ],
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.functions.sql import derive, percent_text
 from pluvion.models import store
-from pluvion.models.base import Model
+from pluvion.models.base import IDENTITY, Model
 from pluvion.operators import scenarios, whatif
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.features import scorable
@@ -19,7 +19,7 @@ from pluvion.sources.tables import Catalog, read_catalog, read_reports, read_tab
 def scenario_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each request's features and align them to the names that each saved model expects."""
     catalog, rates, models = _context(spark, data_dir)
-    models[store.TEMP_BOOST] = store.load_trees(spark, data_dir, store.TEMP_BOOST, is_classifier=False)
+    models[store.TEMP_BOOST] = store.load_trees(spark, data_dir, store.TEMP_BOOST, IDENTITY)
     requests = rates.attach_or_overall(read_table(spark, data_dir, "scenario_requests"))
     return scenarios.model_inputs(scenarios.scenario_features(requests, catalog), "request_id", models)
 
