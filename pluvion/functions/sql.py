@@ -65,8 +65,8 @@ def date_literal(date: datetime.date | str) -> str:
 
 
 def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Dollar signs are escaped too, or Spark would substitute variables in the text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def quoted_list(texts: Iterable[str]) -> str:

@@ -26,7 +26,7 @@ class StationRates:
 
     def __init__(self, counts: DataFrame):
         """``counts`` holds ``station``, ``n_labelled`` (positive) and ``n_wet``."""
-        self._lookup = Lookup(counts, ["station"])
+        self._lookup = Lookup(counts, ["station"], summed=["n_labelled", "n_wet"])
         self.counts = self._lookup.table
 
     @classmethod
@@ -36,13 +36,13 @@ class StationRates:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the rate of each row's station, null for a station that has none."""
-        joined = self._lookup.attach(rows)
+        joined = self._lookup.attach(rows, expected_rows="n_labelled")
         return derive(joined, **{STATION_RATE: "n_wet / n_labelled"}).drop("n_wet", "n_labelled")
 
     def attach_or_overall(self, rows: DataFrame) -> DataFrame:
         """Add the rate of each row's station, or the network's rate for an unknown station."""
-        overall = aggregate(self.counts, rate="try_divide(sum(n_wet), sum(n_labelled))").first().rate
-        return self.attach(rows) if overall is None else self.attach(rows).fillna(overall, [STATION_RATE])
+        overall = "try_divide({n_wet}L, {n_labelled}L)".format(**self._lookup.totals)
+        return derive(self.attach(rows), **{STATION_RATE: f"coalesce({STATION_RATE}, {overall})"})
 
 
 def out_of_fold_rates(rows: DataFrame) -> DataFrame:

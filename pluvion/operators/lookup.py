@@ -1,4 +1,4 @@
-"""Joining a per-key table to rows in which a few keys may be most of the data."""
+"""Joining a table with one row per key to rows in which a few keys may be most of the data."""
 
 from __future__ import annotations
 
@@ -8,43 +8,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from pluvion.functions.sql import derive, project
-from pluvion.session import materialize, materialize_measured, task_count
+from pluvion.functions.sql import aggregate, derive, project
+from pluvion.session import materialize_measured, min_task_rows, task_count
 
 BROADCAST_BYTES_SETTING = "spark.pluvion.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_SAMPLES_PER_TASK = 256
+
 
 class Lookup:
-    """A table with one row per key, computed once and measured, ready to be attached to other rows.
+    """A per-key table, computed once and measured, ready to be attached to other rows.
 
     Such tables grow with the network, so they are broadcast only while their measured size allows it.
-    Beyond that they are shuffled, with every heavy key salted over as many tasks as it needs.
+    Beyond that they are shuffled, with the heavy keys salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], summed: Sequence[str] = ()):
+        """The totals of the ``summed`` columns are taken in the same pass, as ``totals``."""
         self.keys = list(keys)
-        self.table, size = materialize_measured(table, f"coalesce(sum({_row_bytes(table)}), 0)")
+        sums = [f"coalesce(sum({amount}), 0)" for amount in (_row_bytes(table), *summed)]
+        self.table, size, *totals = materialize_measured(table, *sums)
+        self.totals = dict(zip(summed, totals, strict=True))
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.fits_broadcast = size <= int(limit)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to the rows, null for keys that it lacks."""
+    def attach(self, rows: DataFrame, expected_rows: str | None = None) -> DataFrame:
+        """Add the table's columns to the rows, null for keys that it lacks.
+
+        A stream cannot be sampled for heavy keys; ``expected_rows`` names a summed column that predicts them.
+        """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, "left")
-        heavy = F.broadcast(self._heavy_keys(rows))
-        salted_rows = derive(
-            rows.join(heavy, self.keys, "left"),
-            _salt=f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_salts, 1))",
-        )
-        copies = derive(self.table.join(heavy, self.keys, "left"), _salt="explode(sequence(0L, nvl(_salts, 1) - 1))")
-        return salted_rows.drop("_salts").join(copies.drop("_salts"), [*self.keys, "_salt"], "left").drop("_salt")
-
-    def _heavy_keys(self, rows: DataFrame) -> DataFrame:
-        """Keys with more than one task's share of the rows; there are fewer of them than tasks."""
-        counts, n_rows = materialize_measured(rows.groupBy(*self.keys).count(), "coalesce(sum(count), 0)")
-        share = n_rows // task_count(rows.sparkSession) + 1
-        return materialize(project(counts.where(f"count > {share}"), *self.keys, _salts=f"ceil(count / {share})"))
+        if not rows.isStreaming:
+            return salted_join(rows, self.table, self.keys, "left")
+        counts = project(self.table, *self.keys, n=expected_rows)
+        return _join_by_counts(rows, self.table, self.keys, "left", counts, self.totals[expected_rows])
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key with more than one task's share of the rows is spread over several.
+
+    A sample finds such keys. If there are none, this is a plain join.
+    """
+    n_rows, n_samples = rows.count(), _SAMPLES_PER_TASK * task_count(rows.sparkSession)
+    if n_rows <= min_task_rows(rows.sparkSession):
+        return rows.join(table, list(keys), how)
+    counts = aggregate(rows.select(*keys).sample(fraction=min(1.0, n_samples / n_rows), seed=0), keys, n="count(*)")
+    return _join_by_counts(rows, table, list(keys), how, counts, min(n_rows, n_samples))
+
+
+def _join_by_counts(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame, total: int
+) -> DataFrame:
+    # Fewer keys than there are tasks can exceed a task's share, which bounds the broadcast.
+    share = total // task_count(rows.sparkSession) + 1
+    heavy, n_heavy = materialize_measured(project(counts.where(f"n > {share}"), *keys, _salts=f"ceil(4 * n / {share})"))
+    if not n_heavy:
+        return rows.join(table, keys, how)
+    # A salt taken from the row itself sends it the same way when a task is retried.
+    identity = [column for column in rows.columns if column.endswith("_id")] or rows.columns
+    salted = derive(
+        rows.join(F.broadcast(heavy), keys, "left"), _salt=f"pmod(xxhash64({', '.join(identity)}), nvl(_salts, 1))"
+    )
+    copies = derive(table.join(F.broadcast(heavy), keys, "left"), _salt="explode(sequence(0L, nvl(_salts, 1) - 1))")
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _row_bytes(table: DataFrame) -> str:

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from pluvion.functions.sql import aggregate, derive, over, project
 from pluvion.operators.bounded import array_literal
-from pluvion.session import materialize_measured, task_count
+from pluvion.session import materialize_measured, min_task_rows, task_count
 
 SLICE = "_slice"
 IS_COPY = "_is_copy"
 
-SLICE_ROWS_SETTING = "spark.pluvion.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_384
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 128
 
@@ -60,8 +58,7 @@ class Slices:
         spark = rows.sparkSession
         keys = (*group, *order)
         n_rows = rows.count() if n_rows is None else n_rows
-        smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, n_rows // slice_count(spark))
+        slice_rows = max(min_task_rows(spark), n_rows // slice_count(spark))
         if n_rows <= slice_rows:
             return cls(keys)
         stride = max(min(SAMPLES_PER_SLICE, slice_rows), before, after)

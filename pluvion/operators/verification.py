@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pluvion.functions.sql import aggregate, derive, project
 from pluvion.functions.weather import LABEL
+from pluvion.operators.lookup import salted_join
 from pluvion.operators.prediction import ERRORS
 
 DAY_KEY = ("station", "forecast_date")
@@ -26,7 +27,7 @@ def actuals(observed: DataFrame) -> DataFrame:
 
 def matched(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
     """Every forecast whose day was reported, with the actual ``max_temp`` and ``label``."""
-    return forecasts.join(actuals(outcomes(reports)), list(DAY_KEY))
+    return salted_join(forecasts, actuals(outcomes(reports)), DAY_KEY)
 
 
 def rain_pairs(forecasts: DataFrame, reports: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_errors(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
     """Per model and date: the forecasts, how many have an actual so far, and their errors."""
     valid = derive(forecasts, prob_rain=f"IF({IS_PROBABILITY}, prob_rain, NULL)")
     return aggregate(
-        valid.join(actuals(observed), list(DAY_KEY), "left"),
+        salted_join(valid, actuals(observed), DAY_KEY, "left"),
         ["model_name", "forecast_date"],
         n_forecasts="count(*)",
         n_matched="count(obs_id)",

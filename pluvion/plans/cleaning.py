@@ -18,6 +18,8 @@ from pluvion.session import in_parallel, output_folder
 from pluvion.sources.files import write_table
 from pluvion.sources.tables import read_reports
 
+__all__ = ["approx_station_medians", "clean_observations", "cleaning_audit", "impute_from_training_period"]
+
 logger = logging.getLogger(__name__)
 
 

@@ -17,6 +17,20 @@ from pluvion.session import in_parallel, output_folder
 from pluvion.sources.files import write_table
 from pluvion.sources.tables import read_checked, read_reports
 
+__all__ = [
+    "approx_column_profile",
+    "class_balance",
+    "column_profile",
+    "describe_measures",
+    "exploration_report",
+    "histograms_by_class",
+    "max_temp_density",
+    "measure_correlations",
+    "rain_rate_by_category",
+    "rain_rate_by_period",
+    "wettest_stations",
+]
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column, ranked and banded by its share of missing values."""

@@ -17,8 +17,27 @@ from pluvion.operators.splits import N_FOLDS
 from pluvion.plans.defaults import TARGET_DATE, TRAINING_END
 from pluvion.session import output_folder, spread
 from pluvion.sources.files import write_table
-from pluvion.sources.stored import StoredTable, by_month
-from pluvion.sources.tables import read_reports, require_columns
+from pluvion.sources.stored import StoredTable, by_date
+from pluvion.sources.tables import read_reports, require_columns, table_bytes
+
+__all__ = [
+    "backfilled_lag_features",
+    "build_feature_table",
+    "calendar_features",
+    "encode_categories",
+    "feature_correlations",
+    "feature_inventory",
+    "humidity_pressure_features",
+    "interaction_features",
+    "lag_rolling_features",
+    "next_day_max_temp",
+    "out_of_fold_target_encoding",
+    "refresh_lag_features",
+    "sequence_windows",
+    "standardize_features",
+    "temperature_features",
+    "wind_features",
+]
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +86,8 @@ def refresh_lag_features(
     reports = read_reports(spark, data_dir)
     is_new = f"received_at >= TIMESTAMP_NTZ {quoted(received_from)}"
     path = f"{output_folder(spark, out_dir)}/lag_features"
-    table = StoredTable(spark, path, changes.LAG_TABLE_SCHEMA, by_month("obs_date"))
+    partition = by_date("obs_date", table_bytes(spark, data_dir, "weather_obs"))
+    table = StoredTable(spark, path, changes.LAG_TABLE_SCHEMA, partition)
     if not table.is_created:
         table.create(changes.initial_lags(reports.where(f"NOT {is_new}")))
     table.upsert(changes.changed_lags(table.read(), reports.where(is_new)), ["obs_id"])

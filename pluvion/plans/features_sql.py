@@ -36,7 +36,8 @@ ENCODED_CATEGORIES = f"""
     FROM labelled"""
 
 OUT_OF_FOLD_RATES = f"""
-    WITH {LABELLED}, folded AS (SELECT *, ((obs_date - DATE '1970-01-01') % 5)::INT AS fold_no FROM labelled)
+    WITH {LABELLED},
+    folded AS (SELECT *, (((obs_date - DATE '1970-01-01') % 5 + 5) % 5)::INT AS fold_no FROM labelled)
     SELECT obs_id, station, label, fold_no,
            (SELECT count(*) FROM folded o WHERE o.station = r.station AND o.fold_no <> r.fold_no) AS n_other,
            coalesce((SELECT avg(label) FROM folded o WHERE o.station = r.station AND o.fold_no <> r.fold_no),

@@ -12,8 +12,10 @@ from pluvion.operators.ordering import first_rows
 from pluvion.operators.profiling import violations
 from pluvion.session import in_parallel, output_folder
 from pluvion.sources.report_files import load_lines
-from pluvion.sources.stored import StoredTable, append_new, by_month
-from pluvion.sources.tables import read_catalog, read_reports, read_table
+from pluvion.sources.stored import StoredTable, append_new, by_date
+from pluvion.sources.tables import read_catalog, read_reports, read_table, table_bytes
+
+__all__ = ["ingest_weather_files", "merge_corrections", "station_directory", "validate_observations"]
 
 
 def ingest_weather_files(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +34,8 @@ def merge_corrections(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """
     folder = output_folder(spark, out_dir)
     corrections = read_table(spark, data_dir, "obs_corrections")
-    table = StoredTable(spark, f"{folder}/station_days", changes.STATION_DAY_SCHEMA, by_month("obs_date"))
+    partition = by_date("obs_date", table_bytes(spark, data_dir, "weather_obs"))
+    table = StoredTable(spark, f"{folder}/station_days", changes.STATION_DAY_SCHEMA, partition)
 
     def merge() -> None:
         if not table.is_created:

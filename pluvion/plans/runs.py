@@ -10,6 +10,8 @@ from pluvion.session import output_folder
 from pluvion.sources.metric_log import CLASSIFIER_EVALUATION, CROSS_VALIDATION, SEARCH_METHODS, TUNING, MetricLog
 from pluvion.sources.tables import read_table
 
+__all__ = ["best_tuning_method", "model_leaderboard", "record_run_metrics"]
+
 _MODEL_KEY = ("experiment", "model_name")
 
 

@@ -20,8 +20,20 @@ from pluvion.plans.features import scorable_reports, station_rates, stored_featu
 from pluvion.session import in_parallel, materialize, output_folder
 from pluvion.sources.metric_log import MetricLog, classifier_entry
 from pluvion.sources.predictions import publish_day
-from pluvion.sources.stored import StoredTable, append_new, by_month
-from pluvion.sources.tables import TABLE_TYPES, read_reports, read_table
+from pluvion.sources.stored import StoredTable, append_new, by_date
+from pluvion.sources.tables import TABLE_TYPES, read_reports, read_table, table_bytes
+
+__all__ = [
+    "approx_roc_auc",
+    "backtest_by_station",
+    "evaluate_day",
+    "evaluate_day_from_history",
+    "evaluate_saved_models",
+    "predict_day",
+    "predict_day_from_history",
+    "publish_forecasts",
+    "score_station_days",
+]
 
 
 def predict_day(
@@ -95,7 +107,8 @@ def score_station_days(
     """
     models = store.load_forecasters(spark, data_dir)
     path = f"{output_folder(spark, out_dir)}/station_predictions"
-    table = StoredTable(spark, path, schema_text(PREDICTION_TYPES), by_month("forecast_date"))
+    partition = by_date("forecast_date", table_bytes(spark, data_dir, "weather_obs"))
+    table = StoredTable(spark, path, schema_text(PREDICTION_TYPES), partition)
     reports = read_reports(spark, data_dir).where(_between("obs_date", first_date, last_date))
     rates = station_rates(spark, data_dir)
 
@@ -152,8 +165,8 @@ def publish_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str | None
     """Maintain ``published_forecasts``, in which a newly issued file replaces the earlier one for its date whole."""
     folder = output_folder(spark, out_dir)
     forecasts = read_table(spark, data_dir, "forecasts")
-    schema = schema_text(TABLE_TYPES["forecasts"])
-    table = StoredTable(spark, f"{folder}/published_forecasts", schema, by_month("forecast_date"))
+    partition = by_date("forecast_date", table_bytes(spark, data_dir, "forecasts"))
+    table = StoredTable(spark, f"{folder}/published_forecasts", schema_text(TABLE_TYPES["forecasts"]), partition)
     file_key = [*changes.FORECAST_DAY, "issued_at"]
     seen = append_new(forecasts.select(*file_key).distinct(), f"{folder}/forecast_files", file_key)
     per_day = aggregate(seen, changes.FORECAST_DAY, first_issue="min(issued_at)", n_issues="count(*)")

@@ -29,6 +29,8 @@ from pluvion.plans.training import models_folder
 from pluvion.session import in_parallel, materialize, materialize_measured, output_folder
 from pluvion.sources.files import write_table
 
+__all__ = ["compare_recurrent_networks", "train_sequence_model"]
+
 # A history as one flat array, oldest report first, and the names of its values.
 FLAT_HISTORY = "flatten(history)"
 STEP_FEATURES = [f"{name}_back{steps}" for steps in range(HISTORY_LENGTH, 0, -1) for name in SEQUENCE_FEATURES]

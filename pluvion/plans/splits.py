@@ -11,6 +11,8 @@ from pluvion.operators.encoding import labelled
 from pluvion.session import output_folder
 from pluvion.sources.tables import read_reports
 
+__all__ = ["date_split", "expanding_time_folds", "positional_split", "stratified_folds", "stratified_split"]
+
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = splits.SEED) -> DataFrame:
     """Split the labelled reports at random into 80% training and 20% test rows, keeping the class shares."""

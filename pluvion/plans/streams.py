@@ -12,9 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvion.models.store import load_forecasters
 from pluvion.plans.features import station_rates
 from pluvion.session import in_parallel, output_folder
+from pluvion.sources.tables import table_bytes
 from pluvion.streaming import views
 from pluvion.streaming.deliveries import catch_up, replay
 
+__all__ = [
+    "stream_corrections",
+    "stream_file_ingest",
+    "stream_forecast_verification",
+    "stream_monthly_rain_rates",
+    "stream_rain_scoring",
+    "stream_recent_history",
+]
+
 N_BATCHES = 3
 
 
@@ -31,7 +41,8 @@ def stream_corrections(
     spark: SparkSession, data_dir: str, *, n_batches: int = N_BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Apply corrections in whatever order they arrive, keeping the current state of every corrected day."""
-    view = views.CorrectedDays(spark, f"{output_folder(spark, out_dir)}/corrections")
+    size = table_bytes(spark, data_dir, "obs_corrections")
+    view = views.CorrectedDays(spark, f"{output_folder(spark, out_dir)}/corrections", size)
     catch_up(view.writer(replay(spark, data_dir, "obs_corrections", view.folder, n_batches)))
     return view.read()
 
@@ -40,7 +51,8 @@ def stream_monthly_rain_rates(
     spark: SparkSession, data_dir: str, *, n_batches: int = N_BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each station's monthly rain rate current as reports arrive, late ones included."""
-    view = views.MonthlyRainRates(spark, f"{output_folder(spark, out_dir)}/monthly_rain_rates")
+    size = table_bytes(spark, data_dir, "weather_obs")
+    view = views.MonthlyRainRates(spark, f"{output_folder(spark, out_dir)}/monthly_rain_rates", size)
     catch_up(view.writer(replay(spark, data_dir, "weather_obs", view.folder, n_batches)))
     return view.read()
 
@@ -75,7 +87,8 @@ def stream_forecast_verification(
     spark: SparkSession, data_dir: str, *, n_batches: int = N_BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each model's daily temperature error and rain accuracy current as forecasts and reports arrive."""
-    view = views.DailyVerification(spark, f"{output_folder(spark, out_dir)}/forecast_verification")
+    size = table_bytes(spark, data_dir, "forecasts")
+    view = views.DailyVerification(spark, f"{output_folder(spark, out_dir)}/forecast_verification", size)
     sources = ("forecasts", "weather_obs")
     streams = in_parallel(spark, [partial(replay, spark, data_dir, name, view.folder, n_batches) for name in sources])
     catch_up(view.writer(*streams))

@@ -16,6 +16,18 @@ from pluvion.session import materialize, output_folder
 from pluvion.sources.metric_log import CALIBRATION, MetricLog
 from pluvion.sources.tables import read_checked, read_reports, read_table
 
+__all__ = [
+    "calibration_curve",
+    "classification_report",
+    "forecast_sanity",
+    "isotonic_calibration",
+    "probability_scores",
+    "raw_vs_calibrated",
+    "roc_curve",
+    "sigmoid_calibration",
+    "temperature_errors",
+]
+
 _MODEL = ["model_name"]
 
 

@@ -15,6 +15,18 @@ from pluvion.session import in_parallel, materialize, output_folder, spread
 from pluvion.sources.files import write_table
 from pluvion.sources.tables import Catalog, read_catalog, read_reports, read_table
 
+__all__ = [
+    "dashboard_kpis",
+    "feature_sweeps",
+    "scenario_model_inputs",
+    "score_scenario_requests",
+    "station_rain_map",
+    "station_result_table",
+    "tornado_sensitivity",
+    "two_feature_grid",
+    "whatif_report",
+]
+
 
 def scenario_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each request's features and align them to the names that each saved model expects."""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pluvion.functions.sql import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MIN_TASK_ROWS_SETTING = "spark.pluvion.minTaskRows"
+DEFAULT_MIN_TASK_ROWS = 16_384
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; every job also works on a session made elsewhere."""
@@ -41,13 +47,16 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has to name it in ``spark.checkpoint.dir``. Only a single-machine session without that
     setting gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, folder = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _FOLDER_LOCK:
+        current = context.getCheckpointDir()
+        if folder and urlparse(folder).path.strip("./") not in (current or ""):
+            context.setCheckpointDir(folder)
+        elif current is None and (folder or context.master.startswith("local")):
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pluvion-"))
+        elif current is None:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pluvion-"))
-    return context.getCheckpointDir()
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -61,11 +70,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-    """Materialize rows and take one aggregate of them in the same pass."""
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple:
+    """The materialized rows, followed by aggregates taken in the same pass; by default their number."""
+    formulas = {f"measure{place}": formula for place, formula in enumerate(measures or ["count(*)"])}
     observation = Observation()
-    kept = materialize(rows.observe(observation, *named(measure=measure)))
-    return kept, observation.get["measure"]
+    kept = materialize(rows.observe(observation, *named(**formulas)))
+    measured = observation.get
+    return kept, *(measured[name] for name in formulas)
+
+
+def min_task_rows(spark: SparkSession) -> int:
+    """How many rows are too few to be worth dividing between tasks."""
+    return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
 
 
 def task_count(spark: SparkSession) -> int:

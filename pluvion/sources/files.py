@@ -19,6 +19,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
     rows.write.mode("overwrite").parquet(path)

@@ -18,9 +18,11 @@ PART = "part"
 MAX_PARTITIONS = 200_000
 
 
-def by_month(date: str) -> str:
-    """A partition for every calendar month, numbered like 201703."""
-    return f"year({date}) * 100 + month({date})"
+def by_date(date: str, expected_bytes: int) -> str:
+    """Partitions by day, month or year: the finest that leaves about a gigabyte in each over a decade of data."""
+    if expected_bytes >= 3650 << 30:
+        return f"year({date}) * 10000 + month({date}) * 100 + day({date})"
+    return f"year({date}) * 100 + month({date})" if expected_bytes >= 120 << 30 else f"year({date})"
 
 
 def by_hash(key: str, n_buckets: int) -> str:
@@ -47,24 +49,23 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
-        """``partition`` is the formula for a row's integer partition number."""
+        """``partition`` is the formula for a row's integer partition number; an existing table keeps its own."""
         self.spark = spark
         self._schema = f"{schema}, {PART} int"
-        self._partition = partition
+        self._layout = f"{path}/layout.json"
+        layout = files.read_json(spark, self._layout)
+        self.is_created = layout is not None
+        self._partition = layout["partition"] if layout else partition
         self._rows, self._staged, self._state = f"{path}/rows", f"{path}/staged", f"{path}/state.json"
         state = files.read_json(spark, self._state)
         if state and state["pending"]:
             self._apply_staged(state["emptied"])
 
-    @property
-    def is_created(self) -> bool:
-        """Whether a first write has been completed."""
-        return files.exists(self.spark, self._state)
-
     def create(self, rows: DataFrame) -> None:
-        """Write the table's first content."""
+        """Write the table's first content. The layout goes last and marks the table as existing."""
         self._write(derive(rows, **{PART: self._partition}), "static")
-        files.write_json(self.spark, self._state, {"pending": False})
+        files.write_json(self.spark, self._layout, {"partition": self._partition})
+        self.is_created = True
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""

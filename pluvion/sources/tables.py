@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvion.columns import MEASURES, PREDICTION_TYPES, REPORT_TYPES
 from pluvion.functions.sql import quoted_list, schema_text
 from pluvion.operators.bounded import collect_at_most
+from pluvion.sources.files import size_of
 
 _SCENARIO_TYPES = {
     "month_no": "int",
@@ -87,6 +88,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The stored size of an input table."""
+    return size_of(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
     return spark.read.schema(schema_text(TABLE_TYPES[name])).parquet(table_path(data_dir, name))

@@ -3,6 +3,7 @@
 Each class stands for one such table in a folder: ``writer`` connects a stream to it and ``read`` gives its
 present content. Reports may be months late and still count, so nothing here has a watermark. What has to be
 remembered for good is therefore kept in the tables, and in Spark's state store only where it is small.
+``expected_bytes``, the likely size of the whole stream, decides how finely a new table is partitioned.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pluvion.operators.profiling import RAIN_COUNTS, RAIN_RATE
 from pluvion.session import in_parallel, materialize
 from pluvion.sources import report_files
 from pluvion.sources.report_files import LINE_KEY
-from pluvion.sources.stored import StoredTable, by_hash, by_month
+from pluvion.sources.stored import StoredTable, by_date, by_hash
 from pluvion.streaming.deliveries import BATCH, BatchTable, for_each_batch
 
 
@@ -74,9 +75,10 @@ class LoadedFiles:
 class CorrectedDays:
     """The current state of every station day that has been corrected."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         self.folder = folder
-        self._table = StoredTable(spark, f"{folder}/station_days", changes.STATION_DAY_SCHEMA, by_month("obs_date"))
+        partition = by_date("obs_date", expected_bytes)
+        self._table = StoredTable(spark, f"{folder}/station_days", changes.STATION_DAY_SCHEMA, partition)
 
     def writer(self, corrections: DataFrame) -> DataStreamWriter:
         return for_each_batch(corrections, f"{self.folder}/checkpoint", self.apply)
@@ -96,9 +98,9 @@ class MonthlyRainRates:
     _SCHEMA = """station string, month_start date, n_rows bigint, n_labelled bigint, n_wet bigint, rate_pct double,
                  last_received timestamp_ntz"""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         self.folder = folder
-        self._table = StoredTable(spark, f"{folder}/monthly_rates", self._SCHEMA, "year(month_start)")
+        self._table = StoredTable(spark, f"{folder}/rates", self._SCHEMA, by_date("month_start", expected_bytes))
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         months = derive(reports, month_start="trunc(obs_date, 'month')")
@@ -187,11 +189,11 @@ class DailyVerification:
     _SCHEMA = """model_name string, forecast_date date, n_forecasts bigint, n_matched bigint, temp_mae double,
                  rain_accuracy double"""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         self.spark, self.folder = spark, folder
         self._forecasts = BatchTable(spark, f"{folder}/forecasts", schema_text(self._FORECAST))
         self._actuals = BatchTable(spark, f"{folder}/actuals", self._ACTUAL)
-        self._table = StoredTable(spark, f"{folder}/daily_errors", self._SCHEMA, "year(forecast_date)")
+        self._table = StoredTable(spark, f"{folder}/errors", self._SCHEMA, by_date("forecast_date", expected_bytes))
 
     def writer(self, forecasts: DataFrame, reports: DataFrame) -> DataStreamWriter:
         both = forecasts.select(*self._FORECAST).unionByName(verification.outcomes(reports), allowMissingColumns=True)

@@ -2,17 +2,55 @@
 
 from __future__ import annotations
 
-import math
+import shutil
+from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from pluvion.sources.tables import TABLE_TYPES, table_path
 
 
+def read_records(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def write_tables(folder: Path, others_from: str, **tables: Iterable[Mapping]) -> str:
+    """A data folder with the given tables, in which absent fields are null, and copies of all others."""
+    folder.mkdir(exist_ok=True)
+    for name in TABLE_TYPES:
+        source, target = table_path(others_from, name), table_path(str(folder), name)
+        if name in tables:
+            pq.write_table(pa.Table.from_pylist(list(tables[name]), pq.read_schema(source)), target)
+        else:
+            shutil.copyfile(source, target)
+    return str(folder)
+
+
+def frame(rows: DataFrame) -> pd.DataFrame:
+    """A small result as a pandas frame."""
+    return rows.toArrow().to_pandas()
+
+
+def pairwise_auc(scores, labels) -> float:
+    """ROC-AUC by its definition, from every pair of a wet and a dry row."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    wet, dry = scores[labels == 1][:, None], scores[labels == 0]
+    return float(np.mean(wet > dry) + np.mean(wet == dry) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark starts out with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
