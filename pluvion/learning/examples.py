@@ -68,16 +68,17 @@ class Fit(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Where a block keeps the features. The station rate comes last, in one version for each subset."""
+    """Where a block keeps the features. A refitted station rate comes last, in one version for each subset."""
 
     features: tuple[str, ...]
     subsets: tuple[Subset, ...]
+    refits_rates: bool
 
     def select(self, block: Block, subset: Subset, parts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """The places of the block's rows in some parts, and their features as the subset's fits see them."""
         rows = np.flatnonzero(np.isin(block["part"], parts))
         columns = np.arange(len(self.features))
-        if self.features[-1] == STATION_RATE:
+        if self.refits_rates:
             columns[-1] += self.subsets.index(subset)
         return rows, block["x"][columns].take(rows, axis=1)
 
@@ -137,10 +138,11 @@ class Examples:
         seed: int = SEED,
         vector: str | None = None,
     ):
-        """``vector`` is the formula of an array that holds the features, if they are not columns of their own."""
+        """``vector`` is the formula of an array that holds all features ready for use; nothing is then refitted."""
         self._vector = vector
         self.rows, self.seed = rows, seed
-        self.layout = Layout(tuple(features), tuple(dict.fromkeys(subsets)))
+        refits_rates = vector is None and features[-1] == STATION_RATE
+        self.layout = Layout(tuple(features), tuple(dict.fromkeys(subsets)), refits_rates)
         self._own_features = [name for name in features if name != STATION_RATE]
         self._parts = aggregate(rows, ["part"], n_rows="count(*)", n_wet="sum(label)").collect()
         self.n_rows = sum(part.n_rows for part in self._parts)
@@ -173,7 +175,7 @@ class Examples:
 
     def station_rates(self, subset: Subset) -> StationRates | None:
         """The rates that the subset's fits were trained with, if the station rate is a feature."""
-        return StationRates.fit(self.rows.where(in_parts(subset.train))) if self._has_rates else None
+        return StationRates.fit(self.rows.where(in_parts(subset.train))) if self.layout.refits_rates else None
 
     @_computed_once
     def blocks(self) -> Blocks:
@@ -203,7 +205,7 @@ class Examples:
         edges = np.full((len(self.layout.features), self.n_bins - 1), np.inf)
         for place, name in enumerate(self._own_features):
             edges[place, : len(limits[name])] = np.nextafter(limits[name], np.inf)
-        if self._has_rates:
+        if self.layout.refits_rates:
             edges[-1] = np.arange(1, self.n_bins) / self.n_bins
         return edges
 
@@ -225,17 +227,13 @@ class Examples:
         spreads = np.where(deviations > 1e-12 * np.abs(means), deviations, 1.0)
         return {subset: (means[place], spreads[place]) for place, subset in enumerate(layout.subsets)}
 
-    @property
-    def _has_rates(self) -> bool:
-        return self.layout.features[-1] == STATION_RATE
-
     @_computed_once
     def _vectors(self) -> DataFrame:
         """The rows dealt evenly to the tasks, with all features in the array ``x``."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(cores, self.n_rows // MIN_TASK_ROWS + 2), math.ceil(self.n_rows / MAX_TASK_ROWS))
         rows, values = self.rows.repartition(n_tasks, "obs_id").sortWithinPartitions("obs_id"), list(self._own_features)
-        if self._has_rates:
+        if self.layout.refits_rates:
             per_subset = (f"avg(IF({in_parts(subset.train)}, label, NULL))" for subset in self.layout.subsets)
             rates = aggregate(self.rows, ["station"], rates=f"array({', '.join(per_subset)})")
             rows = Lookup(rates, ["station"]).attach(rows)
