@@ -18,7 +18,8 @@ from pluvion.session import build_session
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions that the modules of ``pluvion.plans`` export, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
@@ -41,7 +42,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--master", help="Spark master, such as local[8]")
         command.add_argument("--result-dir", help="new folder for the returned rows; without it a few are shown")

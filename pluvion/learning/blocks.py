@@ -98,12 +98,6 @@ class Blocks:
         pieces = _each_task(self._frame, lambda pairs: (piece for _, block in pairs for piece in emit(block)))
         return dict(_fetched(_each_task(_by_key(pieces), finished)))
 
-    def to_rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """Ordinary rows computed from the blocks."""
-        return self._frame.mapInArrow(
-            lambda batches: (rows for _, block in _decoded(batches) for rows in emit(block)), schema
-        )
-
     def release(self) -> None:
         """Give back the cache."""
         self._frame.unpersist()

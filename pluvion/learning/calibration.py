@@ -92,8 +92,8 @@ def fit_sigmoid(counts: DataFrame) -> DataFrame:
             **{f"h{power}": f"sum(n * fitted * (1 - fitted) * pow(prob_rain, {power}))" for power in range(3)},
         )
         return {
-            row.model_name: Curvature(row.loss, np.array([row.g0, row.g1]), np.array([[row.h0, row.h1], [row.h1, row.h2]]))
-            for row in sums.collect()
+            name: Curvature(loss, np.array([g0, g1]), np.array([[h0, h1], [h1, h2]]))
+            for name, loss, g0, g1, h0, h1, h2 in sums.collect()
         }
 
     starts = {name: np.array([np.log((row.n_wet + 1) / (row.n_dry + 1)), 0.0]) for name, row in classes.items()}

@@ -1,0 +1,99 @@
+"""What forests and boosting share: one set of trees that serves several fits, and repeatable random draws."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+
+from pluvion.learning.blocks import Block
+from pluvion.learning.examples import Examples, Fit
+from pluvion.learning.splitting import NO_SPLIT, Tree
+from pluvion.models.trees import LEAF, TreeEnsemble
+
+MAX_DEPTH = 30
+
+
+class TreeFamily:
+    """The trees behind fits of which the smaller are part of the largest, so that only that one is grown."""
+
+    def __init__(self, examples: Examples, fits: Sequence[Fit]):
+        self.fits = fits
+        self.subset, self.settings = fits[0]
+        self.layout, self.edges, self.seed = examples.layout, examples.edges, examples.seed
+        self.n_bins = examples.n_bins
+        self.n_rows = examples.size(self.subset.train)[0]
+        self.n_trees = max(fit.settings.n_trees for fit in fits)
+        self.max_depth = max(fit.settings.max_depth for fit in fits)
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
+        self.class_weights = examples.class_weights(fits[0])
+        self.usable = self.layout.usable(self.settings)
+        self.n_tried = max(1, round(self.settings.feature_share * len(self.usable)))
+
+    def training_rows(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features, targets and random draws of the block's rows in this family's subset."""
+        members, x = self.layout.select(block, self.subset, self.subset.train)
+        return x, block[self.settings.target][members], block["draw"][members]
+
+    def sampled_rows(self, draws: np.ndarray, tree_no: int) -> np.ndarray:
+        """The rows that a tree sees. The choice follows from each row's own draw, not from where the row lies."""
+        if self.settings.row_share >= 1:
+            return np.arange(len(draws))
+        limit = np.uint64(self.settings.row_share * 2.0**64)
+        return np.flatnonzero(draws.view(np.uint64) * (_scrambled(tree_no) | 1) < limit)
+
+    def tried_columns(self, tree_no: int, node_no: np.ndarray | int = 1) -> np.ndarray:
+        """The features that a node, or each of several, may split on. The draw depends only on its address."""
+        order = _scrambled(self.seed, tree_no, np.asarray(node_no)[..., None], self.usable).argsort()
+        return self.usable[np.sort(order[..., : self.n_tried])]
+
+    def as_ensemble(self, trees: Sequence[Tree], scales: Sequence[float], max_depth: int, link: str) -> TreeEnsemble:
+        """Trees cut off at a depth, with their leaves scaled and their bins turned back into thresholds."""
+        lengths = [len(tree.left) for tree in trees]
+        nodes = {name: np.concatenate([getattr(tree, name) for tree in trees]) for name in vars(trees[0])}
+        node_no, names = nodes["node_no"].astype(np.int64), [*self.layout.features, LEAF]
+        is_leaf = (nodes["cut"] == NO_SPLIT) | (node_no >> max_depth > 0)
+        table = {
+            "tree_no": np.repeat(np.arange(len(trees)), lengths),
+            "node_no": node_no,
+            "feature": pa.array(names).take(np.where(is_leaf, names.index(LEAF), nodes["column"])),
+            "threshold": np.where(is_leaf, 0.0, self.edges[nodes["column"], np.where(is_leaf, 0, nodes["cut"])]),
+            "leaf_value": np.where(is_leaf, nodes["value"] * np.repeat(scales, lengths), 0.0),
+            "cover": nodes["size"].astype(np.float64),
+        }
+        return TreeEnsemble(pa.table(table).filter(node_no >> max_depth <= 1), link)
+
+
+def alike_but_for(fits: Sequence[Fit], *settings: str) -> Iterable[list[Fit]]:
+    """The fits in groups that differ only in the named settings."""
+    groups = defaultdict(list)
+    for fit in fits:
+        groups[fit.subset, replace(fit.settings, **dict.fromkeys(settings))].append(fit)
+    return groups.values()
+
+
+def in_waves(families: Iterable[TreeFamily], cost: Callable, budget: float) -> Iterator[list[TreeFamily]]:
+    """Runs of families whose costs stay within the budget, or single ones that exceed it."""
+    wave, spent = [], 0
+    for family in families:
+        if wave and spent + cost(family) > budget:
+            yield wave
+            wave, spent = [], 0
+        wave.append(family)
+        spent += cost(family)
+    yield wave
+
+
+def _scrambled(*numbers: np.ndarray | int) -> np.ndarray | int:
+    """A pseudo-random 64-bit number for each combination of the arguments (the SplitMix64 finaliser)."""
+    state, mask = 0, 2**64 - 1
+    for number in numbers:
+        term = number.astype(np.uint64) if isinstance(number, np.ndarray) else number
+        state = (term + state + 0x9E3779B97F4A7C15) & mask
+        state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9 & mask
+        state = (state ^ (state >> 27)) * 0x94D049BB133111EB & mask
+    return state ^ (state >> 31)

@@ -35,8 +35,13 @@ def _gated_cell(z: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarr
     def back(d_state: np.ndarray, d_memory: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         d_updated = d_memory + d_state * show * (1 - squashed * squashed)
         d_admitted, d_kept = d_updated * admit, d_updated * keep
-        d_gates = [d_admitted * proposal * (1 - admit), d_kept * memory * (1 - keep), d_state * squashed * show * (1 - show)]
-        return np.vstack([*d_gates, d_admitted * (1 - proposal * proposal)]), d_kept
+        d_gates = [
+            d_admitted * proposal * (1 - admit),
+            d_kept * memory * (1 - keep),
+            d_state * squashed * show * (1 - show),
+            d_admitted * (1 - proposal * proposal),
+        ]
+        return np.concatenate(d_gates), d_kept
 
     return show * squashed, updated, back
 
@@ -45,6 +50,31 @@ def _gated_cell(z: np.ndarray, memory: np.ndarray) -> tuple[np.ndarray, np.ndarr
 CELLS = {"rnn": (_plain_cell, 1), "lstm": (_gated_cell, 4)}
 
 
+def _unrolled(cell: str, layer: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """A layer's state after each step, and a map from their gradient to those of its weights and its inputs."""
+    advance, n_gates = CELLS[cell]
+    n_inputs, n_rows = steps.shape[1:]
+    ones, zeros = np.ones((1, n_rows), layer.dtype), np.zeros((len(layer) // n_gates, n_rows), layer.dtype)
+    memory, states, seen, backs = zeros, [zeros], [], []
+    for step in steps:
+        seen.append(np.concatenate([step, states[-1], ones]))
+        state, memory, back = advance(layer @ seen[-1], memory)
+        states.append(state)
+        backs.append(back)
+
+    def backward(d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        d_carried, d_memory, d_sums, d_steps = zeros, zeros, [], []
+        for back, d_state in zip(backs[::-1], d_states[::-1], strict=True):
+            d_sum, d_memory = back(d_state + d_carried, d_memory)
+            d_seen = layer.T @ d_sum
+            d_carried = d_seen[n_inputs:-1]
+            d_sums.insert(0, d_sum)
+            d_steps.insert(0, d_seen[:n_inputs])
+        return np.concatenate(d_sums, axis=1) @ np.concatenate(seen, axis=1).T, np.array(d_steps)
+
+    return np.array(states[1:]), backward
+
+
 class Architecture(NamedTuple):
     """Recurrent layers, a dense layer on the last state, and two outputs: rain log-odds and scaled temperature."""
 
@@ -60,40 +90,34 @@ class Architecture(NamedTuple):
         layers = [(rows, n_inputs + size + 1) for n_inputs in [self.n_inputs] + [size] * (self.n_layers - 1)]
         return [*layers, (DENSE_SIZE, size + 1), (2, DENSE_SIZE + 1)]
 
-    def run(self, weights: np.ndarray, steps: np.ndarray, noise: np.random.Generator | None = None):
+    def run(
+        self, weights: np.ndarray, steps: np.ndarray, noise: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Callable]:
         """The outputs for inputs of shape (step, feature, row), and a map from their gradient to the weights'.
 
         With ``noise``, dropout is applied between the layers.
         """
         pieces = np.split(weights, np.cumsum([rows * columns for rows, columns in self.shapes])[:-1])
         *layers, dense, heads = (piece.reshape(shape) for piece, shape in zip(pieces, self.shapes, strict=True))
-        ones, zeros = np.ones((1, steps.shape[2]), weights.dtype), np.zeros((self.hidden_size, steps.shape[2]), weights.dtype)
-        tapes = []
+        tape = []
         for layer in layers:
-            drops = noise is not None and tapes
-            mask = (noise.random(steps.shape) >= DROPOUT) / weights.dtype.type(1 - DROPOUT) if drops else 1
-            state, memory, tape = zeros, zeros, []
-            for step in steps * mask:
-                joined = np.vstack([step, state, ones])
-                state, memory, back = CELLS[self.cell][0](layer @ joined, memory)
-                tape.append((joined, state, back))
-            steps = np.array([state for _, state, _ in tape])
-            tapes.append((layer, mask, tape))
-        last = np.vstack([steps[-1], ones])
-        shared = np.vstack([np.maximum(dense @ last, 0), ones])
+            mask = 1
+            if tape and noise is not None:
+                mask = (noise.random(steps.shape) >= DROPOUT) / weights.dtype.type(1 - DROPOUT)
+            steps, backward = _unrolled(self.cell, layer, steps * mask)
+            tape.append((backward, mask))
+        ones = np.ones((1, steps.shape[2]), weights.dtype)
+        last = np.concatenate([steps[-1], ones])
+        shared = np.concatenate([np.maximum(dense @ last, 0), ones])
 
         def gradient(d_outputs: np.ndarray) -> np.ndarray:
             d_dense = (heads.T @ d_outputs * (shared > 0))[:-1]
-            parts, d_steps = [d_dense @ last.T, d_outputs @ shared.T], np.zeros_like(steps)
-            d_steps[-1] = (dense.T @ d_dense)[:-1]
-            for layer, mask, tape in reversed(tapes):
-                d_state, d_memory, d_sums, d_inputs = zeros, zeros, [], []
-                for (_, _, back), d_step in zip(tape[::-1], d_steps[::-1], strict=True):
-                    d_sum, d_memory = back(d_state + d_step, d_memory)
-                    d_input, d_state, _ = np.split(layer.T @ d_sum, [-self.hidden_size - 1, -1])
-                    d_sums, d_inputs = [d_sum, *d_sums], [d_input, *d_inputs]
-                parts.insert(0, np.hstack(d_sums) @ np.hstack([joined for joined, _, _ in tape]).T)
-                d_steps = np.array(d_inputs) * mask
+            parts, d_states = [d_dense @ last.T, d_outputs @ shared.T], np.zeros_like(steps)
+            d_states[-1] = (dense.T @ d_dense)[:-1]
+            for backward, mask in reversed(tape):
+                d_layer, d_inputs = backward(d_states)
+                parts.insert(0, d_layer)
+                d_states = d_inputs * mask
             return np.concatenate([part.ravel() for part in parts])
 
         return heads @ shared, gradient
@@ -138,7 +162,8 @@ class RecurrentModel:
         arrays = {name: [values] for name, values in vars(self).items() if name != "architecture"}
         files.write_json(spark, f"{folder}/model.json", None)
         files.write_table(spark.createDataFrame(pa.table(arrays)), f"{folder}/arrays.parquet")
-        files.write_json(spark, f"{folder}/model.json", {"architecture": self.architecture._asdict(), "details": details})
+        description = {"architecture": self.architecture._asdict(), "details": details}
+        files.write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RecurrentModel:

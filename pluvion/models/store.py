@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,7 @@ class TrainedModel:
         if self.rates:
             parts["station_counts"] = self.rates.counts
         files.write_json(spark, f"{folder}/model.json", None)
-        in_parallel(spark, [lambda part=part: files.write_table(parts[part], table_path(folder, part)) for part in parts])
+        in_parallel(spark, [partial(files.write_table, rows, table_path(folder, part)) for part, rows in parts.items()])
         description = {"tables": list(parts), "link": self.model.link, "details": dict(self.details)}
         files.write_json(spark, f"{folder}/model.json", description)
         return folder

@@ -94,7 +94,8 @@ def changed_lags(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     lead_in = first_rows(old.where("obs_date < first_new"), ["station"], history.NEWEST_FIRST, history.HISTORY_LENGTH)
     new = project(arrivals.join(overlapping, "obs_id", "left_anti"), *columns, origin="'inserted'", is_new="true")
     context, n_rows = materialize_measured(new.unionByName(overlapping).unionByName(lead_in.drop("first_new")))
-    formulas = {**history.lag_formulas(), "follows_new": history.across_preceding("max(is_new)", history.HISTORY_LENGTH)}
+    follows_new = history.across_preceding("max(is_new)", history.HISTORY_LENGTH)
+    formulas = {**history.lag_formulas(), "follows_new": follows_new}
     recomputed = history.with_history(context, formulas, slices=history.station_slices(context, n_rows))
     changed = derive(recomputed.where("is_new OR follows_new"), origin="IF(origin = 'kept', 'refreshed', origin)")
     return changed.drop("is_new", "follows_new")

@@ -122,7 +122,8 @@ def require_complete(rows: DataFrame, fields: Sequence[str]) -> None:
 
 def _by_station(typical: DataFrame) -> Lookup:
     # A station has one row per field here, so its map is small.
-    values = aggregate(typical, ["station"], fills="map_from_entries(collect_list(struct(field, struct(number, text))))")
+    entries = "collect_list(struct(field, struct(number, text)))"
+    values = aggregate(typical, ["station"], fills=f"map_from_entries({entries})")
     columns = {
         f"{field}_fill": f"fills['{field}'].{'number' if field in MEASURES else 'text'}" for field in FILLED_FIELDS
     }

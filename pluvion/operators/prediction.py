@@ -37,7 +37,8 @@ def with_each_model(rows: DataFrame, models: Mapping[str, Model], keep: Sequence
 
 def as_published(scored: DataFrame, keys: Sequence[str] = ("station", "obs_date AS forecast_date")) -> DataFrame:
     """Round the predictions for publication; the flag is decided before rounding."""
-    return project(scored, *keys, temp_pred="bround(temp_pred, 2)", prob_rain="bround(prob_rain, 4)", rain_flag=RAIN_FLAG)
+    rounded = {"temp_pred": "bround(temp_pred, 2)", "prob_rain": "bround(prob_rain, 4)"}
+    return project(scored, *keys, **rounded, rain_flag=RAIN_FLAG)
 
 
 def first_reports(reports: DataFrame) -> DataFrame:

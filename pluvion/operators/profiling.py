@@ -184,11 +184,12 @@ def rain_rates(reports: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def class_weights(rows: DataFrame) -> DataFrame:
     """The size and share of each label, and the weights that offset their imbalance."""
+    total = "sum(n_rows) OVER ()"
     return derive(
         aggregate(rows, ["label"], n_rows="count(*)"),
-        share_pct="100 * n_rows / sum(n_rows) OVER ()",
-        balanced_weight="sum(n_rows) OVER () / (2 * n_rows)",
-        sequence_weight=f"IF(label = 1, {double(SEQUENCE_WEIGHT_FACTOR)} * (sum(n_rows) OVER () - n_rows) / n_rows, 1D)",
+        share_pct=f"100 * n_rows / {total}",
+        balanced_weight=f"{total} / (2 * n_rows)",
+        sequence_weight=f"IF(label = 1, {double(SEQUENCE_WEIGHT_FACTOR)} * ({total} - n_rows) / n_rows, 1D)",
     )
 
 

@@ -35,7 +35,8 @@ def sweeps(
     """Per row and measure, the chance across the measure's range and whether it ends higher than it starts."""
     curves = _curves(rows, [key], model, {measure: _grid(catalog, measure, n_points) for measure in measures})
     trend = f"IF(probs[{n_points - 1}] > probs[0], 'up', 'down')"
-    return _points(derive(curves, trend=trend)).select(key, "feature", "point_no", "feature_value", "prob_rain", "trend")
+    points = _points(derive(curves, trend=trend))
+    return points.select(key, "feature", "point_no", "feature_value", "prob_rain", "trend")
 
 
 def two_measure_grid(
@@ -109,9 +110,8 @@ def partial_dependence(
 ) -> DataFrame:
     """The mean over all rows of their individual curves."""
     points = _points(_curves(rows, [], model, {measure: _grid(catalog, measure, n_points) for measure in measures}))
-    return aggregate(
-        points, ["feature", "point_no"], feature_value="min(feature_value)", mean_prob="avg(prob_rain)", n_rows="count(*)"
-    )
+    means = {"feature_value": "min(feature_value)", "mean_prob": "avg(prob_rain)", "n_rows": "count(*)"}
+    return aggregate(points, ["feature", "point_no"], **means)
 
 
 def _grid(catalog: Catalog, measure: str, n_points: int) -> str:

@@ -44,7 +44,8 @@ OUT_OF_FOLD_RATES = f"""
                     (SELECT avg(label) FROM folded o WHERE o.fold_no <> r.fold_no)) AS station_rainrate
     FROM folded r"""
 
-_STANDARDIZED = "({0} - (SELECT avg({0}) FROM train)) / (SELECT ifnull(nullif(stddev_pop({0}), 0), 1) FROM train) AS {0}"
+_STANDARDIZED = """({0} - (SELECT avg({0}) FROM train))
+    / (SELECT ifnull(nullif(stddev_pop({0}), 0), 1) FROM train) AS {0}"""
 STANDARDIZED_FEATURES = f"""
     WITH {shared.SCORABLE}, train AS (FROM usable WHERE obs_date < '2017-01-01')
     SELECT obs_id, if(obs_date < '2017-01-01', 'train', 'test') AS split_name, {each(_STANDARDIZED, SCALED_FEATURES)},

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pluvion.columns import REPORT_KEYS
 from pluvion.functions.sql import aggregate, project
 from pluvion.learning.examples import TEMPERATURE, Examples, Fit, Settings, Subset
+from pluvion.learning.learners import Choice
 from pluvion.learning.networks import N_EPOCHS, NetworkFit, train_networks
 from pluvion.learning.regression import train_regressions
 from pluvion.learning.search import Trial, best_trial
@@ -42,6 +43,7 @@ NETWORK_GRID = {
     "n_layers": (1, 2),
     "batch_size": (32, 64),
 }
+_FOLDS_SCHEMA = "fold_aucs array<double>, auc_mean double, auc_std double"
 _TRIAL_SCHEMA = """trial_no int, cell string, learning_rate double, hidden_size int, n_layers int, batch_size int,
     fold_aucs array<double>, mean_auc double, std_auc double, is_best boolean"""
 
@@ -75,7 +77,7 @@ def train_sequence_model(
             saves.append(partial(described.save, spark, models_folder(folder), f"sequence_{head}_fold{fold_no}"))
         heads = {"prob_rain": _predicted(rain), "temp_pred": _predicted(temp)}
         predictions.append(_as_validated(rows.where(f"part = {fold_no}").withColumns(heads)))
-    summary = small_table(spark, [(aucs, *mean_and_deviation(aucs))], "fold_aucs array<double>, auc_mean double, auc_std double")
+    summary = small_table(spark, [(aucs, *mean_and_deviation(aucs))], _FOLDS_SCHEMA)
     in_parallel(spark, [*saves, partial(write_table, summary, f"{folder}/sequence_folds")])
 
     last = TrainedModel.load(spark, models_folder(folder), f"sequence_rain_fold{n_folds}")
@@ -109,7 +111,7 @@ def compare_recurrent_networks(
     ]
     rows, subsets = _samples(spark, data_dir, features_dir, n_folds)
     with Examples(rows, subsets, STEP_FEATURES, seed, FLAT_HISTORY) as examples:
-        fits = [_network_fit(examples, subset, **choice) for choice in choices for subset in subsets]
+        fits = [_network_fit(examples, subset, choice) for choice in choices for subset in subsets]
         epochs = list(itertools.batched(train_networks(examples, fits, "max_temp_back1", n_epochs), n_folds))
     trials = [Trial(choice, [epoch.roc_auc for epoch in own]) for choice, own in zip(choices, epochs, strict=True)]
     winners = [best_trial(own) for own in itertools.batched(trials, n_trials)]
@@ -133,14 +135,14 @@ def compare_recurrent_networks(
     return small_table(spark, records, _TRIAL_SCHEMA)
 
 
-def _network_fit(
-    examples: Examples, subset: Subset, cell: str, learning_rate: float, hidden_size: int, n_layers: int, batch_size: int
-) -> NetworkFit:
-    architecture = Architecture(cell, len(SEQUENCE_FEATURES), hidden_size, n_layers)
-    return NetworkFit(subset, architecture, learning_rate, batch_size, _wet_weight(examples, subset))
+def _network_fit(examples: Examples, subset: Subset, choice: Choice) -> NetworkFit:
+    network = Architecture(choice["cell"], len(SEQUENCE_FEATURES), choice["hidden_size"], choice["n_layers"])
+    return NetworkFit(subset, network, choice["learning_rate"], choice["batch_size"], _wet_weight(examples, subset))
 
 
-def _samples(spark: SparkSession, data_dir: str, features_dir: str | None, n_folds: int) -> tuple[DataFrame, list[Subset]]:
+def _samples(
+    spark: SparkSession, data_dir: str, features_dir: str | None, n_folds: int
+) -> tuple[DataFrame, list[Subset]]:
     """The samples with their time block as ``part``, and the subset of each fold."""
     samples, n_samples = materialize_measured(sequence_windows(spark, data_dir, features_dir=features_dir))
     blocks = time_blocks(samples, n_folds, n_samples)
@@ -158,11 +160,13 @@ def _predicted(trained: TrainedModel) -> Column:
 
 
 def _as_validated(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr(*REPORT_KEYS, "part AS fold_no", "label", "max_temp AS target_max_temp", "prob_rain", "temp_pred")
+    targets = ("label", "max_temp AS target_max_temp")
+    return scored.selectExpr(*REPORT_KEYS, "part AS fold_no", *targets, "prob_rain", "temp_pred")
 
 
 def _final_metrics(scored: DataFrame) -> DataFrame:
     """The closing report on a sequence model, in which an even chance counts as rain."""
     counts = materialize(metrics.outcome_counts(scored, []))
     precision = aggregate(metrics.threshold_curve(counts, []), value=metrics.PROBABILITY_SCORES["average_precision"])
-    return metrics.classifier_metrics(counts, [], "prob_rain >= 0.5").withColumn("average_precision", precision.scalar())
+    report = metrics.classifier_metrics(counts, [], "prob_rain >= 0.5")
+    return report.withColumn("average_precision", precision.scalar())

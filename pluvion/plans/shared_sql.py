@@ -33,7 +33,9 @@ TEMPERATURE = "max_temp - min_temp AS temp_range, (max_temp + min_temp) / 2 AS t
     ("9am", "3pm"),
 )
 TEMPERATURE += ", temp_3pm - temp_9am AS temp_diff"
-HUMIDITY_PRESSURE = each("{0}_3pm - {0}_9am AS {0}_change, ({0}_9am + {0}_3pm) / 2 AS {0}_mean", ("humidity", "pressure"))
+HUMIDITY_PRESSURE = each(
+    "{0}_3pm - {0}_9am AS {0}_change, ({0}_9am + {0}_3pm) / 2 AS {0}_mean", ("humidity", "pressure")
+)
 HUMIDITY_PRESSURE += ", " + each(
     """temp_{0} - (100 - humidity_{0}) / 5 AS dew_point_{0},
        CASE WHEN temp_{0} > -237.7 THEN temp_{0} - 4
@@ -51,7 +53,8 @@ INTERACTIONS = """coalesce(rain_today = 'Yes', false)::INT AS rain_today_bin,
     (humidity_9am + humidity_3pm) * (max_temp + min_temp) / 4 AS temp_humidity_interact,
     coalesce(sunshine < 4, false)::INT AS low_sunshine"""
 INDICATORS = """(month(obs_date) BETWEEN 9 AND 11)::INT AS season_spring,
-    (month(obs_date) NOT BETWEEN 3 AND 11)::INT AS season_summer, (month(obs_date) BETWEEN 6 AND 8)::INT AS season_winter,
+    (month(obs_date) NOT BETWEEN 3 AND 11)::INT AS season_summer,
+    (month(obs_date) BETWEEN 6 AND 8)::INT AS season_winter,
     coalesce(rain_today = 'Yes', false)::INT AS rain_today_yes"""
 LAGS = each(
     f"""lag({{0}}, 1) OVER ({STATION_WINDOW}) AS {{0}}_lag1, lag({{0}}, 2) OVER ({STATION_WINDOW}) AS {{0}}_lag2,
@@ -84,7 +87,8 @@ def fill_values(fitted: str) -> str:
     typical = f"{each('median({0}) AS {0}', MEASURES)}, {each(mode, CATEGORIES)}"
     return f"""station_fill AS (SELECT station, {typical} FROM {fitted} GROUP BY station),
         fallback AS (SELECT {typical} FROM (
-            SELECT {each("coalesce(r.{0}, s.{0}) AS {0}", FILLED)} FROM {fitted} r JOIN station_fill s USING (station)))"""
+            SELECT {each("coalesce(r.{0}, s.{0}) AS {0}", FILLED)}
+            FROM {fitted} r JOIN station_fill s USING (station)))"""
 
 
 CLEANED = f"""{RATES}, {fill_values("labelled")},

@@ -80,6 +80,7 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each model's logistic map from forecast chance to observed frequency, and show the gain in Brier score."""
     counts = materialize(_outcome_counts(spark, data_dir))
+    calibrated_errors = metrics.squared_errors(sigmoid("intercept + slope * prob_rain"))
     return aggregate(
         counts.join(calibration.fit_sigmoid(counts), _MODEL, "left"),
         _MODEL,
@@ -88,12 +89,17 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         slope="max(slope)",
         intercept="max(intercept)",
         raw_brier=metrics.PROBABILITY_SCORES["brier_score"],
-        calibrated_brier=f"sum({metrics.squared_errors(sigmoid('intercept + slope * prob_rain'))}) / sum(n_wet + n_dry)",
+        calibrated_brier=f"sum({calibrated_errors}) / sum(n_wet + n_dry)",
     )
 
 
 def raw_vs_calibrated(
-    spark: SparkSession, data_dir: str, *, before: str = TRAINING_END, kind: str = "isotonic", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    before: str = TRAINING_END,
+    kind: str = "isotonic",
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Calibrate each model on the forecasts before a date, and compare raw with calibrated chances on the rest."""
     fit, apply = calibration.method(kind)

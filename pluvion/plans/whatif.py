@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.functions.sql import derive, percent_text
@@ -39,8 +41,9 @@ def scenario_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_scenario_requests(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Answer the requests in bulk with both rain models, and list ignored overrides in ``skipped_overrides``."""
     requests = read_table(spark, data_dir, "scenario_requests")
-    skipped, path = scenarios.skipped_overrides(requests, "request_id"), f"{output_folder(spark, out_dir)}/skipped_overrides"
-    (catalog, rates, models), _ = in_parallel(spark, [lambda: _context(spark, data_dir), lambda: write_table(skipped, path)])
+    path = f"{output_folder(spark, out_dir)}/skipped_overrides"
+    report_skipped = partial(write_table, scenarios.skipped_overrides(requests, "request_id"), path)
+    (catalog, rates, models), _ = in_parallel(spark, [partial(_context, spark, data_dir), report_skipped])
     return scenarios.compare_with_baseline(rates.attach_or_overall(requests), "request_id", catalog, models)
 
 

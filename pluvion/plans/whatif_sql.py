@@ -14,7 +14,8 @@ def varied(rows: str) -> str:
 
 
 def _comparison(source: str, key: str) -> str:
-    both = f"(SELECT * REPLACE (if(plain, [], overrides) AS overrides) FROM {source}, (VALUES (true), (false)) v(plain))"
+    both = f"""(SELECT * REPLACE (if(plain, [], overrides) AS overrides)
+                FROM {source}, (VALUES (true), (false)) v(plain))"""
     return f"""
         WITH {scenarios(both)}, chances AS {rain_scores("scenarios", f"{key}, plain, n_skipped")}
         SELECT {key}, model_name, prob AS prob_rain, base_prob, prob - base_prob AS prob_change, {_VERDICT}, n_skipped
@@ -77,9 +78,11 @@ TORNADO = f"""
     FROM bars QUALIFY rank_no <= 10"""
 
 _STATION_CHANCES = f"""{scenarios("(FROM scenario_presets, stations)")},
-    chances AS (SELECT *, round_even(prob, 3) AS prob_rain FROM {rain_scores("scenarios", "preset, station, lat, lon")})"""
+    chances AS (SELECT *, round_even(prob, 3) AS prob_rain
+                FROM {rain_scores("scenarios", "preset, station, lat, lon")})"""
 
-STATION_MAP = f"WITH {_STATION_CHANCES} SELECT preset, model_name, station, lat, lon, prob_rain, {_VERDICT} FROM chances"
+STATION_MAP = f"""
+    WITH {_STATION_CHANCES} SELECT preset, model_name, station, lat, lon, prob_rain, {_VERDICT} FROM chances"""
 
 NETWORK_SUMMARY = f"""
     WITH {_STATION_CHANCES}

@@ -9,7 +9,6 @@ remembered for good is therefore kept in the tables, and in Spark's state store
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pluvion.columns import REPORT_KEYS, REPORT_TYPES
@@ -37,12 +36,12 @@ class LoadedFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         line = "file_name string, line_no bigint"
-        counts = schema_text(dict.fromkeys(self._COUNTS, "bigint"))
+        counts = schema_text({**dict.fromkeys(self._COUNTS, "bigint"), "first_date": "date", "last_date": "date"})
         self.spark, self.folder = spark, folder
         self.reports = BatchTable(spark, f"{folder}/reports", f"{line}, {schema_text(REPORT_TYPES)}")
         self.rejected = BatchTable(spark, f"{folder}/rejected_lines", f"{line}, status string, line_text string")
         self._seen = BatchTable(spark, f"{folder}/seen_lines", line)
-        self._counts = BatchTable(spark, f"{folder}/counts", f"file_name string, {counts}, first_date date, last_date date")
+        self._counts = BatchTable(spark, f"{folder}/counts", f"file_name string, {counts}")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return for_each_batch(lines, f"{self.folder}/checkpoint", self.apply)
@@ -213,9 +212,9 @@ class DailyVerification:
             ],
         )
         if dates:
-            touched = F.expr(f"forecast_date IN ({', '.join(map(date_literal, dates))})")
-            errors = verification.daily_errors(self._forecasts.read().where(touched), self._actuals.read().where(touched))
-            self._table.upsert(errors, changes.FORECAST_DAY)
+            touched = f"forecast_date IN ({', '.join(map(date_literal, dates))})"
+            sides = (table.read().where(touched) for table in (self._forecasts, self._actuals))
+            self._table.upsert(verification.daily_errors(*sides), changes.FORECAST_DAY)
 
     def read(self) -> DataFrame:
         return self._table.read()

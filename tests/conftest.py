@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # These two only shorten the planning of the many small queries.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -72,7 +72,7 @@ def test_scores_crowded_into_one_bin_are_ranked_exactly(spark):
     steps = {"crowded": 1e-9, "spread": 0.1}
     records = [(name, 0.1 + place * step, label) for name, step in steps.items() for place, label in enumerate(labels)]
     result = binned_roc_auc(small_table(spark, records, "name string, prob_rain double, label int"), ["name"])
-    assert {row.name: row.approx_auc for row in result.collect()} == dict.fromkeys(steps, pairwise_auc(range(8), labels))
+    assert dict(result.select("name", "approx_auc").collect()) == dict.fromkeys(steps, pairwise_auc(range(8), labels))
 
 
 def _assert_close_to_true_density(result, values):

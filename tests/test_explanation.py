@@ -134,7 +134,8 @@ def _worth(row, known) -> float:
             return value
         if feature in known:
             return expected(tree_no, 2 * node_no + (row[feature] >= threshold))
-        return sum(nodes[tree_no, child][3] * expected(tree_no, child) for child in (2 * node_no, 2 * node_no + 1)) / cover
+        children = (2 * node_no, 2 * node_no + 1)
+        return sum(nodes[tree_no, child][3] * expected(tree_no, child) for child in children) / cover
 
     return expected(0, 1) + expected(7, 1)
 

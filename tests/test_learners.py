@@ -120,7 +120,11 @@ def test_every_boosted_leaf_is_a_newton_step_from_the_trees_before(examples, tar
 @pytest.mark.parametrize(
     ("train", "large", "changes"),
     [
-        (forest.train_forests, Settings(n_trees=6, max_depth=7, min_leaf=5, row_share=0.6), {"n_trees": 3, "max_depth": 2}),
+        (
+            forest.train_forests,
+            Settings(n_trees=6, max_depth=7, min_leaf=5, row_share=0.6),
+            {"n_trees": 3, "max_depth": 2},
+        ),
         (train_boosters, Settings(n_trees=9, max_depth=2, learning_rate=0.1, row_share=0.8), {"n_trees": 4}),
     ],
 )

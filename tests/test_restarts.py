@@ -22,7 +22,7 @@ from pluvion.streaming import views
 from tests.support import assert_same, run_sql
 
 _REJECTED_LINES = f"SELECT count(*) FROM ({loading_sql.PARSED_LINES}) WHERE status <> 'ok'"
-_REJECTED_CORRECTIONS = """SELECT count(DISTINCT correction_id) FROM obs_corrections
+_UNKNOWN_KINDS = """SELECT count(DISTINCT correction_id) FROM obs_corrections
     WHERE coalesce(change_kind, '') NOT IN ('upsert', 'delete')"""
 _REJECTED_ENTRIES = f"SELECT count(DISTINCT entry_id) FROM run_log ANTI JOIN ({runs_sql.METRIC_ROWS}) USING (entry_id)"
 
@@ -31,7 +31,7 @@ _REJECTED_ENTRIES = f"SELECT count(DISTINCT entry_id) FROM run_log ANTI JOIN ({r
     ("job", "statement", "quarantines"),
     [
         (loading.ingest_weather_files, loading_sql.PARSED_LINES, {"rejected_lines": _REJECTED_LINES}),
-        (loading.merge_corrections, loading_sql.CORRECTED_STATION_DAYS, {"rejected_corrections": _REJECTED_CORRECTIONS}),
+        (loading.merge_corrections, loading_sql.CORRECTED_STATION_DAYS, {"rejected_corrections": _UNKNOWN_KINDS}),
         (runs.record_run_metrics, runs_sql.METRIC_ROWS, {"rejected_entries": _REJECTED_ENTRIES}),
         (features.refresh_lag_features, features_sql.REFRESHED_LAG_FEATURES, {}),
         (scoring.publish_forecasts, scoring_sql.PUBLISHED_FORECASTS, {}),
@@ -58,8 +58,8 @@ def test_scoring_resumes_after_its_last_finished_step(spark, awkward_dir, tmp_pa
         scoring.score_station_days(spark, awkward_dir, reports_per_step=100, out_dir=str(tmp_path))
     finished = set((tmp_path / "station_predictions/rows/part=2015").iterdir())
     assert_same(scoring.score_station_days(spark, awkward_dir, out_dir=str(tmp_path)), expected)
-    replaced = scoring.score_station_days(spark, awkward_dir, first_date="2017-03-01", replace=True, out_dir=str(tmp_path))
-    assert_same(replaced, expected)
+    again = {"first_date": "2017-03-01", "replace": True, "out_dir": str(tmp_path)}
+    assert_same(scoring.score_station_days(spark, awkward_dir, **again), expected)
     assert set((tmp_path / "station_predictions/rows/part=2015").iterdir()) == finished
 
 

@@ -50,7 +50,7 @@ def test_each_line_gets_the_first_status_that_applies(spark):
     lines = small_table(spark, records, "file_name string, line_no bigint, line_text string")
     header, *parsed = report_files.parse_lines(lines).orderBy("line_no").collect()
     assert [row.status for row in (header, *parsed)] == ["skipped", *_LINES.values()]
-    assert (parsed[1].min_temp, parsed[1].max_temp, parsed[1].rainfall, parsed[1].rain_tomorrow) == (1.5, -2, None, "Yes")
+    assert [parsed[1][name] for name in ("min_temp", "max_temp", "rainfall", "rain_tomorrow")] == [1.5, -2, None, "Yes"]
     assert (parsed[2].obs_date, parsed[2].station) == (date(2016, 2, 29), 'Up, "Over"')
     assert all(row[name] is None for row in parsed if row.status != "ok" for name in REPORT_TYPES)
 

@@ -40,10 +40,12 @@ def features_dir(spark, medium_dir, tmp_path_factory):
 def test_logistic_coefficients_give_the_stated_objective(spark, medium_dir, usable, tmp_path):
     terms = frame(training.fit_logistic_regression(spark, medium_dir, out_dir=str(tmp_path))).set_index("feature")
     slopes, label = terms.loc[list(MODEL_FEATURES)], usable["label"].to_numpy()
-    score = (usable[slopes.index] - slopes["center"]) / slopes["spread"] @ slopes["weight"] + terms["weight"]["intercept"]
+    scaled = (usable[slopes.index] - slopes["center"]) / slopes["spread"]
+    score = scaled @ slopes["weight"] + terms["weight"]["intercept"]
     loss = (len(label) / (2 * np.bincount(label)))[label] @ (np.logaddexp(0, score) - label * score)
     np.testing.assert_allclose(terms["objective"], loss + (slopes["weight"] ** 2).sum() / 2, rtol=1e-10)
-    assert TrainedModel.load(spark, f"{tmp_path}/models", "logistic_regression").model.features == tuple(sorted(slopes.index))
+    saved = TrainedModel.load(spark, f"{tmp_path}/models", "logistic_regression")
+    assert saved.model.features == tuple(sorted(slopes.index))
 
 
 def test_no_logistic_model_without_both_labels(spark, awkward_dir, tmp_path):
@@ -114,7 +116,8 @@ def test_cross_validation(spark, medium_dir, humidity_auc, tmp_path):
     rows = frame(tuning.cross_validate_classifiers(spark, medium_dir, out_dir=str(tmp_path)))
     values = np.stack(rows["fold_values"])
     assert values.shape == (20, 5) and (rows[rows["metric"] == "roc_auc"]["mean_value"] > humidity_auc).all()
-    np.testing.assert_allclose(rows[["mean_value", "std_value"]].T, [values.mean(axis=1), values.std(axis=1)], atol=1e-6)
+    np.testing.assert_allclose(rows["mean_value"], values.mean(axis=1), atol=1e-6)
+    np.testing.assert_allclose(rows["std_value"], values.std(axis=1), atol=1e-6)
     assert _logged(spark, tmp_path) == {"cross_validation": 2}
 
 
