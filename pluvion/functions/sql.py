@@ -101,4 +101,4 @@ def sigmoid(log_odds: str) -> str:
 
 def percent_text(share: str) -> str:
     """A share as a percentage with one decimal, such as '7.0%'."""
-    return f"format_string('%.1f%%', 100 * {share})"
+    return f"nvl2({share}, format_string('%.1f%%', 100 * {share}), NULL)"

@@ -220,7 +220,7 @@ class Examples:
                 chosen = (layout.select(block, subset, subset.train)[1] for subset in layout.subsets)
                 yield 0, np.array([((x - centers[k, :, None]) ** power).sum(axis=1) for k, x in enumerate(chosen)])
 
-            return self.blocks.sum_by_key(emit, centers.nbytes).get(0, 0 * centers) / sizes
+            return self.blocks.sum_by_key(emit, centers.nbytes)[0] / sizes
 
         means = mean_power(np.zeros((len(layout.subsets), len(layout.features))), 1)
         deviations = np.sqrt(mean_power(means, 2))
@@ -230,6 +230,8 @@ class Examples:
     @_computed_once
     def _vectors(self) -> DataFrame:
         """The rows dealt evenly to the tasks, with all features in the array ``x``."""
+        if not self.n_rows:
+            raise ValueError("There are no rows to train on")
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(cores, self.n_rows // MIN_TASK_ROWS + 2), math.ceil(self.n_rows / MAX_TASK_ROWS))
         rows, values = self.rows.repartition(n_tasks, "obs_id").sortWithinPartitions("obs_id"), list(self._own_features)

@@ -11,11 +11,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from pluvion.functions.arrays import logistic
 from pluvion.learning.blocks import Block
 from pluvion.learning.examples import RAIN, TEMPERATURE, Examples, Subset
 from pluvion.learning.ranking import Scoring, measure_scorings
 from pluvion.models.recurrent import Architecture, RecurrentModel
-from pluvion.models.trees import logistic
 
 N_EPOCHS = 10
 PATIENCE = 5

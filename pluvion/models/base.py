@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # How a raw score becomes the prediction: it is log-odds, it is a share already, or it is a temperature.
@@ -30,6 +31,9 @@ class Model(Protocol):
     def curve(self, paths: Mapping[str, str]) -> Column:
         """An array of predictions for each row, as the features in ``paths`` move along equally long arrays."""
 
+    def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The predictions inside a task, from one array for each of ``features``; the arrays broadcast."""
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The model as rows that can be saved and loaded again."""
 

@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvion.functions.arrays import logistic
 from pluvion.functions.sql import double, schema_text, sigmoid
 from pluvion.models.base import LOGISTIC
 from pluvion.operators.bounded import small_table
@@ -72,6 +74,12 @@ class LinearModel:
         score = self.raw_score({feature: f"point.{feature}" for feature in paths})
         return F.expr(f"transform(CAST({points} AS {point_type}), point -> {self._linked(score)})")
 
+    def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        by_name = dict(zip(self.features, values, strict=True))
+        total = sum(term.weight * (by_name[term.feature] - term.center) / term.spread for term in self.terms)
+        score = self.intercept.center + self.intercept.spread * (self.intercept.weight + total)
+        return logistic(score) if self.link == LOGISTIC else score
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         records = [(name, *term) for term in (self.intercept, *self.terms)]
         return small_table(spark, records, schema_text(TABLE_TYPES["model_terms"]))

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pluvion.functions.arrays import logistic
 from pluvion.models.base import MissingModelError
-from pluvion.models.trees import logistic
 from pluvion.session import expose_package
 from pluvion.sources import files
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from pluvion.functions.arrays import as_lists, as_matrix, logistic
 from pluvion.models.base import LOGISTIC, SHARE
 from pluvion.session import expose_package
 
@@ -20,17 +22,9 @@ NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "leaf_value", "cov
 # A model travels to every executor, so its size is bounded wherever one is loaded or grown.
 MAX_NODES = 20_000_000
 
-_ROWS_PER_CHUNK = 8192
-
-
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    """Log-odds as probabilities."""
-    return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
-
-
-def as_matrix(columns) -> np.ndarray:
-    """Arrow columns as the rows of a float matrix, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64)
+# Up to this size it is quicker to test all of a tree's splits than to look up each row's next one.
+_SMALL_TREE_NODES = 127
+_CELLS_PER_CHUNK = 1 << 16
 
 
 class TreeEnsemble:
@@ -57,37 +51,49 @@ class TreeEnsemble:
         address = (np.cumsum(self.node_no == 1) << 32) + self.node_no
         self.left = np.searchsorted(address, np.where(self.is_leaf, address, address + self.node_no))
 
+    def __eq__(self, other: object) -> bool:
+        if not isinstance(other, TreeEnsemble) or (self.link, self.features) != (other.link, other.features):
+            return False
+        compared = ("node_no", "feature", "threshold", "value")
+        return all(np.array_equal(getattr(self, name), getattr(other, name), equal_nan=True) for name in compared)
+
     def prediction(self) -> Column:
         def predict(*columns: pa.Array) -> pa.Array:
             values = as_matrix(columns)
-            scores = self._leaf_sums(values, np.arange(len(self.roots)))
-            return pa.array(self._linked(scores), mask=np.isnan(values).any(axis=0))
+            return pa.array(self.predict_arrays(values), mask=np.isnan(values).any(axis=0))
 
         expose_package()
         return F.arrow_udf(predict, DoubleType())(*(self.features or [F.lit(0.0)]))
 
     def curve(self, paths: Mapping[str, str]) -> Column:
-        moved = {self.features.index(name): place for place, name in enumerate(paths) if name in self.features}
-        is_affected = np.logical_or.reduceat(np.isin(self.feature, list(moved)) & ~self.is_leaf, self.roots)
+        fixed = [name for name in self.features if name not in paths]
 
         def trace(*columns: pa.Array) -> pa.Array:
             n_rows = len(columns[0])
             points = as_matrix(path.flatten() for path in columns[: len(paths)]).reshape(len(paths), n_rows, -1)
-            n_points = points.shape[2]
-            values = as_matrix(columns[len(paths) :]).reshape(len(self.features), n_rows)
-            # Trees that ignore the moving features are walked once per row instead of once per point.
-            scores = np.repeat(self._leaf_sums(values, np.flatnonzero(~is_affected)), n_points)
-            step = max(1, _ROWS_PER_CHUNK // n_points)
-            for start in range(0, n_rows, step):
-                varied = np.repeat(values[:, start : start + step], n_points, axis=1)
-                for feature, place in moved.items():
-                    varied[feature] = points[place, start : start + step].ravel()
-                chunk = slice(start * n_points, (start + step) * n_points)
-                scores[chunk] += self._leaf_sums(varied, np.flatnonzero(is_affected))
-            return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * n_points, self._linked(scores))
+            values = dict(zip(paths, points.swapaxes(1, 2), strict=True))
+            values |= zip(fixed, as_matrix(columns[len(paths) :]), strict=True)
+            chances = np.empty(points.shape[1:])
+            step = max(1, _CELLS_PER_CHUNK // chances.shape[1])
+            for chunk in (slice(start, start + step) for start in range(0, n_rows, step)):
+                chances.T[:, chunk] = self.predict_arrays([values[name][..., chunk].copy() for name in self.features])
+            return as_lists(chances)
 
         expose_package()
-        return F.arrow_udf(trace, ArrayType(DoubleType()))(*map(F.expr, paths.values()), *self.features)
+        return F.arrow_udf(trace, ArrayType(DoubleType()))(*map(F.expr, paths.values()), *fixed)
+
+    def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:
+        shape = np.broadcast_shapes(*(column.shape for column in values))
+        is_small = np.diff(self.roots, append=len(self.left)) <= _SMALL_TREE_NODES
+        # Trees are summed by the shape of their result, so that one which ignores a moving feature stays cheap.
+        totals = defaultdict(float)
+        for root in self.roots[is_small].tolist():
+            leaves = self._tested(root, root, values)
+            totals[leaves.shape] += self.value[root:][leaves]
+        if not is_small.all():
+            matrix = np.array([np.broadcast_to(column, shape).ravel() for column in values])
+            totals[shape] += self._walked(matrix, np.flatnonzero(~is_small)).reshape(shape)
+        return self._linked(sum(totals.values(), np.zeros(shape)))
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         nodes = {
@@ -100,8 +106,15 @@ class TreeEnsemble:
         }
         return spark.createDataFrame(pa.table(nodes)).select(F.lit(name).alias("model_name"), "*")
 
-    def _leaf_sums(self, values: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """The sum of the leaves that each column of ``values`` reaches in the given trees."""
+    def _tested(self, root: int, node: int, values: Sequence[np.ndarray]) -> np.ndarray:
+        """The leaves reached from a node, as bytes counted from the root, by testing every split on all rows."""
+        if self.is_leaf[node]:
+            return np.array([node - root], np.uint8)
+        left, right = (self._tested(root, child, values) for child in (self.left[node], self.left[node] + 1))
+        return left + (values[self.feature[node]] >= self.threshold[node]).view(np.uint8) * (right - left)
+
+    def _walked(self, values: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The sum of the leaves that each column of ``values`` reaches, by following only its own path."""
         n_rows = values.shape[1]
         cells, rows, first_cell = values.ravel(), np.arange(n_rows), self.feature.astype(np.intp) * n_rows
         total = np.zeros(n_rows)

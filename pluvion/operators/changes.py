@@ -57,14 +57,15 @@ def corrected_days(corrections: DataFrame) -> DataFrame:
 
 def latest_days(stored: DataFrame, corrected: DataFrame) -> DataFrame:
     """The newer state of each station day. A deleted day stays as a marker, so an older upsert cannot revive it."""
+    days = corrected.select(*STATION_DAY)
     # Each side has at most one row per day.
     both_sides = over(STATION_DAY, _LATEST_CORRECTION, "ROWS BETWEEN CURRENT ROW AND 1 FOLLOWING")
     states = derive(
-        stored.unionByName(corrected),
+        stored.join(days, list(STATION_DAY), "left_semi").unionByName(corrected),
         was_reported=f"max(was_reported) {both_sides}",
         _place=f"row_number() {over(STATION_DAY, _LATEST_CORRECTION)}",
     )
-    return states.where("_place = 1").drop("_place")
+    return stored.join(days, list(STATION_DAY), "left_anti").unionByName(states.where("_place = 1").drop("_place"))
 
 
 def latest_files(published: DataFrame, issued: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pluvion.functions.arrays import as_matrix
 from pluvion.functions.sql import aggregate, double, project
-from pluvion.models.trees import as_matrix
 from pluvion.operators.bounded import small_table
 from pluvion.session import expose_package
 

@@ -7,27 +7,41 @@ is ever gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pluvion.functions.sql import aggregate, double, project, stack
+from pluvion.functions.sql import aggregate, derive, double, project, quoted_list
 from pluvion.operators.ordering import running_totals
 
 HAS_VALUE = "(number IS NOT NULL OR text IS NOT NULL)"
 
+_VALUE_TYPES = {"number": "double", "text": "string"}
 
-def cells(rows: DataFrame, numbers: Sequence[str], texts: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: the ``by`` columns, ``field``, and the value as ``number`` or ``text``."""
-    values = {name: (f"CAST({name} AS DOUBLE)", "CAST(NULL AS STRING)") for name in numbers}
-    values |= {name: ("CAST(NULL AS DOUBLE)", name) for name in texts}
-    return rows.selectExpr(*by, stack(values, ("field", "number", "text")))
+
+def per_field(
+    rows: DataFrame, fields: Sequence[str], by: Sequence[str] = (), value: str = "number", /, **formulas: str
+) -> DataFrame:
+    """Aggregate the cells of several columns by ``field`` and the ``by`` columns, in one pass.
+
+    The formulas see a cell as ``number``, or as ``text`` if that is asked for. Grouping by the column's
+    position and naming it afterwards keeps the keys short.
+    """
+    values = f"CAST(array({', '.join(fields)}) AS array<{_VALUE_TYPES[value]}>)"
+    cells = rows.selectExpr(*(key for key in by if key != value), f"posexplode({values}) AS (field, {value})")
+    return derive(aggregate(cells, ["field", *by], **formulas), field=f"array({quoted_list(fields)})[field]")
 
 
 def value_counts(
     rows: DataFrame, numbers: Sequence[str], texts: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """How often each value of each field occurs, as ``n``; nulls are counted like a value."""
-    return aggregate(cells(rows, numbers, texts, by), [*by, "field", "number", "text"], n="count(*)")
+    """How often each ``number`` or ``text`` of each ``field`` occurs, as ``n``; nulls are counted like a value."""
+    counts = []
+    for fields, own, other in ((numbers, "number", "text"), (texts, "text", "number")):
+        if fields:
+            counted = per_field(rows, fields, [*by, own], own, n="count(*)")
+            counts.append(derive(counted, **{other: f"CAST(NULL AS {_VALUE_TYPES[other]})"}))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def quantiles(counts: DataFrame, group: Sequence[str], n_rows: int | None = None, **shares: float) -> DataFrame:

@@ -11,6 +11,7 @@ from pluvion.columns import STATION_RATE
 from pluvion.functions.sql import aggregate, derive, double, over, project
 from pluvion.functions.weather import IS_LABELLED, LABEL
 from pluvion.operators.bounded import small_table
+from pluvion.operators.distribution import per_field
 from pluvion.operators.lookup import Lookup
 from pluvion.operators.ordering import ranked
 from pluvion.session import materialize
@@ -74,11 +75,10 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure the features in one pass."""
-        formulas = {
-            name: f"struct(avg({name}), IF(min({name}) = max({name}), 1D, stddev_pop({name})))" for name in features
-        }
-        measured = aggregate(rows, **formulas).first()
-        return cls({name: tuple(measured[name]) for name in features})
+        spread = "IF(min(number) = max(number), 1D, stddev_pop(number))"
+        measured = per_field(rows, features, center="avg(number)", spread=spread).collect()
+        moments = {row.field: (row.center, row.spread) for row in measured}
+        return cls({name: moments.get(name, (None, None)) for name in features})
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Standardize the features; they become null if there was nothing to fit on."""

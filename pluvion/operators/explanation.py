@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from pluvion.functions.arrays import as_lists, as_matrix
 from pluvion.functions.sql import aggregate, derive, double, stack
 from pluvion.models.base import require_features
 from pluvion.models.linear import LinearModel
-from pluvion.models.trees import TreeEnsemble, as_matrix
+from pluvion.models.trees import TreeEnsemble
 from pluvion.operators.ordering import top_ranked
 from pluvion.session import expose_package
 
@@ -58,7 +59,7 @@ def tree_contributions(rows: DataFrame, model: TreeEnsemble, features: Sequence[
             satisfied = satisfied.astype(np.intp)
             for feature, by_pattern in zip(path, table, strict=True):
                 shares[feature] += by_pattern.take(satisfied)
-        return pa.ListArray.from_arrays(np.arange(values.shape[1] + 1, dtype=np.int32) * len(values), shares.T.ravel())
+        return as_lists(shares.T)
 
     expose_package()
     shapley = F.arrow_udf(explain, ArrayType(DoubleType()))(*(model.features or [F.lit(0.0)]))

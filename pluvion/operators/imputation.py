@@ -8,17 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from pluvion.columns import CATEGORIES, MEASURES, REPORT_KEYS, WEATHER_FIELDS
-from pluvion.functions.sql import aggregate, derive, double, project, quoted
+from pluvion.functions.sql import aggregate, derive, double, project, quoted, stack
 from pluvion.functions.weather import IS_LABELLED
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.distribution import HAS_VALUE, typical_values, value_counts
 from pluvion.operators.lookup import Lookup
-from pluvion.session import in_parallel, materialize, materialize_measured
+from pluvion.session import in_parallel, materialize, materialize_measured, min_task_rows, task_count
 from pluvion.sources import files
 
 FILLED_FIELDS = tuple(field for field in WEATHER_FIELDS if field != "rain_tomorrow")
 MAX_MISSING_PERCENT = 40
 
+# A station with more rows than this, or than a task's share, is too busy to be gathered in one task.
+MAX_GATHERED_ROWS = 250_000
+
 _FIELD_SCHEMA = "field string, number double, text string, n_rows bigint, n_missing bigint, n_unfilled bigint"
 
 
@@ -35,13 +38,21 @@ class FillValues:
 
     @classmethod
     def fit(cls, reports: DataFrame) -> FillValues:
-        """Learn all fill values from one scan of the reports."""
-        counts, n_counts = materialize_measured(value_counts(reports, MEASURES, CATEGORIES, by=["station"]))
-        typical = materialize(typical_values(counts, ["station", "field"], n_counts))
-        by_station, fields = in_parallel(
-            reports.sparkSession, [lambda: _by_station(typical), lambda: _fallbacks(counts, typical)]
+        """Learn all fill values exactly."""
+        spark = reports.sparkSession
+        sizes, n_rows, largest = materialize_measured(
+            aggregate(reports, ["station"], n="count(*)"), "coalesce(sum(n), 0)", "coalesce(max(n), 0)"
+        )
+        limit = max(min_task_rows(spark), min(MAX_GATHERED_ROWS, n_rows // task_count(spark)))
+        busy = Lookup(sizes.where(f"n > {limit}"), ["station"]) if largest > limit else None
+        by_station, reported = in_parallel(
+            spark,
+            [
+                lambda: Lookup(_station_values(reports, busy), ["station"]),
+                lambda: materialize(value_counts(reports, MEASURES, CATEGORIES).where(HAS_VALUE)),
+            ],
         )
-        return cls(by_station, fields)
+        return cls(by_station, _fallbacks(reported, by_station.table))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FillValues:
@@ -120,20 +131,47 @@ def require_complete(rows: DataFrame, fields: Sequence[str]) -> None:
         raise ValueError(f"Nulls remain in {', '.join(field for field, count in gaps.items() if count)}")
 
 
-def _by_station(typical: DataFrame) -> Lookup:
+def _station_values(reports: DataFrame, busy: Lookup | None) -> DataFrame:
+    """Per station and field, the typical value as ``<field>_fill`` and the number of nulls as ``<field>_gaps``.
+
+    An ordinary station's rows are gathered in one task. Those of ``busy`` stations are only counted by value.
+    """
+    if busy is None:
+        return _gathered_values(reports)
+    marked = busy.attach(reports)
+    return _gathered_values(marked.where("n IS NULL")).unionByName(_counted_values(marked.where("n IS NOT NULL")))
+
+
+def _gathered_values(reports: DataFrame) -> DataFrame:
+    formulas = {}
+    for field in FILLED_FIELDS:
+        formulas[f"{field}_fill"] = f"median({field})" if field in MEASURES else f"mode({field}, true)"
+        formulas[f"{field}_gaps"] = f"count(*) - count({field})"
+    # Shuffling the rows is cheaper than shuffling twenty partial medians for every station in every split.
+    gathered = reports.select("station", *FILLED_FIELDS).repartition(task_count(reports.sparkSession), "station")
+    return aggregate(gathered, ["station"], **formulas)
+
+
+def _counted_values(reports: DataFrame) -> DataFrame:
+    group = ["station", "field"]
+    counts, n_counts = materialize_measured(value_counts(reports, MEASURES, CATEGORIES, by=["station"]))
+    gaps = counts.where(f"NOT {HAS_VALUE}").select(*group, "n")
+    figures = typical_values(counts, group, n_counts).join(gaps, group, "full")
     # A station has one row per field here, so its map is small.
-    entries = "collect_list(struct(field, struct(number, text)))"
-    values = aggregate(typical, ["station"], fills=f"map_from_entries({entries})")
-    columns = {
-        f"{field}_fill": f"fills['{field}'].{'number' if field in MEASURES else 'text'}" for field in FILLED_FIELDS
-    }
-    return Lookup(project(values, "station", **columns), ["station"])
-
-
-def _fallbacks(counts: DataFrame, typical: DataFrame) -> dict[str, Row]:
-    """The typical value of each column as it stands after the station fill, worked out on the counts alone."""
-    gaps = counts.where(f"NOT {HAS_VALUE}").select("station", "field", "n").join(typical, ["station", "field"], "left")
-    after_fill = derive(counts.where(HAS_VALUE), n_missing="0L").unionByName(derive(gaps, n_missing="n"))
+    entries = "collect_list(struct(field, struct(number, text, n)))"
+    columns = {}
+    for field in FILLED_FIELDS:
+        columns[f"{field}_fill"] = f"fields['{field}'].{'number' if field in MEASURES else 'text'}"
+        columns[f"{field}_gaps"] = f"coalesce(fields['{field}'].n, 0)"
+    return project(aggregate(figures, ["station"], fields=f"map_from_entries({entries})"), "station", **columns)
+
+
+def _fallbacks(reported: DataFrame, by_station: DataFrame) -> dict[str, Row]:
+    """The typical value of each column as it stands after the station fill, worked out on counts alone."""
+    fills = {field: (f"{field}_fill", "NULL", f"{field}_gaps") for field in MEASURES}
+    fills |= {field: ("NULL", f"{field}_fill", f"{field}_gaps") for field in CATEGORIES}
+    gaps = by_station.selectExpr(stack(fills, ("field", "number", "text", "n"))).where("n > 0")
+    after_fill = derive(reported, n_missing="0L").unionByName(derive(gaps, n_missing="n"))
     merged, n_merged = materialize_measured(
         aggregate(after_fill, ["field", "number", "text"], n="sum(n)", n_missing="sum(n_missing)")
     )

@@ -12,7 +12,7 @@ from pluvion.columns import DIRECTIONS, MEASURES, REPORT_KEYS, TEXT_FIELDS
 from pluvion.functions.sql import aggregate, derive, double, over, project, quoted, quoted_list, stack
 from pluvion.functions.weather import COMPASS_POINTS, INDICATORS, RAIN_ANSWERS
 from pluvion.operators.bounded import one_row_each, small_table
-from pluvion.operators.distribution import HAS_VALUE, cells, quantiles, value_counts
+from pluvion.operators.distribution import HAS_VALUE, per_field, quantiles, value_counts
 from pluvion.session import materialize_measured
 from pluvion.sources.tables import Catalog
 
@@ -212,7 +212,7 @@ def violations(reports: DataFrame, catalog: Catalog) -> DataFrame:
 def feature_inventory(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The type, sample deviation and family of each feature that has values; one-hot columns count as 0.5."""
     types = dict(rows.dtypes)
-    spreads = aggregate(cells(rows, features).where("number IS NOT NULL"), ["field"], std_value="stddev(number)")
+    spreads = per_field(rows, features, std_value="stddev(number)", n_values="count(number)").where("n_values > 0")
     type_names = small_table(rows.sparkSession, [(name, types[name]) for name in features], "field string, kind string")
     rules = " ".join(f"WHEN field RLIKE {quoted(rule)} THEN '{family}'" for family, rule in FEATURE_FAMILIES.items())
     listed = project(

@@ -18,7 +18,7 @@ from pluvion.sources.tables import Catalog
 
 # Unlike published forecasts, scenarios count an even chance as rain.
 WET_FROM = 0.5
-VERDICT = f"IF(prob_rain >= {WET_FROM}, 'rain', 'dry')"
+VERDICT = f"CASE WHEN prob_rain >= {WET_FROM} THEN 'rain' WHEN prob_rain < {WET_FROM} THEN 'dry' END"
 
 MAX_PRESETS = 1000
 

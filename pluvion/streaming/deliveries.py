@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +26,16 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches
     """Stream a table at rest in about ``n_batches`` batches, to backfill a streaming job from history.
 
     A file is the smallest unit of a batch. A table with enough files is streamed where it lies; any other
-    is first dealt out into ``folder``, once.
+    is first copied into smaller files in ``folder``, once.
     """
-    table = read_table(spark, data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files >= max(n_batches, 2):
-        return read_deliveries(spark, table_path(data_dir, name), name, n_files // n_batches)
-    landing = f"{folder}/deliveries/{name}"
-    files_per_batch = max(1, table.rdd.getNumPartitions())
-    if not files.is_written(spark, landing):
-        files.write_table(table.repartition(n_batches * files_per_batch), landing)
-    return read_deliveries(spark, landing, name, files_per_batch)
+    source, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    if len(table.inputFiles()) < max(n_batches, 2):
+        source = f"{folder}/deliveries/{name}"
+        if not files.is_written(spark, source):
+            rows_per_file = table.count() // (2 * n_batches) + 1
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(source)
+    n_files = len(spark.read.schema(table.schema).parquet(source).inputFiles())
+    return read_deliveries(spark, source, name, math.ceil(n_files / n_batches))
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

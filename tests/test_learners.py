@@ -13,6 +13,7 @@ from pluvion.learning.examples import TEMPERATURE, Examples, Fit, Settings, Subs
 from pluvion.learning.regression import train_regressions
 from pluvion.learning.validation import SIDES, train_and_measure
 from pluvion.models.recurrent import Architecture
+from pluvion.models.store import TrainedModel
 from pluvion.operators import metrics
 from pluvion.operators.bounded import small_table
 from tests.support import frame, pairwise_auc
@@ -43,9 +44,10 @@ def test_logistic_weights_leave_no_gradient(examples):
     model, rows = regression.model(fit), _training_rows(examples)
     x, label = rows[list(_FEATURES)].to_numpy(), rows["label"].to_numpy()
     centers, spreads = [*x[:, :4].mean(axis=0), 0], [*x[:, :3].std(axis=0), 1, 1]
-    np.testing.assert_allclose([(term.center, term.spread) for term in model.terms], np.transpose([centers, spreads]))
+    terms = sorted(model.terms, key=lambda term: _FEATURES.index(term.feature))
+    np.testing.assert_allclose([(term.center, term.spread) for term in terms], np.transpose([centers, spreads]))
 
-    scaled, weights = (x - centers) / spreads, np.array([term.weight for term in model.terms])
+    scaled, weights = (x - centers) / spreads, np.array([term.weight for term in terms])
     score = model.intercept.weight + scaled @ weights
     row_weights = 0.3 * len(label) / (2 * np.bincount(label))[label]
     error = row_weights * (1 / (1 + np.exp(-score)) - label)
@@ -142,6 +144,16 @@ def test_a_model_cut_from_a_larger_one_equals_one_trained_alone(examples, train,
         assert value == pytest.approx(by_rows[name])
 
 
+@pytest.mark.parametrize("train", [train_regressions, forest.train_forests, train_boosters])
+def test_a_reloaded_model_predicts_as_before(spark, examples, tmp_path, train):
+    fit = Fit(_SUBSET, Settings(n_trees=2, max_depth=3, min_leaf=5, row_share=0.7))
+    trained = train_and_measure(examples, train, kept=[fit]).models[fit]
+    trained.save(spark, str(tmp_path), "model")
+    reloaded = TrainedModel.load(spark, str(tmp_path), "model")
+    assert reloaded.model == trained.model
+    np.testing.assert_array_equal(_predicted(reloaded, examples, "true"), _predicted(trained, examples, "true"))
+
+
 def test_validation_labels_never_reach_a_fit(examples):
     fit = Fit(_SUBSET, Settings(max_depth=3))
     flipped = examples.rows.selectExpr("* EXCEPT (label)", "IF(part = 2, 1 - label, label) AS label").repartition(7)
