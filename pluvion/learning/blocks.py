@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import add, itemgetter
 from typing import Any
@@ -17,16 +17,18 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from pluvion.session import expose_package, materialize, task_count
+from pluvion.session import expose_package, materialize, min_task_rows
 
 Block = dict[str, np.ndarray]
 Pairs = Iterable[tuple[int, Any]]
+Step = Callable[[int, list], tuple[int, Any]]
 
 BLOCK_BYTES = 16 << 20
+MAX_TASK_ROWS = 20_000_000
 
 # Partial sums up to this size in total are fetched directly; larger ones are added up by a shuffle.
 DIRECT_SUM_BYTES = 24 << 20
@@ -38,6 +40,12 @@ _PAIR_SCHEMA = StructType().add("key", LongType()).add("source", LongType()).add
 _BATCH_BYTES = 1 << 20
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to pack rows into: one per core, unless that makes them needlessly small or too large."""
+    wanted = min(spark.sparkContext.defaultParallelism, 2 + 2 * n_rows // min_task_rows(spark))
+    return max(wanted, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
 class Blocks:
     """A cached DataFrame with one block of rows in each of its rows."""
 
@@ -72,43 +80,53 @@ class Blocks:
         finish = finish or (lambda _, total: total)
 
         def task_sums(pairs: Pairs) -> Pairs:
-            sums = {}
+            own = {}
             for _, block in pairs:
                 for key, part in emit(block):
-                    sums[key] = sums[key] + part if key in sums else part
-            return sums.items()
+                    own[key] = own[key] + part if key in own else part
+            return own.items()
 
         def finished(pairs: Pairs) -> Pairs:
             return ((key, finish(key, total)) for key, total in _added(pairs))
 
-        partial, n_sources = _each_task(self._frame, task_sums), self.n_tasks
+        sums, n_sources = _each_task(self._frame, task_sums), self.n_tasks
         if n_sources * task_bytes <= DIRECT_SUM_BYTES:
-            return dict(finished(_fetched(partial)))
+            return dict(finished(_fetched(sums)))
         while n_sources > FAN_IN:
             n_sources = math.ceil(n_sources / FAN_IN)
-            partial = _each_task(_by_key(partial, F.expr(f"pmod(hash(source), {n_sources})")), _added)
-        return dict(_fetched(_each_task(_by_key(partial), finished)))
-
-    def gather_by_key(self, emit: Callable[[Block], Pairs], finish: Callable[[int, list], Any]) -> dict[int, Any]:
-        """Shuffle together the pieces that ``emit`` gives for each key; the caller bounds the size of a key."""
+            sums = _each_task(self._by_key(sums, F.expr(f"pmod(hash(source), {n_sources})")), _added)
+        return dict(_fetched(_each_task(self._by_key(sums), finished)))
 
-        def finished(pairs: Pairs) -> Pairs:
-            return ((key, finish(key, [piece for _, piece in run])) for key, run in groupby(pairs, itemgetter(0)))
+    def gather_by_key(self, emit: Callable[[Block], Pairs], *steps: Step) -> dict[int, Any]:
+        """Shuffle together the pieces that ``emit`` gives for each key; the caller bounds the size of a key.
 
-        pieces = _each_task(self._frame, lambda pairs: (piece for _, block in pairs for piece in emit(block)))
-        return dict(_fetched(_each_task(_by_key(pieces), finished)))
+        A step turns a key and its pieces into a new key and one piece, for the next step or the result. After
+        the first step, the output of a few tasks is too little to be worth another shuffle.
+        """
+        frame = _each_task(self._frame, lambda pairs: (piece for _, block in pairs for piece in emit(block)))
+        n_shuffled = len(steps) if self.n_tasks > FAN_IN else 1
+        for step in steps[:n_shuffled]:
+            frame = _each_task(self._by_key(frame), partial(_stepped, step))
+        results = _fetched(frame)
+        for step in steps[n_shuffled:]:
+            results = _stepped(step, sorted(results, key=itemgetter(0)))
+        return dict(results)
 
     def release(self) -> None:
         """Give back the cache."""
         self._frame.unpersist()
 
+    def _by_key(self, pairs: DataFrame, *salt: Column) -> DataFrame:
+        n_tasks = max(self.n_tasks, pairs.sparkSession.sparkContext.defaultParallelism)
+        return pairs.repartition(n_tasks, "key", *salt).sortWithinPartitions("key", "source")
+
 
 def _each_task(frame: DataFrame, work: Callable[[Pairs], Pairs]) -> DataFrame:
     return frame.mapInArrow(lambda batches: _encoded(work(_decoded(batches))), _PAIR_SCHEMA)
 
 
-def _by_key(frame: DataFrame, *salt) -> DataFrame:
-    return frame.repartition(task_count(frame.sparkSession), "key", *salt).sortWithinPartitions("key", "source")
+def _stepped(step: Step, pairs: Pairs) -> Pairs:
+    return (step(key, [piece for _, piece in run]) for key, run in groupby(pairs, itemgetter(0)))
 
 
 def _added(pairs: Pairs) -> Pairs:

@@ -6,7 +6,6 @@ so hold-out sets, folds and learning curves all use one stored copy of the rows.
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from pluvion.columns import MODEL_FEATURES, STATION_RATE
 from pluvion.functions.sql import aggregate, double, project
-from pluvion.learning.blocks import Block, Blocks
+from pluvion.learning.blocks import Block, Blocks, tasks_for
 from pluvion.models.base import Model
 from pluvion.operators.distribution import equal_frequency_limits
 from pluvion.operators.encoding import StationRates
@@ -30,9 +29,6 @@ from pluvion.session import in_parallel
 # Bins per feature, by the least number of rows; on few rows finer bins add cost but no accuracy.
 BINS_FROM_ROWS = {0: 32, 100_000: 64, 10_000_000: 128}
 
-MIN_TASK_ROWS = 8192
-MAX_TASK_ROWS = 20_000_000
-
 RAIN, TEMPERATURE = "label", "max_temp"
 
 
@@ -232,9 +228,8 @@ class Examples:
         """The rows dealt evenly to the tasks, with all features in the array ``x``."""
         if not self.n_rows:
             raise ValueError("There are no rows to train on")
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(cores, self.n_rows // MIN_TASK_ROWS + 2), math.ceil(self.n_rows / MAX_TASK_ROWS))
-        rows, values = self.rows.repartition(n_tasks, "obs_id").sortWithinPartitions("obs_id"), list(self._own_features)
+        dealt = self.rows.repartition(tasks_for(self.rows.sparkSession, self.n_rows), "obs_id")
+        rows, values = dealt.sortWithinPartitions("obs_id"), list(self._own_features)
         if self.layout.refits_rates:
             per_subset = (f"avg(IF({in_parts(subset.train)}, label, NULL))" for subset in self.layout.subsets)
             rates = aggregate(self.rows, ["station"], rates=f"array({', '.join(per_subset)})")

@@ -18,48 +18,40 @@ from pluvion.columns import STATION_RATE
 from pluvion.functions.sql import quoted
 from pluvion.models.base import IDENTITY, LOGISTIC, MissingModelError, Model, require_features
 from pluvion.models.linear import INTERCEPT, LinearModel, Term
-from pluvion.models.trees import MAX_NODES, NODE_COLUMNS, TreeEnsemble
-from pluvion.operators.bounded import collect_at_most
+from pluvion.models.trees import MAX_NODES, TreeEnsemble
 from pluvion.operators.encoding import StationRates
 from pluvion.session import in_parallel
 from pluvion.sources import files
 from pluvion.sources.tables import read_table, table_path
 
-RAIN_BOOST, TEMP_BOOST = "rain_boost", "temp_boost"
-RAIN_LOGIT = "rain_logit"
-RAIN_HISTORY, TEMP_HISTORY = "rain_history", "temp_history"
-
-MAX_TERMS = 10_000
-
-
-def load_linear(spark: SparkSession, folder: str, name: str, link: str = LOGISTIC) -> LinearModel:
-    """Load a linear model from ``model_terms``."""
-    rows = _rows_of(spark, folder, "model_terms", name).select(*Term._fields)
-    terms = sorted(Term(*row) for row in collect_at_most(rows, MAX_TERMS, f"terms in model {name}"))
-    intercept = next((term for term in terms if term.feature == INTERCEPT), None)
-    if intercept is None:
-        raise _missing(name, folder)
-    return LinearModel(intercept, tuple(term for term in terms if term is not intercept), link)
+NODES, TERMS = "model_nodes", "model_terms"
 
+RAIN_BOOST, TEMP_BOOST, RAIN_LOGIT = "rain_boost", "temp_boost", "rain_logit"
+RAIN_HISTORY, TEMP_HISTORY = "rain_history", "temp_history"
+RAIN_MODELS = (RAIN_BOOST, RAIN_LOGIT)
 
-def load_trees(spark: SparkSession, folder: str, name: str, link: str = LOGISTIC) -> TreeEnsemble:
-    """Load a tree model from ``model_nodes``."""
-    nodes = _rows_of(spark, folder, "model_nodes", name).select(*NODE_COLUMNS).limit(MAX_NODES + 1).toArrow()
-    if not nodes.num_rows:
-        raise _missing(name, folder)
-    if nodes.num_rows > MAX_NODES:
-        raise ValueError(f"Model {name} has more than {MAX_NODES} nodes")
-    return TreeEnsemble(nodes, link)
+# The models that come with the input tables: the table that holds each, and its link.
+SUPPLIED_MODELS = {
+    RAIN_BOOST: (NODES, LOGISTIC),
+    TEMP_BOOST: (NODES, IDENTITY),
+    RAIN_LOGIT: (TERMS, LOGISTIC),
+    RAIN_HISTORY: (TERMS, LOGISTIC),
+    TEMP_HISTORY: (TERMS, IDENTITY),
+}
 
 
-def load_rain_models(spark: SparkSession, folder: str) -> dict[str, Model]:
-    """The boosted and the logistic rain model, by name."""
-    return {RAIN_BOOST: load_trees(spark, folder, RAIN_BOOST), RAIN_LOGIT: load_linear(spark, folder, RAIN_LOGIT)}
+def load_model(spark: SparkSession, data_dir: str, model: str) -> Model:
+    """Load one of the supplied models by its name, or a trained model by the path of its folder."""
+    if model in SUPPLIED_MODELS:
+        return _load(spark, data_dir, model, *SUPPLIED_MODELS[model])
+    models_dir, _, name = model.rstrip("/").rpartition("/")
+    return TrainedModel.load(spark, models_dir or data_dir, name).model
 
 
-def load_forecasters(spark: SparkSession, folder: str) -> tuple[TreeEnsemble, TreeEnsemble]:
-    """The boosted rain model and the boosted temperature model."""
-    return load_trees(spark, folder, RAIN_BOOST), load_trees(spark, folder, TEMP_BOOST, IDENTITY)
+def load_models(spark: SparkSession, data_dir: str, *models: str) -> dict[str, Model]:
+    """Load several models side by side."""
+    loaded = in_parallel(spark, [partial(load_model, spark, data_dir, model) for model in models])
+    return dict(zip(models, loaded, strict=True))
 
 
 @dataclass(frozen=True)
@@ -78,7 +70,7 @@ class TrainedModel:
     def save(self, spark: SparkSession, models_dir: str, name: str) -> str:
         """Write the model to its own folder and return that. The description goes last and marks it complete."""
         folder = f"{models_dir}/{name}"
-        table = "model_nodes" if isinstance(self.model, TreeEnsemble) else "model_terms"
+        table = NODES if isinstance(self.model, TreeEnsemble) else TERMS
         parts = {table: self.model.table(spark, name).coalesce(1)}
         if self.rates:
             parts["station_counts"] = self.rates.counts
@@ -95,10 +87,10 @@ class TrainedModel:
         description = files.read_json(spark, f"{folder}/model.json")
         if description is None:
             raise _missing(name, models_dir)
-        load = load_trees if "model_nodes" in description["tables"] else load_linear
         has_rates = "station_counts" in description["tables"]
         rates = StationRates(spark.read.parquet(table_path(folder, "station_counts"))) if has_rates else None
-        return cls(load(spark, folder, name, description["link"]), rates, description["details"])
+        model = _load(spark, folder, name, description["tables"][0], description["link"])
+        return cls(model, rates, description["details"])
 
     @staticmethod
     def is_saved(spark: SparkSession, models_dir: str, name: str) -> bool:
@@ -106,10 +98,20 @@ class TrainedModel:
         return files.read_json(spark, f"{models_dir}/{name}/model.json") is not None
 
 
-def _rows_of(spark: SparkSession, folder: str, table: str, name: str) -> DataFrame:
+def _load(spark: SparkSession, folder: str, name: str, table: str, link: str) -> Model:
     if not files.exists(spark, table_path(folder, table)):
         raise _missing(name, folder)
-    return read_table(spark, folder, table).where(f"model_name = {quoted(name)}")
+    own = read_table(spark, folder, table).where(f"model_name = {quoted(name)}").drop("model_name")
+    rows = own.limit(MAX_NODES + 1).toArrow()
+    if rows.num_rows > MAX_NODES:
+        raise ValueError(f"Model {name} has more than {MAX_NODES} rows")
+    if not rows.num_rows:
+        raise _missing(name, folder)
+    if table == NODES:
+        return TreeEnsemble(rows, link)
+    terms = sorted(Term(**row) for row in rows.to_pylist())
+    (intercept,) = (term for term in terms if term.feature == INTERCEPT)
+    return LinearModel(intercept, tuple(term for term in terms if term is not intercept), link)
 
 
 def _missing(name: str, folder: str) -> MissingModelError:

@@ -17,7 +17,6 @@ from pluvion.models.base import LOGISTIC, SHARE
 from pluvion.session import expose_package
 
 LEAF = "leaf"
-NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "leaf_value", "cover")
 
 # A model travels to every executor, so its size is bounded wherever one is loaded or grown.
 MAX_NODES = 20_000_000

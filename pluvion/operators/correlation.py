@@ -2,11 +2,12 @@
 
 Spark ML's correlation matrix cannot skip nulls pair by pair, and one ``corr`` aggregate for each of a
 thousand pairs is slow to compile and to run. So every task reduces its rows to a few matrix products, and
-Spark adds those up by pair.
+Spark pools the tasks' moments by pair.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -15,62 +16,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pluvion.functions.arrays import as_matrix
-from pluvion.functions.sql import aggregate, double, project
+from pluvion.functions.sql import aggregate, derive, over, project, schema_text
 from pluvion.operators.bounded import small_table
 from pluvion.session import expose_package
 
-_SUMS = ("n", "sum_a", "sum_b", "squares_a", "squares_b", "products")
-_EXTREMES = ("low_a", "low_b", "high_a", "high_b")
-_PAIR_SCHEMA = "feature_a string, feature_b string"
-_PARTIAL_SCHEMA = ", ".join([_PAIR_SCHEMA, *(f"{name} double" for name in (*_SUMS, *_EXTREMES))])
+_PAIR = {"feature_a": "string", "feature_b": "string"}
+_SIDE_FIGURES = ("known", "mean", "squares", "low", "high")
+_FIGURES = ("n", "products", *(f"{figure}_{side}" for figure in _SIDE_FIGURES for side in "ab"))
 
 
 def pairwise_correlations(rows: DataFrame, features: Sequence[str], skip_empty: bool = False) -> DataFrame:
-    """One row per pair in name order; the correlation is null where a side is constant or too few rows remain."""
-    means = aggregate(rows, **{name: f"avg({name})" for name in features}).first().asDict()
-    names = sorted(name for name in features if means[name] is not None or not skip_empty)
-    # Sums of squares lose little to cancellation once each column is centred.
-    centred = project(rows, **{name: f"{name} - {double(means[name] or 0)}" for name in names})
+    """One row per pair in name order; the correlation is null where a side is constant or too few rows remain.
+
+    With ``skip_empty``, columns that are null throughout form no pairs.
+    """
+    names, pair = sorted(features), list(_PAIR)
     expose_package()
-    sums = aggregate(
-        centred.mapInArrow(partial(_partial_sums, names), _PARTIAL_SCHEMA),
-        ["feature_a", "feature_b"],
-        **{name: f"sum({name})" for name in _SUMS},
+    per_task = rows.select(*names).mapInArrow(
+        partial(_task_moments, names), schema_text(_PAIR | dict.fromkeys(_FIGURES, "double"))
+    )
+    window = over(pair)
+    offsets = {f"off_{s}": f"mean_{s} - try_divide(sum(n * mean_{s}) {window}, sum(n) {window})" for s in "ab"}
+    pooled = aggregate(
+        derive(per_task, **offsets),
+        pair,
+        n="sum(n)",
+        products="sum(products + n * off_a * off_b)",
+        squares="sum(squares_a + n * off_a * off_a) * sum(squares_b + n * off_b * off_b)",
         both_vary="min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
+        both_known="sum(known_a) > 0 AND sum(known_b) > 0",
     )
-    pairs = [(a, b) for place, a in enumerate(names) for b in names[place + 1 :]]
-    spread = "sqrt(greatest((n * squares_a - sum_a * sum_a) * (n * squares_b - sum_b * sum_b), 0D))"
+    pairs = small_table(rows.sparkSession, itertools.combinations(names, 2), schema_text(_PAIR))
     return project(
-        small_table(rows.sparkSession, pairs, _PAIR_SCHEMA).join(sums, ["feature_a", "feature_b"], "left"),
-        "feature_a",
-        "feature_b",
+        pooled.where("both_known") if skip_empty else pairs.join(pooled, pair, "left"),
+        *pair,
         n_pairs="CAST(coalesce(n, 0) AS BIGINT)",
-        correlation=f"IF(both_vary, try_divide(n * products - sum_a * sum_b, {spread}), NULL)",
+        correlation="IF(both_vary AND squares > 0, try_divide(products, sqrt(squares)), NULL)",
     )
 
 
-def _partial_sums(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _task_moments(names: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per pair for this task. Entry [a, b] of each matrix describes column a where b is present."""
-    if len(names) < 2:
-        return
     shape = (len(names), len(names))
     count, total, squares, products = np.zeros((4, *shape))
-    low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+    low, high, origin = np.full(shape, np.inf), np.full(shape, -np.inf), np.full((len(names), 1), np.nan)
     for batch in batches:
         values = as_matrix(batch.columns)
         present = ~np.isnan(values)
-        weights, zeroed = present.astype(np.float64), np.where(present, values, 0.0)
+        # Measured from a column's first value, sums of squares lose little to cancellation.
+        origin = np.where(np.isnan(origin), np.take_along_axis(values, present.argmax(1, keepdims=True), 1), origin)
+        weights, shifted = present.astype(np.float64), np.where(present, values - origin, 0.0)
         count += weights @ weights.T
-        total += zeroed @ weights.T
-        squares += (zeroed * zeroed) @ weights.T
-        products += zeroed @ zeroed.T
-        complete = present.all(axis=1)
-        views = [(complete, values), *(([b], values.compress(present[b], axis=1)) for b in np.flatnonzero(~complete))]
-        for partners, seen in views:
-            low[:, partners] = np.fmin(low[:, partners], np.fmin.reduce(seen, 1, keepdims=True, initial=np.inf))
-            high[:, partners] = np.fmax(high[:, partners], np.fmax.reduce(seen, 1, keepdims=True, initial=-np.inf))
+        total += shifted @ weights.T
+        squares += (shifted * shifted) @ weights.T
+        products += shifted @ shifted.T
+        _widen(low, high, values, present)
+    mean = total / np.maximum(count, 1)
+    known = np.broadcast_to(count.diagonal()[:, None], shape)
     a, b = np.triu_indices(len(names), 1)
-    figures = [count[a, b], total[a, b], total[b, a], squares[a, b], squares[b, a], products[a, b]]
-    figures += [low[a, b], low[b, a], high[a, b], high[b, a]]
-    labels = pa.array(names)
-    yield pa.record_batch([labels.take(a), labels.take(b), *figures], ["feature_a", "feature_b", *_SUMS, *_EXTREMES])
+    figures = [count[a, b], (products - total * mean.T)[a, b]]
+    for matrix in (known, mean + np.nan_to_num(origin), squares - total * mean, low, high):
+        figures += [matrix[a, b], matrix[b, a]]
+    yield pa.record_batch([pa.array(names).take(a), pa.array(names).take(b), *figures], [*_PAIR, *_FIGURES])
+
+
+def _widen(low: np.ndarray, high: np.ndarray, values: np.ndarray, present: np.ndarray) -> None:
+    """Extend the pairwise extremes by a batch. They tell exactly whether a column is constant within a pair."""
+    complete = present.all(axis=1)
+    gappy = (([partner], values.compress(present[partner], axis=1)) for partner in np.flatnonzero(~complete))
+    for partners, seen in itertools.chain([(complete, values)], gappy):
+        low[:, partners] = np.fmin(low[:, partners], np.fmin.reduce(seen, 1, keepdims=True, initial=np.inf))
+        high[:, partners] = np.fmax(high[:, partners], np.fmax.reduce(seen, 1, keepdims=True, initial=-np.inf))

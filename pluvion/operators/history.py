@@ -68,10 +68,9 @@ def with_history(
     In the ``backfill`` columns a null takes the next value in station and time order, even from a
     following station, or 0 if there is none. That leaves no gaps but looks ahead in time.
     """
-    sliced = (slices or station_slices(reports)).assign_with_edges(reports)
-    if backfill:
-        # Partitioning by slice alone serves the per-station windows and the fill with one shuffle.
-        sliced = sliced.repartition(SLICE)
+    slices = slices or station_slices(reports)
+    # Partitioning by slice alone serves the per-station windows and the fill with one shuffle.
+    sliced = slices.dealt(slices.assign_with_edges(reports))
     derived = derive(sliced, **formulas).where(f"NOT {IS_COPY}").drop(IS_COPY)
     return (_backfilled(derived, backfill) if backfill else derived).drop(SLICE)
 

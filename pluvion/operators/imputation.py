@@ -148,8 +148,7 @@ def _gathered_values(reports: DataFrame) -> DataFrame:
         formulas[f"{field}_fill"] = f"median({field})" if field in MEASURES else f"mode({field}, true)"
         formulas[f"{field}_gaps"] = f"count(*) - count({field})"
     # Shuffling the rows is cheaper than shuffling twenty partial medians for every station in every split.
-    gathered = reports.select("station", *FILLED_FIELDS).repartition(task_count(reports.sparkSession), "station")
-    return aggregate(gathered, ["station"], **formulas)
+    return aggregate(reports.repartition("station"), ["station"], **formulas)
 
 
 def _counted_values(reports: DataFrame) -> DataFrame:

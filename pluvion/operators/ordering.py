@@ -95,9 +95,18 @@ class Slices:
         shifted = derive(sliced.withColumn("_cuts", self.cuts), _shift=f"explode(sequence({first}, {last}))")
         return derive(shifted, **{SLICE: f"{SLICE} + _shift", IS_COPY: "_shift != 0"}).drop("_cuts", "_shift")
 
+    def dealt(self, sliced: DataFrame) -> DataFrame:
+        """Deal equally large slices to the tasks in turn; hashing would give some task several times its share."""
+        return sliced.repartitionById(min(self.n_cuts + 1, task_count(sliced.sparkSession)), SLICE)
 
-def sliced_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
-    """For each amount, add its running sum ``name`` and its sum over the whole group ``name_total``."""
+
+def sliced_totals(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], placed: DataFrame | None = None, **amounts: str
+) -> DataFrame:
+    """For each amount, add its running sum ``name`` and its sum over the whole group ``name_total``.
+
+    ``placed`` may give the same rows already partitioned by slice.
+    """
     pieces = [*group, SLICE]
     per_slice = aggregate(sliced, pieces, **{name: f"sum({amount})" for name, amount in amounts.items()})
     elsewhere = {"_n_slices": f"count(*) {over(group)}"}
@@ -106,7 +115,8 @@ def sliced_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str],
         elsewhere[f"_{name}_total"] = f"sum({name}) {over(group)} - {name}"
     # Only groups that were cut are kept, which leaves at most two rows for each cut.
     carried = project(per_slice, *pieces, **elsewhere).where("_n_slices > 1")
-    local = _window_totals(sliced, pieces, order, amounts).join(F.broadcast(carried), pieces, "left")
+    within = _window_totals(sliced if placed is None else placed, pieces, order, amounts)
+    local = within.join(F.broadcast(carried), pieces, "left")
     names = [column for name in amounts for column in (name, f"{name}_total")]
     return derive(local, **{name: f"{name} + coalesce(_{name}, 0)" for name in names}).drop(SLICE, *elsewhere)
 
@@ -124,7 +134,8 @@ def running_totals(
     slices = Slices.plan(rows, group, order, n_rows=n_rows)
     if not slices.n_cuts:
         return _window_totals(rows, group, order, amounts)
-    return sliced_totals(slices.assign(rows), group, order, **amounts)
+    sliced = slices.assign(rows)
+    return sliced_totals(sliced, group, order, sliced if group else slices.dealt(sliced), **amounts)
 
 
 def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> DataFrame:

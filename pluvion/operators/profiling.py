@@ -13,7 +13,7 @@ from pluvion.functions.sql import aggregate, derive, double, over, project, quot
 from pluvion.functions.weather import COMPASS_POINTS, INDICATORS, RAIN_ANSWERS
 from pluvion.operators.bounded import one_row_each, small_table
 from pluvion.operators.distribution import HAS_VALUE, per_field, quantiles, value_counts
-from pluvion.session import materialize_measured
+from pluvion.session import materialize, materialize_measured
 from pluvion.sources.tables import Catalog
 
 RAIN_COUNTS = {"n_rows": "count(*)", "n_labelled": "count(rain_tomorrow)", "n_wet": "count_if(rain_tomorrow = 'Yes')"}
@@ -124,7 +124,7 @@ def describe(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def histograms(rows: DataFrame, features: Sequence[str], by: str, n_bins: int = 40) -> DataFrame:
     """Equal-width density histograms of each feature, each over its own range within a class ``by``."""
     group = ["field", by]
-    counts = value_counts(rows, features, by=[by]).where(f"number IS NOT NULL AND {by} IS NOT NULL")
+    counts = materialize(value_counts(rows, features, by=[by]).where(f"number IS NOT NULL AND {by} IS NOT NULL"))
     margin = "IF(min(number) = max(number), 0.5D, 0D)"
     ranges = aggregate(counts, group, lo=f"min(number) - {margin}", hi=f"max(number) + {margin}", n_group="sum(n)")
     bin_no = f"CAST(least({n_bins - 1}, floor((number - lo) * {n_bins} / (hi - lo))) AS INT)"

@@ -31,7 +31,7 @@ def shuffled(rows: DataFrame, strata: Sequence[str], seed: int = SEED) -> DataFr
 
     Strata must be few, as labels are. Hashes are uniform, so their leading bits serve as slices.
     """
-    leading_bits = max(1, (slice_count(rows.sparkSession) - 1).bit_length())
+    leading_bits = (4 * slice_count(rows.sparkSession)).bit_length()
     drawn = derive(rows, _draw=random_key(seed), **{SLICE: f"shiftright({random_key(seed)}, {64 - leading_bits})"})
     return sliced_totals(drawn, strata, ["_draw", "obs_id"], place="1L").drop("_draw")
 

@@ -13,7 +13,7 @@ from pluvion.operators.distribution import quantiles, value_counts
 from pluvion.operators.encoding import labelled
 from pluvion.operators.imputation import missing_cells
 from pluvion.operators.ordering import ranked, top_ranked
-from pluvion.session import in_parallel, output_folder
+from pluvion.session import in_parallel, materialize, output_folder
 from pluvion.sources.files import write_table
 from pluvion.sources.tables import read_checked, read_reports
 
@@ -64,7 +64,7 @@ def rain_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wettest_stations(spark: SparkSession, data_dir: str, *, top: int = 15) -> DataFrame:
     """Rank the stations with the highest share of wet next days against the mean of all stations."""
-    rates = profiling.rain_rates(read_reports(spark, data_dir).where(IS_LABELLED), ["station"])
+    rates = materialize(profiling.rain_rates(read_reports(spark, data_dir).where(IS_LABELLED), ["station"]))
     band = profiling.band("rate_pct", {"high": 35, "medium": 25}, "low")
     wettest = top_ranked(rates, "rate_pct", "station", top)
     return project(wettest, "station", "rank_no", "n_labelled", "n_wet", "rate_pct", band=band).withColumn(

@@ -150,7 +150,8 @@ def feature_correlations(spark: SparkSession, data_dir: str, *, features_dir: st
     """Correlate the same-day features and the targets, to reveal redundancy and leakage."""
     same_day = [name for name in FEATURE_COLUMNS if "lag" not in name and "roll" not in name]
     columns = [name for name in same_day if name not in weather.INDICATORS]
-    return pairwise_correlations(stored_features(spark, data_dir, features_dir, columns), [*columns, "label"], True)
+    rows = spark.read.parquet(features_dir) if features_dir else feature_table(read_reports(spark, data_dir), columns)
+    return pairwise_correlations(rows, [*columns, "label"], skip_empty=True)
 
 
 def feature_inventory(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,6 @@ from pluvion.columns import MODEL_FEATURES, PREDICTION_TYPES
 from pluvion.functions.sql import aggregate, date_literal, derive, over, quoted, schema_text
 from pluvion.functions.weather import IS_LABELLED
 from pluvion.models import store
-from pluvion.models.base import IDENTITY
 from pluvion.operators import changes, metrics, prediction
 from pluvion.operators.bounded import one_row_each
 from pluvion.operators.features import scorable
@@ -42,11 +42,13 @@ def predict_day(
     *,
     date: str = TARGET_DATE,
     station: str | None = None,
+    rain_model: str = store.RAIN_BOOST,
+    temp_model: str = store.TEMP_BOOST,
     features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Predict each station's maximum and chance of next-day rain for a date, and publish the file."""
-    models = store.load_forecasters(spark, data_dir)
+    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
     day = _features_of_day(stored_features(spark, data_dir, features_dir), date, station)
     complete = prediction.first_reports(day).dropna(subset=MODEL_FEATURES)
     if station is not None and complete.isEmpty():
@@ -61,10 +63,12 @@ def evaluate_day(
     *,
     date: str = TARGET_DATE,
     station: str | None = None,
+    rain_model: str = store.RAIN_BOOST,
+    temp_model: str = store.TEMP_BOOST,
     features_dir: str | None = None,
 ) -> DataFrame:
     """Compare the saved models' predictions for a date with what was observed."""
-    models = store.load_forecasters(spark, data_dir)
+    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
     day = _features_of_day(stored_features(spark, data_dir, features_dir), date, station)
     scored = prediction.with_forecast(day.dropna(subset=MODEL_FEATURES), *models)
     return aggregate(scored, forecast_date=date_literal(date), n_rows="count(*)", **prediction.ERRORS)
@@ -97,6 +101,8 @@ def score_station_days(
     first_date: str = "0001-01-01",
     last_date: str = "9999-12-31",
     replace: bool = False,
+    rain_model: str = store.RAIN_BOOST,
+    temp_model: str = store.TEMP_BOOST,
     reports_per_step: int = 5_000_000_000,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -105,7 +111,7 @@ def score_station_days(
     The dates are committed in steps of about ``reports_per_step`` reports, and a restart skips the dates
     that are in the table. With ``replace`` the given range of dates is scored anew instead.
     """
-    models = store.load_forecasters(spark, data_dir)
+    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
     path = f"{output_folder(spark, out_dir)}/station_predictions"
     partition = by_date("forecast_date", table_bytes(spark, data_dir, "weather_obs"))
     table = StoredTable(spark, path, schema_text(PREDICTION_TYPES), partition)
@@ -127,11 +133,13 @@ def score_station_days(
     return table.read()
 
 
-def backtest_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_by_station(
+    spark: SparkSession, data_dir: str, *, rain_model: str = store.RAIN_BOOST, temp_model: str = store.TEMP_BOOST
+) -> DataFrame:
     """Backtest the saved models over each station's whole record, to show where they fail."""
     usable = scorable_reports(spark, data_dir).where(IS_LABELLED)
     return aggregate(
-        prediction.with_forecast(usable, *store.load_forecasters(spark, data_dir)),
+        prediction.with_forecast(usable, *store.load_models(spark, data_dir, rain_model, temp_model).values()),
         ["station"],
         n_rows="count(*)",
         n_wet="sum(label)",
@@ -140,10 +148,12 @@ def backtest_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Score the whole record with both saved rain models, rank them by ROC-AUC and log their metrics."""
-    models = store.load_rain_models(spark, data_dir)
-    scored = prediction.with_each_model(scorable_reports(spark, data_dir).where(IS_LABELLED), models, ["label"])
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = store.RAIN_MODELS, out_dir: str | None = None
+) -> DataFrame:
+    """Score the whole record with the saved rain models, rank them by ROC-AUC and log their metrics."""
+    usable = scorable_reports(spark, data_dir).where(IS_LABELLED)
+    scored = prediction.with_each_model(usable, store.load_models(spark, data_dir, *models), ["label"])
     measured = metrics.classifier_metrics(metrics.outcome_counts(scored, ["model_name"]), ["model_name"])
     counted = ["n_rows", *metrics.CONFUSION, *metrics.CALL_SCORES]
     listed = one_row_each(measured, "model_name", list(models)).fillna(0, counted)
@@ -157,7 +167,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, *, out_dir: str |
 def approx_roc_auc(spark: SparkSession, data_dir: str, *, tolerance: float = 0.002) -> DataFrame:
     """Track the saved rain models' ROC-AUC year by year, within a tolerance and without ranking every score."""
     usable = derive(scorable_reports(spark, data_dir).where(IS_LABELLED), year_no="year(obs_date)")
-    scored = prediction.with_each_model(usable, store.load_rain_models(spark, data_dir), ["year_no", "label"])
+    models = store.load_models(spark, data_dir, *store.RAIN_MODELS)
+    scored = prediction.with_each_model(usable, models, ["year_no", "label"])
     return metrics.binned_roc_auc(scored, ["model_name", "year_no"], tolerance)
 
 
@@ -187,8 +198,8 @@ def _scored_from_history(spark: SparkSession, data_dir: str, date: str) -> DataF
     rain, temp, rows = in_parallel(
         spark,
         [
-            lambda: store.load_linear(spark, data_dir, store.RAIN_HISTORY),
-            lambda: store.load_linear(spark, data_dir, store.TEMP_HISTORY, IDENTITY),
+            lambda: store.load_model(spark, data_dir, store.RAIN_HISTORY),
+            lambda: store.load_model(spark, data_dir, store.TEMP_HISTORY),
             lambda: scorable_reports(spark, data_dir),
         ],
     )

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvion.models.store import load_forecasters
+from pluvion.models.store import RAIN_BOOST, TEMP_BOOST, load_models
 from pluvion.plans.features import station_rates
 from pluvion.session import in_parallel, output_folder
 from pluvion.sources.tables import table_bytes
@@ -76,7 +76,7 @@ def stream_rain_scoring(
         [
             lambda: replay(spark, data_dir, "weather_obs", view.folder, n_batches),
             lambda: station_rates(spark, data_dir),
-            lambda: load_forecasters(spark, data_dir),
+            lambda: load_models(spark, data_dir, RAIN_BOOST, TEMP_BOOST).values(),
         ],
     )
     catch_up(view.writer(reports, rates, *models))

@@ -1,14 +1,18 @@
-"""What-if questions to the saved rain models: users' requests, named presets and the dashboard's tables."""
+"""What-if questions to the saved rain models: users' requests, named presets and the dashboard's tables.
+
+A model is given by the name of a supplied one or by the folder that a training job saved it to.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.functions.sql import derive, percent_text
-from pluvion.models import store
-from pluvion.models.base import IDENTITY, Model
+from pluvion.models.base import Model
+from pluvion.models.store import RAIN_BOOST, RAIN_MODELS, TEMP_BOOST, load_models
 from pluvion.operators import scenarios, whatif
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.features import scorable
@@ -30,93 +34,103 @@ __all__ = [
 ]
 
 
-def scenario_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_model_inputs(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = (*RAIN_MODELS, TEMP_BOOST)
+) -> DataFrame:
     """Build each request's features and align them to the names that each saved model expects."""
-    catalog, rates, models = _context(spark, data_dir)
-    models[store.TEMP_BOOST] = store.load_trees(spark, data_dir, store.TEMP_BOOST, IDENTITY)
+    catalog, rates, loaded = _context(spark, data_dir, models)
     requests = rates.attach_or_overall(read_table(spark, data_dir, "scenario_requests"))
-    return scenarios.model_inputs(scenarios.scenario_features(requests, catalog), "request_id", models)
+    return scenarios.model_inputs(scenarios.scenario_features(requests, catalog), "request_id", loaded)
 
 
-def score_scenario_requests(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Answer the requests in bulk with both rain models, and list ignored overrides in ``skipped_overrides``."""
+def score_scenario_requests(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = RAIN_MODELS, out_dir: str | None = None
+) -> DataFrame:
+    """Answer the requests in bulk with each rain model, and list ignored overrides in ``skipped_overrides``."""
     requests = read_table(spark, data_dir, "scenario_requests")
     path = f"{output_folder(spark, out_dir)}/skipped_overrides"
     report_skipped = partial(write_table, scenarios.skipped_overrides(requests, "request_id"), path)
-    (catalog, rates, models), _ = in_parallel(spark, [partial(_context, spark, data_dir), report_skipped])
-    return scenarios.compare_with_baseline(rates.attach_or_overall(requests), "request_id", catalog, models)
+    (catalog, rates, loaded), _ = in_parallel(spark, [partial(_context, spark, data_dir, models), report_skipped])
+    return scenarios.compare_with_baseline(rates.attach_or_overall(requests), "request_id", catalog, loaded)
 
 
-def feature_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_sweeps(
+    spark: SparkSession, data_dir: str, *, measures: Sequence[str] = whatif.SWEPT_MEASURES, model: str = RAIN_BOOST
+) -> DataFrame:
     """Show for each request how the chance of rain moves as one measure crosses its whole range."""
-    requests, model, catalog = _request_features(spark, data_dir)
-    return whatif.sweeps(requests, "request_id", model, catalog)
+    requests, loaded, catalog = _request_features(spark, data_dir, model)
+    return whatif.sweeps(requests, "request_id", loaded, catalog, measures)
 
 
-def two_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_feature_grid(spark: SparkSession, data_dir: str, *, model: str = RAIN_BOOST) -> DataFrame:
     """Map each request's chance of rain over temperature and humidity, with the boundary between dry and rain."""
-    requests, model, catalog = _request_features(spark, data_dir)
-    return _temperature_humidity_grid(requests, "request_id", model, catalog)
+    requests, loaded, catalog = _request_features(spark, data_dir, model)
+    return _temperature_humidity_grid(requests, "request_id", loaded, catalog)
 
 
-def tornado_sensitivity(spark: SparkSession, data_dir: str, *, deviations: float = 1.0) -> DataFrame:
+def tornado_sensitivity(
+    spark: SparkSession, data_dir: str, *, deviations: float = 1.0, model: str = RAIN_BOOST
+) -> DataFrame:
     """Rank for each request the ten measures that move its chance of rain most."""
-    requests, model, catalog = _request_features(spark, data_dir)
-    return whatif.tornado(requests, "request_id", model, catalog, deviations)
+    requests, loaded, catalog = _request_features(spark, data_dir, model)
+    return whatif.tornado(requests, "request_id", loaded, catalog, deviations)
 
 
-def whatif_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def whatif_report(
+    spark: SparkSession, data_dir: str, *, model: str = RAIN_BOOST, out_dir: str | None = None
+) -> DataFrame:
     """Write all what-if tables for the named presets to ``whatif``, and return the presets' comparison."""
     folder = f"{output_folder(spark, out_dir)}/whatif"
-    catalog, rates, models = _context(spark, data_dir, with_logistic=False)
-    model = models[store.RAIN_BOOST]
+    catalog, rates, by_name = _context(spark, data_dir, [model])
+    loaded = by_name[model]
     presets = read_table(spark, data_dir, "scenario_presets")
     unplaced = rates.attach_or_overall(derive(presets, station="CAST(NULL AS STRING)"))
     rows = materialize(scenarios.scenario_features(unplaced, catalog))
     tables = {
-        "comparison": lambda: scenarios.compare_with_baseline(unplaced, "preset", catalog, models),
+        "comparison": lambda: scenarios.compare_with_baseline(unplaced, "preset", catalog, by_name),
         "skipped_overrides": lambda: scenarios.skipped_overrides(presets, "preset"),
-        "feature_sweeps": lambda: whatif.sweeps(rows, "preset", model, catalog),
-        "two_feature_grid": lambda: _temperature_humidity_grid(rows, "preset", model, catalog),
-        "tornado_sensitivity": lambda: whatif.tornado(rows, "preset", model, catalog),
-        "ice_curves": lambda: whatif.individual_curves(scorable(read_reports(spark, data_dir), rates), model, catalog),
+        "feature_sweeps": lambda: whatif.sweeps(rows, "preset", loaded, catalog),
+        "two_feature_grid": lambda: _temperature_humidity_grid(rows, "preset", loaded, catalog),
+        "tornado_sensitivity": lambda: whatif.tornado(rows, "preset", loaded, catalog),
+        "ice_curves": lambda: whatif.individual_curves(scorable(read_reports(spark, data_dir), rates), loaded, catalog),
     }
     written = in_parallel(spark, [lambda name=name: write_table(tables[name](), f"{folder}/{name}") for name in tables])
     comparison = derive(written[0], prob_text=percent_text("prob_rain"))
     return comparison.select("preset", "prob_rain", "base_prob", "prob_change", "verdict", "prob_text", "n_skipped")
 
 
-def station_rain_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each preset at every station on the map with both rain models."""
-    return _station_results(spark, data_dir).drop("exact_prob")
+def station_rain_map(spark: SparkSession, data_dir: str, *, models: Sequence[str] = RAIN_MODELS) -> DataFrame:
+    """Score each preset at every station on the map with each rain model."""
+    return _station_results(spark, data_dir, models).drop("exact_prob")
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, *, models: Sequence[str] = RAIN_MODELS) -> DataFrame:
     """Summarise each preset across the network: wet stations, mean chance, wettest and driest station."""
-    return scenarios.network_summary(_station_results(spark, data_dir))
+    return scenarios.network_summary(_station_results(spark, data_dir, models))
 
 
-def station_result_table(spark: SparkSession, data_dir: str, *, search: str = "port|^mount") -> DataFrame:
-    """List the boosted model's results for the stations that match a search, in all, wet and dry views."""
-    return scenarios.result_views(_station_results(spark, data_dir, search, with_logistic=False))
+def station_result_table(
+    spark: SparkSession, data_dir: str, *, search: str = "port|^mount", model: str = RAIN_BOOST
+) -> DataFrame:
+    """List a model's results for the stations that match a regular expression, in all, wet and dry views."""
+    return scenarios.result_views(_station_results(spark, data_dir, [model], search))
 
 
 def _context(
-    spark: SparkSession, data_dir: str, with_logistic: bool = True
+    spark: SparkSession, data_dir: str, models: Sequence[str]
 ) -> tuple[Catalog, StationRates, dict[str, Model]]:
-    def load_models() -> dict[str, Model]:
-        if with_logistic:
-            return store.load_rain_models(spark, data_dir)
-        return {store.RAIN_BOOST: store.load_trees(spark, data_dir, store.RAIN_BOOST)}
-
-    loaders = [lambda: read_catalog(spark, data_dir), lambda: station_rates(spark, data_dir), load_models]
+    loaders = [
+        partial(read_catalog, spark, data_dir),
+        partial(station_rates, spark, data_dir),
+        partial(load_models, spark, data_dir, *models),
+    ]
     return tuple(in_parallel(spark, loaders))
 
 
-def _request_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model, Catalog]:
-    catalog, rates, models = _context(spark, data_dir, with_logistic=False)
+def _request_features(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, Model, Catalog]:
+    catalog, rates, loaded = _context(spark, data_dir, [model])
     requests = rates.attach_or_overall(spread(read_table(spark, data_dir, "scenario_requests")))
-    return scenarios.scenario_features(requests, catalog), models[store.RAIN_BOOST], catalog
+    return scenarios.scenario_features(requests, catalog), loaded[model], catalog
 
 
 def _temperature_humidity_grid(rows: DataFrame, key: str, model: Model, catalog: Catalog) -> DataFrame:
@@ -124,7 +138,7 @@ def _temperature_humidity_grid(rows: DataFrame, key: str, model: Model, catalog:
     return grid.withColumnRenamed("step_no", "humidity_step")
 
 
-def _station_results(spark: SparkSession, data_dir: str, search: str = "", with_logistic: bool = True) -> DataFrame:
-    catalog, rates, models = _context(spark, data_dir, with_logistic)
+def _station_results(spark: SparkSession, data_dir: str, models: Sequence[str], search: str = "") -> DataFrame:
+    catalog, rates, loaded = _context(spark, data_dir, models)
     stations = rates.attach_or_overall(scenarios.matching_stations(read_table(spark, data_dir, "stations"), search))
-    return scenarios.station_map(stations, read_table(spark, data_dir, "scenario_presets"), catalog, models)
+    return scenarios.station_map(stations, read_table(spark, data_dir, "scenario_presets"), catalog, loaded)

@@ -87,6 +87,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"status IN {REJECTIONS}").select(*LINE_KEY, "status", "line_text")
 
 
+def as_report_table(parsed: DataFrame, first_id: int = 1) -> DataFrame:
+    """The accepted lines as rows of ``weather_obs``, numbered in file order and received now."""
+    numbered = ranked(parsed.where("status = 'ok'").select(*LINE_KEY, *REPORT_TYPES), [], LINE_KEY)
+    return project(numbered, f"place + {first_id - 1} AS obs_id", *REPORT_TYPES, received_at="localtimestamp()")
+
+
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Add the lines not loaded before to ``reports`` or ``rejected_lines``, and return both tables as one."""
     parsed = materialize(parse_lines(first_rows(lines, LINE_KEY, ["line_no"])))

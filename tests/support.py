@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,18 @@ def write_tables(folder: Path, others_from: str, **tables: Iterable[Mapping]) ->
     return str(folder)
 
 
+@contextmanager
+def side_by_side(run: Callable, cases: Iterable[Hashable]) -> Iterator[Callable]:
+    """Start ``run`` on all cases, a few at a time, and give a function that waits for one case's result.
+
+    On so few rows a job mostly waits for its own planning, so this shortens the tests severalfold.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        futures = {case: pool.submit(run, case) for case in cases}
+        yield lambda case: futures[case].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def frame(rows: DataFrame) -> pd.DataFrame:
     """A small result as a pandas frame."""
     return rows.toArrow().to_pandas()

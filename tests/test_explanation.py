@@ -13,7 +13,7 @@ from pluvion.columns import MODEL_FEATURES
 from pluvion.learning.importance import permutation_importance
 from pluvion.models import store
 from pluvion.models.base import LOGISTIC, MissingModelError
-from pluvion.models.trees import NODE_COLUMNS, TreeEnsemble
+from pluvion.models.trees import TreeEnsemble
 from pluvion.operators import scenarios, whatif
 from pluvion.operators.bounded import small_table
 from pluvion.operators.explanation import contribution, tree_contributions
@@ -40,7 +40,8 @@ _NODES = [
     (7, 24, "leaf", 0.0, -0.5, 5.0),
     (7, 25, "leaf", 0.0, 0.75, 30.0),
 ]
-_MODEL = TreeEnsemble(pa.table(list(map(list, zip(*_NODES[::-1], strict=True))), names=NODE_COLUMNS), LOGISTIC)
+_NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "leaf_value", "cover")
+_MODEL = TreeEnsemble(pa.table(list(map(list, zip(*_NODES[::-1], strict=True))), names=_NODE_COLUMNS), LOGISTIC)
 
 
 def test_shapley_values_equal_the_mean_gain_over_all_orders(spark):
@@ -96,7 +97,7 @@ def test_individual_curves_of_fifty_reports(spark, small_dir):
 
 
 def test_a_linear_model_draws_curves_the_same_way(spark, small_dir):
-    model = store.load_linear(spark, small_dir, store.RAIN_LOGIT)
+    model = store.load_model(spark, small_dir, store.RAIN_LOGIT)
     rows = scorable_reports(spark, small_dir).repartition(3)
     curves = whatif.individual_curves(rows, model, read_catalog(spark, small_dir), n_samples=4).toArrow()
     assert_same(curves, _expected_curves(small_dir, curves, linear_scores, store.RAIN_LOGIT))

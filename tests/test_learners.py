@@ -93,11 +93,17 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(examples, monkeypatch
     np.testing.assert_array_equal(nodes(), finished_in_tasks)
 
 
-def test_sums_from_many_tasks_are_added_in_several_steps(spark, monkeypatch):
+def test_results_of_many_tasks_are_combined_in_several_steps(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     packed = blocks.Blocks.pack(spark.range(0, 100, 1, 7), lambda table: {"id": table["id"].to_numpy()})
     sums = packed.sum_by_key(lambda block: ((int(value) % 2, np.array([value, 1])) for value in block["id"]), 1 << 40)
+    gathered = packed.gather_by_key(
+        lambda block: ((value % 4, value) for value in block["id"].tolist()),
+        lambda key, values: (key % 2, max(values)),
+        lambda key, maxima: (key, sorted(maxima)),
+    )
     packed.release()
+    assert gathered == {0: [96, 98], 1: [97, 99]}
     assert {key: total.tolist() for key, total in sums.items()} == {0: [2450, 50], 1: [2500, 50]}
 
 

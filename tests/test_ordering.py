@@ -10,6 +10,7 @@ import pytest
 
 from pluvion.operators import history
 from pluvion.operators.bounded import collect_at_most, small_table
+from pluvion.operators.correlation import pairwise_correlations
 from pluvion.operators.distribution import equal_frequency_limits, modes, quantiles, value_counts
 from pluvion.operators.lookup import Lookup, salted_join
 from pluvion.operators.ordering import IS_COPY, SLICE, first_rows, running_totals
@@ -64,6 +65,20 @@ def test_bins_are_equally_full_apart_from_a_common_value(spark):
     assert limits == {"even": [249, 499, 749], "mostly_one": [699, 749], "constant": []}
 
 
+def test_correlations_are_pooled_across_tasks_and_undefined_where_a_side_is_constant(spark):
+    rows = spark.range(0, 400, 1, 7).selectExpr(
+        "1e6 + id + id % 7 AS far",
+        "IF(id % 2 = 0, sin(id) + id / 90, NULL) AS gappy",
+        "IF(id % 2 = 0, 0.1D, id) AS still_beside_gappy",
+        "CAST(NULL AS DOUBLE) AS unknown",
+    )
+    expected = frame(rows).corr()
+    result = frame(pairwise_correlations(rows, rows.columns))
+    assert len(result) == 6 and result["correlation"].count() == 2
+    pairs = zip(result["feature_a"], result["feature_b"], strict=True)
+    np.testing.assert_allclose(result["correlation"], [expected[a][b] for a, b in pairs], rtol=1e-10)
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, records):
     plan = physical_plan(first_rows(small_table(spark, records, _SCHEMA), ["station"], ["obs_id"], 7))
     assert plan.index("Exchange") < plan.index("7, Partial")

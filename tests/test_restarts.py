@@ -19,30 +19,81 @@ from pluvion.plans import (
 )
 from pluvion.sources.stored import StoredTable
 from pluvion.streaming import views
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, side_by_side
 
 _REJECTED_LINES = f"SELECT count(*) FROM ({loading_sql.PARSED_LINES}) WHERE status <> 'ok'"
 _UNKNOWN_KINDS = """SELECT count(DISTINCT correction_id) FROM obs_corrections
     WHERE coalesce(change_kind, '') NOT IN ('upsert', 'delete')"""
 _REJECTED_ENTRIES = f"SELECT count(DISTINCT entry_id) FROM run_log ANTI JOIN ({runs_sql.METRIC_ROWS}) USING (entry_id)"
 
+# Batch jobs, with what they return and the size of each quarantine.
+_BATCH_JOBS = {
+    loading.ingest_weather_files: (loading_sql.PARSED_LINES, {"rejected_lines": _REJECTED_LINES}),
+    loading.merge_corrections: (loading_sql.CORRECTED_STATION_DAYS, {"rejected_corrections": _UNKNOWN_KINDS}),
+    runs.record_run_metrics: (runs_sql.METRIC_ROWS, {"rejected_entries": _REJECTED_ENTRIES}),
+    features.refresh_lag_features: (features_sql.REFRESHED_LAG_FEATURES, {}),
+    scoring.publish_forecasts: (scoring_sql.PUBLISHED_FORECASTS, {}),
+}
+_STREAMS = {
+    streams.stream_file_ingest: (views.LoadedFiles, streams_sql.FILE_QUALITY),
+    streams.stream_corrections: (views.CorrectedDays, streams_sql.CORRECTED_DAYS),
+    streams.stream_monthly_rain_rates: (views.MonthlyRainRates, streams_sql.MONTHLY_RAIN_RATES),
+    streams.stream_recent_history: (views.RecentHistory, streams_sql.RECENT_HISTORY),
+    streams.stream_forecast_verification: (views.DailyVerification, streams_sql.DAILY_VERIFICATION),
+}
 
-@pytest.mark.parametrize(
-    ("job", "statement", "quarantines"),
-    [
-        (loading.ingest_weather_files, loading_sql.PARSED_LINES, {"rejected_lines": _REJECTED_LINES}),
-        (loading.merge_corrections, loading_sql.CORRECTED_STATION_DAYS, {"rejected_corrections": _UNKNOWN_KINDS}),
-        (runs.record_run_metrics, runs_sql.METRIC_ROWS, {"rejected_entries": _REJECTED_ENTRIES}),
-        (features.refresh_lag_features, features_sql.REFRESHED_LAG_FEATURES, {}),
-        (scoring.publish_forecasts, scoring_sql.PUBLISHED_FORECASTS, {}),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job, statement, quarantines):
-    job(spark, awkward_dir, out_dir=str(tmp_path))
-    assert_same(job(spark, awkward_dir, out_dir=str(tmp_path)), run_sql(awkward_dir, statement))
+
+@pytest.fixture(scope="module")
+def rerun(spark, awkward_dir, tmp_path_factory):
+    """Gives the rows of a batch job's second run into a folder, and that folder."""
+    folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in _BATCH_JOBS}
+
+    def run_twice(job):
+        job(spark, awkward_dir, out_dir=folders[job])
+        return job(spark, awkward_dir, out_dir=folders[job]), folders[job]
+
+    with side_by_side(run_twice, _BATCH_JOBS) as result_of:
+        yield result_of
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, awkward_dir, tmp_path_factory):
+    """Gives the rows of a stream that stopped just before committing its second batch, and the batches it ran."""
+    folder = str(tmp_path_factory.mktemp("streams"))
+
+    def stop_and_resume(job):
+        view = _STREAMS[job][0]
+        apply, applied = view.apply, []
+
+        def stop_after_second_batch(self, rows, batch_no):
+            apply(self, rows, batch_no)
+            applied.append(batch_no)
+            if len(applied) == 2:
+                raise InterruptedError
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(view, "apply", stop_after_second_batch)
+            with pytest.raises(StreamingQueryException):
+                job(spark, awkward_dir, n_batches=2, out_dir=folder)
+            return job(spark, awkward_dir, n_batches=2, out_dir=folder), applied
+
+    with side_by_side(stop_and_resume, _STREAMS) as result_of:
+        yield result_of
+
+
+@pytest.mark.parametrize("job", _BATCH_JOBS)
+def test_a_second_run_changes_nothing(spark, awkward_dir, rerun, job):
+    (rows, folder), (statement, quarantines) = rerun(job), _BATCH_JOBS[job]
+    assert_same(rows, run_sql(awkward_dir, statement))
     for table, count in quarantines.items():
-        assert spark.read.parquet(f"{tmp_path}/{table}").count() == run_sql(awkward_dir, count)[0][0].as_py() > 0
+        assert spark.read.parquet(f"{folder}/{table}").count() == run_sql(awkward_dir, count)[0][0].as_py() > 0
+
+
+@pytest.mark.parametrize("job", _STREAMS)
+def test_a_batch_that_was_written_but_not_committed_counts_once(awkward_dir, resumed, job):
+    rows, applied = resumed(job)
+    assert_same(rows, run_sql(awkward_dir, _STREAMS[job][1]))
+    assert applied == [0, 1, 1]
 
 
 def test_scoring_resumes_after_its_last_finished_step(spark, awkward_dir, tmp_path, monkeypatch):
@@ -61,32 +112,3 @@ def test_scoring_resumes_after_its_last_finished_step(spark, awkward_dir, tmp_pa
     again = {"first_date": "2017-03-01", "replace": True, "out_dir": str(tmp_path)}
     assert_same(scoring.score_station_days(spark, awkward_dir, **again), expected)
     assert set((tmp_path / "station_predictions/rows/part=2015").iterdir()) == finished
-
-
-@pytest.mark.parametrize(
-    ("job", "view", "statement"),
-    [
-        (streams.stream_file_ingest, views.LoadedFiles, streams_sql.FILE_QUALITY),
-        (streams.stream_corrections, views.CorrectedDays, streams_sql.CORRECTED_DAYS),
-        (streams.stream_monthly_rain_rates, views.MonthlyRainRates, streams_sql.MONTHLY_RAIN_RATES),
-        (streams.stream_recent_history, views.RecentHistory, streams_sql.RECENT_HISTORY),
-        (streams.stream_forecast_verification, views.DailyVerification, streams_sql.DAILY_VERIFICATION),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_a_batch_that_was_written_but_not_committed_counts_once(
-    spark, awkward_dir, tmp_path, monkeypatch, job, view, statement
-):
-    apply, applied = view.apply, []
-
-    def stop_after_second_batch(self, rows, batch_no):
-        apply(self, rows, batch_no)
-        applied.append(batch_no)
-        if len(applied) == 2:
-            raise InterruptedError
-
-    monkeypatch.setattr(view, "apply", stop_after_second_batch)
-    with pytest.raises(StreamingQueryException):
-        job(spark, awkward_dir, n_batches=2, out_dir=str(tmp_path))
-    assert_same(job(spark, awkward_dir, n_batches=2, out_dir=str(tmp_path)), run_sql(awkward_dir, statement))
-    assert applied == [0, 1, 1]

@@ -13,7 +13,7 @@ from pluvion.plans.features import temperature_features
 from pluvion.sources import files, metric_log, report_files
 from pluvion.sources.predictions import publish_day, read_day
 from pluvion.sources.stored import StoredTable, by_date
-from pluvion.sources.tables import require_columns
+from pluvion.sources.tables import TABLE_TYPES, require_columns
 from tests.support import assert_same, physical_plan
 
 _WEATHER = "1.5,-2,NA,,0,N,3,,NA,4,5,6,7,1000.1,999,8,9,10,11,No,Yes"
@@ -62,8 +62,10 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = report_files.read_delivered_lines(session, str(tmp_path))
     assert [(row.line_no, row.line_text) for row in lines.orderBy("line_no").collect()] == list(enumerate(texts, 1))
-    parsed = report_files.accepted_rows(report_files.parse_lines(lines)).select(*REPORT_TYPES)
-    assert_same(parsed, report_files.read_report_csv(spark, str(tmp_path)))
+    reports = report_files.as_report_table(report_files.parse_lines(lines), first_id=0)
+    assert dict(reports.dtypes) == TABLE_TYPES["weather_obs"]
+    assert all(row.station == f"No. {row.obs_id}, Upper" for row in reports.collect())
+    assert_same(reports.select(*REPORT_TYPES), report_files.read_report_csv(spark, str(tmp_path)))
 
 
 def test_a_projection_reads_only_its_columns_and_shuffles_nothing(spark, small_dir):

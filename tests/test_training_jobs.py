@@ -5,6 +5,7 @@ Ensembles get fewer trees than their standard settings here, to keep the tests s
 
 from __future__ import annotations
 
+import inspect
 from datetime import date
 
 import numpy as np
@@ -12,12 +13,33 @@ import pytest
 
 from pluvion.columns import MODEL_FEATURES
 from pluvion.models.store import TrainedModel
-from pluvion.plans import explanation, features, forecast_run, scoring, sequences, training, tuning
+from pluvion.plans import explanation, features, finetuning, forecast_run, scoring, sequences, training, tuning
 from pluvion.plans.shared_sql import SCORABLE
 from pluvion.sources.metric_log import MetricLog
-from tests.support import assert_same, frame, pairwise_auc, read_records, run_sql, write_tables
-
-_FEW_TREES = {"n_trees": 20}
+from tests.support import assert_same, frame, pairwise_auc, read_records, run_sql, side_by_side, write_tables
+
+_SMALL_GRIDS = {
+    "random_forest": {"n_trees": (4, 8), "max_depth": (4, 30), "min_leaf": (50,)},
+    "boosted_trees": {"n_trees": (5, 10), "max_depth": (2, 4), "learning_rate": (0.05,), "row_share": (0.7,)},
+}
+
+# The jobs that run on the medium tables, with their options.
+_RUNS = {
+    training.fit_logistic_regression: {},
+    training.train_decision_tree: {},
+    training.train_random_forest: {"settings": {"n_trees": 20}},
+    training.train_boosted_trees: {"settings": {"n_trees": 20}},
+    training.train_rain_classifiers: {"settings": dict.fromkeys(tuning.ENSEMBLES, {"n_trees": 10})},
+    training.train_temp_regressor: {"settings": {"n_trees": 80}},
+    tuning.cross_validate_classifiers: {},
+    tuning.grid_search: {},
+    tuning.grid_search_ensembles: {"grids": _SMALL_GRIDS},
+    tuning.random_search: {},
+    tuning.adaptive_search: {},
+    tuning.learning_curves: {},
+    finetuning.finetune_session: {},
+    sequences.train_sequence_model: {},
+}
 
 
 @pytest.fixture(scope="module")
@@ -37,14 +59,29 @@ def features_dir(spark, medium_dir, tmp_path_factory):
     return f"{folder}/features"
 
 
-def test_logistic_coefficients_give_the_stated_objective(spark, medium_dir, usable, tmp_path):
-    terms = frame(training.fit_logistic_regression(spark, medium_dir, out_dir=str(tmp_path))).set_index("feature")
+@pytest.fixture(scope="module")
+def outcome(spark, medium_dir, features_dir, tmp_path_factory):
+    """Gives the rows that a job returned and the folder it wrote to."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in _RUNS}
+
+    def run(job):
+        places = {"features_dir": features_dir, "out_dir": str(folders[job])}
+        accepted = {name: path for name, path in places.items() if name in inspect.signature(job).parameters}
+        return frame(job(spark, medium_dir, **_RUNS[job], **accepted)), folders[job]
+
+    with side_by_side(run, _RUNS) as result_of:
+        yield result_of
+
+
+def test_logistic_coefficients_give_the_stated_objective(spark, outcome, usable):
+    rows, folder = outcome(training.fit_logistic_regression)
+    terms = rows.set_index("feature")
     slopes, label = terms.loc[list(MODEL_FEATURES)], usable["label"].to_numpy()
     scaled = (usable[slopes.index] - slopes["center"]) / slopes["spread"]
     score = scaled @ slopes["weight"] + terms["weight"]["intercept"]
     loss = (len(label) / (2 * np.bincount(label)))[label] @ (np.logaddexp(0, score) - label * score)
     np.testing.assert_allclose(terms["objective"], loss + (slopes["weight"] ** 2).sum() / 2, rtol=1e-10)
-    saved = TrainedModel.load(spark, f"{tmp_path}/models", "logistic_regression")
+    saved = TrainedModel.load(spark, f"{folder}/models", "logistic_regression")
     assert saved.model.features == tuple(sorted(slopes.index))
 
 
@@ -54,15 +91,10 @@ def test_no_logistic_model_without_both_labels(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "settings"),
-    [
-        (training.train_decision_tree, None),
-        (training.train_random_forest, _FEW_TREES),
-        (training.train_boosted_trees, _FEW_TREES),
-    ],
+    "job", [training.train_decision_tree, training.train_random_forest, training.train_boosted_trees]
 )
-def test_a_classifier_beats_humidity_alone(spark, medium_dir, usable, job, settings):
-    rows = frame(job(spark, medium_dir, settings=settings)).set_index("obs_id")
+def test_a_classifier_beats_humidity_alone(outcome, usable, job):
+    rows = outcome(job)[0].set_index("obs_id")
     test = rows[rows["split_name"] == "test"]
     assert rows["label"].sort_index().equals(usable["label"].sort_index())
     assert rows["prob_rain"].between(0, 1).all() and (rows["rain_flag"] == (rows["prob_rain"] > 0.5)).all()
@@ -74,33 +106,30 @@ def test_a_classifier_beats_humidity_alone(spark, medium_dir, usable, job, setti
 
 def test_a_freshly_trained_model_can_be_explained(strained, awkward_dir, tmp_path):
     scored = frame(training.train_boosted_trees(strained, awkward_dir, settings={"n_trees": 5}, out_dir=str(tmp_path)))
-    model = {"name": "boosted_trees", "model_dir": f"{tmp_path}/models/boosted_trees"}
+    model = f"{tmp_path}/models/boosted_trees"
     assert scored["prob_rain"].between(0, 1).all()
-    assert frame(explanation.explain_boosted_model(strained, awkward_dir, **model))["mean_abs_value"].max() > 0
+    assert frame(explanation.explain_boosted_model(strained, awkward_dir, model=model))["mean_abs_value"].max() > 0
 
 
-def test_training_session(spark, medium_dir, features_dir, humidity_auc, tmp_path):
-    settings = dict.fromkeys(tuning.ENSEMBLES, {"n_trees": 10})
-    options = {"settings": settings, "features_dir": features_dir, "out_dir": str(tmp_path)}
-    rows = frame(training.train_rain_classifiers(spark, medium_dir, **options))
+def test_training_session(spark, outcome, features_dir, humidity_auc):
+    rows, folder = outcome(training.train_rain_classifiers)
     assert len(rows) == 4 and (rows[["roc_auc", "cv_auc_mean"]] > humidity_auc).all(axis=None)
     assert (rows["n_train"] + rows["n_test"] == spark.read.parquet(features_dir).count()).all()
     assert rows[["tn", "fp", "fn", "tp"]].sum(axis=1).equals(rows["n_test"])
     assert (rows["tp"] + rows["fn"]).equals(rows["test_positives"])
-    assert _logged(spark, tmp_path) == {"cross_validation": 4, "evaluation": 4, "model_save": 4}
-    assert spark.read.parquet(f"{tmp_path}/roc_curves").where("tpr = 1 AND fpr = 1").count() == 4
+    assert _logged(spark, folder) == {"cross_validation": 4, "evaluation": 4, "model_save": 4}
+    assert spark.read.parquet(f"{folder}/roc_curves").where("tpr = 1 AND fpr = 1").count() == 4
 
 
-def test_regressor_beats_the_afternoon_reading(spark, medium_dir, features_dir, tmp_path):
-    options = {"settings": {"n_trees": 80}, "features_dir": features_dir, "out_dir": str(tmp_path)}
-    rows = frame(training.train_temp_regressor(spark, medium_dir, **options))
+def test_regressor_beats_the_afternoon_reading(spark, outcome, features_dir):
+    rows, folder = outcome(training.train_temp_regressor)
     table = frame(spark.read.parquet(features_dir)).sort_values(["obs_date", "obs_id"])
     latest, errors = table[len(table) * 4 // 5 :], rows["temp_pred"] - rows["max_temp"]
     assert set(rows["obs_id"]) == set(latest["obs_id"])
     np.testing.assert_allclose(rows["mae"], errors.abs().mean())
     np.testing.assert_allclose(rows["r2"], 1 - (errors**2).mean() / rows["max_temp"].var(ddof=0))
     assert rows["mae"].max() < (latest["temp_3pm"] - latest["max_temp"]).abs().mean()
-    saved = TrainedModel.load(spark, f"{tmp_path}/models", "temp_regressor")
+    saved = TrainedModel.load(spark, f"{folder}/models", "temp_regressor")
     assert not {"max_temp", "temp_range"} & set(saved.model.features)
 
 
@@ -112,79 +141,75 @@ def test_a_station_without_data_is_named(spark, medium_dir, features_dir):
     assert nothing == [(date(2030, 1, 1), 0, None, None)]
 
 
-def test_cross_validation(spark, medium_dir, humidity_auc, tmp_path):
-    rows = frame(tuning.cross_validate_classifiers(spark, medium_dir, out_dir=str(tmp_path)))
+def test_cross_validation(spark, outcome, humidity_auc):
+    rows, folder = outcome(tuning.cross_validate_classifiers)
     values = np.stack(rows["fold_values"])
     assert values.shape == (20, 5) and (rows[rows["metric"] == "roc_auc"]["mean_value"] > humidity_auc).all()
     np.testing.assert_allclose(rows["mean_value"], values.mean(axis=1), atol=1e-6)
     np.testing.assert_allclose(rows["std_value"], values.std(axis=1), atol=1e-6)
-    assert _logged(spark, tmp_path) == {"cross_validation": 2}
+    assert _logged(spark, folder) == {"cross_validation": 2}
 
 
-def test_grid_search(spark, medium_dir, humidity_auc, tmp_path):
-    rows = frame(tuning.grid_search(spark, medium_dir, out_dir=str(tmp_path)))
+def test_grid_search(spark, outcome, humidity_auc):
+    rows, folder = outcome(tuning.grid_search)
     assert list(rows["c_value"].dropna()) == [0.01, 0.1, 1, 10]
     trees = rows[["max_depth", "min_leaf"]].dropna().to_numpy().tolist()
     assert trees == [[depth, leaf] for depth in (5, 10, 15, 20) for leaf in (20, 50, 100)]
     _assert_winners(rows, humidity_auc)
     winner = rows[rows["is_best"]].iloc[-1]
-    saved = TrainedModel.load(spark, f"{tmp_path}/models", "decision_tree_grid_search").details["settings"]
+    saved = TrainedModel.load(spark, f"{folder}/models", "decision_tree_grid_search").details["settings"]
     assert (saved["max_depth"], saved["min_leaf"]) == (winner["max_depth"], winner["min_leaf"])
 
 
-def test_grid_search_of_the_ensembles(spark, medium_dir, humidity_auc):
-    grids = {
-        "random_forest": {"n_trees": (4, 8), "max_depth": (4, 30), "min_leaf": (50,)},
-        "boosted_trees": {"n_trees": (5, 10), "max_depth": (2, 4), "learning_rate": (0.05,), "row_share": (0.7,)},
-    }
-    rows = frame(tuning.grid_search_ensembles(spark, medium_dir, grids=grids))
+def test_grid_search_of_the_ensembles(outcome, humidity_auc):
+    rows, _ = outcome(tuning.grid_search_ensembles)
     assert list(rows.columns[2:7]) == ["n_trees", "max_depth", "min_leaf", "learning_rate", "row_share"]
     assert rows["mean_auc"].nunique() == len(rows) == 8
     _assert_winners(rows, humidity_auc)
 
 
-def test_random_search(spark, medium_dir, humidity_auc):
-    rows = frame(tuning.random_search(spark, medium_dir))
+def test_random_search(outcome, humidity_auc):
+    rows, _ = outcome(tuning.random_search)
     assert len(rows) == 20
     for name, limits in {"c_value": (0.001, 100), "max_depth": (3, 29), "min_leaf": (10, 199)}.items():
         assert rows[name].between(*limits).sum() == 10
     _assert_winners(rows, humidity_auc)
 
 
-def test_adaptive_search(spark, medium_dir, humidity_auc):
-    rows = frame(tuning.adaptive_search(spark, medium_dir))
+def test_adaptive_search(outcome, humidity_auc):
+    rows, _ = outcome(tuning.adaptive_search)
     assert list(rows["is_guided"]) == [False] * 4 + [True] * 6
     assert rows["max_depth"].between(3, 30).all() and rows["min_leaf"].between(10, 200).all()
     assert rows["best_so_far"].equals(rows["mean_auc"].cummax())
     _assert_winners(rows.assign(model_name=""), humidity_auc)
 
 
-def test_learning_curves(spark, medium_dir, humidity_auc):
-    rows = frame(tuning.learning_curves(spark, medium_dir)).set_index(["step_no", "model_name"])
+def test_learning_curves(outcome, humidity_auc):
+    rows = outcome(tuning.learning_curves)[0].set_index(["step_no", "model_name"])
     gaps = rows["train_auc_mean"] - rows["valid_auc_mean"]
     assert len(rows) == 20 and (rows["valid_auc_mean"][10] > humidity_auc).all()
     assert (gaps[1] > gaps[10]).all()
 
 
-def test_tuning_session(spark, medium_dir, features_dir, humidity_auc, tmp_path):
-    rows = frame(tuning.finetune_session(spark, medium_dir, features_dir=features_dir, out_dir=str(tmp_path)))
+def test_tuning_session(spark, outcome, humidity_auc):
+    rows, folder = outcome(finetuning.finetune_session)
     assert list(rows["n_candidates"]) == [4, 10, 50] and list(rows["raw_auc"].isna()) == [False, True, True]
     assert np.ptp(rows["best_cv_auc"]) < 0.01 and rows["best_cv_auc"].min() > humidity_auc
     assert list(np.flatnonzero(rows["is_best"])) == [rows["best_cv_auc"].idxmax()]
     assert rows["calibrated_brier"][0] < rows["raw_brier"][0]
-    assert _logged(spark, tmp_path) == {"tuning": 3, "calibration": 2, "model_save": 1}
+    assert _logged(spark, folder) == {"tuning": 3, "calibration": 2, "model_save": 1}
     for table in ("learning_curves", "calibration_curves"):
-        assert not spark.read.parquet(f"{tmp_path}/{table}/logistic_regression").isEmpty()
+        assert not spark.read.parquet(f"{folder}/{table}/logistic_regression").isEmpty()
 
 
 @pytest.mark.parametrize("options", [{"model": "oracle"}, {"methods": ["guessing"]}, {"calibration_kind": "magic"}])
 def test_unknown_names_are_rejected_before_any_work(spark, tmp_path, options):
     with pytest.raises(ValueError, match="Unknown"):
-        tuning.finetune_session(spark, str(tmp_path), **options)
+        finetuning.finetune_session(spark, str(tmp_path), **options)
 
 
-def test_sequence_model(spark, medium_dir, features_dir, tmp_path):
-    rows = frame(sequences.train_sequence_model(spark, medium_dir, features_dir=features_dir, out_dir=str(tmp_path)))
+def test_sequence_model(spark, outcome):
+    rows, folder = outcome(sequences.train_sequence_model)
     assert rows.sort_values(["obs_date", "obs_id"])["fold_no"].is_monotonic_increasing
     assert rows["fold_no"].value_counts().nunique() == 1 and rows["prob_rain"].between(0, 1).all()
     aucs = [pairwise_auc(fold["prob_rain"], fold["label"]) for _, fold in rows.groupby("fold_no")]
@@ -192,8 +217,8 @@ def test_sequence_model(spark, medium_dir, features_dir, tmp_path):
     for _, fold in rows.groupby("fold_no"):
         actual = fold["target_max_temp"]
         assert (fold["temp_pred"] - actual).abs().mean() < 0.8 * (actual - actual.mean()).abs().mean()
-    assert spark.read.parquet(f"{tmp_path}/sequence_folds").first().fold_aucs == pytest.approx(aucs)
-    assert spark.read.parquet(f"{tmp_path}/sequence_metrics").first().roc_auc == pytest.approx(aucs[-1])
+    assert spark.read.parquet(f"{folder}/sequence_folds").first().fold_aucs == pytest.approx(aucs)
+    assert spark.read.parquet(f"{folder}/sequence_metrics").first().roc_auc == pytest.approx(aucs[-1])
 
 
 def test_recurrent_networks(spark, medium_dir, features_dir, tmp_path, monkeypatch):
