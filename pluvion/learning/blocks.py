@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from pluvion.session import expose_package, materialize, min_task_rows
+from pluvion.session import materialize, min_task_rows, prepare_workers
 
 Block = dict[str, np.ndarray]
 Pairs = Iterable[tuple[int, Any]]
 Step = Callable[[int, list], tuple[int, Any]]
 
-BLOCK_BYTES = 16 << 20
+# Small enough for a block and the arrays computed from it to stay in the processor's cache.
+BLOCK_BYTES = 2 << 20
 MAX_TASK_ROWS = 20_000_000
 
 # Partial sums up to this size in total are fetched directly; larger ones are added up by a shuffle.
@@ -38,6 +39,7 @@ FAN_IN = 256
 
 _PAIR_SCHEMA = StructType().add("key", LongType()).add("source", LongType()).add("value", BinaryType())
 _BATCH_BYTES = 1 << 20
+_GRAIN = 1000
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
@@ -55,14 +57,15 @@ class Blocks:
         self._frame = stored.persist()
 
     @classmethod
-    def pack(cls, rows: DataFrame, to_block: Callable[[pa.Table], Block]) -> Blocks:
-        """Cut each partition into blocks of bounded size."""
+    def pack(cls, rows: DataFrame, to_block: Callable[[pa.Table], Block], row_bytes: int = BLOCK_BYTES) -> Blocks:
+        """Cut each partition into runs of about ``row_bytes`` and make a block of each."""
 
         def blocks(batches: Iterator[pa.RecordBatch]) -> Pairs:
-            for run in _in_runs(batches, lambda batch: batch.nbytes, BLOCK_BYTES):
+            pieces = (batch.slice(start, _GRAIN) for batch in batches for start in range(0, len(batch), _GRAIN))
+            for run in _in_runs(pieces, lambda piece: piece.nbytes, row_bytes):
                 yield 0, to_block(pa.Table.from_batches(run))
 
-        expose_package()
+        prepare_workers()
         return cls(rows.mapInArrow(lambda batches: _encoded(blocks(batches)), _PAIR_SCHEMA))
 
     def map(self, change: Callable[[Block], Block]) -> Blocks:

@@ -19,7 +19,7 @@ from pluvion.learning.newton import Curvature, minimize
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.metrics import merged_counts
 from pluvion.operators.ordering import slice_count
-from pluvion.session import expose_package
+from pluvion.session import prepare_workers
 
 VARIANTS = {"raw": "prob_rain", "calibrated": "calibrated_prob"}
 MAX_MODELS = 100_000
@@ -35,7 +35,7 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
     pooled within bands of probability first, and only the few steps that remain meet in one task per model.
     """
     points = project(counts, "model_name", low="prob_rain", high="prob_rain", n_wet="n_wet", n="n_wet + n_dry")
-    expose_package()
+    prepare_workers()
     banded = derive(points, band=_band(counts, "low")).groupBy("model_name", "band").applyInArrow(_pooled, _STEP_SCHEMA)
     return banded.groupBy("model_name").applyInArrow(_pooled, _STEP_SCHEMA)
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pluvion.columns import MODEL_FEATURES, STATION_RATE
-from pluvion.functions.sql import aggregate, double, project
-from pluvion.learning.blocks import Block, Blocks, tasks_for
+from pluvion.functions.sql import aggregate, derive, double, project
+from pluvion.learning.blocks import BLOCK_BYTES, Block, Blocks, tasks_for
 from pluvion.models.base import Model
 from pluvion.operators.distribution import equal_frequency_limits
 from pluvion.operators.encoding import StationRates
@@ -188,7 +188,8 @@ class Examples:
             bins = [np.searchsorted(edges[min(k, len(edges) - 1)], x, "right") for k, x in enumerate(block["x"])]
             return {**block, "x": np.array(bins, np.uint8)}
 
-        return Blocks.pack(vectors, as_bins)
+        # A bin takes an eighth of the room of its value.
+        return Blocks.pack(vectors, as_bins, 8 * BLOCK_BYTES)
 
     @_computed_once
     def edges(self) -> np.ndarray:
@@ -228,17 +229,22 @@ class Examples:
         """The rows dealt evenly to the tasks, with all features in the array ``x``."""
         if not self.n_rows:
             raise ValueError("There are no rows to train on")
-        dealt = self.rows.repartition(tasks_for(self.rows.sparkSession, self.n_rows), "obs_id")
-        rows, values = dealt.sortWithinPartitions("obs_id"), list(self._own_features)
+        x = self._vector or f"CAST(array({', '.join(self._own_features)}) AS array<double>)"
+        rows = project(self.rows, "obs_id", "station", "CAST(part AS SMALLINT) AS part", RAIN, TEMPERATURE, x=x)
+        rows = rows.repartition(tasks_for(rows.sparkSession, self.n_rows), "obs_id").sortWithinPartitions("obs_id")
         if self.layout.refits_rates:
-            per_subset = (f"avg(IF({in_parts(subset.train)}, label, NULL))" for subset in self.layout.subsets)
-            rates = aggregate(self.rows, ["station"], rates=f"array({', '.join(per_subset)})")
-            rows = Lookup(rates, ["station"]).attach(rows)
-            for place, subset in enumerate(self.layout.subsets):
-                n_train, n_wet = self.size(subset.train)
-                values.append(f"coalesce(rates[{place}], {double(n_wet / max(n_train, 1))})")
-        x = self._vector or f"CAST(array({', '.join(values)}) AS array<double>)"
-        return project(rows, "CAST(part AS SMALLINT) AS part", RAIN, TEMPERATURE, draw=random_key(self.seed + 1), x=x)
+            rows = self._with_rates(rows)
+        return project(rows, "part", RAIN, TEMPERATURE, "x", draw=random_key(self.seed + 1))
+
+    def _with_rates(self, rows: DataFrame) -> DataFrame:
+        """Extend ``x`` by the station's rate in each subset's training parts, or else their overall rate."""
+        own, filled = [], []
+        for place, subset in enumerate(self.layout.subsets):
+            n_train, n_wet = self.size(subset.train)
+            own.append(f"avg(IF({in_parts(subset.train)}, label, NULL))")
+            filled.append(f"coalesce(rates[{place}], {double(n_wet / max(n_train, 1))})")
+        rates = Lookup(aggregate(self.rows, ["station"], rates=f"array({', '.join(own)})"), ["station"])
+        return derive(rates.attach(rows), x=f"concat(x, array({', '.join(filled)}))")
 
 
 def in_parts(parts: Sequence[int]) -> str:

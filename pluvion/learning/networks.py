@@ -82,8 +82,8 @@ def _epoch(
     states: dict[int, np.ndarray],
     epoch_no: int,
 ) -> dict[int, np.ndarray]:
-    """The states after one more epoch: the mean of where each block left them, weighted by its rows."""
-    layout, sizes = examples.layout, [examples.size(fit.subset.train)[0] for fit in fits]
+    """The states after one more epoch: the mean of where the tasks left them."""
+    layout = examples.layout
     scalers = {key: replace(models[key], weights=np.zeros(0, np.float32)) for key in states}
 
     def emit(block: Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -93,10 +93,12 @@ def _epoch(
                 generator = np.random.default_rng([epoch_no, block["draw"].view(np.uint64)[0]])
                 targets = block[RAIN][rows], block[TEMPERATURE][rows]
                 # A task's copy of the states carries over from one of its blocks to the next.
-                states[key] = _descend(fits[key], scalers[key], states[key], x, *targets, generator)
-                yield key, states[key] * np.float32(len(rows) / sizes[key])
+                before = states[key]
+                states[key] = _descend(fits[key], scalers[key], before, x, *targets, generator)
+                yield key, states[key] - before
 
-    return examples.blocks.sum_by_key(emit, sum(state.nbytes for state in states.values()))
+    moves = examples.blocks.sum_by_key(emit, sum(state.nbytes for state in states.values()))
+    return {key: state + moves[key] / examples.blocks.n_tasks for key, state in states.items()}
 
 
 def _descend(
@@ -111,6 +113,8 @@ def _descend(
     """Adam over shuffled mini-batches, on weighted cross-entropy for rain plus squared error for temperature."""
     state, steps, temps = state.copy(), scaler.steps(x), (maxima - scaler.temp_scaling[0]) / scaler.temp_scaling[1]
     weights, mean, square = state[:-1].reshape(3, -1)
+    # Averaging can leave a mean square a rounding error below zero.
+    np.maximum(square, 0, out=square)
     for batch in np.array_split(generator.permutation(len(labels)), max(1, round(len(labels) / fit.batch_size))):
         (log_odds, temp), gradient_of = fit.architecture.run(weights, steps.take(batch, axis=2), generator)
         rain_error = np.where(labels[batch], fit.wet_weight, 1) * (logistic(log_odds.astype(float)) - labels[batch])

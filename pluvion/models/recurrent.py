@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pluvion.functions.arrays import logistic
 from pluvion.models.base import MissingModelError
-from pluvion.session import expose_package
+from pluvion.session import prepare_workers
 from pluvion.sources import files
 
 DENSE_SIZE = 64
@@ -153,7 +153,7 @@ class RecurrentModel:
             x = histories.flatten().fill_null(0).to_numpy().reshape(len(histories), -1).T
             return pa.StructArray.from_arrays(list(self.outputs(x)), ["prob_rain", "temp_pred"])
 
-        expose_package()
+        prepare_workers()
         outputs = F.arrow_udf(both, "prob_rain double, temp_pred double")(F.flatten("history"))
         return samples.withColumn("_outputs", outputs).select(*samples.columns, "_outputs.*")
 

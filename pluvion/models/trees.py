@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from pluvion.functions.arrays import as_lists, as_matrix, logistic
 from pluvion.models.base import LOGISTIC, SHARE
-from pluvion.session import expose_package
+from pluvion.session import prepare_workers
 
 LEAF = "leaf"
 
@@ -61,7 +61,7 @@ class TreeEnsemble:
             values = as_matrix(columns)
             return pa.array(self.predict_arrays(values), mask=np.isnan(values).any(axis=0))
 
-        expose_package()
+        prepare_workers()
         return F.arrow_udf(predict, DoubleType())(*(self.features or [F.lit(0.0)]))
 
     def curve(self, paths: Mapping[str, str]) -> Column:
@@ -78,7 +78,7 @@ class TreeEnsemble:
                 chances.T[:, chunk] = self.predict_arrays([values[name][..., chunk].copy() for name in self.features])
             return as_lists(chances)
 
-        expose_package()
+        prepare_workers()
         return F.arrow_udf(trace, ArrayType(DoubleType()))(*map(F.expr, paths.values()), *fixed)
 
     def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:

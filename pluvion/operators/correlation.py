@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pluvion.functions.arrays import as_matrix
 from pluvion.functions.sql import aggregate, derive, over, project, schema_text
 from pluvion.operators.bounded import small_table
-from pluvion.session import expose_package
+from pluvion.session import prepare_workers
 
 _PAIR = {"feature_a": "string", "feature_b": "string"}
 _SIDE_FIGURES = ("known", "mean", "squares", "low", "high")
@@ -31,7 +31,7 @@ def pairwise_correlations(rows: DataFrame, features: Sequence[str], skip_empty:
     With ``skip_empty``, columns that are null throughout form no pairs.
     """
     names, pair = sorted(features), list(_PAIR)
-    expose_package()
+    prepare_workers()
     per_task = rows.select(*names).mapInArrow(
         partial(_task_moments, names), schema_text(_PAIR | dict.fromkeys(_FIGURES, "double"))
     )

@@ -18,7 +18,7 @@ from pluvion.models.base import require_features
 from pluvion.models.linear import LinearModel
 from pluvion.models.trees import TreeEnsemble
 from pluvion.operators.ordering import top_ranked
-from pluvion.session import expose_package
+from pluvion.session import prepare_workers
 
 # A leaf's table doubles with each feature on its path; this bounds what all tables together may hold.
 MAX_SHAPLEY_CELLS = 30_000_000
@@ -61,7 +61,7 @@ def tree_contributions(rows: DataFrame, model: TreeEnsemble, features: Sequence[
                 shares[feature] += by_pattern.take(satisfied)
         return as_lists(shares.T)
 
-    expose_package()
+    prepare_workers()
     shapley = F.arrow_udf(explain, ArrayType(DoubleType()))(*(model.features or [F.lit(0.0)]))
     columns = {
         contribution(name): f"_shapley[{model.features.index(name)}]" if name in model.features else "0D"

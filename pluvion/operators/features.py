@@ -109,7 +109,7 @@ def sequence_samples(features: DataFrame) -> DataFrame:
     codes = Lookup(with_station_codes(features.select("station").distinct()), ["station"])
     step = f"array({', '.join(f'CAST({name} AS DOUBLE)' for name in SEQUENCE_FEATURES)})"
     steps = project(codes.attach(features), *REPORT_KEYS, "label", target_max_temp="max_temp", step=step)
-    windows = history.with_history(
-        steps, {"history": history.preceding_list("step")}, slices=history.station_slices(features)
-    )
-    return windows.where("history[0] IS NOT NULL").select(*REPORT_KEYS, "history", "target_max_temp", "label")
+    # Testing an id instead of the history lets a query for the keys alone skip building the arrays.
+    formulas = {"history": history.preceding_list("step"), "oldest": history.earlier("obs_id", history.HISTORY_LENGTH)}
+    windows = history.with_history(steps, formulas, slices=history.station_slices(features))
+    return windows.where("oldest IS NOT NULL").select(*REPORT_KEYS, "history", "target_max_temp", "label")

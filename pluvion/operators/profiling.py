@@ -34,7 +34,7 @@ FEATURE_FAMILIES = {
     "interaction": "interact|product|score|station",
 }
 
-_RANK_ACCURACY = 1000
+_QUANTILE_SKETCH_SIZE = 2048
 _SKETCH_LOG_BUCKETS = 14
 _DENSITY_BINS_PER_BANDWIDTH = 64
 _DENSITY_REACH = 10
@@ -68,13 +68,13 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def sketched_profile(rows: DataFrame) -> DataFrame:
-    """The profile from fixed-size sketches: distinct counts within about 1%, quartile ranks within 0.1%."""
+    """The profile from fixed-size sketches: distinct counts within about 1%, quartile ranks about 0.15%."""
     figures = {}
     for name, type_name in rows.dtypes:
         # Hashing lets the sketch take any type, and empty text too; adding 0 makes -0.0 equal to 0.0.
         value = f"{name} + 0D" if type_name == "double" else name
         sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({value})), {_SKETCH_LOG_BUCKETS})"
-        quartiles = f"percentile_approx({name}, array(0.25, 0.5, 0.75), {_RANK_ACCURACY})"
+        quartiles = _sketched_quantile(name, "array(0.25D, 0.5D, 0.75D)")
         figures[name] = f"""struct(count({name}) AS n_filled, count(*) - count({name}) AS n_missing,
                                    hll_sketch_estimate({sketch}) AS approx_distinct,
                                    CAST({quartiles if type_name == "double" else "NULL"} AS array<double>) AS q)"""
@@ -92,10 +92,10 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 
 
 def sketched_medians(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
-    """Per group and feature, exact counts and a median whose rank is off by at most 0.1%."""
+    """Per group and feature, exact counts and a median whose rank is within about 0.15%."""
     figures = {
         name: f"""struct(count({name}) AS n_values, count(*) - count({name}) AS n_missing,
-                         percentile_approx({name}, 0.5, {_RANK_ACCURACY}) AS approx_median)"""
+                         {_sketched_quantile(name, "0.5D")} AS approx_median)"""
         for name in features
     }
     long = aggregate(rows, [by], **figures).unpivot([by], list(features), "feature", "figures")
@@ -229,3 +229,8 @@ def band(value: str, limits: Mapping[str, float], otherwise: str) -> str:
     """The name of the first limit that a value exceeds."""
     cases = " ".join(f"WHEN {value} > {limit} THEN '{name}'" for name, limit in limits.items())
     return f"CASE {cases} ELSE '{otherwise}' END"
+
+
+def _sketched_quantile(column: str, shares: str) -> str:
+    sketch = f"kll_sketch_agg_double({column}, {_QUANTILE_SKETCH_SIZE})"
+    return f"IF(count({column}) > 0, kll_sketch_get_quantile_double({sketch}, {shares}), NULL)"

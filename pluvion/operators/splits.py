@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pluvion.columns import TIME_ORDER
-from pluvion.functions.sql import aggregate, derive, over
+from pluvion.functions.sql import aggregate, date_literal, derive, over
 from pluvion.operators.ordering import SLICE, ranked, slice_count, sliced_totals
 
 SEED = 42
@@ -91,6 +91,16 @@ def time_blocks(rows: DataFrame, n_folds: int = N_TIME_FOLDS, n_rows: int | None
     ).drop("place", "place_total")
 
 
+def time_block_formula(rows: DataFrame, n_folds: int = N_TIME_FOLDS) -> str:
+    """A formula for the ``block_no`` of ``time_blocks``, found from the keys alone so that wide rows stay put."""
+    blocks = time_blocks(rows.select(*TIME_ORDER), n_folds).where("block_no > 0")
+    starts = [row.start for row in aggregate(blocks, ["block_no"], start="min(struct(obs_date, obs_id))").collect()]
+    if not starts:
+        raise ValueError(f"There are too few rows for {n_folds} time folds")
+    reached = (f"(obs_date, obs_id) >= ({date_literal(day)}, {obs_id}L)" for day, obs_id in starts)
+    return " + ".join(f"CAST({test} AS INT)" for test in reached)
+
+
 def expanding_folds(rows: DataFrame, n_folds: int = N_TIME_FOLDS, n_rows: int | None = None) -> DataFrame:
     """One row per fold and row in it, with ``fold_no``, ``position_no`` and ``role_name``."""
     copies = derive(time_blocks(rows, n_folds, n_rows), fold_no=f"explode(sequence(greatest(block_no, 1), {n_folds}))")

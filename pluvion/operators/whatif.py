@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from pluvion.columns import CORE_MEASURES, MODEL_FEATURES
-from pluvion.functions.sql import aggregate, derive, double, over, project, stack
+from pluvion.functions.sql import aggregate, derive, double, over, project, quoted, stack
 from pluvion.functions.weather import formulas_for, inputs_of
 from pluvion.models.base import Model, require_features
 from pluvion.operators.scenarios import WET_FROM
@@ -109,9 +109,13 @@ def partial_dependence(
     rows: DataFrame, model: Model, catalog: Catalog, measures: Sequence[str], n_points: int = 60
 ) -> DataFrame:
     """The mean over all rows of their individual curves."""
-    points = _points(_curves(rows, [], model, {measure: _grid(catalog, measure, n_points) for measure in measures}))
-    means = {"feature_value": "min(feature_value)", "mean_prob": "avg(prob_rain)", "n_rows": "count(*)"}
-    return aggregate(points, ["feature", "point_no"], **means)
+    grids = {measure: _grid(catalog, measure, n_points) for measure in measures}
+    # Summing the arrays place by place spares turning every row into dozens.
+    totals = f"array({', '.join(f'sum(probs[{point}])' for point in range(n_points))})"
+    sums = aggregate(_curves(rows, [], model, grids), ["feature"], probs=totals, n_rows="count(*)")
+    grid = f"CASE feature {' '.join(f'WHEN {quoted(measure)} THEN {values}' for measure, values in grids.items())} END"
+    points = _points(derive(sums, grid=grid))
+    return points.selectExpr("feature", "point_no", "feature_value", "prob_rain / n_rows AS mean_prob", "n_rows")
 
 
 def _grid(catalog: Catalog, measure: str, n_points: int) -> str:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvion.columns import REPORT_KEYS
-from pluvion.functions.sql import aggregate, project
+from pluvion.functions.sql import aggregate, derive
 from pluvion.learning.examples import TEMPERATURE, Examples, Fit, Settings, Subset
 from pluvion.learning.learners import Choice
 from pluvion.learning.networks import N_EPOCHS, NetworkFit, train_networks
@@ -24,16 +26,16 @@ from pluvion.operators.bounded import small_table
 from pluvion.operators.features import SEQUENCE_FEATURES
 from pluvion.operators.history import HISTORY_LENGTH
 from pluvion.operators.profiling import SEQUENCE_WEIGHT_FACTOR
-from pluvion.operators.splits import N_TIME_FOLDS, SEED, time_blocks
+from pluvion.operators.splits import N_TIME_FOLDS, SEED, time_block_formula
 from pluvion.plans.features import sequence_windows
 from pluvion.plans.training import models_folder
-from pluvion.session import in_parallel, materialize, materialize_measured, output_folder
+from pluvion.session import in_parallel, materialize, output_folder
 from pluvion.sources.files import write_table
 
 __all__ = ["compare_recurrent_networks", "train_sequence_model"]
 
 # A history as one flat array, oldest report first, and the names of its values.
-FLAT_HISTORY = "flatten(history)"
+FLAT_HISTORY = "CAST(flatten(history) AS array<float>)"
 STEP_FEATURES = [f"{name}_back{steps}" for steps in range(HISTORY_LENGTH, 0, -1) for name in SEQUENCE_FEATURES]
 
 # The settings from which the trials of a recurrent network are drawn.
@@ -69,21 +71,21 @@ def train_sequence_model(
         results = train_and_measure(examples, train_regressions, rain_fits, kept=rain_fits + temp_fits)
     aucs = results.values(rain_fits, "roc_auc")
 
-    saves, predictions = [], []
-    for fold_no, (rain_fit, temp_fit, auc) in enumerate(zip(rain_fits, temp_fits, aucs, strict=True), 1):
-        rain, temp = results.models[rain_fit], results.models[temp_fit]
-        for head, trained in {"rain": rain, "temp": temp}.items():
+    models, saves = {}, []
+    for head, fits in {"rain": rain_fits, "temp": temp_fits}.items():
+        models[head] = [results.models[fit] for fit in fits]
+        for fold_no, (trained, auc) in enumerate(zip(models[head], aucs, strict=True), 1):
             described = replace(trained, details={**trained.details, "validation_roc_auc": auc})
             saves.append(partial(described.save, spark, models_folder(folder), f"sequence_{head}_fold{fold_no}"))
-        heads = {"prob_rain": _predicted(rain), "temp_pred": _predicted(temp)}
-        predictions.append(_as_validated(rows.where(f"part = {fold_no}").withColumns(heads)))
     summary = small_table(spark, [(aucs, *mean_and_deviation(aucs))], _FOLDS_SCHEMA)
     in_parallel(spark, [*saves, partial(write_table, summary, f"{folder}/sequence_folds")])
 
-    last = TrainedModel.load(spark, models_folder(folder), f"sequence_rain_fold{n_folds}")
-    latest = rows.where(f"part = {n_folds}").withColumn("prob_rain", _predicted(last))
-    write_table(_final_metrics(latest), f"{folder}/sequence_metrics")
-    return reduce(DataFrame.unionByName, predictions)
+    models["rain"][-1] = TrainedModel.load(spark, models_folder(folder), f"sequence_rain_fold{n_folds}")
+    heads = {"prob_rain": _by_fold(models["rain"]), "temp_pred": _by_fold(models["temp"])}
+    scored = rows.where("part > 0").withColumns(heads)
+    predictions = materialize(scored.selectExpr(*REPORT_KEYS, "part AS fold_no", "label", "target_max_temp", *heads))
+    write_table(_final_metrics(predictions.where(f"fold_no = {n_folds}")), f"{folder}/sequence_metrics")
+    return predictions
 
 
 def compare_recurrent_networks(
@@ -143,10 +145,12 @@ def _network_fit(examples: Examples, subset: Subset, choice: Choice) -> NetworkF
 def _samples(
     spark: SparkSession, data_dir: str, features_dir: str | None, n_folds: int
 ) -> tuple[DataFrame, list[Subset]]:
-    """The samples with their time block as ``part``, and the subset of each fold."""
-    samples, n_samples = materialize_measured(sequence_windows(spark, data_dir, features_dir=features_dir))
-    blocks = time_blocks(samples, n_folds, n_samples)
-    rows = materialize(project(blocks, *REPORT_KEYS, "history", "label", max_temp="target_max_temp", part="block_no"))
+    """The samples with their time block as ``part``, and the subset of each fold.
+
+    Samples are seven times the size of the stored features, so they are cut afresh when needed, not stored.
+    """
+    samples = sequence_windows(spark, data_dir, features_dir=features_dir)
+    rows = derive(samples, max_temp="target_max_temp", part=time_block_formula(samples, n_folds))
     return rows, [Subset(tuple(range(fold_no)), (fold_no,)) for fold_no in range(1, n_folds + 1)]
 
 
@@ -155,13 +159,10 @@ def _wet_weight(examples: Examples, subset: Subset) -> float:
     return SEQUENCE_WEIGHT_FACTOR * (n_rows - n_wet) / max(n_wet, 1)
 
 
-def _predicted(trained: TrainedModel) -> Column:
-    return trained.model.prediction_of(FLAT_HISTORY, STEP_FEATURES)
-
-
-def _as_validated(scored: DataFrame) -> DataFrame:
-    targets = ("label", "max_temp AS target_max_temp")
-    return scored.selectExpr(*REPORT_KEYS, "part AS fold_no", *targets, "prob_rain", "temp_pred")
+def _by_fold(models: Sequence[TrainedModel]) -> Column:
+    """The prediction of the model whose fold validates the sample."""
+    predictions = (trained.model.prediction_of(FLAT_HISTORY, STEP_FEATURES) for trained in models)
+    return F.coalesce(*(F.when(F.expr(f"part = {fold_no}"), own) for fold_no, own in enumerate(predictions, 1)))
 
 
 def _final_metrics(scored: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Workers free and allocate the same large arrays on every pass; keeping that memory spares the page faults.
+WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(128 << 20)}
+
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -103,9 +106,14 @@ def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], Any]]) -> list
         return [future.result() for future in futures]
 
 
-def expose_package() -> None:
-    """Let Python workers import the library from a checkout; clusters install it or use ``--py-files``."""
+def prepare_workers() -> None:
+    """Set up the environment of the Python workers that are started from now on.
+
+    This lets them import the library from a checkout; a cluster installs it or uses ``--py-files``.
+    """
     environment = SparkSession.active().sparkContext.environment
+    for name, value in WORKER_ENVIRONMENT.items():
+        environment.setdefault(name, value)
     root = str(Path(__file__).resolve().parent.parent)
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
