@@ -1 +1 @@
-"""Row-level formulas, written as Spark SQL so that they run in generated JVM code."""
+"""Row-level formulas in Spark SQL, and small helpers for SQL text and for arrays inside tasks."""

@@ -120,10 +120,11 @@ def _computed_once(compute: Callable) -> property:
 
 
 class Examples:
-    """Materialized rows with ``obs_id``, ``station``, ``part``, both targets and the features, ready for training.
+    """Rows with ``obs_id``, ``station``, ``part``, both targets and the features, ready for training.
 
     Station rates are fitted anew on each subset's training parts, so no label reaches a fit that is validated
-    on it. Use as a context manager, which gives the caches back.
+    on it. The rows are read a few times, so costly ones should be materialized. Use as a context manager, which
+    gives the caches back.
     """
 
     def __init__(

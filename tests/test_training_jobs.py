@@ -202,7 +202,7 @@ def test_tuning_session(spark, outcome, humidity_auc):
         assert not spark.read.parquet(f"{folder}/{table}/logistic_regression").isEmpty()
 
 
-@pytest.mark.parametrize("options", [{"model": "oracle"}, {"methods": ["guessing"]}, {"calibration_kind": "magic"}])
+@pytest.mark.parametrize("options", [{"model": "almanac"}, {"methods": ["guessing"]}, {"calibration_kind": "magic"}])
 def test_unknown_names_are_rejected_before_any_work(spark, tmp_path, options):
     with pytest.raises(ValueError, match="Unknown"):
         finetuning.finetune_session(spark, str(tmp_path), **options)
