@@ -33,13 +33,18 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.fits_broadcast = size <= int(limit)
 
+    @property
+    def side(self) -> DataFrame:
+        """The table as one side of any join, broadcast if it fits."""
+        return F.broadcast(self.table) if self.fits_broadcast else self.table
+
     def attach(self, rows: DataFrame, expected_rows: str | None = None) -> DataFrame:
         """Add the table's columns to the rows, null for keys that it lacks.
 
         A stream cannot be sampled for heavy keys; ``expected_rows`` names a summed column that predicts them.
         """
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.keys, "left")
+            return rows.join(self.side, self.keys, "left")
         if not rows.isStreaming:
             return salted_join(rows, self.table, self.keys, "left")
         counts = project(self.table, *self.keys, n=expected_rows)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -21,7 +21,7 @@ def is_written(spark: SparkSession, path: str) -> bool:
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -33,7 +33,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Replace a small JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2).encode())
@@ -43,7 +43,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or ``None`` if it is absent or its writer stopped before closing it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -54,6 +54,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(content) if content else None
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path in the form it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
