@@ -50,6 +50,15 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def occurrence(values: np.ndarray) -> np.ndarray:
+    """How many equal values come before each value."""
+    order = np.argsort(values, kind="stable")
+    starts, sizes = runs(values[order])
+    earlier = np.empty(len(values), np.int64)
+    earlier[order] = np.arange(len(values)) - np.repeat(starts, sizes)
+    return earlier
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans as sorted spans that neither overlap nor touch."""
     if not len(starts):

@@ -53,6 +53,13 @@ def as_binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def cut_out(data: bytes, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts without some sorted spans of bytes, each of which lies within one text."""
+    kept = zip([0, *ends.tolist()], [*starts.tolist(), len(data)])
+    removed = bounds_of(ends - starts)[np.searchsorted(starts, bounds)]
+    return as_binary(b"".join(data[start:end] for start, end in kept), bounds - removed)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has words ``bounds[t]`` up to ``bounds[t + 1]``."""
@@ -67,7 +74,11 @@ class Words:
     def split(cls, texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False) -> Words:
         """The words between the separators, with A to Z in lower case if asked."""
         data, text_bounds = utf8(texts)
-        data = data.lower() if lower else data
+        return cls.split_bytes(data.lower() if lower else data, text_bounds, separators)
+
+    @classmethod
+    def split_bytes(cls, data: bytes, text_bounds: np.ndarray, separators: bytes) -> Words:
+        """The words of texts that already lie end to end."""
         inside = ~among(data, separators)
         edge = np.ones(len(data) + 1, bool)
         np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
@@ -101,12 +112,25 @@ class Words:
         hashes[longest] = np.array([xxhash.xxh3_64_intdigest(self.data[a:b]) for a, b in spans], np.uint64)
         return hashes
 
-    def strings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
-        """The chosen words as an Arrow column."""
+    def strings(self) -> pa.Array:
+        """The words as an Arrow column."""
         edges = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
-        return as_binary(self.data, edges).take(2 * np.arange(len(self.starts))[chosen]).view(pa.string())
+        return as_binary(self.data, edges).take(2 * np.arange(len(self.starts))).view(pa.string())
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``width`` words within one text."""
         firsts = ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
         return firsts, gram_hashes(self.hashes, width)[firsts]
+
+    def cut_to(self, n_bytes: int) -> Words:
+        """The same words, with longer ones cut between characters into parts of about ``n_bytes``."""
+        n_parts = (self.ends - self.starts - 1) // n_bytes + 1
+        if n_parts.max(initial=1) == 1:
+            return self
+        word, bounds = owners(n_parts), bounds_of(n_parts)
+        starts = self.starts[word] + n_bytes * (np.arange(len(word)) - bounds[word])
+        continues = among(self.data, rb"[\x80-\xBF]")
+        for _ in range(3):
+            starts -= continues[starts]
+        ends = np.minimum(np.append(starts[1:], len(self.data)), self.ends[word])
+        return Words(self.data, self.text_bounds, starts, ends, bounds[self.bounds])
