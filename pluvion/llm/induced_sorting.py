@@ -74,8 +74,8 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     previous[order] = np.roll(order, 1)
     before = np.roll(text, 1)
     irreducible = np.flatnonzero(before != before.take(previous))
-    reach = np.zeros(len(text), np.int32)
-    reach[irreducible] = irreducible + _common_prefixes(text, irreducible, previous[irreducible].astype(np.int64))
+    reach = np.arange(len(text), dtype=np.int32)
+    reach[irreducible] += _common_prefixes(text, irreducible, previous[irreducible].astype(np.int64))
     return np.maximum.accumulate(reach) - np.arange(len(text), dtype=np.int32)
 
 
