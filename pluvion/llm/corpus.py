@@ -35,7 +35,7 @@ from pluvion.sources.files import locate
 
 KEY = ["doc_no", "variant"]
 KEY_TYPES = "doc_no long, variant long"
-NO_ID = 2**63 - 1
+LARGEST_ID = f"{2**63 - 1}L"
 
 BATCH_BYTES = 4 << 20
 ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -51,8 +51,14 @@ _cleaning_sessions: Counter[SparkSession] = Counter()
 def keyed(docs: DataFrame, **formulas: str) -> DataFrame:
     """Each row's id, text and document key, followed by the given formulas over the input's columns."""
     doc_id, text = "CAST(doc_id AS BIGINT)", "CAST(text AS STRING)"
-    key = {"doc_no": f"nvl({doc_id}, {NO_ID}L)", "variant": f"xxhash64({doc_id}, {text})"}
-    return project(docs, doc_id=doc_id, text=text, **key, **formulas)
+    # The variant is a hash of the text whose sign tells a null id from the largest one.
+    variant = f"xxhash64({doc_id}, {text}) & {LARGEST_ID} | nvl2({doc_id}, ~{LARGEST_ID}, 0L)"
+    return project(docs, doc_id=doc_id, text=text, doc_no=f"nvl({doc_id}, {LARGEST_ID})", variant=variant, **formulas)
+
+
+def id_of(key: str) -> str:
+    """A formula for the ``doc_id`` of a document key that is held in a struct."""
+    return f"IF({key}.variant < 0, {key}.doc_no, NULL)"
 
 
 def wrapped(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from pluvion.functions.sql import aggregate, derive, project
 from pluvion.llm.components import smallest_reachable, with_root
-from pluvion.llm.corpus import KEY, NO_ID, Columns, Scratch, joinable, keyed, map_groups, without, wrapped
+from pluvion.llm.corpus import KEY, Columns, Scratch, id_of, joinable, keyed, map_groups, without, wrapped
 from pluvion.llm.ragged import changes, owners, portions, ranges, runs
 from pluvion.llm.shingles import SET_KEY, SET_KEY_TYPE, Shingling, prefix_index, summarize_sets, whole_sets
 from pluvion.operators.ordering import first_rows
@@ -56,7 +56,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             "doc_id",
             *KEY,
             n_shingles="CAST(size AS BIGINT)",
-            component_id=f"nvl({_doc_id('root')}, doc_id)",
+            component_id=id_of("root"),
             is_first=f"root = {SET_KEY}",
         )
         return materialize(classes)
@@ -73,8 +73,8 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         join = _SelfJoin(docs, _shingling(width, similarity), list_part, scratch)
-        pairs = project(join.links(), left_id=_doc_id("left"), right_id=_doc_id("right"), similarity="similarity")
-        return materialize(pairs), materialize(project(join.members(), "doc_id", representative_id=_doc_id("set")))
+        pairs = project(join.links(), left_id=id_of("left"), right_id=id_of("right"), similarity="similarity")
+        return materialize(pairs), materialize(project(join.members(), "doc_id", representative_id=id_of("set")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -236,9 +236,5 @@ def _symmetric_difference(one: str, other: str) -> str:
     return f"array_except({one}, {other}) || array_except({other}, {one})"
 
 
-def _doc_id(key: str) -> str:
-    return f"nullif({key}.doc_no, {NO_ID}L)"
-
-
 def _shingling(width: int, similarity: float) -> Shingling:
     return Shingling(width, Fraction(similarity).limit_denominator(1_000_000))
