@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pluvion.functions.sql import aggregate, derive, double, over, project
+from pluvion.functions.sql import aggregate, derive, double, project
 from pluvion.llm.corpus import KEY_TYPES, Columns, carried, joinable, keyed, map_texts, without
 from pluvion.llm.ragged import runs, scramble, totals
 from pluvion.llm.vocabularies import vocabulary_path, word_vocabulary
@@ -25,6 +26,15 @@ DEFAULT_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 
+# The ways to leave a band: the measure and the side.
+FAULTS = {
+    "byte_fallback": ("fallback_share", "+"),
+    "short_tokens": ("chars_per_token", "-"),
+    "long_tokens": ("chars_per_token", "+"),
+    "low_entropy": ("token_entropy", "-"),
+}
+FALLBACK_SCALE = 0.25
+
 SYMBOLS = rb"[#*$%&|<>]"
 REPEAT_WIDTH = 3
 LONGEST_WORD_BYTES = 512
@@ -53,47 +63,66 @@ SCRIPT_BLOCKS = (
 SCRIPTS = ("Other", *dict.fromkeys(script for _, _, script in SCRIPT_BLOCKS))
 
 
+class Band(NamedTuple):
+    """How far a measure may lie from its group's median.
+
+    That is ``spreads`` robust standard deviations, but at least the share ``tolerance`` of the median. The fallback
+    share is mostly 0, so for it the tolerance is a share of ``FALLBACK_SCALE``.
+    """
+
+    spreads: float
+    tolerance: float
+
+    def excludes(self, measure: str, side: str) -> str:
+        """A formula for whether a row lies below ('-') or above ('+') the band around its ``norm``."""
+        scale = double(FALLBACK_SCALE) if measure == "fallback_share" else f"norm.{measure}_median"
+        reach = f"greatest({double(self.spreads)} * norm.{measure}_spread, {double(self.tolerance)} * {scale})"
+        return f"{side}({measure} - norm.{measure}_median) > {reach}"
+
+
 @dataclass(frozen=True)
 class Rules:
     """What a text has to meet.
 
     The base rules ask for ``min_words`` words, of which at most ``max_repeat_percent`` lie in repeated runs of three.
-    A band reaches ``spreads`` robust standard deviations from its group's median, but at least ``min_tolerance`` of
-    the median, or ``min_fallback_margin`` for the fallback share. A group needs ``min_texts`` distinct texts.
+    No measure may leave its ``wide`` band and no two their ``narrow`` ones: prose that is unusual in one way, as for
+    a few long numbers, is seldom unusual in another. A group has bands if it has ``min_texts`` distinct texts.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    spreads: float = 5.0
-    min_tolerance: float = 0.2
-    min_fallback_margin: float = 0.05
+    wide: Band = Band(spreads=5.0, tolerance=0.2)
+    narrow: Band = Band(spreads=2.0, tolerance=0.05)
     min_texts: int = 10
 
 
 def judge_quality(docs: DataFrame, vocabularies: Sequence[str] | None = None, rules: Rules = Rules()) -> DataFrame:
-    """Every row's ``measure_texts``, with ``base_failed``, the first ``reason`` to reject it and whether it is ``kept``.
+    """Every row's ``measure_texts``, with ``base_failed``, the ``reason`` to reject it and whether it is ``kept``.
 
     A text is held against the bands of its language and script. If the language is null or too rare, those of the
     script apply, and if that is too rare as well, only the base rules do. A text without words fails the base rules.
     Other odd rows follow ``pluvion.llm.corpus``.
     """
-    too_short, repetitive = f"n_words < {rules.min_words}", f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    too_short = f"n_words < {rules.min_words}"
+    repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = materialize(derive(measure_texts(docs, vocabularies), base_failed=f"{too_short} OR {repetitive}"))
-    bands = joinable(fit_bands(measured.where("NOT base_failed"), rules))
-    limits = f"struct({', '.join(column for column in bands.columns if column not in ('script', 'lang'))})"
-    banded = measured.join(project(bands, "script", "lang", of_lang=limits), ["script", "lang"], "left").join(
-        project(bands.where("lang IS NULL"), "script", of_script=limits), "script", "left"
-    )
+    norms = joinable(fit_norms(measured.where("NOT base_failed")).where(f"n_texts >= {rules.min_texts}"))
+    of_lang = project(norms, "script", "lang", of_lang="struct(*)")
+    of_script = project(norms.where("lang IS NULL"), "script", of_script="struct(*)")
+    rows = measured.join(of_lang, ["script", "lang"], "left").join(of_script, "script", "left")
+
+    def faults(band: Band) -> str:
+        found = (f"IF({band.excludes(*limit)}, '{name}', NULL)" for name, limit in FAULTS.items())
+        return f"array_compact(array({', '.join(found)}))"
+
+    rows = derive(derive(rows, norm="nvl(of_lang, of_script)"), grave=faults(rules.wide), slight=faults(rules.narrow))
     reason = f"""CASE
         WHEN {too_short} THEN 'too_short'
         WHEN {repetitive} THEN 'repetitive'
-        WHEN fallback_share > band.max_fallback_share THEN 'byte_fallback'
-        WHEN chars_per_token < band.min_chars_per_token THEN 'short_tokens'
-        WHEN chars_per_token > band.max_chars_per_token THEN 'long_tokens'
-        WHEN token_entropy < band.min_token_entropy THEN 'low_entropy'
+        WHEN size(grave) > 0 THEN array_join(grave, ' and ')
+        WHEN size(slight) > 1 THEN array_join(slight, ' and ')
     END"""
-    judged = derive(derive(banded, band="nvl(of_lang, of_script)"), reason=reason)
-    return project(judged, *measured.columns, "reason", kept="reason IS NULL")
+    return project(derive(rows, reason=reason), *measured.columns, "reason", kept="reason IS NULL")
 
 
 def drop_low_quality(docs: DataFrame, vocabularies: Sequence[str] | None = None, rules: Rules = Rules()) -> DataFrame:
@@ -127,35 +156,23 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] | None = None) ->
     return map_texts(rows, measure, schema)
 
 
-def fit_bands(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The accepted bands for each ``script`` and ``lang``, and with a null ``lang`` for each script as a whole.
+def fit_norms(measured: DataFrame) -> DataFrame:
+    """Each measure's median and robust spread by ``script`` and ``lang``, and with a null ``lang`` by script alone.
 
-    Quartiles come from histograms of all distinct texts, so a group of copies has the weight of one text.
+    Quartiles come from histograms of all ``n_texts`` distinct texts, so a group of copies has the weight of one.
     """
     texts = measured.select("script", "lang", "text_hash", *MEASURES).distinct()
     groups = derive(texts, lang="explode(array_distinct(array(lang, NULL)))")
-    steps = groups.unpivot(["script", "lang"], list(MEASURES), "measure", "value").where("value IS NOT NULL")
+    values = groups.unpivot(["script", "lang"], list(MEASURES), "measure", "value").where("value IS NOT NULL")
     group = ["script", "lang", "measure"]
-    rounded = derive(steps, value=f"round(value * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}")
+    rounded = derive(values, value=f"round(value * {STEPS_PER_UNIT}) / {STEPS_PER_UNIT}")
     histogram = aggregate(rounded, [*group, "value"], n="count(*)")
-    shares = derive(histogram, share=f"sum(n) {over(group, ['value'])} / sum(n) {over(group)}")
-
-    def limit(measure: str, side: str) -> str:
-        low, median, high = (f"min(IF(measure = '{measure}' AND share >= {q}, value, NULL))" for q in (0.25, 0.5, 0.75))
-        least = f"{double(rules.min_tolerance)} * {median}"
-        least = double(rules.min_fallback_margin) if measure == "fallback_share" else least
-        return f"{median} {side} greatest({double(rules.spreads)} * ({high} - {low}) / 1.349, {least})"
-
-    bands = aggregate(
-        shares,
-        ["script", "lang"],
-        n_texts=f"sum(n) DIV {len(MEASURES)}",
-        min_chars_per_token=limit("chars_per_token", "-"),
-        max_chars_per_token=limit("chars_per_token", "+"),
-        max_fallback_share=limit("fallback_share", "+"),
-        min_token_entropy=limit("token_entropy", "-"),
-    )
-    return bands.where(f"n_texts >= {rules.min_texts}")
+    figures = {"n_texts": f"sum(n) DIV {len(MEASURES)}"}
+    for measure in MEASURES:
+        quartiles = f"percentile(IF(measure = '{measure}', value, NULL), array(0.25, 0.5, 0.75), n)"
+        figures[f"{measure}_median"] = f"{quartiles}[1]"
+        figures[f"{measure}_spread"] = f"({quartiles}[2] - {quartiles}[0]) / 1.349"
+    return aggregate(histogram, ["script", "lang"], **figures)
 
 
 def _counts(words: Words) -> dict[str, np.ndarray]:
