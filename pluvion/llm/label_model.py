@@ -1,8 +1,11 @@
 """A generative model of voters that are neither accurate nor independent.
 
-A hidden class, toxic or clean, decides how likely each voter is to fire. Given the class, each voter may also depend
-on one other: the tree that carries the most conditional mutual information (Chow and Liu, 1968). Voters that
-echo each other therefore count about once. The tree and the rates are fitted by expectation maximisation.
+A hidden class, toxic or clean, decides how often each voter fires. Each voter also leans towards the vote of one
+other, its parent. The parents form the tree of the strongest correlations that the class does not explain, so voters
+that echo each other count about once. Everything is fitted by expectation maximisation.
+
+A voter leans towards its parent by the same odds ratio in both classes. With a dependence of its own, the clean
+class could pass off a whole kind of toxic documents as voters that happen to err together.
 """
 
 from __future__ import annotations
@@ -13,73 +16,75 @@ import numpy as np
 
 from pluvion.functions.arrays import logistic
 
+# The chances of being toxic from which the fit starts, for no vote, one vote, two and more.
+FIRST_GUESSES = (0.0, 0.3, 0.7, 0.9)
+
+# How many unlabelled documents a labelled one outweighs.
+KNOWN_WEIGHT = 10
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[c, a, b, i, j]`` is the chance in class ``c`` that voter ``i`` says ``a`` and voter ``j`` says ``b``.
+    """``firing_rates`` has a row for clean and one for toxic documents, and a column for each voter.
 
-    Class 1 is toxic, and saying 1 is firing. ``parents`` names the voter that each one depends on; the root, voter 0,
-    names itself.
+    ``correlations`` are those between the voters within the classes. The root of the tree, voter 0, is its own parent
+    with an odds ratio of 1.
     """
 
     prior: float
-    joint: np.ndarray
+    firing_rates: np.ndarray
+    correlations: np.ndarray
     parents: np.ndarray
+    odds_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, max_steps: int = 200) -> LabelModel:
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, max_steps: int = 300) -> LabelModel:
         """Fit to patterns of votes, their numbers of documents and their class, which is NaN where it is not known."""
-        posterior = logistic(2.0 * votes.sum(axis=1) - 3) * votes.any(axis=1)
+        weights = counts * np.where(np.isnan(known), 1, KNOWN_WEIGHT)
+        posterior = np.take(FIRST_GUESSES, votes.sum(axis=1), mode="clip")
         for _ in range(max_steps):
-            model = cls._most_likely(votes, counts, np.where(np.isnan(known), posterior, known))
+            toxic = np.where(np.isnan(known), posterior, known)
+            model = cls._estimated(votes, np.array([1 - toxic, toxic]) * weights)
             previous, posterior = posterior, model.posterior(votes)
             if np.abs(posterior - previous).max(initial=0) < 1e-4:
                 break
         return model
 
-    @property
-    def firing_rates(self) -> np.ndarray:
-        """How often each voter fires on clean documents (row 0) and on toxic ones (row 1)."""
-        return self.joint[:, 1].sum(axis=1).diagonal(axis1=1, axis2=2)
-
     @property
     def accuracies(self) -> np.ndarray:
         """How often each voter is right when it fires."""
         on_clean, on_toxic = self.firing_rates
         return self.prior * on_toxic / (self.prior * on_toxic + (1 - self.prior) * on_clean)
 
-    @property
-    def correlations(self) -> np.ndarray:
-        """The correlations between the voters that the class does not explain."""
-        rates = self.firing_rates
-        within = self.joint[:, 1, 1] - rates[:, :, None] * rates[:, None, :]
-        shares = np.array([1 - self.prior, self.prior])
-        deviations = np.sqrt(shares @ (rates * (1 - rates)))
-        correlations = np.tensordot(shares, within, 1) / np.outer(deviations, deviations)
-        np.fill_diagonal(correlations, 1)
-        return correlations
-
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a document with these votes is toxic."""
-        given_parent = np.log(self.joint / self.joint.sum(axis=1, keepdims=True))
-        alone, said = np.log(self.joint.sum(axis=2)[:, :, 0, 0]), votes.T.astype(np.intp)
-        log_odds = np.log(self.prior / (1 - self.prior)) + (alone[1] - alone[0])[said[0]]
-        for voter, parent in enumerate(self.parents[1:], 1):
-            log_odds += (given_parent[1] - given_parent[0])[said[voter], said[parent], voter, parent]
-        return logistic(log_odds)
+        own, parent, ratio = self.firing_rates[:, None], self.firing_rates[:, None, self.parents], self.odds_ratios
+        # Two rates and an odds ratio fix the chance that both voters fire, as the root of a quadratic.
+        middle = 1 + (own + parent) * (ratio - 1)
+        both = 2 * ratio * own * parent / (middle + np.sqrt(np.abs(middle**2 - 4 * ratio * (ratio - 1) * own * parent)))
+        fires = np.where(votes[:, self.parents], both / parent, (own - both) / (1 - parent)).clip(1e-12, 1 - 1e-12)
+        clean, toxic = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
+        return logistic(np.log(self.prior / (1 - self.prior)) + toxic - clean)
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, counts: np.ndarray, posterior: np.ndarray) -> LabelModel:
-        says = np.array([~votes, votes], float)
-        weights = np.array([counts * (1 - posterior), counts * posterior])
-        together = np.array([[[(one.T * share) @ other for other in says] for one in says] for share in weights])
+    def _estimated(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+        """The model for given weights of each pattern in each class."""
+        sizes, says = weights.sum(axis=1) + 1, np.array([~votes, votes], float)
         # Each class gets one imaginary document on which the voters fire independently at their overall rates.
-        overall = (counts @ says + 0.5) / (counts.sum() + 1)
-        together += overall[:, None, :, None] * overall[None, :, None, :]
-        sizes = weights.sum(axis=1) + 1
-        joint = together / sizes[:, None, None, None, None]
-        surprise = np.log(joint / (joint.sum(axis=1, keepdims=True) * joint.sum(axis=2, keepdims=True)))
-        return cls(sizes[1] / sizes.sum(), joint, _heaviest_tree((together * surprise).sum(axis=(0, 1, 2))))
+        overall = (weights.sum(axis=0) @ says + 0.5) / (weights.sum() + 1)
+        tables = np.array([[[(one.T * own) @ other for own in weights] for other in says] for one in says])
+        tables += overall[:, None, None, :, None] * overall[None, :, None, None, :]
+        agreeing = np.tensordot(1 / sizes, tables[0, 0] * tables[1, 1], 1)
+        differing = np.tensordot(1 / sizes, tables[0, 1] * tables[1, 0], 1)
+        rates = (weights @ says[1] + overall[1]) / sizes[:, None]
+        deviations = np.sqrt(sizes @ (rates * (1 - rates)))
+        correlations = (agreeing - differing) / np.outer(deviations, deviations)
+        np.fill_diagonal(correlations, 1)
+        parents = _heaviest_tree(correlations)
+        # This is the Mantel-Haenszel estimate of an odds ratio that the classes have in common.
+        ratios = (agreeing / differing)[np.arange(len(parents)), parents].clip(1, 1e6)
+        ratios[0] = 1
+        return cls(sizes[1] / sizes.sum(), rates, correlations, parents, ratios)
 
 
 def _heaviest_tree(weights: np.ndarray) -> np.ndarray:

@@ -67,8 +67,12 @@ class ToxicityClassifier:
             return {"text": batch["text"], "draw": batch["draw"], "label": chances}
 
         sample = bounded_sample(docs, described(docs), max_rows, max_bytes)
-        telling = TellingTerms.of(materialize(map_texts(sample, weakly_labelled, "text string, draw double, label double")))
-        return cls(voters, label_model, telling.terms, fit_sparse_logistic(telling.rows, telling.labels, len(telling.terms)))
+        sample = materialize(map_texts(sample, weakly_labelled, "text string, draw double, label double"))
+        telling = TellingTerms.of(sample)
+        fitted = fit_sparse_logistic(telling.rows, telling.labels, len(telling.terms))
+        used = fitted.weights > 0
+        terms, classifier = TermList(telling.terms.terms[used]), Hyperplane(fitted.weights[used], fitted.bias)
+        return cls(voters, label_model, terms, classifier)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``, the chance that its whole text is toxic.
@@ -85,11 +89,11 @@ class ToxicityClassifier:
     def voter_report(self, spark: SparkSession) -> DataFrame:
         """Each voter's estimated accuracy and recall, and the voter that it depends on, with their correlation."""
         model, names = self.label_model, self.voters.names
-        records = (
-            (name, model.accuracies[voter], model.firing_rates[1, voter], names[parent], model.correlations[voter, parent])
-            for voter, (name, parent) in enumerate(zip(names, model.parents, strict=True))
-        )
-        return small_table(spark, records, "voter string, accuracy double, recall double, parent string, correlation double")
+        parents = [names[parent] for parent in model.parents]
+        correlations = model.correlations[range(len(names)), model.parents]
+        records = zip(names, model.accuracies, model.firing_rates[1], parents, correlations, strict=True)
+        schema = "voter string, accuracy double, recall double, parent string, correlation double"
+        return small_table(spark, records, schema)
 
 
 def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> LabelModel:
@@ -98,7 +102,8 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
         lambda batch: {**carried(batch), "ballot": voters.vote(batch["text"])},
         "doc_id long, ballot long",
     )
-    counts = aggregate(ballots.join(joinable(binary_labels(labels)), "doc_id", "left"), ["ballot", "label"], n="count(*)")
+    observed = ballots.join(joinable(binary_labels(labels)), "doc_id", "left")
+    counts = aggregate(observed, ["ballot", "label"], n="count(*)")
     patterns = counts.orderBy("ballot", "label").limit(MAX_VOTE_PATTERNS + 1).toArrow()
     if len(patterns) > MAX_VOTE_PATTERNS:
         raise ValueError(f"The voters make more than {MAX_VOTE_PATTERNS} patterns of votes; merge some of them")

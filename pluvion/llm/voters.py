@@ -6,7 +6,7 @@ which nobody wrote a list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pluvion.functions.sql import aggregate, derive
 from pluvion.llm.corpus import Columns, carried, map_texts
 from pluvion.llm.linear import SparseRows
-from pluvion.llm.ragged import ODD_MULTIPLIER, find, owners
+from pluvion.llm.ragged import find, owners, scramble
 from pluvion.llm.samples import in_draw_order
 from pluvion.llm.words import LOW_BYTES, PUNCTUATION, Words, octets
 
-WHOLE_WORD = 0
-TERM_KINDS = (WHOLE_WORD, 4, 5, 7)
+# A term's lowest bits are its kind: the bytes in its stem, or 0 for a whole word.
+KIND_BITS = 15
+TERM_KINDS = (0, 3, 4, 5, 6, 7, 8, 9, 10)
+MINED_KINDS = {"words": (0,), "short_stems": (3, 4, 5), "middle_stems": (5, 6, 7), "long_stems": (7, 8, 9, 10)}
 MAX_TELLING_TERMS = 4096
 MINING_BAGS = 3
 SIEVE_BITS = 18
@@ -49,7 +51,7 @@ class TermList:
     """Distinct terms that can be looked up in texts; a term's feature number is its place in the list."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms, self.order = terms, np.argsort(terms)
+        self.terms, self.order, self.kinds = terms, np.argsort(terms), terms & KIND_BITS
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[_sieve_places(terms)] = True
 
@@ -59,7 +61,7 @@ class TermList:
     def find_in(self, texts: pa.Array) -> SparseRows:
         """Which of the terms each text has, all with the value 1."""
         occurrences = []
-        for owner, terms in _terms(texts):
+        for owner, terms in _terms(texts, {0, *self.kinds.tolist()}):
             likely = np.flatnonzero(self.sieve[_sieve_places(terms)])
             places = find(self.terms[self.order], terms[likely])
             occurrences.append((owner[likely[places >= 0]], self.order[places[places >= 0]]))
@@ -90,7 +92,8 @@ class Voters:
         found, ballots = self.terms.find_in(texts), np.zeros(len(texts), np.int64)
         np.bitwise_or.at(ballots, owners(np.diff(found.bounds)), self.lexicon_bits[found.features])
         for voter, pattern in enumerate(self.patterns, len(self.names) - len(self.patterns)):
-            ballots[pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)] |= 1 << voter
+            matches = pc.match_substring_regex(texts, pattern).fill_null(False)
+            ballots[matches.to_numpy(zero_copy_only=False)] |= 1 << voter
         return ballots
 
     def unpacked(self, ballots: np.ndarray) -> np.ndarray:
@@ -100,7 +103,7 @@ class Voters:
 
 def word_terms(words: str) -> np.ndarray:
     """The terms that stand for the whole words of a text."""
-    return next(_terms(pa.array([words])))[1]
+    return next(_terms(pa.array([words]), [0]))[1]
 
 
 @dataclass(frozen=True)
@@ -108,15 +111,14 @@ class TellingTerms:
     """The terms that most surely go with a high label in a sample, strongest first, and the sample in those terms."""
 
     terms: TermList
-    kinds: np.ndarray
     rows: SparseRows
     labels: np.ndarray
 
     @classmethod
     def of(cls, sample: DataFrame) -> TellingTerms:
         """Count all terms of a stored ``bounded_sample`` whose labels lie between 0 and 1."""
-        counts = map_texts(sample, _term_counts, "term long, kind int, n long, mass double", budget=2 << 20)
-        shares = aggregate(counts, ["term"], kind="min(kind)", n="sum(n)", share="sum(mass) / sum(n)")
+        counts = map_texts(sample, _term_counts, "term long, n long, mass double")
+        shares = aggregate(counts, ["term"], n="sum(n)", share="sum(mass) / sum(n)")
         # The lower end of Wilson's interval for the share, two standard deviations wide.
         surety = "(share + 2 / n - 2 * sqrt(abs(share * (1 - share)) / n + 1 / n / n)) / (1 + 4 / n)"
         ranked = derive(shares.where("n > 1 AND share > 0.6"), surety=f"round({surety}, 9)")
@@ -127,16 +129,16 @@ class TellingTerms:
             return {**carried(batch), **terms.find_in(batch["text"]).columns()}
 
         table = in_draw_order(map_texts(sample, featured, "draw double, label double, features array<int>"))
-        return cls(terms, best["kind"].to_numpy(), SparseRows.from_columns(table), table["label"].to_numpy())
+        return cls(terms, SparseRows.from_columns(table), table["label"].to_numpy())
 
     def lexicons(self) -> dict[str, np.ndarray]:
         """A short lexicon for each kind of term and each of a few overlapping parts of the sample."""
         holders, mined = owners(np.diff(self.rows.bounds)), {}
-        for kind in TERM_KINDS:
+        for name, kinds in MINED_KINDS.items():
             for bag in range(MINING_BAGS):
-                usable = (self.kinds[self.rows.features] == kind) & (holders % MINING_BAGS != bag)
+                usable = np.isin(self.terms.kinds, kinds)[self.rows.features] & (holders % MINING_BAGS != bag)
                 if chosen := _cover(holders[usable], self.rows.features[usable], self.labels):
-                    mined[f"mined_{f'stems_of_{kind}' if kind else 'words'}_{bag}"] = self.terms.terms[chosen]
+                    mined[f"mined_{name}_{bag}"] = self.terms.terms[chosen]
         return mined
 
 
@@ -149,26 +151,29 @@ def _cover(holders: np.ndarray, features: np.ndarray, labels: np.ndarray) -> lis
     return chosen
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of ``TERM_KINDS``, the text and the term of every occurrence."""
+def _terms(texts: pa.Array, kinds: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind, the text and the term of every occurrence."""
     words = Words.split(texts, PUNCTUATION, lower=True)
-    yield words.texts, words.hashes.view(np.int64)
-    beginnings, sizes = octets(words.data)[words.starts], words.ends - words.starts
-    for length in TERM_KINDS[1:]:
-        long_enough = np.flatnonzero(sizes >= length)
-        yield words.texts[long_enough], (beginnings[long_enough] & LOW_BYTES[length]).view(np.int64)
+    eights, sizes = octets(words.data), words.ends - words.starts
+    beginnings = eights[words.starts]
+    for kind in kinds:
+        chosen = np.flatnonzero(sizes >= kind)
+        hashes = scramble(beginnings[chosen] & LOW_BYTES[min(kind, 8)]) if kind else words.hashes
+        if kind > 8:
+            hashes = scramble(hashes ^ eights[words.starts[chosen] + 8] & LOW_BYTES[kind - 8])
+        yield words.texts[chosen], hashes.view(np.int64) & ~KIND_BITS | kind
 
 
 def _term_counts(batch: pa.RecordBatch) -> Columns:
     labels, parts = batch["label"].to_numpy(), []
-    for kind, (owner, terms) in zip(TERM_KINDS, _terms(batch["text"]), strict=True):
+    for owner, terms in _terms(batch["text"], TERM_KINDS):
         distinct = pa.array(terms).dictionary_encode()
-        size = len(distinct.dictionary)
-        rows = SparseRows.counted([(owner, distinct.indices.to_numpy())], len(batch), size.bit_length())
+        numbers, terms = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+        rows = SparseRows.counted([(owner, numbers)], len(batch), len(terms).bit_length())
         mass = np.bincount(rows.features, np.repeat(labels, np.diff(rows.bounds)))
-        parts.append((distinct.dictionary.to_numpy(), np.full(size, kind), np.bincount(rows.features), mass))
-    return dict(zip(("term", "kind", "n", "mass"), map(np.concatenate, zip(*parts))))
+        parts.append((terms, np.bincount(rows.features), mass))
+    return dict(zip(("term", "n", "mass"), map(np.concatenate, zip(*parts))))
 
 
 def _sieve_places(terms: np.ndarray) -> np.ndarray:
-    return (terms.view(np.uint64) * ODD_MULTIPLIER >> 64 - SIEVE_BITS).view(np.int64)
+    return (terms.view(np.uint64) >> 64 - SIEVE_BITS).view(np.int64)
