@@ -42,7 +42,8 @@ def indexed_contamination(index: PositionalIndex, benchmark: DataFrame, width: i
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:
     """``indexed_contamination`` through an index that is dropped afterwards; odd rows follow ``pluvion.llm.corpus``."""
     with Scratch(docs.sparkSession) as scratch:
-        return materialize(indexed_contamination(PositionalIndex.build(docs, scratch.new_path()), benchmark, width, slop))
+        index = PositionalIndex.build(docs, scratch.new_path())
+        return materialize(indexed_contamination(index, benchmark, width, slop))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0) -> DataFrame:

@@ -38,8 +38,9 @@ class SparseRows:
     def from_columns(cls, table: pa.Table) -> SparseRows:
         """Rows from the columns of ``ROW_TYPES``; without values, all are 1."""
         features, sizes = from_lists(table["features"])
-        values = from_lists(table["values"])[0] if "values" in table.column_names else np.ones(len(features), np.float32)
-        return cls(features, values, bounds_of(sizes))
+        if "values" in table.column_names:
+            return cls(features, from_lists(table["values"])[0], bounds_of(sizes))
+        return cls(features, np.ones(len(features), np.float32), bounds_of(sizes))
 
     def columns(self) -> Columns:
         """The rows as the columns of ``ROW_TYPES``."""

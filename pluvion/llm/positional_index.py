@@ -115,7 +115,7 @@ def _segment(batch: pa.RecordBatch) -> Columns:
 
 @dataclass(frozen=True)
 class _Phrases:
-    """Phrase ``i`` belongs to query row ``rows[i]`` and has ``lengths[i]`` term numbers from ``words[starts[i]]`` on."""
+    """Phrase ``i`` is of query row ``rows[i]`` and has ``lengths[i]`` term numbers from ``words[starts[i]]`` on."""
 
     query_ids: pa.Array
     words: np.ndarray
@@ -156,8 +156,8 @@ class _Segment:
             document = np.searchsorted(self.bounds, first, "right") - 1
             inside = end <= self.bounds[document + 1]
             # Ranges are shifted apart by query and by document, so that only the right ones merge.
-            shift = (phrases.rows[phrase] << 32) + document
-            firsts, ends = merge_spans(np.append(firsts, (first + shift)[inside]), np.append(ends, (end + shift)[inside]))
+            shift = (phrases.rows[phrase[inside]] << 32) + document[inside]
+            firsts, ends = merge_spans(np.append(firsts, first[inside] + shift), np.append(ends, end[inside] + shift))
         rows, bases = firsts >> 32, self.bounds + np.arange(len(self.bounds))
         document = np.searchsorted(bases, firsts - (rows << 32), "right") - 1
         shift = (rows << 32) + bases[document]

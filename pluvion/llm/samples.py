@@ -18,7 +18,7 @@ def described(docs: DataFrame, label: str = "CAST(NULL AS INT)") -> DataFrame:
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:
-    """One ``label`` for each ``doc_id``. Rows with nulls or other values than 0 and 1, and ids with both, are left out."""
+    """One ``label`` for each ``doc_id``. Nulls, other values than 0 and 1, and ids with both are left out."""
     rows = project(labels, doc_id="CAST(doc_id AS BIGINT)", label="CAST(label AS INT)")
     usable = rows.where("doc_id IS NOT NULL AND label IN (0, 1)")
     return aggregate(usable, ["doc_id"], label="max(label)", lowest="min(label)").where("label = lowest").drop("lowest")

@@ -54,8 +54,8 @@ def hilbert_shards(
     summed = running_totals(on_curve, [], order, n_rows, place="1L", mass="weight")
     shard = f"CAST(CAST(mass - weight AS DECIMAL(28)) * {n_shards} DIV mass_total AS INT)"
     sharded = materialize(project(summed, "row", "curve_index", "place", shard=shard))
-    firsts = joinable(aggregate(sharded, ["shard"], first_place="min(place)"))
-    return unwrapped(sharded.join(firsts, "shard"), curve_index="curve_index", shard="shard", slot="place - first_place")
+    placed = sharded.join(joinable(aggregate(sharded, ["shard"], first_place="min(place)")), "shard")
+    return unwrapped(placed, curve_index="curve_index", shard="shard", slot="place - first_place")
 
 
 def hilbert_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:

@@ -104,7 +104,8 @@ class TextTokenizer:
         )
 
     def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        (encoding,) = self.tokenizer.encode_batch_fast([chunks.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+        batch = [chunks.to_pylist()]
+        (encoding,) = self.tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         return ids, np.diff(np.searchsorted(bounds_of(self.token_bytes[ids]), utf8(chunks)[1]))
 
