@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pluvion.session import output_folder
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -31,18 +36,34 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new folder inside the shared one, which is removed on leaving."""
+    folder = output_folder(spark, None)
+    try:
+        yield folder
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Replace a small JSON file."""
+    """Replace a small JSON file by renaming a finished draft, so that a stop never leaves half of it."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
+    overwriting = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwriting[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwriting)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or ``None`` if it is absent or its writer stopped before closing it."""
+    """The content of a small JSON file, or ``None`` if it is absent."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
@@ -51,7 +72,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         content = bytes(stream.readAllBytes())
     finally:
         stream.close()
-    return json.loads(content) if content else None
+    return json.loads(content)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
