@@ -18,8 +18,8 @@ from pluvion.functions.sql import aggregate, derive, over, project, sigmoid, sta
 from pluvion.learning.newton import Curvature, minimize
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.metrics import merged_counts
-from pluvion.operators.ordering import slice_count
-from pluvion.session import prepare_workers
+from pluvion.operators.ordering import SLICE, Slices, slice_count
+from pluvion.session import materialize_measured, prepare_workers
 
 VARIANTS = {"raw": "prob_rain", "calibrated": "calibrated_prob"}
 MAX_MODELS = 100_000
@@ -32,12 +32,14 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
     """The least-squares non-decreasing map, as steps: from ``low`` to ``high`` it is ``n_wet / n``.
 
     Neighbours that are out of order may be pooled in any sequence with the same end result. So they are
-    pooled within bands of probability first, and only the few steps that remain meet in one task per model.
+    pooled within equally large slices first, and only the few steps that remain meet in one task per model.
     """
     points = project(counts, "model_name", low="prob_rain", high="prob_rain", n_wet="n_wet", n="n_wet + n_dry")
+    points, n_points = materialize_measured(points)
+    sliced = Slices.plan(points, ["model_name"], ["low"], n_rows=n_points).assign(points)
     prepare_workers()
-    banded = derive(points, band=_band(counts, "low")).groupBy("model_name", "band").applyInArrow(_pooled, _STEP_SCHEMA)
-    return banded.groupBy("model_name").applyInArrow(_pooled, _STEP_SCHEMA)
+    steps = sliced.groupBy("model_name", SLICE).applyInArrow(_pooled, _STEP_SCHEMA)
+    return steps.groupBy("model_name").applyInArrow(_pooled, _STEP_SCHEMA)
 
 
 def apply_isotonic(rows: DataFrame, steps: DataFrame) -> DataFrame:

@@ -12,15 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pluvion.functions.sql import aggregate, derive, double, over, project, ratio_or_zero
-from pluvion.operators.ordering import running_totals, slice_count
+from pluvion.operators.ordering import running_totals
 from pluvion.session import materialize_measured
 
 CALLS_RAIN = "prob_rain > 0.5"
 CONFUSION = ("tn", "fp", "fn", "tp")
 CALL_SCORES = ("accuracy", "precision_score", "recall_score", "f1_score")
 
-_BANDS_PER_SLICE = 16
-
 # The chance given to the true outcome is raised to this, so that certain but wrong forecasts stay finite.
 _LEAST = double(2.0**-52)
 _LOG_LOSSES = f"-n_wet * ln(greatest(prob_rain, {_LEAST})) - n_dry * ln(greatest(1 - prob_rain, {_LEAST}))"
@@ -52,8 +50,8 @@ def merged_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 def classifier_metrics(counts: DataFrame, group: Sequence[str], calls_rain: str = CALLS_RAIN) -> DataFrame:
     """Per group: the confusion matrix, the scores that follow from it, ROC-AUC, Brier score and log loss.
 
-    ROC-AUC is the share of (wet, dry) pairs in the right order, ties counting half. Pairs are counted
-    within narrow bands of probability first and between the bands after that.
+    ROC-AUC is the share of (wet, dry) pairs in the right order, ties counting half. The running count of
+    dry rows behind it is taken in slices that are cut at sampled quantiles, however the chances cluster.
     """
     tallies = {
         "n_wet": "n_wet",
@@ -63,19 +61,11 @@ def classifier_metrics(counts: DataFrame, group: Sequence[str], calls_rain: str
         "squares": squared_errors("prob_rain"),
         "losses": _LOG_LOSSES,
     }
-    banded = derive(counts, band=f"floor(prob_rain * {_BANDS_PER_SLICE * slice_count(counts.sparkSession)})")
-    dry_below = f"sum(n_dry) {over([*group, 'band'], ['prob_rain'], 'ROWS UNBOUNDED PRECEDING')} - n_dry / 2"
-    bands = aggregate(
-        derive(banded, dry_below=dry_below),
-        [*group, "band"],
-        **{name: f"sum({tally})" for name, tally in tallies.items()},
-        ordered="sum(n_wet * dry_below)",
-    )
     totals = aggregate(
-        derive(bands, dry_below=f"CAST(sum(n_dry) {over(group, ['band'])} - n_dry AS DOUBLE)"),
+        running_totals(counts, group, ["prob_rain"], dry_up_to="n_dry"),
         group,
-        **{name: f"sum({name})" for name in tallies},
-        ordered="sum(ordered + n_wet * dry_below)",
+        **{name: f"sum({tally})" for name, tally in tallies.items()},
+        ordered="sum(n_wet * (dry_up_to - n_dry / 2))",
     )
     return project(
         totals,

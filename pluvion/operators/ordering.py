@@ -22,14 +22,16 @@ SLICE = "_slice"
 IS_COPY = "_is_copy"
 
 MAX_SLICES = 32_768
+MAX_SLICE_ROWS = 4_000_000
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 128
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Enough slices for hashing to spread them evenly over the tasks."""
-    return min(4 * task_count(spark), MAX_SLICES)
+def slice_count(spark: SparkSession, n_rows: int = 0) -> int:
+    """Enough slices to spread evenly over the tasks, and to keep each small however few tasks the session asks for."""
+    return min(max(SLICES_PER_TASK * task_count(spark), n_rows // MAX_SLICE_ROWS), MAX_SLICES)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class Slices:
         spark = rows.sparkSession
         keys = (*group, *order)
         n_rows = rows.count() if n_rows is None else n_rows
-        slice_rows = max(min_task_rows(spark), n_rows // slice_count(spark))
+        slice_rows = max(min_task_rows(spark), n_rows // slice_count(spark, n_rows))
         if n_rows <= slice_rows:
             return cls(keys)
         stride = max(min(SAMPLES_PER_SLICE, slice_rows), before, after)
@@ -97,7 +99,8 @@ class Slices:
 
     def dealt(self, sliced: DataFrame) -> DataFrame:
         """Deal equally large slices to the tasks in turn; hashing would give some task several times its share."""
-        return sliced.repartitionById(min(self.n_cuts + 1, task_count(sliced.sparkSession)), SLICE)
+        n_tasks = max(task_count(sliced.sparkSession), self.n_cuts // SLICES_PER_TASK)
+        return sliced.repartitionById(min(self.n_cuts + 1, n_tasks), SLICE)
 
 
 def sliced_totals(

@@ -13,8 +13,9 @@ from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.correlation import pairwise_correlations
 from pluvion.operators.distribution import equal_frequency_limits, modes, quantiles, value_counts
 from pluvion.operators.lookup import Lookup, salted_join
-from pluvion.operators.ordering import IS_COPY, SLICE, first_rows, running_totals
-from tests.support import frame, physical_plan
+from pluvion.operators.metrics import classifier_metrics, outcome_counts
+from pluvion.operators.ordering import IS_COPY, SLICE, Slices, first_rows, running_totals, slice_count
+from tests.support import frame, pairwise_auc, physical_plan
 
 _SCHEMA = "obs_id bigint, station string, value double, amount bigint"
 
@@ -36,6 +37,20 @@ def test_running_totals_equal_a_plain_cumulative_sum(strained, records, group):
     assert ordered["seen_total"].equals(amounts.transform("sum"))
 
 
+def test_clustered_chances_are_ranked_in_even_slices(strained, monkeypatch):
+    planned, assign = [], Slices.assign
+    monkeypatch.setattr(Slices, "assign", lambda slices, rows: planned.append(assign(slices, rows)) or planned[-1])
+    columns = "0.5 + id % 5000 * 1e-12 AS prob_rain", "int(id * id % 7 < id / 900) AS label"
+    rows = strained.range(6_000).selectExpr(*columns)
+    measured, known = classifier_metrics(outcome_counts(rows, []), []).first(), frame(rows)
+    assert measured.roc_auc == pytest.approx(pairwise_auc(known["prob_rain"], known["label"]))
+    assert frame(planned[0])[SLICE].value_counts(normalize=True).max() < 0.05
+
+
+def test_slices_follow_the_row_count(spark):
+    assert slice_count(spark, 1_000) < slice_count(spark, 10**10) < slice_count(spark, 10**11)
+
+
 def test_one_station_day_with_most_rows_is_spread_over_slices(strained):
     reports = strained.range(200_000).selectExpr(
         "id AS obs_id", "IF(id % 3 = 0, string(id % 50), 'hot') AS station", "DATE '2017-01-01' AS obs_date"
