@@ -35,6 +35,7 @@ FEATURE_FAMILIES = {
 }
 
 _QUANTILE_SKETCH_SIZE = 2048
+_SPLITS_PER_MERGE = 512
 _SKETCH_LOG_BUCKETS = 14
 _DENSITY_BINS_PER_BANDWIDTH = 64
 _DENSITY_REACH = 10
@@ -69,16 +70,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def sketched_profile(rows: DataFrame) -> DataFrame:
     """The profile from fixed-size sketches: distinct counts within about 1%, quartile ranks about 0.15%."""
-    figures = {}
-    for name, type_name in rows.dtypes:
+    numbers = [name for name, type_name in rows.dtypes if type_name == "double"]
+    sketches, figures = {}, {}
+    for name in rows.columns:
         # Hashing lets the sketch take any type, and empty text too; adding 0 makes -0.0 equal to 0.0.
-        value = f"{name} + 0D" if type_name == "double" else name
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({value})), {_SKETCH_LOG_BUCKETS})"
-        quartiles = _sketched_quantile(name, "array(0.25D, 0.5D, 0.75D)")
-        figures[name] = f"""struct(count({name}) AS n_filled, count(*) - count({name}) AS n_missing,
-                                   hll_sketch_estimate({sketch}) AS approx_distinct,
-                                   CAST({quartiles if type_name == "double" else "NULL"} AS array<double>) AS q)"""
-    long = aggregate(rows, **figures).unpivot([], rows.columns, "column_name", "figures")
+        hashed = f"IF({name} IS NULL, NULL, xxhash64({name}{' + 0D' if name in numbers else ''}))"
+        sketches[f"{name}_values"] = f"hll_sketch_agg({hashed}, {_SKETCH_LOG_BUCKETS})"
+        quartiles = _sketched_quantile(name, "array(0.25D, 0.5D, 0.75D)") if name in numbers else "NULL"
+        figures[name] = f"""struct(nvl(sum({name}_n), 0) AS n_filled, nvl(sum(n_rows - {name}_n), 0) AS n_missing,
+                                   hll_sketch_estimate(hll_union_agg({name}_values)) AS approx_distinct,
+                                   CAST({quartiles} AS array<double>) AS q)"""
+    partial = _partial_sketches(rows, [], rows.columns, numbers, **sketches)
+    long = aggregate(partial, **figures).unpivot([], rows.columns, "column_name", "figures")
     return project(
         long.select("column_name", "figures.*"),
         "column_name",
@@ -94,11 +97,12 @@ def sketched_profile(rows: DataFrame) -> DataFrame:
 def sketched_medians(rows: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Per group and feature, exact counts and a median whose rank is within about 0.15%."""
     figures = {
-        name: f"""struct(count({name}) AS n_values, count(*) - count({name}) AS n_missing,
+        name: f"""struct(sum({name}_n) AS n_values, sum(n_rows - {name}_n) AS n_missing,
                          {_sketched_quantile(name, "0.5D")} AS approx_median)"""
         for name in features
     }
-    long = aggregate(rows, [by], **figures).unpivot([by], list(features), "feature", "figures")
+    partial = _partial_sketches(rows, [by], features, features)
+    long = aggregate(partial, [by], **figures).unpivot([by], list(features), "feature", "figures")
     return long.select(by, "feature", "figures.*")
 
 
@@ -231,6 +235,20 @@ def band(value: str, limits: Mapping[str, float], otherwise: str) -> str:
     return f"CASE {cases} ELSE '{otherwise}' END"
 
 
+def _partial_sketches(
+    rows: DataFrame, by: Sequence[str], counted: Sequence[str], ranked: Sequence[str], **others: str
+) -> DataFrame:
+    """Counts and quantile sketches for runs of input splits, so that no task has to merge those of all splits."""
+    return aggregate(
+        derive(rows, run_no=f"spark_partition_id() DIV {_SPLITS_PER_MERGE}"),
+        [*by, "run_no"],
+        n_rows="count(*)",
+        **{f"{name}_n": f"count({name})" for name in counted},
+        **{f"{name}_ranks": f"kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE})" for name in ranked},
+        **others,
+    )
+
+
 def _sketched_quantile(column: str, shares: str) -> str:
-    sketch = f"kll_sketch_agg_double({column}, {_QUANTILE_SKETCH_SIZE})"
-    return f"IF(count({column}) > 0, kll_sketch_get_quantile_double({sketch}, {shares}), NULL)"
+    sketch = f"kll_merge_agg_double({column}_ranks, {_QUANTILE_SKETCH_SIZE})"
+    return f"IF(sum({column}_n) > 0, kll_sketch_get_quantile_double({sketch}, {shares}), NULL)"
