@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -21,3 +21,14 @@ def as_matrix(columns: Iterable[pa.Array]) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def flat_values(lists: pa.ChunkedArray) -> np.ndarray:
+    """The elements of an Arrow column of lists, end to end, with 0 for null."""
+    return lists.combine_chunks().flatten().fill_null(0).to_numpy()
+
+
+def list_row(numbers: Mapping[str, int], /, **arrays: np.ndarray) -> pa.RecordBatch:
+    """One Arrow row with some integers, followed by the elements of each array as a list."""
+    lists = {name: as_lists(values.reshape(1, -1)) for name, values in arrays.items()}
+    return pa.record_batch({name: pa.array([number], pa.int32()) for name, number in numbers.items()} | lists)

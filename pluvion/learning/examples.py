@@ -6,28 +6,35 @@ so hold-out sets, folds and learning curves all use one stored copy of the rows.
 
 from __future__ import annotations
 
+import math
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import wraps
+from itertools import batched
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pluvion.columns import MODEL_FEATURES, STATION_RATE
+from pluvion.functions.arrays import as_lists, flat_values
 from pluvion.functions.sql import aggregate, derive, double, project
-from pluvion.learning.blocks import BLOCK_BYTES, Block, Blocks, tasks_for
 from pluvion.models.base import Model
 from pluvion.operators.distribution import equal_frequency_limits
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.lookup import Lookup
 from pluvion.operators.splits import SEED, random_key
-from pluvion.session import in_parallel
+from pluvion.session import prepare_workers
 
-# Bins per feature, by the least number of rows; on few rows finer bins add cost but no accuracy.
-BINS_FROM_ROWS = {0: 32, 100_000: 64, 10_000_000: 128}
+# Every tree, on any number of rows, chooses its splits among this many bins per feature.
+N_BINS = 128
+
+MAX_TASK_ROWS = 20_000_000
+ARROW_BATCHES_AT_ONCE = 4
 
 RAIN, TEMPERATURE = "label", "max_temp"
 
@@ -51,6 +58,8 @@ class Settings:
     n_trees: int = 1
     max_depth: int = 10
     min_leaf: int = 1
+    # Whether each tree of a forest draws its rows with replacement.
+    bootstrap: bool = False
     learning_rate: float = 1.0
     row_share: float = 1.0
     feature_share: float = 1.0
@@ -63,20 +72,38 @@ class Fit(NamedTuple):
     settings: Settings
 
 
+class Batch(NamedTuple):
+    """Some rows inside a task. ``x`` has a row for each feature, and ``draw`` is a row's own random number."""
+
+    part: np.ndarray
+    label: np.ndarray
+    max_temp: np.ndarray
+    draw: np.ndarray
+    x: np.ndarray
+
+
 class Layout(NamedTuple):
-    """Where a block keeps the features. A refitted station rate comes last, in one version for each subset."""
+    """Where ``x`` keeps the features. A refitted station rate comes last, in one version for each subset."""
 
     features: tuple[str, ...]
     subsets: tuple[Subset, ...]
     refits_rates: bool
 
-    def select(self, block: Block, subset: Subset, parts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the block's rows in some parts, and their features as the subset's fits see them."""
-        rows = np.flatnonzero(np.isin(block["part"], parts))
+    @property
+    def width(self) -> int:
+        return int(self.columns(self.subsets[-1])[-1]) + 1
+
+    def columns(self, subset: Subset) -> np.ndarray:
+        """The places of the features as the subset's fits see them."""
         columns = np.arange(len(self.features))
         if self.refits_rates:
             columns[-1] += self.subsets.index(subset)
-        return rows, block["x"][columns].take(rows, axis=1)
+        return columns
+
+    def select(self, batch: Batch, subset: Subset, parts: Sequence[int]) -> Batch:
+        """The batch's rows in some parts, with the subset's features."""
+        rows = np.flatnonzero(np.isin(batch.part, parts))
+        return Batch(*(values.take(rows, axis=-1) for values in batch._replace(x=batch.x[self.columns(subset)])))
 
     def usable(self, settings: Settings) -> np.ndarray:
         """The places of the features that a fit may use."""
@@ -90,16 +117,16 @@ class Trained(Protocol):
     fits: Sequence[Fit]
 
     def predictions(self, x: np.ndarray) -> Iterator[tuple[Fit, np.ndarray]]:
-        """Each fit's predictions for features taken from the blocks that it was trained on."""
+        """Each fit's predictions for features taken from the rows that it was trained on."""
 
     def model(self, fit: Fit) -> Model:
         """One fit as a model that scores ordinary rows."""
 
 
 class Wave(NamedTuple):
-    """Fits that were trained together, and the blocks they were trained on."""
+    """Fits that were trained together, and the rows they were trained on, which ``read_batches`` can read."""
 
-    blocks: Blocks
+    rows: DataFrame
     trained: Sequence[Trained]
 
 
@@ -143,7 +170,7 @@ class Examples:
         self._own_features = [name for name in features if name != STATION_RATE]
         self._parts = aggregate(rows, ["part"], n_rows="count(*)", n_wet="sum(label)").collect()
         self.n_rows = sum(part.n_rows for part in self._parts)
-        self.n_bins = max(n_bins for least, n_bins in BINS_FROM_ROWS.items() if self.n_rows >= least)
+        self.n_tasks = tasks_for(self.n_rows)
         self._computed, self._locks = {}, {}
         # Linear fits start from the last solution found for their subset and target.
         self.solutions: dict[tuple, np.ndarray] = {}
@@ -153,8 +180,8 @@ class Examples:
 
     def __exit__(self, *_) -> None:
         for cached in self._computed.values():
-            if isinstance(cached, Blocks):
-                cached.release()
+            if isinstance(cached, DataFrame):
+                cached.unpersist()
 
     def size(self, parts: Sequence[int]) -> tuple[int, int]:
         """How many rows some parts hold, and how many of those are wet."""
@@ -175,67 +202,57 @@ class Examples:
         return StationRates.fit(self.rows.where(in_parts(subset.train))) if self.layout.refits_rates else None
 
     @_computed_once
-    def blocks(self) -> Blocks:
-        """Blocks whose ``x`` holds the features as they are."""
-        return Blocks.pack(self._vectors, _as_block)
+    def vectors(self) -> DataFrame:
+        """The cached columns of a ``Batch``, dealt evenly to the tasks in an order that depends only on the ids."""
+        if not self.n_rows:
+            raise ValueError("There are no rows to train on")
+        prepare_workers()
+        x = self._vector or f"CAST(array({', '.join(self._own_features)}) AS array<double>)"
+        rows = project(self.rows, "obs_id", "station", "CAST(part AS SMALLINT) AS part", RAIN, TEMPERATURE, x=x)
+        if self.layout.refits_rates:
+            rows = self._with_rates(rows)
+        rows = project(rows, "part", TEMPERATURE, "x", label="CAST(label AS TINYINT)", draw=random_key(self.seed + 1))
+        return rows.repartition(self.n_tasks, "draw").sortWithinPartitions("draw").persist()
 
     @_computed_once
-    def binned(self) -> Blocks:
-        """Blocks whose ``x`` holds each feature's bin number, which is all that trees need."""
-        edges, vectors = in_parallel(self.rows.sparkSession, [lambda: self.edges, lambda: self._vectors])
+    def binned(self) -> DataFrame:
+        """The ``vectors`` with each feature's bin number in ``x``, which is all that a forest needs."""
+        edges = self.edges
 
-        def as_bins(table: pa.Table) -> Block:
-            block = _as_block(table)
-            bins = [np.searchsorted(edges[min(k, len(edges) - 1)], x, "right") for k, x in enumerate(block["x"])]
-            return {**block, "x": np.array(bins, np.uint8)}
+        @F.arrow_udf("array<tinyint>")
+        def bins_of(x: pa.Array) -> pa.Array:
+            columns = x.flatten().fill_null(0).to_numpy().reshape(len(x), -1).T
+            bins = [np.searchsorted(own, values, "right") for own, values in zip(edges, columns, strict=True)]
+            return as_lists(np.array(bins, np.int8).T)
 
-        # A bin takes an eighth of the room of its value.
-        return Blocks.pack(vectors, as_bins, 8 * BLOCK_BYTES)
+        return self.vectors.withColumn("x", bins_of("x")).persist()
 
     @_computed_once
     def edges(self) -> np.ndarray:
-        """For each feature, the thresholds between bins with about equally many training rows.
-
-        The station rate differs from subset to subset and comes from labels, so it is cut evenly instead.
-        """
+        """For each place in ``x``, the thresholds between bins with about equally many training rows."""
         trained_on = sorted({part for subset in self.layout.subsets for part in subset.train})
-        limits = equal_frequency_limits(self.rows.where(in_parts(trained_on)), self._own_features, self.n_bins)
-        edges = np.full((len(self.layout.features), self.n_bins - 1), np.inf)
-        for place, name in enumerate(self._own_features):
-            edges[place, : len(limits[name])] = np.nextafter(limits[name], np.inf)
-        if self.layout.refits_rates:
-            edges[-1] = np.arange(1, self.n_bins) / self.n_bins
+        places = {f"x{place}": f"x[{place}]" for place in range(self.layout.width)}
+        rows = project(self.vectors.where(in_parts(trained_on)), **places)
+        edges = np.full((len(places), N_BINS - 1), np.inf)
+        for place, limits in enumerate(equal_frequency_limits(rows, list(places), N_BINS).values()):
+            edges[place, : len(limits)] = np.nextafter(limits, np.inf)
         return edges
 
     @_computed_once
     def scaling(self) -> dict[Subset, tuple[np.ndarray, np.ndarray]]:
         """For each subset, the mean and population deviation (1 for a constant) of its training rows."""
-        layout = self.layout
-        sizes = np.array([[max(self.size(subset.train)[0], 1)] for subset in layout.subsets])
-
-        def mean_power(centers: np.ndarray, power: int) -> np.ndarray:
-            def emit(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-                chosen = (layout.select(block, subset, subset.train)[1] for subset in layout.subsets)
-                yield 0, np.array([((x - centers[k, :, None]) ** power).sum(axis=1) for k, x in enumerate(chosen)])
-
-            return self.blocks.sum_by_key(emit, centers.nbytes)[0] / sizes
-
-        means = mean_power(np.zeros((len(layout.subsets), len(layout.features))), 1)
-        deviations = np.sqrt(mean_power(means, 2))
-        spreads = np.where(deviations > 1e-12 * np.abs(means), deviations, 1.0)
-        return {subset: (means[place], spreads[place]) for place, subset in enumerate(layout.subsets)}
-
-    @_computed_once
-    def _vectors(self) -> DataFrame:
-        """The rows dealt evenly to the tasks, with all features in the array ``x``."""
-        if not self.n_rows:
-            raise ValueError("There are no rows to train on")
-        x = self._vector or f"CAST(array({', '.join(self._own_features)}) AS array<double>)"
-        rows = project(self.rows, "obs_id", "station", "CAST(part AS SMALLINT) AS part", RAIN, TEMPERATURE, x=x)
-        rows = rows.repartition(tasks_for(rows.sparkSession, self.n_rows), "obs_id").sortWithinPartitions("obs_id")
-        if self.layout.refits_rates:
-            rows = self._with_rates(rows)
-        return project(rows, "part", RAIN, TEMPERATURE, "x", draw=random_key(self.seed + 1))
+        cells = self.vectors.selectExpr("part", "posexplode(x) AS (place, value)")
+        figures = {"n": "count(*)", "mean": "avg(nvl(value, 0))", "variance": "var_pop(nvl(value, 0))"}
+        by_part = aggregate(cells, ["part", "place"], **figures).toArrow()
+        by_part = by_part.sort_by([("part", "ascending"), ("place", "ascending")])
+        parts, _, sizes, means, variances = (own.to_numpy().reshape(-1, self.layout.width) for own in by_part.columns)
+        scaling = {}
+        for subset in self.layout.subsets:
+            shares = np.isin(parts[:, 0], subset.train) * sizes[:, 0] / max(self.size(subset.train)[0], 1)
+            center, columns = shares @ means, self.layout.columns(subset)
+            deviation = np.sqrt(shares @ (variances + (means - center) ** 2))
+            scaling[subset] = center[columns], np.where(deviation > 1e-12 * np.abs(center), deviation, 1.0)[columns]
+        return scaling
 
     def _with_rates(self, rows: DataFrame) -> DataFrame:
         """Extend ``x`` by the station's rate in each subset's training parts, or else their overall rate."""
@@ -253,7 +270,21 @@ def in_parts(parts: Sequence[int]) -> str:
     return f"part IN ({', '.join(map(str, parts))})" if parts else "false"
 
 
-def _as_block(table: pa.Table) -> Block:
-    block = {name: table[name].to_numpy() for name in ("part", RAIN, TEMPERATURE, "draw")}
-    x = table["x"].combine_chunks().flatten().fill_null(0).to_numpy().reshape(table.num_rows, -1)
-    return {**block, RAIN: block[RAIN].astype(np.uint8), "x": np.ascontiguousarray(x.T)}
+def tasks_for(n_rows: int) -> int:
+    """How many tasks share the rows. It does not depend on the cluster, so neither does any model."""
+    return max(2 ** (max(n_rows // 2400, 2).bit_length() // 2), math.ceil(n_rows / MAX_TASK_ROWS))
+
+
+def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
+    """A task's rows of ``Examples.vectors`` or ``Examples.binned``."""
+    for table in map(pa.Table.from_batches, batched(batches, ARROW_BATCHES_AT_ONCE)):
+        x = np.ascontiguousarray(flat_values(table["x"]).reshape(len(table), -1).T)
+        yield Batch(*(table[name].to_numpy() for name in Batch._fields[:-1]), x)
+
+
+def alike_but_for(fits: Sequence[Fit], *settings: str) -> Iterable[list[Fit]]:
+    """The fits in groups that differ only in the named settings."""
+    groups = defaultdict(list)
+    for fit in fits:
+        groups[fit.subset, replace(fit.settings, **dict.fromkeys(settings))].append(fit)
+    return groups.values()

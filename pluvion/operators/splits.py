@@ -69,6 +69,13 @@ def ordered_split(
     ).drop("place", "place_total")
 
 
+def last_rows_formula(rows: DataFrame, test_percent: int = TEST_PERCENT) -> str:
+    """Whether ``ordered_split`` in time order holds a row out, found from the keys alone so that wide rows stay put."""
+    split = ordered_split(rows.select(*TIME_ORDER), TIME_ORDER, test_percent, rows.count())
+    first = split.where("split_name = 'test'").selectExpr("min(struct(obs_date, obs_id))").first()[0]
+    return f"(obs_date, obs_id) >= ({date_literal(first.obs_date)}, {first.obs_id}L)" if first else "false"
+
+
 def cut_date(rows: DataFrame, test_percent: int = TEST_PERCENT) -> datetime.date | None:
     """The earliest date with at least the training share of the rows on or before it."""
     # One row per calendar day, which a single window can take.

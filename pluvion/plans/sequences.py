@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-import random
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -14,40 +12,27 @@ from pyspark.sql import functions as F
 from pluvion.columns import REPORT_KEYS
 from pluvion.functions.sql import aggregate, derive
 from pluvion.learning.examples import TEMPERATURE, Examples, Fit, Settings, Subset
-from pluvion.learning.learners import Choice
-from pluvion.learning.networks import N_EPOCHS, NetworkFit, train_networks
 from pluvion.learning.regression import train_regressions
-from pluvion.learning.search import Trial, best_trial
 from pluvion.learning.validation import mean_and_deviation, train_and_measure
-from pluvion.models.recurrent import CELLS, Architecture, RecurrentModel
 from pluvion.models.store import TrainedModel
 from pluvion.operators import metrics
 from pluvion.operators.bounded import small_table
 from pluvion.operators.features import SEQUENCE_FEATURES
 from pluvion.operators.history import HISTORY_LENGTH
 from pluvion.operators.profiling import SEQUENCE_WEIGHT_FACTOR
-from pluvion.operators.splits import N_TIME_FOLDS, SEED, time_block_formula
+from pluvion.operators.splits import N_TIME_FOLDS, time_block_formula
 from pluvion.plans.features import sequence_windows
 from pluvion.plans.training import models_folder
 from pluvion.session import in_parallel, materialize, output_folder
 from pluvion.sources.files import write_table
 
-__all__ = ["compare_recurrent_networks", "train_sequence_model"]
+__all__ = ["train_sequence_model"]
 
 # A history as one flat array, oldest report first, and the names of its values.
 FLAT_HISTORY = "CAST(flatten(history) AS array<float>)"
 STEP_FEATURES = [f"{name}_back{steps}" for steps in range(HISTORY_LENGTH, 0, -1) for name in SEQUENCE_FEATURES]
 
-# The settings from which the trials of a recurrent network are drawn.
-NETWORK_GRID = {
-    "learning_rate": (0.001, 0.0005, 0.0001),
-    "hidden_size": (32, 64, 128),
-    "n_layers": (1, 2),
-    "batch_size": (32, 64),
-}
 _FOLDS_SCHEMA = "fold_aucs array<double>, auc_mean double, auc_std double"
-_TRIAL_SCHEMA = """trial_no int, cell string, learning_rate double, hidden_size int, n_layers int, batch_size int,
-    fold_aucs array<double>, mean_auc double, std_auc double, is_best boolean"""
 
 
 def train_sequence_model(
@@ -88,60 +73,6 @@ def train_sequence_model(
     return predictions
 
 
-def compare_recurrent_networks(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    n_trials: int = 3,
-    n_epochs: int = N_EPOCHS,
-    n_folds: int = N_TIME_FOLDS,
-    seed: int = SEED,
-    features_dir: str | None = None,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Try random settings for a plain and a gated recurrent network on expanding time folds, and compare them.
-
-    Returns one row per cell type and trial, with the ROC-AUC of each fold's best epoch; ``is_best`` marks each
-    type's winner. The winners' fold models are saved, and the reloaded last ones judged in ``network_metrics``.
-    """
-    folder, generator = output_folder(spark, out_dir), random.Random(seed)
-    combinations = list(itertools.product(*NETWORK_GRID.values()))
-    choices = [
-        {"cell": cell, **dict(zip(NETWORK_GRID, values, strict=True))}
-        for cell in CELLS
-        for values in generator.sample(combinations, n_trials)
-    ]
-    rows, subsets = _samples(spark, data_dir, features_dir, n_folds)
-    with Examples(rows, subsets, STEP_FEATURES, seed, FLAT_HISTORY) as examples:
-        fits = [_network_fit(examples, subset, choice) for choice in choices for subset in subsets]
-        epochs = list(itertools.batched(train_networks(examples, fits, "max_temp_back1", n_epochs), n_folds))
-    trials = [Trial(choice, [epoch.roc_auc for epoch in own]) for choice, own in zip(choices, epochs, strict=True)]
-    winners = [best_trial(own) for own in itertools.batched(trials, n_trials)]
-
-    def keep(winner: Trial) -> None:
-        cell = winner.choice["cell"]
-        for fold_no, epoch in enumerate(epochs[trials.index(winner)], 1):
-            details = {"settings": winner.choice, "validation_roc_auc": epoch.roc_auc, "epoch_no": epoch.epoch_no}
-            epoch.model.save(spark, f"{models_folder(folder)}/{cell}_fold{fold_no}", details)
-        last = RecurrentModel.load(spark, f"{models_folder(folder)}/{cell}_fold{n_folds}")
-        scored = materialize(last.predict(rows.where(f"part = {n_folds}")).drop("history"))
-        temp_mae = metrics.regression_metrics(scored, []).select("mae").scalar()
-        write_table(_final_metrics(scored).withColumn("temp_mae", temp_mae), f"{folder}/network_metrics/cell={cell}")
-
-    in_parallel(spark, [partial(keep, winner) for winner in winners])
-    records = [
-        (place % n_trials + 1, *trial.choice.values(), trial.fold_scores, *mean_and_deviation(trial.fold_scores))
-        + (trial in winners,)
-        for place, trial in enumerate(trials)
-    ]
-    return small_table(spark, records, _TRIAL_SCHEMA)
-
-
-def _network_fit(examples: Examples, subset: Subset, choice: Choice) -> NetworkFit:
-    network = Architecture(choice["cell"], len(SEQUENCE_FEATURES), choice["hidden_size"], choice["n_layers"])
-    return NetworkFit(subset, network, choice["learning_rate"], choice["batch_size"], _wet_weight(examples, subset))
-
-
 def _samples(
     spark: SparkSession, data_dir: str, features_dir: str | None, n_folds: int
 ) -> tuple[DataFrame, list[Subset]]:

@@ -7,12 +7,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from pluvion.learning import blocks, forest
+from pluvion.learning import forest
 from pluvion.learning.boosting import train_boosters
-from pluvion.learning.examples import TEMPERATURE, Examples, Fit, Settings, Subset
+from pluvion.learning.examples import N_BINS, TEMPERATURE, Examples, Fit, Settings, Subset
+from pluvion.learning.learners import RANDOM_FOREST
 from pluvion.learning.regression import train_regressions
 from pluvion.learning.validation import SIDES, train_and_measure
-from pluvion.models.recurrent import Architecture
 from pluvion.models.store import TrainedModel
 from pluvion.operators import metrics
 from pluvion.operators.bounded import small_table
@@ -68,7 +68,7 @@ def test_a_tree_equals_exhaustive_gini_search(examples):
 
     def grow(members, depth):
         expected[members] = np.average(label[members], weights=weight[members])
-        tests = (x[:, place] < edge for place, edges in enumerate(examples.edges) for edge in edges)
+        tests = (x[:, place] < edge for place, edges in enumerate(_edges(examples)) for edge in edges)
         sides = [(members & test, members & ~test) for test in tests]
         allowed = [pair for pair in sides if depth < 4 and min(side.sum() for side in pair) >= 15]
         for side in min(allowed, key=lambda pair: sum(map(impurity, pair)), default=()):
@@ -79,7 +79,7 @@ def test_a_tree_equals_exhaustive_gini_search(examples):
 
 
 def test_a_forest_is_the_same_wherever_its_nodes_are_split(examples, monkeypatch):
-    fit = Fit(_SUBSET, Settings(n_trees=5, max_depth=5, min_leaf=5, row_share=0.6, feature_share=0.6))
+    fit = Fit(_SUBSET, Settings(n_trees=5, max_depth=5, min_leaf=5, bootstrap=True, feature_share=0.6))
 
     def nodes():
         model = next(forest.train_forests(examples, [fit])).trained[0].model(fit)
@@ -88,41 +88,49 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(examples, monkeypatch
     finished_in_tasks = nodes()
     assert finished_in_tasks.shape[1] > 50 and finished_in_tasks[4].min() >= 5
     monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 0)
-    monkeypatch.setattr(forest, "PASS_BYTES", 20_000)
-    monkeypatch.setattr(blocks, "DIRECT_SUM_BYTES", 0)
+    monkeypatch.setattr(forest, "PASS_BYTES", 400_000)
+    monkeypatch.setattr(forest, "FAN_IN", 2)
+    monkeypatch.setattr(examples, "n_tasks", 3)
     np.testing.assert_array_equal(nodes(), finished_in_tasks)
 
 
-def test_results_of_many_tasks_are_combined_in_several_steps(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    packed = blocks.Blocks.pack(spark.range(0, 100, 1, 7), lambda table: {"id": table["id"].to_numpy()})
-    sums = packed.sum_by_key(lambda block: ((int(value) % 2, np.array([value, 1])) for value in block["id"]), 1 << 40)
-    gathered = packed.gather_by_key(
-        lambda block: ((value % 4, value) for value in block["id"].tolist()),
-        lambda key, values: (key % 2, max(values)),
-        lambda key, maxima: (key, sorted(maxima)),
-    )
-    packed.release()
-    assert gathered == {0: [96, 98], 1: [97, 99]}
-    assert {key: total.tolist() for key, total in sums.items()} == {0: [2450, 50], 1: [2500, 50]}
-
-
-@pytest.mark.parametrize(("target", "tolerance"), [(TEMPERATURE, 1e-4), ("label", 0.05)])
-def test_every_boosted_leaf_is_a_newton_step_from_the_trees_before(examples, target, tolerance):
-    fit = Fit(_SUBSET, Settings(target=target, n_trees=42, max_depth=3, learning_rate=0.05, wet_weight=3.5))
-    booster, rows = next(train_boosters(examples, [fit])).trained[0], _training_rows(examples)
-    bins = np.array([np.searchsorted(edges, rows[name], "right") for name, edges in zip(_FEATURES, examples.edges)])
-    actual, scores = rows[target].to_numpy(), np.full(len(rows), booster.base_score)
-    assert len(booster.finished) == 42
-    for tree in booster.finished:
-        pull, curvature = actual - scores, np.ones(len(rows))
-        if target == "label":
-            chance, weight = 1 / (1 + np.exp(-scores)), np.where(actual, 3.5, 1)
-            pull, curvature = weight * (actual - chance), weight * chance * (1 - chance)
-        leaves = tree.descend(bins, np.arange(len(rows)), 3)
-        steps = (np.bincount(leaves, pull) / (np.bincount(leaves, curvature) + 1))[leaves]
-        np.testing.assert_allclose(tree.value[leaves], steps, rtol=tolerance, atol=tolerance / 5)
-        scores += 0.05 * tree.value[leaves]
+def test_a_bootstrap_draws_as_many_rows_as_there_are_with_replacement(examples):
+    grove = forest.Grove(examples, [Fit(_SUBSET, Settings(bootstrap=True))])
+    draws = np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)
+    times = np.array([np.bincount(*grove.sampled_rows(draws, tree_no), len(draws)) for tree_no in range(2)], int)
+    np.testing.assert_allclose(np.bincount(times[0])[:4] / len(draws), np.exp(-1) / [1, 1, 2, 6], atol=0.005)
+    assert abs(np.corrcoef(times)[0, 1]) < 0.01
+
+
+def test_station_rates_are_cut_where_they_lie(examples):
+    rates, edges = np.unique(_training_rows(examples)["station_rainrate"]), _edges(examples)[-1]
+    assert len(edges) == N_BINS - 1
+    assert len(set(np.searchsorted(edges, rates, "right"))) == len(rates) == 3
+
+
+@pytest.mark.parametrize("target", [TEMPERATURE, "label"])
+def test_boosting_equals_a_plain_sequential_fit(examples, target):
+    settings = Settings(target, ("smooth",), wet_weight=3.5, n_trees=6, max_depth=2, learning_rate=0.5)
+    fit, rows = Fit(_SUBSET, settings), _training_rows(examples)
+    x, actual = rows[list(_FEATURES[1:])].to_numpy(), rows[target].to_numpy()
+    weight = np.where(actual, 3.5, 1) if target == "label" else np.ones(len(rows))
+
+    def tree(residual, members, depth):
+        def mean(side):
+            return np.average(residual[side], weights=weight[side])
+
+        tests = (column <= value for column in x.T for value in np.unique(column[members])[:-1])
+        sides = [(members & test, members & ~test) for test in tests if depth]
+        best = max(sides, key=lambda pair: sum(weight[side].sum() * mean(side) ** 2 for side in pair), default=None)
+        return members * mean(members) if best is None else sum(tree(residual, side, depth - 1) for side in best)
+
+    # The loss of a chance curves a quarter as much as a squared error at most, so its steps are four times as long.
+    link, step = (lambda score: 1 / (1 + np.exp(-score)), 4) if target == "label" else (lambda score: score, 1)
+    scores = np.zeros(len(rows))
+    for rate in [1.0] + [0.5] * 5:
+        scores += rate * step * tree(actual - link(scores), np.ones(len(rows), bool), 2)
+    trained = train_and_measure(examples, train_boosters, kept=[fit]).models[fit]
+    np.testing.assert_allclose(_predicted(trained, examples, "part < 2"), link(scores), rtol=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -130,7 +138,7 @@ def test_every_boosted_leaf_is_a_newton_step_from_the_trees_before(examples, tar
     [
         (
             forest.train_forests,
-            Settings(n_trees=6, max_depth=7, min_leaf=5, row_share=0.6),
+            Settings(n_trees=6, max_depth=7, min_leaf=5, bootstrap=True),
             {"n_trees": 3, "max_depth": 2},
         ),
         (train_boosters, Settings(n_trees=9, max_depth=2, learning_rate=0.1, row_share=0.8), {"n_trees": 4}),
@@ -152,7 +160,7 @@ def test_a_model_cut_from_a_larger_one_equals_one_trained_alone(examples, train,
 
 @pytest.mark.parametrize("train", [train_regressions, forest.train_forests, train_boosters])
 def test_a_reloaded_model_predicts_as_before(spark, examples, tmp_path, train):
-    fit = Fit(_SUBSET, Settings(n_trees=2, max_depth=3, min_leaf=5, row_share=0.7))
+    fit = Fit(_SUBSET, Settings(n_trees=2, max_depth=3, min_leaf=5, bootstrap=True, row_share=0.7))
     trained = train_and_measure(examples, train, kept=[fit]).models[fit]
     trained.save(spark, str(tmp_path), "model")
     reloaded = TrainedModel.load(spark, str(tmp_path), "model")
@@ -168,24 +176,26 @@ def test_validation_labels_never_reach_a_fit(examples):
     np.testing.assert_array_equal(*(_predicted(model, examples, "true") for model in models))
 
 
-def test_a_model_too_large_to_ship_is_refused(examples, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_NODES", 100)
-    with pytest.raises(ValueError, match="more than 100 nodes"):
-        list(forest.train_forests(examples, [Fit(_SUBSET, Settings())]))
+def test_only_a_model_that_really_grows_too_large_is_refused(examples, monkeypatch):
+    fit = Fit(_SUBSET, Settings(max_depth=30))
+    n_nodes = len(next(forest.train_forests(examples, [fit])).trained[0].trees[0].left)
+    assert forest.Grove(examples, [fit]).most_nodes > 2 * n_nodes
+    monkeypatch.setattr(forest, "MAX_NODES", n_nodes)
+    list(forest.train_forests(examples, [fit]))
+    monkeypatch.setattr(forest, "MAX_NODES", n_nodes - 1)
+    with pytest.raises(ValueError, match=f"more than {n_nodes - 1} nodes"):
+        list(forest.train_forests(examples, [fit]))
 
 
-@pytest.mark.parametrize("cell", ["rnn", "lstm"])
-def test_network_gradients_match_finite_differences(cell):
-    generator, architecture = np.random.default_rng(0), Architecture(cell, n_inputs=3, hidden_size=4, n_layers=2)
-    weights = generator.normal(0, 0.5, sum(rows * columns for rows, columns in architecture.shapes))
-    steps, pull = generator.normal(size=(7, 3, 5)), generator.normal(size=(2, 5))
+def test_the_largest_forest_of_the_grid_is_accepted_on_a_million_rows(examples, monkeypatch):
+    monkeypatch.setattr(examples, "size", lambda parts: (1_000_000, 210_000))
+    monkeypatch.setattr(forest, "_grow_tops", lambda *_: [])
+    settings = RANDOM_FOREST.settings({"n_trees": 300, "max_depth": 30, "min_leaf": 10})
+    assert len(list(forest.train_forests(examples, [Fit(subset, settings) for subset in examples.layout.subsets]))) == 2
 
-    def run(at):
-        return architecture.run(at, steps, noise=np.random.default_rng(1))
 
-    nudges = 1e-6 * np.eye(len(weights))
-    slopes = [np.sum(pull * (run(weights + nudge)[0] - run(weights - nudge)[0])) / 2e-6 for nudge in nudges]
-    np.testing.assert_allclose(run(weights)[1](pull), slopes, rtol=1e-5, atol=1e-6)
+def _edges(examples):
+    return examples.edges[examples.layout.columns(_SUBSET)]
 
 
 def _training_rows(examples):
