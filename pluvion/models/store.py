@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.columns import STATION_RATE
-from pluvion.functions.sql import quoted
+from pluvion.functions.sql import derive, quoted
+from pluvion.learning.calibration import method
 from pluvion.models.base import IDENTITY, LOGISTIC, MissingModelError, Model, require_features
 from pluvion.models.linear import INTERCEPT, LinearModel, Term
 from pluvion.models.trees import MAX_NODES, TreeEnsemble
@@ -40,32 +41,56 @@ SUPPLIED_MODELS = {
 }
 
 
-def load_model(spark: SparkSession, data_dir: str, model: str) -> Model:
-    """Load one of the supplied models by its name, or a trained model by the path of its folder."""
+def load_model(spark: SparkSession, data_dir: str, model: str, calibrated: bool = False) -> TrainedModel:
+    """Load one of the supplied models by its name, or a trained model with its station rates by its folder."""
+    if model in SUPPLIED_MODELS and not calibrated:
+        return TrainedModel(_load(spark, data_dir, model, *SUPPLIED_MODELS[model]), None, {})
     if model in SUPPLIED_MODELS:
-        return _load(spark, data_dir, model, *SUPPLIED_MODELS[model])
+        raise MissingModelError(f"The supplied model {model!r} has no calibration")
     models_dir, _, name = model.rstrip("/").rpartition("/")
-    return TrainedModel.load(spark, models_dir or data_dir, name).model
+    return TrainedModel.load(spark, models_dir or data_dir, name, calibrated)
 
 
-def load_models(spark: SparkSession, data_dir: str, *models: str) -> dict[str, Model]:
+def load_models(spark: SparkSession, data_dir: str, *models: str) -> dict[str, TrainedModel]:
     """Load several models side by side."""
     loaded = in_parallel(spark, [partial(load_model, spark, data_dir, model) for model in models])
     return dict(zip(models, loaded, strict=True))
 
 
+class Calibration(NamedTuple):
+    """A kind of calibration and its table, fitted for a single model."""
+
+    kind: str
+    table: DataFrame
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace ``prob_rain`` by its calibrated value."""
+        mapped = method(self.kind).apply(derive(rows, model_name="''"), derive(self.table, model_name="''"))
+        return derive(mapped, prob_rain="calibrated_prob").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class TrainedModel:
-    """A model together with its settings and the station rates of the rows it was trained on."""
+    """A model together with its settings, the station rates of the rows it was trained on and any calibration.
+
+    A model without rates of its own, such as a supplied one, reads those that the rows bring.
+    """
 
     model: Model
     rates: StationRates | None
     details: Mapping[str, Any]
+    calibration: Calibration | None = None
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with the model's own station rates; a station unseen in training gets the overall training rate."""
+        return self.rates.attach_or_overall(rows.drop(STATION_RATE)) if self.rates else rows
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the prediction; a station unseen in training gets the overall training rate."""
-        encoded = self.rates.attach_or_overall(rows.drop(STATION_RATE)) if self.rates else rows
-        return require_features(encoded, self.model).withColumn(column, self.model.prediction())
+        """Add the prediction, calibrated if it is ``prob_rain``. The rows keep any station rate that they brought."""
+        encoded = self.encode(derive(rows, _brought=STATION_RATE) if STATION_RATE in rows.columns else rows)
+        scored = require_features(encoded, self.model).withColumn(column, self.model.prediction())
+        scored = scored.drop(STATION_RATE).withColumnRenamed("_brought", STATION_RATE)
+        return self.calibration.apply(scored) if self.calibration and column == "prob_rain" else scored
 
     def save(self, spark: SparkSession, models_dir: str, name: str) -> str:
         """Write the model to its own folder and return that. The description goes last and marks it complete."""
@@ -74,15 +99,18 @@ class TrainedModel:
         parts = {table: self.model.table(spark, name).coalesce(1)}
         if self.rates:
             parts["station_counts"] = self.rates.counts
+        if self.calibration:
+            parts["calibration"] = self.calibration.table
         files.write_json(spark, f"{folder}/model.json", None)
         in_parallel(spark, [partial(files.write_table, rows, table_path(folder, part)) for part, rows in parts.items()])
         description = {"tables": list(parts), "link": self.model.link, "details": dict(self.details)}
+        description["calibration"] = self.calibration and self.calibration.kind
         files.write_json(spark, f"{folder}/model.json", description)
         return folder
 
     @classmethod
-    def load(cls, spark: SparkSession, models_dir: str, name: str) -> TrainedModel:
-        """Read a model that ``save`` wrote."""
+    def load(cls, spark: SparkSession, models_dir: str, name: str, calibrated: bool = False) -> TrainedModel:
+        """Read a model that ``save`` wrote, and its calibration if that is asked for."""
         folder = f"{models_dir}/{name}"
         description = files.read_json(spark, f"{folder}/model.json")
         if description is None:
@@ -90,12 +118,17 @@ class TrainedModel:
         has_rates = "station_counts" in description["tables"]
         rates = StationRates(spark.read.parquet(table_path(folder, "station_counts"))) if has_rates else None
         model = _load(spark, folder, name, description["tables"][0], description["link"])
-        return cls(model, rates, description["details"])
+        if not calibrated:
+            return cls(model, rates, description["details"])
+        if not description.get("calibration"):
+            raise MissingModelError(f"The model in {folder} has no calibration")
+        calibration = Calibration(description["calibration"], spark.read.parquet(table_path(folder, "calibration")))
+        return cls(model, rates, description["details"], calibration)
 
     @staticmethod
-    def is_saved(spark: SparkSession, models_dir: str, name: str) -> bool:
-        """Whether a complete model of that name is there."""
-        return files.read_json(spark, f"{models_dir}/{name}/model.json") is not None
+    def saved_details(spark: SparkSession, models_dir: str, name: str) -> Mapping[str, Any]:
+        """The details of the complete model of that name, or none if there is no such model."""
+        return (files.read_json(spark, f"{models_dir}/{name}/model.json") or {}).get("details", {})
 
 
 def _load(spark: SparkSession, folder: str, name: str, table: str, link: str) -> Model:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pluvion.operators.ordering import top_ranked
 from pluvion.session import prepare_workers
 
 # A leaf's table doubles with each feature on its path; this bounds what all tables together may hold.
-MAX_SHAPLEY_CELLS = 30_000_000
+MAX_TABLE_CELLS = 8_000_000
 
 
 class _Step(NamedTuple):
@@ -42,21 +43,25 @@ def tree_contributions(rows: DataFrame, model: TreeEnsemble, features: Sequence[
 
     An unknown feature is averaged out by the training rows that took each branch. What a leaf contributes
     depends only on which steps of its path a row satisfies, so that is tabulated once and looked up per row.
+    For paths too long to tabulate, each batch works out the combinations that occur in it.
     """
     leaves = [leaf for root in model.roots for leaf in _leaves(model, root, {})]
-    if sum(len(path) << len(path) for _, path in leaves) > MAX_SHAPLEY_CELLS:
-        raise ValueError("The trees are too deep for exact Shapley values; use permutation importance")
     base_value = sum(value * np.prod([step.share for step in path.values()]) for value, path in leaves)
-    tables = [(path, value * _shapley_table([step.share for step in path.values()])) for value, path in leaves if path]
+    leaves = sorted((leaf for leaf in leaves if leaf[1]), key=lambda leaf: len(leaf[1]))
+    n_short = np.searchsorted(np.cumsum([len(path) << len(path) for _, path in leaves]), MAX_TABLE_CELLS)
+    tables = [value * _shapley_table(path, np.arange(1 << len(path))) for value, path in leaves[:n_short]]
 
     def explain(*columns: pa.Array) -> pa.Array:
         values = as_matrix(columns)
         shares = np.zeros_like(values)
-        for path, table in tables:
+        for (value, path), table in zip_longest(leaves, tables):
             satisfied = np.zeros(values.shape[1], np.uint32)
             for bit, (feature, step) in enumerate(path.items()):
                 satisfied += ((values[feature] >= step.low) & (values[feature] < step.high)) * np.uint32(1 << bit)
             satisfied = satisfied.astype(np.intp)
+            if table is None:
+                patterns, satisfied = np.unique(satisfied, return_inverse=True)
+                table = value * _shapley_table(path, patterns)
             for feature, by_pattern in zip(path, table, strict=True):
                 shares[feature] += by_pattern.take(satisfied)
         return as_lists(shares.T)
@@ -107,15 +112,15 @@ def _leaves(model: TreeEnsemble, node: int, path: dict[int, _Step]) -> Iterator[
         yield from _leaves(model, child, {**path, feature: step})
 
 
-def _shapley_table(shares: Sequence[float]) -> np.ndarray:
+def _shapley_table(path: dict[int, _Step], patterns: np.ndarray) -> np.ndarray:
     """Entry [i, pattern]: the Shapley value of step i in a leaf of value 1, given the steps a row satisfies.
 
     The Shapley value is the mean marginal gain when every other feature is known with chance t, over t
     from 0 to 1. The gain is a polynomial in t, which Gauss-Legendre quadrature integrates exactly.
     """
-    n_steps = len(shares)
-    unknown = np.array(shares)[:, None]
-    known = (np.arange(1 << n_steps) >> np.arange(n_steps)[:, None]) & 1
+    n_steps = len(path)
+    unknown = np.array([[step.share] for step in path.values()])
+    known = (patterns >> np.arange(n_steps)[:, None]) & 1
     chances, weights = _quadrature(n_steps // 2 + 1)
     factors = chances * known + (1 - chances) * unknown
     return (known - unknown) * (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from pluvion.columns import PREDICTION_TYPES
 from pluvion.functions.sql import aggregate, date_literal, project, stack
 from pluvion.models.base import Model, require_features
+from pluvion.models.store import TrainedModel
 from pluvion.operators.history import HISTORY_LENGTH, latest_reports
 from pluvion.operators.metrics import CALLS_RAIN
 from pluvion.operators.ordering import first_rows
@@ -21,10 +23,18 @@ ERRORS = {"temp_mae": "avg(abs(temp_pred - max_temp))", "rain_accuracy": f"avg(C
 PLAUSIBLE_MAXIMA = (5, 50)
 
 
-def with_forecast(rows: DataFrame, rain_model: Model, temp_model: Model) -> DataFrame:
-    """Add the unrounded ``temp_pred`` and ``prob_rain``."""
-    require_features(rows, rain_model, temp_model)
-    return rows.withColumns({"temp_pred": temp_model.prediction(), "prob_rain": rain_model.prediction()})
+def with_forecast(rows: DataFrame, rain_model: TrainedModel, temp_model: TrainedModel) -> DataFrame:
+    """Add the unrounded ``temp_pred`` and ``prob_rain``, each from its model's own station rates."""
+    return rain_model.predict(temp_model.predict(rows, "temp_pred"), "prob_rain")
+
+
+def with_own_rates(
+    rows: DataFrame, models: Mapping[str, TrainedModel], score: Callable[[DataFrame, dict[str, Model]], DataFrame]
+) -> DataFrame:
+    """The union of what ``score`` makes of the rows with each model's station rates; equal rates share a call."""
+    shared = {name: each.model for name, each in models.items() if not each.rates}
+    results = [score(each.encode(rows), {name: each.model}) for name, each in models.items() if each.rates]
+    return reduce(DataFrame.unionByName, [score(rows, shared), *results] if shared else results)
 
 
 def with_each_model(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pluvion.columns import MODEL_FEATURES, REPORT_KEYS, SCALED_FEATURES, STATION_RATE
 from pluvion.functions import weather
-from pluvion.functions.sql import date_literal, derive, project, quoted
+from pluvion.functions.sql import date_literal, derive, named, project, quoted
 from pluvion.operators import changes, history, profiling
 from pluvion.operators.correlation import pairwise_correlations
 from pluvion.operators.encoding import Scaling, StationRates, labelled, out_of_fold_rates
@@ -16,7 +17,7 @@ from pluvion.operators.features import FEATURE_COLUMNS, SEQUENCE_INPUTS, feature
 from pluvion.operators.splits import N_FOLDS
 from pluvion.plans.defaults import TARGET_DATE, TRAINING_END
 from pluvion.session import output_folder, spread
-from pluvion.sources.files import write_table
+from pluvion.sources.files import write_json, write_table
 from pluvion.sources.stored import StoredTable, by_date
 from pluvion.sources.tables import read_reports, require_columns, table_bytes
 
@@ -39,6 +40,8 @@ __all__ = [
     "wind_features",
 ]
 
+logger = logging.getLogger(__name__)
+
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar fields, southern seasons and cyclic encodings from each report's date."""
@@ -132,18 +135,24 @@ def standardize_features(
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, *, backfill: bool = True, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, backfill: bool = True, strict: bool = True, out_dir: str | None = None
 ) -> DataFrame:
     """Clean the reports, derive every feature and both targets, and write them to ``features``, by year.
 
-    Pass that folder to other jobs as ``features_dir`` to spare them the derivation.
+    Pass that folder to other jobs as ``features_dir`` to spare them the derivation. The columns that still hold
+    nulls are counted in ``feature_nulls.json``; if ``strict``, a model feature among them is an error.
     """
-    path = f"{output_folder(spark, out_dir)}/features"
-    rows = derive(feature_table(read_reports(spark, data_dir), backfill=backfill), year_no="year(obs_date)")
-    # Sorting by date lets a reader that wants one day skip most row groups.
-    by_year = rows.hint("rebalance", "year_no").sortWithinPartitions("year_no", "obs_date")
-    by_year.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year_no").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).drop("year_no")
+    folder, observation = output_folder(spark, out_dir), Observation()
+    rows = feature_table(read_reports(spark, data_dir), backfill=backfill)
+    counted = rows.observe(observation, *named(**{name: f"count_if({name} IS NULL)" for name in rows.columns}))
+    stored = _write_by_year(counted, f"{folder}/features")
+    nulls = {name: count for name, count in observation.get.items() if count}
+    write_json(spark, f"{folder}/feature_nulls.json", nulls)
+    if nulls:
+        logger.warning("Nulls in the feature table: %s", nulls)
+    if strict and (incomplete := [name for name in MODEL_FEATURES if name in nulls]):
+        raise ValueError(f"Nulls remain in the model features {', '.join(incomplete)}")
+    return stored.drop("year_no")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, *, features_dir: str | None = None) -> DataFrame:
@@ -176,6 +185,18 @@ def stored_features(
     return require_columns(spark.read.parquet(features_dir), dict.fromkeys(wanted), "the feature table").select(*wanted)
 
 
+def features_of_day(spark: SparkSession, data_dir: str, features_dir: str | None, date: str) -> DataFrame:
+    """One date's rows of ``stored_features``, read from the folder of its year alone."""
+    if features_dir is None:
+        rows = feature_table(read_reports(spark, data_dir), MODEL_FEATURES)
+        table = _write_by_year(rows, f"{output_folder(spark, None)}/features")
+    else:
+        table = spark.read.parquet(features_dir)
+    wanted, day = [*REPORT_KEYS, *MODEL_FEATURES, "label"], date_literal(date)
+    require_columns(table, dict.fromkeys([*wanted, "year_no"]), "the feature table")
+    return table.where(f"year_no = year({day}) AND obs_date = {day}").select(*wanted)
+
+
 def station_rates(spark: SparkSession, data_dir: str) -> StationRates:
     """The station rates over the whole record."""
     return StationRates.fit(labelled(read_reports(spark, data_dir)))
@@ -187,6 +208,14 @@ def scorable_reports(spark: SparkSession, data_dir: str, *, costly: bool = False
     return scorable(spread(reports) if costly else reports, station_rates(spark, data_dir))
 
 
+def _write_by_year(rows: DataFrame, path: str) -> DataFrame:
+    # Sorting by date lets a reader that wants one day skip most row groups.
+    by_year = derive(rows, year_no="year(obs_date)").hint("rebalance", "year_no")
+    writer = by_year.sortWithinPartitions("year_no", "obs_date").write.partitionBy("year_no")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return rows.sparkSession.read.schema(by_year.schema).parquet(path)
+
+
 def _lags(reports: DataFrame, backfill: Sequence[str]) -> DataFrame:
     values = reports.select(*REPORT_KEYS, *history.LAGGED_MEASURES)
     return history.with_history(values, history.lag_formulas(), backfill).drop(*history.LAGGED_MEASURES)

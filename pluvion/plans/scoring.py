@@ -1,9 +1,14 @@
-"""Forecasting with the saved models, publishing the results and checking them against the record."""
+"""Forecasting with the saved models, publishing the results and checking them against the record.
+
+A model is given by the name of a supplied one or by the folder that a training job saved it to. ``calibrated`` applies
+the calibration that a tuning session saved with the rain model.
+"""
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +21,7 @@ from pluvion.operators.bounded import one_row_each
 from pluvion.operators.features import scorable
 from pluvion.operators.lookup import Lookup
 from pluvion.plans.defaults import TARGET_DATE
-from pluvion.plans.features import scorable_reports, station_rates, stored_features
+from pluvion.plans.features import features_of_day, scorable_reports, station_rates
 from pluvion.session import in_parallel, materialize, output_folder
 from pluvion.sources.metric_log import MetricLog, classifier_entry
 from pluvion.sources.predictions import publish_day
@@ -44,17 +49,21 @@ def predict_day(
     station: str | None = None,
     rain_model: str = store.RAIN_BOOST,
     temp_model: str = store.TEMP_BOOST,
+    calibrated: bool = False,
     features_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Predict each station's maximum and chance of next-day rain for a date, and publish the file."""
-    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
-    day = _features_of_day(stored_features(spark, data_dir, features_dir), date, station)
+    """Predict each station's maximum and chance of next-day rain for a date, and publish the file.
+
+    For a single ``station``, only its row of the file is replaced.
+    """
+    models = _forecast_models(spark, data_dir, rain_model, temp_model, calibrated)
+    day = _of_station(features_of_day(spark, data_dir, features_dir, date), station)
     complete = prediction.first_reports(day).dropna(subset=MODEL_FEATURES)
     if station is not None and complete.isEmpty():
         raise ValueError(f"Station {station!r} has no usable report on {date}")
     published = prediction.as_published(prediction.with_forecast(complete, *models))
-    return publish_day(published, output_folder(spark, out_dir), date)
+    return publish_day(published, output_folder(spark, out_dir), date, station)
 
 
 def evaluate_day(
@@ -65,11 +74,12 @@ def evaluate_day(
     station: str | None = None,
     rain_model: str = store.RAIN_BOOST,
     temp_model: str = store.TEMP_BOOST,
+    calibrated: bool = False,
     features_dir: str | None = None,
 ) -> DataFrame:
     """Compare the saved models' predictions for a date with what was observed."""
-    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
-    day = _features_of_day(stored_features(spark, data_dir, features_dir), date, station)
+    models = _forecast_models(spark, data_dir, rain_model, temp_model, calibrated)
+    day = _of_station(features_of_day(spark, data_dir, features_dir, date), station)
     scored = prediction.with_forecast(day.dropna(subset=MODEL_FEATURES), *models)
     return aggregate(scored, forecast_date=date_literal(date), n_rows="count(*)", **prediction.ERRORS)
 
@@ -103,6 +113,7 @@ def score_station_days(
     replace: bool = False,
     rain_model: str = store.RAIN_BOOST,
     temp_model: str = store.TEMP_BOOST,
+    calibrated: bool = False,
     reports_per_step: int = 5_000_000_000,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -111,7 +122,7 @@ def score_station_days(
     The dates are committed in steps of about ``reports_per_step`` reports, and a restart skips the dates
     that are in the table. With ``replace`` the given range of dates is scored anew instead.
     """
-    models = store.load_models(spark, data_dir, rain_model, temp_model).values()
+    models = _forecast_models(spark, data_dir, rain_model, temp_model, calibrated)
     path = f"{output_folder(spark, out_dir)}/station_predictions"
     partition = by_date("forecast_date", table_bytes(spark, data_dir, "weather_obs"))
     table = StoredTable(spark, path, schema_text(PREDICTION_TYPES), partition)
@@ -134,12 +145,17 @@ def score_station_days(
 
 
 def backtest_by_station(
-    spark: SparkSession, data_dir: str, *, rain_model: str = store.RAIN_BOOST, temp_model: str = store.TEMP_BOOST
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rain_model: str = store.RAIN_BOOST,
+    temp_model: str = store.TEMP_BOOST,
+    calibrated: bool = False,
 ) -> DataFrame:
     """Backtest the saved models over each station's whole record, to show where they fail."""
     usable = scorable_reports(spark, data_dir).where(IS_LABELLED)
     return aggregate(
-        prediction.with_forecast(usable, *store.load_models(spark, data_dir, rain_model, temp_model).values()),
+        prediction.with_forecast(usable, *_forecast_models(spark, data_dir, rain_model, temp_model, calibrated)),
         ["station"],
         n_rows="count(*)",
         n_wet="sum(label)",
@@ -153,7 +169,9 @@ def evaluate_saved_models(
 ) -> DataFrame:
     """Score the whole record with the saved rain models, rank them by ROC-AUC and log their metrics."""
     usable = scorable_reports(spark, data_dir).where(IS_LABELLED)
-    scored = prediction.with_each_model(usable, store.load_models(spark, data_dir, *models), ["label"])
+    scored = prediction.with_own_rates(
+        usable, store.load_models(spark, data_dir, *models), partial(prediction.with_each_model, keep=["label"])
+    )
     measured = metrics.classifier_metrics(metrics.outcome_counts(scored, ["model_name"]), ["model_name"])
     counted = ["n_rows", *metrics.CONFUSION, *metrics.CALL_SCORES]
     listed = one_row_each(measured, "model_name", list(models)).fillna(0, counted)
@@ -167,7 +185,7 @@ def evaluate_saved_models(
 def approx_roc_auc(spark: SparkSession, data_dir: str, *, tolerance: float = 0.002) -> DataFrame:
     """Track the saved rain models' ROC-AUC year by year, within a tolerance and without ranking every score."""
     usable = derive(scorable_reports(spark, data_dir).where(IS_LABELLED), year_no="year(obs_date)")
-    models = store.load_models(spark, data_dir, *store.RAIN_MODELS)
+    models = {name: each.model for name, each in store.load_models(spark, data_dir, *store.RAIN_MODELS).items()}
     scored = prediction.with_each_model(usable, models, ["year_no", "label"])
     return metrics.binned_roc_auc(scored, ["model_name", "year_no"], tolerance)
 
@@ -189,8 +207,14 @@ def publish_forecasts(spark: SparkSession, data_dir: str, *, out_dir: str | None
     )
 
 
-def _features_of_day(features: DataFrame, date: str, station: str | None) -> DataFrame:
-    day = features.where(f"obs_date = {date_literal(date)}")
+def _forecast_models(
+    spark: SparkSession, data_dir: str, rain_model: str, temp_model: str, calibrated: bool
+) -> list[store.TrainedModel]:
+    load = partial(store.load_model, spark, data_dir)
+    return in_parallel(spark, [partial(load, rain_model, calibrated), partial(load, temp_model)])
+
+
+def _of_station(day: DataFrame, station: str | None) -> DataFrame:
     return day if station is None else day.where(f"station = {quoted(station)}")
 
 
@@ -203,7 +227,7 @@ def _scored_from_history(spark: SparkSession, data_dir: str, date: str) -> DataF
             lambda: scorable_reports(spark, data_dir),
         ],
     )
-    day = prediction.day_with_history(rows, date, sorted({*rain.features, *temp.features}))
+    day = prediction.day_with_history(rows, date, sorted({*rain.model.features, *temp.model.features}))
     return prediction.with_forecast(day, rain, temp)
 
 

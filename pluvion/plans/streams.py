@@ -1,6 +1,7 @@
 """The streaming jobs, fed from the input tables until they have caught up.
 
-Running a job again into the same folder resumes from its checkpoint.
+Running a job again into the same folder resumes from its checkpoint and takes in the files added since. A table
+is read in about ``n_batches`` batches, or in more if these would exceed ``pluvion.streaming.deliveries.BATCH_BYTES``.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, *, n_batches: int = N_BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Load report lines as they are delivered and keep a running quality count per file."""
-    view = views.LoadedFiles(spark, f"{output_folder(spark, out_dir)}/file_ingest")
+    size = table_bytes(spark, data_dir, "weather_lines")
+    view = views.LoadedFiles(spark, f"{output_folder(spark, out_dir)}/file_ingest", size)
     catch_up(view.writer(replay(spark, data_dir, "weather_lines", view.folder, n_batches)))
     return view.read()
 
@@ -61,7 +63,8 @@ def stream_recent_history(
     spark: SparkSession, data_dir: str, *, n_batches: int = N_BATCHES, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each station's last seven reports, and the lag features of its next one, ready for use."""
-    view = views.RecentHistory(spark, f"{output_folder(spark, out_dir)}/recent_history")
+    size = table_bytes(spark, data_dir, "weather_obs")
+    view = views.RecentHistory(spark, f"{output_folder(spark, out_dir)}/recent_history", size)
     catch_up(view.writer(replay(spark, data_dir, "weather_obs", view.folder, n_batches)))
     return view.read()
 

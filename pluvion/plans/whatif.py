@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.functions.sql import derive, percent_text
 from pluvion.models.base import Model
-from pluvion.models.store import RAIN_BOOST, RAIN_MODELS, TEMP_BOOST, load_models
+from pluvion.models.store import RAIN_BOOST, RAIN_MODELS, TEMP_BOOST, TrainedModel, load_models
 from pluvion.operators import scenarios, whatif
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.features import scorable
+from pluvion.operators.prediction import with_own_rates
 from pluvion.plans.features import station_rates
 from pluvion.session import in_parallel, materialize, output_folder, spread
 from pluvion.sources.files import write_table
@@ -33,6 +34,8 @@ __all__ = [
     "whatif_report",
 ]
 
+GRID_MEASURES = ("max_temp", "humidity_3pm")
+
 
 def scenario_model_inputs(
     spark: SparkSession, data_dir: str, *, models: Sequence[str] = (*RAIN_MODELS, TEMP_BOOST)
@@ -40,7 +43,8 @@ def scenario_model_inputs(
     """Build each request's features and align them to the names that each saved model expects."""
     catalog, rates, loaded = _context(spark, data_dir, models)
     requests = rates.attach_or_overall(read_table(spark, data_dir, "scenario_requests"))
-    return scenarios.model_inputs(scenarios.scenario_features(requests, catalog), "request_id", loaded)
+    rows = scenarios.scenario_features(requests, catalog)
+    return with_own_rates(rows, loaded, lambda own, alike: scenarios.model_inputs(own, "request_id", alike))
 
 
 def score_scenario_requests(
@@ -51,7 +55,11 @@ def score_scenario_requests(
     path = f"{output_folder(spark, out_dir)}/skipped_overrides"
     report_skipped = partial(write_table, scenarios.skipped_overrides(requests, "request_id"), path)
     (catalog, rates, loaded), _ = in_parallel(spark, [partial(_context, spark, data_dir, models), report_skipped])
-    return scenarios.compare_with_baseline(rates.attach_or_overall(requests), "request_id", catalog, loaded)
+    return with_own_rates(
+        rates.attach_or_overall(requests),
+        loaded,
+        lambda own, alike: scenarios.compare_with_baseline(own, "request_id", catalog, alike),
+    )
 
 
 def feature_sweeps(
@@ -62,10 +70,15 @@ def feature_sweeps(
     return whatif.sweeps(requests, "request_id", loaded, catalog, measures)
 
 
-def two_feature_grid(spark: SparkSession, data_dir: str, *, model: str = RAIN_BOOST) -> DataFrame:
-    """Map each request's chance of rain over temperature and humidity, with the boundary between dry and rain."""
+def two_feature_grid(
+    spark: SparkSession, data_dir: str, *, measures: Sequence[str] = GRID_MEASURES, model: str = RAIN_BOOST
+) -> DataFrame:
+    """Map each request's chance of rain over two measures, with the boundary between dry and rain.
+
+    A row holds the chances along the first measure at one step of the second.
+    """
     requests, loaded, catalog = _request_features(spark, data_dir, model)
-    return _temperature_humidity_grid(requests, "request_id", loaded, catalog)
+    return _grid(requests, "request_id", loaded, catalog, *measures)
 
 
 def tornado_sensitivity(
@@ -82,17 +95,18 @@ def whatif_report(
     """Write all what-if tables for the named presets to ``whatif``, and return the presets' comparison."""
     folder = f"{output_folder(spark, out_dir)}/whatif"
     catalog, rates, by_name = _context(spark, data_dir, [model])
-    loaded = by_name[model]
+    loaded, encode = by_name[model].model, by_name[model].encode
     presets = read_table(spark, data_dir, "scenario_presets")
-    unplaced = rates.attach_or_overall(derive(presets, station="CAST(NULL AS STRING)"))
+    unplaced = encode(rates.attach_or_overall(derive(presets, station="CAST(NULL AS STRING)")))
+    reports = encode(scorable(read_reports(spark, data_dir), rates))
     rows = materialize(scenarios.scenario_features(unplaced, catalog))
     tables = {
-        "comparison": lambda: scenarios.compare_with_baseline(unplaced, "preset", catalog, by_name),
+        "comparison": lambda: scenarios.compare_with_baseline(unplaced, "preset", catalog, {model: loaded}),
         "skipped_overrides": lambda: scenarios.skipped_overrides(presets, "preset"),
         "feature_sweeps": lambda: whatif.sweeps(rows, "preset", loaded, catalog),
-        "two_feature_grid": lambda: _temperature_humidity_grid(rows, "preset", loaded, catalog),
+        "two_feature_grid": lambda: _grid(rows, "preset", loaded, catalog, *GRID_MEASURES),
         "tornado_sensitivity": lambda: whatif.tornado(rows, "preset", loaded, catalog),
-        "ice_curves": lambda: whatif.individual_curves(scorable(read_reports(spark, data_dir), rates), loaded, catalog),
+        "ice_curves": lambda: whatif.individual_curves(reports, loaded, catalog),
     }
     written = in_parallel(spark, [lambda name=name: write_table(tables[name](), f"{folder}/{name}") for name in tables])
     comparison = derive(written[0], prob_text=percent_text("prob_rain"))
@@ -118,7 +132,7 @@ def station_result_table(
 
 def _context(
     spark: SparkSession, data_dir: str, models: Sequence[str]
-) -> tuple[Catalog, StationRates, dict[str, Model]]:
+) -> tuple[Catalog, StationRates, dict[str, TrainedModel]]:
     loaders = [
         partial(read_catalog, spark, data_dir),
         partial(station_rates, spark, data_dir),
@@ -130,15 +144,16 @@ def _context(
 def _request_features(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, Model, Catalog]:
     catalog, rates, loaded = _context(spark, data_dir, [model])
     requests = rates.attach_or_overall(spread(read_table(spark, data_dir, "scenario_requests")))
-    return scenarios.scenario_features(requests, catalog), loaded[model], catalog
+    return scenarios.scenario_features(loaded[model].encode(requests), catalog), loaded[model].model, catalog
 
 
-def _temperature_humidity_grid(rows: DataFrame, key: str, model: Model, catalog: Catalog) -> DataFrame:
-    grid = whatif.two_measure_grid(rows, key, model, catalog, along="max_temp", across="humidity_3pm")
-    return grid.withColumnRenamed("step_no", "humidity_step")
+def _grid(rows: DataFrame, key: str, model: Model, catalog: Catalog, along: str, across: str) -> DataFrame:
+    grid = whatif.two_measure_grid(rows, key, model, catalog, along=along, across=across)
+    return grid.withColumnRenamed("step_no", "humidity_step" if across == "humidity_3pm" else f"{across}_step")
 
 
 def _station_results(spark: SparkSession, data_dir: str, models: Sequence[str], search: str = "") -> DataFrame:
     catalog, rates, loaded = _context(spark, data_dir, models)
     stations = rates.attach_or_overall(scenarios.matching_stations(read_table(spark, data_dir, "stations"), search))
-    return scenarios.station_map(stations, read_table(spark, data_dir, "scenario_presets"), catalog, loaded)
+    presets = read_table(spark, data_dir, "scenario_presets")
+    return with_own_rates(stations, loaded, lambda own, alike: scenarios.station_map(own, presets, catalog, alike))

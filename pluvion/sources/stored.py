@@ -25,9 +25,17 @@ def by_date(date: str, expected_bytes: int) -> str:
     return f"year({date}) * 100 + month({date})" if expected_bytes >= 120 << 30 else f"year({date})"
 
 
-def by_hash(key: str, n_buckets: int) -> str:
-    """A fixed number of partitions for a table without dates."""
-    return f"CAST(pmod(xxhash64({key}), {n_buckets}) AS INT)"
+def by_hash(key: str, expected_bytes: int) -> str:
+    """Partitions for a table without dates: one for every four gigabytes of input, and at least eight."""
+    return f"CAST(pmod(xxhash64({key}), {min(max(expected_bytes >> 32, 8), MAX_PARTITIONS)}) AS INT)"
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str, partitions: Sequence[int]) -> DataFrame:
+    """The rows in some partitions of a table, without even listing the others."""
+    folders = [folder for number in partitions if files.exists(spark, folder := f"{path}/{PART}={number}")]
+    if not folders:
+        return small_table(spark, [], schema).drop(PART)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).drop(PART)
 
 
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
@@ -71,10 +79,9 @@ class StoredTable:
         """The stored rows, or those of some partitions."""
         if not self.is_created:
             return small_table(self.spark, [], self._schema).drop(PART)
-        rows = self.spark.read.schema(self._schema).parquet(self._rows)
         if partitions is not None:
-            rows = rows.where(f"{PART} IN ({', '.join(map(str, partitions))})" if partitions else "false")
-        return rows.drop(PART)
+            return read_partitions(self.spark, self._rows, self._schema, partitions)
+        return self.spark.read.schema(self._schema).parquet(self._rows).drop(PART)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that the changes fall in as ``combine(stored rows, changes)``."""

@@ -3,39 +3,57 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pluvion.functions.sql import schema_text
-from pluvion.operators.bounded import small_table
+from pluvion.functions.sql import derive, schema_text
+from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.sources import files
+from pluvion.sources.stored import MAX_PARTITIONS, PART, read_partitions
 from pluvion.sources.tables import TABLE_TYPES, read_table, table_path
 
 BATCH = "batch_no"
 
+# The most input that one batch takes, unless a single file is larger.
+BATCH_BYTES = 32 << 30
 
-def read_deliveries(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
+
+def read_deliveries(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the files that arrive in a folder, against the declared schema of the input table ``name``."""
     reader = spark.readStream.schema(schema_text(TABLE_TYPES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int) -> DataFrame:
-    """Stream a table at rest in about ``n_batches`` batches, to backfill a streaming job from history.
+def replay(
+    spark: SparkSession, data_dir: str, name: str, folder: str, n_batches: int, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream an input table, and on later runs the files added to it, in about ``n_batches`` batches or more.
 
-    A file is the smallest unit of a batch. A table with enough files is streamed where it lies; any other
-    is first copied into smaller files in ``folder``, once.
+    A file is the smallest unit of a batch. A table that starts with enough files is streamed where it lies; the files
+    of any other are copied into smaller ones in ``folder``, each once. A checkpoint belongs to one source, so the
+    choice is recorded in the folder and holds for good.
     """
-    source, table = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < max(n_batches, 2):
-        source = f"{folder}/deliveries/{name}"
-        if not files.is_written(spark, source):
-            rows_per_file = table.count() // (2 * n_batches) + 1
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(source)
-    n_files = len(spark.read.schema(table.schema).parquet(source).inputFiles())
-    return read_deliveries(spark, source, name, math.ceil(n_files / n_batches))
+    table, record = read_table(spark, data_dir, name), f"{folder}/{name}_source.json"
+    present = sorted(table.inputFiles())
+    state = files.read_json(spark, record) or {"in_place": len(present) >= max(n_batches, 2), "copies": []}
+    if not state["in_place"]:
+        copied = {path for paths in state["copies"] for path in paths}
+        if (new := [path for path in present if path not in copied]) or not state["copies"]:
+            state["copies"].append(new)
+    files.write_json(spark, record, state)
+    for number, paths in enumerate(state["copies"]):
+        if not files.is_written(spark, copy := f"{folder}/deliveries/{name}/{number}"):
+            rows = spark.read.schema(table.schema).parquet(*paths)
+            rows.write.mode("overwrite").option("maxRecordsPerFile", rows.count() // (2 * n_batches) + 1).parquet(copy)
+
+    root = table_path(data_dir, name) if state["in_place"] else f"{folder}/deliveries/{name}"
+    source = root if state["in_place"] else f"{root}/*"
+    n_files = max(len(spark.read.schema(table.schema).parquet(source).inputFiles()), 1)
+    # Half a file of slack keeps files of nearly equal size from making an extra batch.
+    share = files.size_of(spark, root) * (math.ceil(n_files / n_batches) + 0.5) / n_files
+    return read_deliveries(spark, source, name, min(batch_bytes, math.floor(share) + 1))
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -63,3 +81,32 @@ class BatchTable:
         if not files.exists(self.spark, self.path):
             return small_table(self.spark, [], self._schema)
         return self.spark.read.schema(self._schema).parquet(self.path)
+
+
+class PartitionedLog:
+    """An append-only table that later batches look things up in.
+
+    Its batch folders lie within partitions, so a batch opens only the partitions of its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
+        """``partition`` is the formula for a row's integer partition number; an existing table keeps its own."""
+        if not files.exists(spark, layout := f"{path}/layout.json"):
+            files.write_json(spark, layout, {"partition": partition})
+        self.partition = files.read_json(spark, layout)["partition"]
+        self.spark, self._rows, self._schema = spark, f"{path}/rows", f"{schema}, {PART} int, {BATCH} bigint"
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows fall in."""
+        found = collect_at_most(rows.selectExpr(self.partition).dropna().distinct(), MAX_PARTITIONS, "partitions")
+        return [row[0] for row in found]
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a batch's rows, in place of those of an earlier attempt at it."""
+        placed = derive(rows, **{PART: self.partition, BATCH: f"{batch_no}L"}).hint("rebalance", PART)
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART, BATCH).parquet(self._rows)
+
+    def read(self, partitions: Sequence[int]) -> DataFrame:
+        """The rows so far in some partitions, with their ``batch_no``."""
+        return read_partitions(self.spark, self._rows, self._schema, partitions)

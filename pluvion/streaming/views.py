@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pluvion.columns import REPORT_KEYS, REPORT_TYPES
-from pluvion.functions.sql import aggregate, date_literal, derive, project, quoted, schema_text
-from pluvion.models.base import Model
+from pluvion.functions.sql import aggregate, date_literal, derive, project, schema_text
+from pluvion.models.store import TrainedModel
 from pluvion.operators import changes, history, prediction, verification
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.features import scorable
@@ -23,7 +23,7 @@ from pluvion.session import in_parallel, materialize
 from pluvion.sources import report_files
 from pluvion.sources.report_files import LINE_KEY
 from pluvion.sources.stored import StoredTable, by_date, by_hash
-from pluvion.streaming.deliveries import BATCH, BatchTable, for_each_batch
+from pluvion.streaming.deliveries import BATCH, BatchTable, PartitionedLog, for_each_batch
 
 
 class LoadedFiles:
@@ -34,13 +34,13 @@ class LoadedFiles:
         **{f"n_{status}": f"count_if(status = '{status}')" for status in ("skipped", "ok", *report_files.REJECTIONS)},
     }
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         line = "file_name string, line_no bigint"
         counts = schema_text({**dict.fromkeys(self._COUNTS, "bigint"), "first_date": "date", "last_date": "date"})
         self.spark, self.folder = spark, folder
         self.reports = BatchTable(spark, f"{folder}/reports", f"{line}, {schema_text(REPORT_TYPES)}")
         self.rejected = BatchTable(spark, f"{folder}/rejected_lines", f"{line}, status string, line_text string")
-        self._seen = BatchTable(spark, f"{folder}/seen_lines", line)
+        self._seen = PartitionedLog(spark, f"{folder}/seen_lines", line, by_hash("file_name", expected_bytes))
         self._counts = BatchTable(spark, f"{folder}/counts", f"file_name string, {counts}")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
@@ -48,10 +48,7 @@ class LoadedFiles:
 
     def apply(self, lines: DataFrame, batch_no: int) -> None:
         """Load the lines of a batch that no earlier batch has delivered."""
-        # Names carry the delivery date, so their range lets Parquet skip most of the earlier lines.
-        first, last = lines.selectExpr("min(file_name)", "max(file_name)").first()
-        in_range = f"file_name BETWEEN {quoted(first or '')} AND {quoted(last or '')}"
-        seen = self._seen.read().where(f"{BATCH} < {batch_no} AND {in_range}")
+        seen = self._seen.read(self._seen.partitions_of(lines)).where(f"{BATCH} < {batch_no}")
         unseen = first_rows(lines, LINE_KEY, ["line_no"]).join(seen, list(LINE_KEY), "left_anti")
         parsed = materialize(report_files.parse_lines(unseen))
         counts = aggregate(parsed, ["file_name"], **self._COUNTS, first_date="min(obs_date)", last_date="max(obs_date)")
@@ -121,9 +118,9 @@ class RecentHistory:
     _REPORT = ", ".join(["obs_date: date", "obs_id: bigint", *(f"{name}: double" for name in history.LAGGED_MEASURES)])
     _SCHEMA = f"station string, n_rows bigint, history array<struct<{_REPORT}>>, {BATCH} bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         self.folder = folder
-        self._table = StoredTable(spark, f"{folder}/recent_history", self._SCHEMA, by_hash("station", n_buckets))
+        self._table = StoredTable(spark, f"{folder}/recent_history", self._SCHEMA, by_hash("station", expected_bytes))
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         needed = reports.select(*REPORT_KEYS, *history.LAGGED_MEASURES)
@@ -166,7 +163,9 @@ class ReportScores:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def writer(self, reports: DataFrame, rates: StationRates, rain_model: Model, temp_model: Model) -> DataStreamWriter:
+    def writer(
+        self, reports: DataFrame, rates: StationRates, rain_model: TrainedModel, temp_model: TrainedModel
+    ) -> DataStreamWriter:
         scored = prediction.with_forecast(scorable(reports, rates), rain_model, temp_model)
         sink = prediction.as_published(scored, [*REPORT_KEYS, "received_at"]).writeStream.format("parquet")
         return sink.options(path=f"{self.folder}/scores", checkpointLocation=f"{self.folder}/checkpoint")
@@ -190,9 +189,10 @@ class DailyVerification:
 
     def __init__(self, spark: SparkSession, folder: str, expected_bytes: int = 0):
         self.spark, self.folder = spark, folder
-        self._forecasts = BatchTable(spark, f"{folder}/forecasts", schema_text(self._FORECAST))
-        self._actuals = BatchTable(spark, f"{folder}/actuals", self._ACTUAL)
-        self._table = StoredTable(spark, f"{folder}/errors", self._SCHEMA, by_date("forecast_date", expected_bytes))
+        partition = by_date("forecast_date", expected_bytes)
+        self._forecasts = PartitionedLog(spark, f"{folder}/forecasts", schema_text(self._FORECAST), partition)
+        self._actuals = PartitionedLog(spark, f"{folder}/actuals", self._ACTUAL, self._forecasts.partition)
+        self._table = StoredTable(spark, f"{folder}/errors", self._SCHEMA, partition)
 
     def writer(self, forecasts: DataFrame, reports: DataFrame) -> DataStreamWriter:
         both = forecasts.select(*self._FORECAST).unionByName(verification.outcomes(reports), allowMissingColumns=True)
@@ -202,18 +202,18 @@ class DailyVerification:
         """Store a batch's forecasts and outcomes, then verify the dates among them."""
         forecasts = arrivals.where("obs_id IS NULL").select(*self._FORECAST)
         actuals = verification.actuals(arrivals.where("obs_id IS NOT NULL"))
-        # The calendar bounds the list of dates, and files sorted by date let the filter skip all others.
-        dates, _, _ = in_parallel(
+        # The calendar bounds both lists.
+        (dates, partitions), _, _ = in_parallel(
             self.spark,
             [
-                lambda: arrivals.selectExpr("collect_set(forecast_date)").first()[0],
-                lambda: self._forecasts.write(forecasts.sortWithinPartitions("forecast_date"), batch_no),
-                lambda: self._actuals.write(actuals.sortWithinPartitions("forecast_date"), batch_no),
+                arrivals.selectExpr("collect_set(forecast_date)", f"collect_set({self._forecasts.partition})").first,
+                lambda: self._forecasts.write(forecasts, batch_no),
+                lambda: self._actuals.write(actuals, batch_no),
             ],
         )
         if dates:
             touched = f"forecast_date IN ({', '.join(map(date_literal, dates))})"
-            sides = (table.read().where(touched) for table in (self._forecasts, self._actuals))
+            sides = (log.read(partitions).where(touched) for log in (self._forecasts, self._actuals))
             self._table.upsert(verification.daily_errors(*sides), changes.FORECAST_DAY)
 
     def read(self) -> DataFrame:

@@ -44,7 +44,9 @@ _NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "leaf_value", "co
 _MODEL = TreeEnsemble(pa.table(list(map(list, zip(*_NODES[::-1], strict=True))), names=_NODE_COLUMNS), LOGISTIC)
 
 
-def test_shapley_values_equal_the_mean_gain_over_all_orders(spark):
+@pytest.mark.parametrize("table_cells", [1_000, 12, 0])
+def test_shapley_values_equal_the_mean_gain_over_all_orders(spark, monkeypatch, table_cells):
+    monkeypatch.setattr("pluvion.operators.explanation.MAX_TABLE_CELLS", table_cells)
     records = list(itertools.product([-1.0, 0.0, 1.0], [0.0, 0.5], [-1.0, 1.0], [3.0]))
     rows = small_table(spark, records, ", ".join(f"{name} double" for name in _FEATURES))
     for row in tree_contributions(rows, _MODEL, _FEATURES).collect():
@@ -97,7 +99,7 @@ def test_individual_curves_of_fifty_reports(spark, small_dir):
 
 
 def test_a_linear_model_draws_curves_the_same_way(spark, small_dir):
-    model = store.load_model(spark, small_dir, store.RAIN_LOGIT)
+    model = store.load_model(spark, small_dir, store.RAIN_LOGIT).model
     rows = scorable_reports(spark, small_dir).repartition(3)
     curves = whatif.individual_curves(rows, model, read_catalog(spark, small_dir), n_samples=4).toArrow()
     assert_same(curves, _expected_curves(small_dir, curves, linear_scores, store.RAIN_LOGIT))

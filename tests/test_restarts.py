@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pluvion.operators.verification import outcomes
 from pluvion.plans import (
     features,
     features_sql,
@@ -18,7 +21,9 @@ from pluvion.plans import (
     streams_sql,
 )
 from pluvion.sources.stored import StoredTable
+from pluvion.sources.tables import TABLE_TYPES, read_reports, read_table, table_path
 from pluvion.streaming import views
+from pluvion.streaming.deliveries import catch_up, for_each_batch, replay
 from tests.support import assert_same, run_sql, side_by_side
 
 _REJECTED_LINES = f"SELECT count(*) FROM ({loading_sql.PARSED_LINES}) WHERE status <> 'ok'"
@@ -41,6 +46,7 @@ _STREAMS = {
     streams.stream_recent_history: (views.RecentHistory, streams_sql.RECENT_HISTORY),
     streams.stream_forecast_verification: (views.DailyVerification, streams_sql.DAILY_VERIFICATION),
 }
+_STREAMED_TABLES = ("weather_obs", "weather_lines", "obs_corrections", "forecasts")
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +102,61 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(awkward_dir, res
     assert applied == [0, 1, 1]
 
 
+def test_streams_take_in_the_files_that_arrive_between_runs(spark, awkward_dir, tmp_path):
+    data_dir, scores = tmp_path / "growing", []
+    data_dir.mkdir()
+    for name in set(TABLE_TYPES) - set(_STREAMED_TABLES):
+        (data_dir / f"{name}.parquet").symlink_to(table_path(awkward_dir, name))
+
+    def run(job):
+        return job(spark, str(data_dir), n_batches=1, out_dir=str(tmp_path / "out")).toArrow()
+
+    for file_no in range(3):
+        for name in _STREAMED_TABLES:
+            _deliver(awkward_dir, name, data_dir, file_no, n_files=3)
+        # A report is scored once, with the station rates of the run in which it arrives.
+        arrived = f"SELECT obs_id FROM '{data_dir}/weather_obs.parquet/{file_no}.parquet'"
+        scores.append(run_sql(str(data_dir), f"FROM ({streams_sql.REPORT_SCORES}) WHERE obs_id IN ({arrived})"))
+        with side_by_side(run, [*_STREAMS, streams.stream_rain_scoring]) as result_of:
+            for job, (_, statement) in _STREAMS.items():
+                assert_same(result_of(job), run_sql(str(data_dir), statement))
+            assert_same(result_of(streams.stream_rain_scoring), pa.concat_tables(scores))
+
+
+def test_a_batch_is_bounded_in_bytes(spark, awkward_dir, tmp_path):
+    sizes = [_deliver(awkward_dir, "weather_obs", tmp_path, file_no, n_files=6) for file_no in range(6)]
+    reports, counts = replay(spark, str(tmp_path), "weather_obs", f"{tmp_path}/out", 1, batch_bytes=2 * max(sizes)), []
+    catch_up(for_each_batch(reports, f"{tmp_path}/out/checkpoint", lambda rows, _: counts.append(rows.count())))
+    assert len(counts) == 3 and sum(counts) == read_reports(spark, awkward_dir).count()
+
+
+def test_a_late_batch_reads_and_rewrites_only_its_own_partitions(spark, small_dir, tmp_path):
+    view = views.DailyVerification(spark, str(tmp_path))
+    forecasts = read_table(spark, small_dir, "forecasts")
+    arrivals = forecasts.unionByName(outcomes(read_reports(spark, small_dir)), allowMissingColumns=True)
+    is_late = "obs_id IS NOT NULL AND forecast_date BETWEEN '2017-02-01' AND '2017-02-14'"
+    view.apply(arrivals.where(f"NOT ({is_late})"), 0)
+    # The other years' files are spoiled on purpose, so that reading or replacing any of them shows.
+    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if "part=2017" not in str(path)}
+    for path in others:
+        path.write_bytes(b"spoiled")
+    view.apply(arrivals.where(is_late), 1)
+    assert {path.read_bytes() for path in others} == {b"spoiled"}
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert_same(view.read(), run_sql(small_dir, streams_sql.DAILY_VERIFICATION))
+
+
+def test_scores_that_were_written_but_not_committed_count_once(spark, awkward_dir, tmp_path):
+    streams.stream_rain_scoring(spark, awkward_dir, n_batches=2, out_dir=str(tmp_path))
+    for commit in (tmp_path / "rain_scoring/checkpoint/commits").iterdir():
+        if commit.name in ("1", ".1.crc"):
+            commit.unlink()
+    rows = streams.stream_rain_scoring(spark, awkward_dir, n_batches=2, out_dir=str(tmp_path))
+    assert (tmp_path / "rain_scoring/checkpoint/commits/1").exists()
+    assert_same(rows, run_sql(awkward_dir, streams_sql.REPORT_SCORES))
+
+
 def test_scoring_resumes_after_its_last_finished_step(spark, awkward_dir, tmp_path, monkeypatch):
     merge, expected = StoredTable.merge, run_sql(awkward_dir, scoring_sql.STATION_DAY_PREDICTIONS)
 
@@ -112,3 +173,11 @@ def test_scoring_resumes_after_its_last_finished_step(spark, awkward_dir, tmp_pa
     again = {"first_date": "2017-03-01", "replace": True, "out_dir": str(tmp_path)}
     assert_same(scoring.score_station_days(spark, awkward_dir, **again), expected)
     assert set((tmp_path / "station_predictions/rows/part=2015").iterdir()) == finished
+
+
+def _deliver(source_dir, name, data_dir, file_no, n_files) -> int:
+    """Add a share of the rows of a table as one more file of its folder, and return the file's size."""
+    table, path = pq.read_table(table_path(source_dir, name)), data_dir / f"{name}.parquet/{file_no}.parquet"
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(table.take(list(range(file_no, len(table), n_files))), path)
+    return path.stat().st_size

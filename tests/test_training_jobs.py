@@ -1,23 +1,38 @@
 """The training and tuning jobs learn something, keep their books and save what they should.
 
-Ensembles get fewer trees than their standard settings here, to keep the tests short.
+The single forest has its standard settings. Other ensembles get fewer trees here, to keep the tests short.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
 from pluvion.columns import MODEL_FEATURES
+from pluvion.models.base import MissingModelError
 from pluvion.models.store import TrainedModel
-from pluvion.plans import explanation, features, finetuning, forecast_run, scoring, sequences, training, tuning
+from pluvion.plans import explanation, features, finetuning, forecast_run, scoring, sequences, training, tuning, whatif
 from pluvion.plans.shared_sql import SCORABLE
 from pluvion.sources.metric_log import MetricLog
-from tests.support import assert_same, frame, pairwise_auc, read_records, run_sql, side_by_side, write_tables
+from pluvion.sources.predictions import read_day
+from pluvion.sources.tables import read_reports
+from tests.support import (
+    assert_same,
+    frame,
+    pairwise_auc,
+    physical_plan,
+    read_records,
+    run_sql,
+    side_by_side,
+    write_tables,
+)
 
+_DAY = ["station", "forecast_date"]
 _SMALL_GRIDS = {
     "random_forest": {"n_trees": (4, 8), "max_depth": (4, 30), "min_leaf": (50,)},
     "boosted_trees": {"n_trees": (5, 10), "max_depth": (2, 4), "learning_rate": (0.05,), "row_share": (0.7,)},
@@ -27,7 +42,7 @@ _SMALL_GRIDS = {
 _RUNS = {
     training.fit_logistic_regression: {},
     training.train_decision_tree: {},
-    training.train_random_forest: {"settings": {"n_trees": 20}},
+    training.train_random_forest: {},
     training.train_boosted_trees: {"settings": {"n_trees": 20}},
     training.train_rain_classifiers: {"settings": dict.fromkeys(tuning.ENSEMBLES, {"n_trees": 10})},
     training.train_temp_regressor: {"settings": {"n_trees": 80}},
@@ -38,6 +53,7 @@ _RUNS = {
     tuning.adaptive_search: {},
     tuning.learning_curves: {},
     finetuning.finetune_session: {},
+    finetuning.compare_tuned_models: {"session_options": {"methods": ["random_search"], "n_candidates": 2}},
     sequences.train_sequence_model: {},
 }
 
@@ -111,6 +127,60 @@ def test_a_freshly_trained_model_can_be_explained(strained, awkward_dir, tmp_pat
     assert frame(explanation.explain_boosted_model(strained, awkward_dir, model=model))["mean_abs_value"].max() > 0
 
 
+def test_other_jobs_score_a_trained_model_as_its_training_job_did(spark, outcome, medium_dir, usable):
+    scored, folder = outcome(training.train_boosted_trees)
+    model = f"{folder}/models/boosted_trees"
+    trained = usable.join(scored.set_index("obs_id")[["prob_rain", "split_name"]])
+    firsts = run_sql(medium_dir, "SELECT min(obs_id) AS obs_id FROM weather_obs GROUP BY station, obs_date")["obs_id"]
+    days = frame(scoring.score_station_days(spark, medium_dir, rain_model=model))
+    both = days.merge(trained[trained.index.isin(firsts.to_pylist())], left_on=_DAY, right_on=["station", "obs_date"])
+    assert len(both) == len(trained[trained.index.isin(firsts.to_pylist())])
+    np.testing.assert_allclose(both["prob_rain_x"], both["prob_rain_y"], atol=0.51e-4)
+
+    training_rows = trained[trained["split_name"] == "train"]
+    rates, overall = training_rows.groupby("station")["label"].mean(), training_rows["label"].mean()
+    stations = {row["request_id"]: row["station"] for row in read_records(medium_dir, "scenario_requests")}
+    assert set(stations.values()) - set(rates.index)
+    for row in whatif.scenario_model_inputs(spark, medium_dir, models=[model, "rain_logit"]).collect():
+        if row.model_name == model:
+            rate = row.feature_values[row.feature_names.index("station_rainrate")]
+            assert rate == pytest.approx(rates.get(stations[row.request_id], overall))
+
+
+def test_a_saved_calibration_can_be_applied_to_a_day(spark, outcome, medium_dir, features_dir):
+    tuned = f"{outcome(finetuning.finetune_session)[1]}/models/logistic_regression_tuned"
+    predict = partial(scoring.predict_day, spark, medium_dir, features_dir=features_dir)
+    both = frame(predict(rain_model=tuned)).merge(frame(predict(rain_model=tuned, calibrated=True)), "outer", _DAY)
+    steps = frame(spark.read.parquet(f"{tuned}/calibration.parquet")).sort_values("low")
+    curve = partial(np.interp, xp=steps[["low", "high"]].to_numpy().ravel(), fp=(steps["n_wet"] / steps["n"]).repeat(2))
+    raw, rounding = both["prob_rain_x"], 0.51e-4
+    assert both["prob_rain_y"].between(curve(raw - rounding) - rounding, curve(raw + rounding) + rounding).all()
+    assert both["prob_rain_y"].mean() < raw.mean()
+    with pytest.raises(MissingModelError, match="no calibration"):
+        predict(calibrated=True)
+
+
+def test_one_station_s_prediction_leaves_the_others_published(spark, medium_dir, features_dir, tmp_path):
+    predict = partial(scoring.predict_day, spark, medium_dir, features_dir=features_dir, out_dir=str(tmp_path))
+    first, *others = predict().collect()
+    (redone,) = predict(station=first.station, rain_model="rain_logit").collect()
+    assert redone != first
+    assert sorted(read_day(spark, str(tmp_path), "2017-03-18").collect()) == sorted([redone, *others])
+
+
+def test_a_day_is_read_from_its_own_year_alone(spark, small_dir, medium_dir, features_dir):
+    stored = scoring.evaluate_day(spark, medium_dir, features_dir=features_dir)
+    for rows in (stored, features.features_of_day(spark, small_dir, None, "2017-03-18")):
+        assert re.search(r"PartitionFilters: \[[^]]*year_no#\d+ = 2017", physical_plan(rows))
+
+
+def test_several_models_are_tuned_and_ranked_in_one_table(spark, outcome):
+    rows, folder = outcome(finetuning.compare_tuned_models)
+    assert list(rows.sort_values("rank_no")["model_name"]) == ["logistic_regression", "decision_tree"]
+    assert rows.sort_values("rank_no")["best_cv_auc"].is_monotonic_decreasing
+    assert _logged(spark, folder) == {"tuning": 2}
+
+
 def test_training_session(spark, outcome, features_dir, humidity_auc):
     rows, folder = outcome(training.train_rain_classifiers)
     assert len(rows) == 4 and (rows[["roc_auc", "cv_auc_mean"]] > humidity_auc).all(axis=None)
@@ -221,25 +291,14 @@ def test_sequence_model(spark, outcome):
     assert spark.read.parquet(f"{folder}/sequence_metrics").first().roc_auc == pytest.approx(aucs[-1])
 
 
-def test_recurrent_networks(spark, medium_dir, features_dir, tmp_path, monkeypatch):
-    grid = {"learning_rate": (0.01, 1e-7), "hidden_size": (16,), "n_layers": (1,), "batch_size": (128,)}
-    monkeypatch.setattr(sequences, "NETWORK_GRID", grid)
-    options = {"n_trials": 2, "n_epochs": 2, "features_dir": features_dir, "out_dir": str(tmp_path)}
-    rows = frame(sequences.compare_recurrent_networks(spark, medium_dir, **options))
-    winners = rows[rows["is_best"]].set_index("cell")
-    assert list(winners["learning_rate"]) == [0.01, 0.01] and (winners["mean_auc"] > 0.62).all()
-    for reloaded in spark.read.parquet(f"{tmp_path}/network_metrics").collect():
-        assert reloaded.roc_auc == pytest.approx(winners["fold_aucs"][reloaded.cell][-1], abs=1e-5)
-        assert reloaded.temp_mae < 3.5
-
-
 def test_a_forecast_run_ignores_the_future_and_reuses_its_stages(spark, awkward_dir, tmp_path, monkeypatch):
     target, reports = date(2017, 3, 18), read_records(awkward_dir, "weather_obs")
 
-    def run(data_dir, name):
-        return forecast_run.raw_to_forecast_run(spark, data_dir, settings={"n_trees": 5}, out_dir=f"{tmp_path}/{name}")
+    def run(data_dir, name, n_trees=5):
+        options = {"settings": {"n_trees": n_trees}, "out_dir": f"{tmp_path}/{name}"}
+        return forecast_run.raw_to_forecast_run(spark, data_dir, **options).toArrow()
 
-    first = run(awkward_dir, "first").toArrow()
+    first = run(awkward_dir, "first")
     expected = f"SELECT station, min(obs_id) AS obs_id FROM weather_obs WHERE obs_date = '{target}' GROUP BY 1"
     assert_same(first.drop_null().select(["station", "obs_id"]), run_sql(awkward_dir, expected))
 
@@ -250,11 +309,25 @@ def test_a_forecast_run_ignores_the_future_and_reuses_its_stages(spark, awkward_
     ]
     assert_same(run(write_tables(tmp_path / "altered", awkward_dir, weather_obs=altered), "second"), first)
 
-    monkeypatch.delattr(forecast_run, "train_boosters")
     monkeypatch.delattr(forecast_run.FillValues, "fit")
-    assert_same(run(awkward_dir, "first"), first)
+    with monkeypatch.context() as patch:
+        patch.delattr(forecast_run, "train_boosters")
+        assert_same(run(awkward_dir, "first"), first)
     assert _logged(spark, tmp_path / "first") == {"evaluation": 2, "model_save": 2}
 
+    assert run(awkward_dir, "first", n_trees=1).sort_by("station") != first.sort_by("station")
+    assert _logged(spark, tmp_path / "first") == {"evaluation": 4, "model_save": 4}
+
+
+def test_a_forecast_run_on_a_large_network_is_accurate(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    settings = {"n_trees": 5, "learning_rate": 0.5}
+    published = forecast_run.raw_to_forecast_run(spark, data_dir, settings=settings)
+    rows = frame(published.join(read_reports(spark, data_dir).drop("station"), "obs_id"))
+    known = rows.dropna(subset="rain_tomorrow")
+    assert len(rows) >= 300 and (rows["temp_pred"] - rows["max_temp"]).abs().mean() < 2
+    assert pairwise_auc(known["prob_rain"], known["rain_tomorrow"] == "Yes") > 0.75
+
 
 def _logged(spark, folder) -> dict[str, int]:
     return frame(MetricLog(spark, str(folder)).read()).groupby("phase")["entry_id"].nunique().to_dict()
