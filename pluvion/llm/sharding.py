@@ -45,6 +45,8 @@ def hilbert_shards(
             row_no="monotonically_increasing_id()",
         )
     )
+    if not n_rows:
+        return unwrapped(points, curve_index="0L", shard="0", slot="0L")
     grids = in_parallel(rows.sparkSession, [partial(_equal_cells, points, axis, bits) for axis in axes])
     for axis, grid in zip(axes, grids):
         located = grid.assign(points).withColumn("cells", grid.cuts)
