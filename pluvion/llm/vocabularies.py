@@ -1,4 +1,4 @@
-"""Tokenising with public vocabularies. A piece of text that recurs in a batch is tokenised only once.
+"""Tokenising with public vocabularies. A worker tokenises a word once and then remembers it.
 
 The vocabulary files have to lie at the same path on every executor.
 """
@@ -8,13 +8,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from functools import cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
@@ -28,7 +28,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How byte-level vocabularies split a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-ENCODED_AT_ONCE = 1 << 16
+ENCODED_AT_ONCE = 1 << 13
+REMEMBERED_BYTES = 16 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,16 +40,41 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-@dataclass(frozen=True)
-class WordVocabulary:
+class Remembering:
+    """Keeps the ids of up to ``REMEMBERED_BYTES`` of pieces of text, and tokenises only the pieces it has not met."""
+
+    def __init__(self, tokenise: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        """``tokenise`` gives the ids of some pieces end to end, and each piece's number of ids."""
+        self.tokenise = tokenise
+        self.pieces, self.ids, self.sizes = pa.array([], pa.string()), *_flattened([])
+
+    def encode(self, pieces: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the pieces end to end, and the bounds of each piece's."""
+        places = self._places(pieces.dictionary)
+        starts, sizes, numbers = bounds_of(self.sizes)[places], self.sizes[places], pieces.indices.to_numpy()
+        return self.ids[ranges(starts[numbers], sizes[numbers])], bounds_of(sizes[numbers])
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        # Common pieces are met early, so the later ones are forgotten first.
+        while self.pieces.nbytes > REMEMBERED_BYTES:
+            sizes = self.sizes[: len(self.sizes) // 2]
+            self.pieces, self.ids, self.sizes = self.pieces[: len(sizes)], self.ids[: sizes.sum()], sizes
+        wanted, places = pc.index_in(self.pieces, distinct).fill_null(-1).to_numpy(), np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.pieces) + np.arange(len(new))
+        encoded = [self.tokenise(new[part]) for part in text_portions(new, ENCODED_AT_ONCE)]
+        ids, sizes = map(np.concatenate, zip((self.ids, self.sizes), *encoded))
+        self.pieces, self.ids, self.sizes = pa.concat_arrays([self.pieces, new]), ids, sizes
+        return places
+
+
+class WordVocabulary(Remembering):
     """Encodes words as they would be after a space. A fallback token is a byte that stands for no character."""
 
-    encode_words: Callable[[list[str]], Iterable[list[int]]]
-    is_fallback: np.ndarray
-
-    def encode(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the words end to end, and the bounds of each word's."""
-        return _expanded(words, lambda some: _flattened(list(self.encode_words(some.to_pylist()))))
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], is_fallback: np.ndarray):
+        super().__init__(lambda words: _flattened(list(encode_words(words.to_pylist()))))
+        self.is_fallback = is_fallback
 
 
 @cache
@@ -78,6 +104,7 @@ class TextTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.chunks = Remembering(self._encode_chunks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text's."""
@@ -89,7 +116,7 @@ class TextTokenizer:
         is_edge = _never_merged_across(data)
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
-        ids, chunk_bounds = _expanded(as_binary(data, edges).view(pa.string()).dictionary_encode(), self._encode_chunks)
+        ids, chunk_bounds = self.chunks.encode(as_binary(data, edges).view(pa.string()).dictionary_encode())
         return ids, chunk_bounds[np.searchsorted(edges, bounds)]
 
     def _is_plain_byte_level(self) -> bool:
@@ -128,12 +155,3 @@ def _never_merged_across(data: bytes) -> np.ndarray:
 
 def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
-
-
-def _expanded(
-    pieces: pa.DictionaryArray, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [encode(pieces.dictionary[part]) for part in text_portions(pieces.dictionary, ENCODED_AT_ONCE)]
-    ids, sizes = map(np.concatenate, zip(_flattened([]), *encoded))
-    numbers = pieces.indices.to_numpy()
-    return ids[ranges(bounds_of(sizes)[numbers], sizes[numbers])], bounds_of(sizes[numbers])
