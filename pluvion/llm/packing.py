@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from pluvion.llm.vocabularies import text_tokenizer
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.session import materialize
 
-MIN_SALTS = 256
-PIECES_PER_SALT = 1_000_000
+MIN_GROUPS = 2048
+MAX_GROUP_PIECES = 4_000_000
 
 
 def pack_documents(
@@ -61,7 +61,7 @@ def pack_documents(
         _places(pack(counts, capacity)),
         "length long, first_no long, end_no long, each long, first_sequence long, first_offset long",
     )
-    numbered = _numbered_by_length(pieces, max(MIN_SALTS, sum(counts.values()) // PIECES_PER_SALT))
+    numbered = _numbered_by_length(pieces, counts)
     placed = derive(
         numbered.join(F.broadcast(places), "length").where("piece_no >= first_no AND piece_no < end_no"),
         sequence_id="first_sequence + (piece_no - first_no) DIV each",
@@ -95,11 +95,13 @@ def _pieces(batch: pa.RecordBatch, tokenizer_path: str, capacity: int, end_id: i
     }
 
 
-def _numbered_by_length(pieces: DataFrame, n_salts: int) -> DataFrame:
-    """Add ``piece_no``, from 0 within each length. Full pieces alone may be most rows, so lengths are salted."""
-    salted = derive(pieces, salt=f"pmod(hash(variant, piece), {n_salts})")
-    counts = aggregate(salted, ["length", "salt"], n="count(*)")
-    before = joinable(project(counts, "length", "salt", before=f"sum(n) {over(['length'], ['salt'])} - n"))
+def _numbered_by_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add ``piece_no``, from 0 within each length. Frequent lengths are salted: full pieces may be most rows."""
+    group_size = min(sum(counts.values()) // MIN_GROUPS + 1, MAX_GROUP_PIECES)
+    n_salts = ", ".join(str(counts.get(length, 0) // group_size + 1) for length in range(max(counts, default=0) + 1))
+    salted = derive(pieces, salt=f"pmod(hash(variant, piece), array({n_salts})[int(length)])")
+    groups = aggregate(salted, ["length", "salt"], n="count(*)")
+    before = joinable(project(groups, "length", "salt", before=f"sum(n) {over(['length'], ['salt'])} - n"))
     within = derive(salted, place=f"row_number() {over(['length', 'salt'], [*KEY, 'piece'])} - 1")
     return derive(within.join(before, ["length", "salt"]), piece_no="before + place")
 
