@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from pluvion.columns import CATEGORIES, MEASURES, REPORT_KEYS, WEATHER_FIELDS
-from pluvion.functions.sql import aggregate, derive, double, project, quoted, stack
+from pluvion.functions.sql import aggregate, derive, double, named, project, quoted, stack
 from pluvion.functions.weather import IS_LABELLED
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.operators.distribution import HAS_VALUE, typical_values, value_counts
@@ -94,16 +94,25 @@ class FillValues:
 
 def clean(reports: DataFrame) -> tuple[DataFrame, FillValues]:
     """The labelled reports without their sparse fields and with every other gap filled."""
+    values = FillValues.fit(reports.where(IS_LABELLED))
+    return cleaned_with(reports, values), values
+
+
+def cleaned_with(reports: DataFrame, values: FillValues) -> DataFrame:
+    """The rows of ``clean``, for fill values that are already fitted."""
     labelled = reports.where(IS_LABELLED).select(*REPORT_KEYS, *WEATHER_FIELDS)
-    values = FillValues.fit(labelled)
     kept = [field for field in FILLED_FIELDS if field not in values.sparse_fields]
-    return values.fill(labelled, kept).drop(*values.sparse_fields), values
+    return values.fill(labelled, kept).drop(*values.sparse_fields)
+
+
+def null_counts(fields: Sequence[str]) -> list[Column]:
+    """Aggregates for the number of nulls in each field, which can also be observed on a pass made anyway."""
+    return named(**{field: f"count(*) - count({field})" for field in fields})
 
 
-def audit(reports: DataFrame, values: FillValues) -> DataFrame:
-    """What becomes of each field's missing cells when the reports are cleaned with these values."""
-    missing = aggregate(reports, **{field: f"count(*) - count({field})" for field in WEATHER_FIELDS})
-    raw = missing.unpivot([], list(WEATHER_FIELDS), "field", "missing_raw")
+def audit(missing: Mapping[str, int], values: FillValues) -> DataFrame:
+    """What becomes of the raw reports' missing cells, given their ``null_counts``, in cleaning with these values."""
+    raw = small_table(values.by_station.table.sparkSession, missing.items(), "field string, missing_raw bigint")
     joined = raw.join(values.summary(), "field", "left").fillna(0, ["n_rows", "n_missing", "n_unfilled"])
     dropped = f"100 * n_missing > {MAX_MISSING_PERCENT} * n_rows"
     return project(
@@ -124,9 +133,8 @@ def missing_cells(fields: Sequence[str]) -> str:
     return " + ".join(f"CAST({field} IS NULL AS INT)" for field in fields)
 
 
-def require_complete(rows: DataFrame, fields: Sequence[str]) -> None:
-    """Fail if a null remains in any of the fields."""
-    gaps = aggregate(rows, **{field: f"count(*) - count({field})" for field in fields}).first().asDict()
+def require_complete(gaps: Mapping[str, int]) -> None:
+    """Fail if any of some ``null_counts`` is not 0."""
     if any(gaps.values()):
         raise ValueError(f"Nulls remain in {', '.join(field for field, count in gaps.items() if count)}")
 

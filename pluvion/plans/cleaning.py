@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from pluvion.columns import MEASURES, REPORT_KEYS
+from pluvion.columns import MEASURES, REPORT_KEYS, WEATHER_FIELDS
 from pluvion.functions.sql import date_literal, project
 from pluvion.functions.weather import IS_LABELLED
 from pluvion.operators import imputation
 from pluvion.operators.features import with_all_fields
-from pluvion.operators.imputation import FILLED_FIELDS, FillValues
+from pluvion.operators.imputation import FILLED_FIELDS, FillValues, null_counts
 from pluvion.operators.profiling import sketched_medians
 from pluvion.plans.defaults import TRAINING_END
-from pluvion.session import in_parallel, output_folder
+from pluvion.session import output_folder
 from pluvion.sources.files import write_table
 from pluvion.sources.tables import read_reports
 
@@ -31,23 +31,20 @@ def clean_observations(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     """
     folder = output_folder(spark, out_dir)
     reports = read_reports(spark, data_dir)
-    cleaned, values = imputation.clean(reports)
-    stored, missing_before = in_parallel(
-        spark,
-        [
-            lambda: write_table(cleaned, f"{folder}/clean_reports"),
-            lambda: _write_audit(reports, values, folder),
-        ],
-    )
-    imputation.require_complete(stored, stored.columns)
-    logger.info("Dropped fields: %s. Missing cells: %d before, 0 after", values.sparse_fields, missing_before)
+    values, before, after = FillValues.fit(reports.where(IS_LABELLED)), Observation(), Observation()
+    cleaned = imputation.cleaned_with(reports.observe(before, *null_counts(WEATHER_FIELDS)), values)
+    stored = write_table(cleaned.observe(after, *null_counts(cleaned.columns)), f"{folder}/clean_reports")
+    imputation.require_complete(after.get)
+    write_table(imputation.audit(before.get, values).coalesce(1), f"{folder}/cleaning_audit")
+    logger.info("Dropped fields: %s. Missing cells: %d before, 0 after", values.sparse_fields, sum(before.get.values()))
     return with_all_fields(stored)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every missing cell: lost with its row, dropped with its field, or filled locally or globally."""
     reports = read_reports(spark, data_dir)
-    return imputation.audit(reports, FillValues.fit(reports.where(IS_LABELLED)))
+    missing = reports.agg(*null_counts(WEATHER_FIELDS)).first().asDict()
+    return imputation.audit(missing, FillValues.fit(reports.where(IS_LABELLED)))
 
 
 def impute_from_training_period(
@@ -65,9 +62,3 @@ def impute_from_training_period(
 def approx_station_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the station medians from fixed-size sketches, in a single aggregation."""
     return sketched_medians(read_reports(spark, data_dir).where(IS_LABELLED), "station", MEASURES)
-
-
-def _write_audit(reports: DataFrame, values: FillValues, folder: str) -> int:
-    """Write the audit and return how many cells the raw reports lack."""
-    audit = write_table(imputation.audit(reports, values), f"{folder}/cleaning_audit")
-    return audit.selectExpr("sum(missing_raw)").first()[0]

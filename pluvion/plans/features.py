@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pluvion.columns import MODEL_FEATURES, REPORT_KEYS, SCALED_FEATURES, STATION_RATE
 from pluvion.functions import weather
-from pluvion.functions.sql import date_literal, derive, named, project, quoted
+from pluvion.functions.sql import date_literal, derive, project, quoted
 from pluvion.operators import changes, history, profiling
 from pluvion.operators.correlation import pairwise_correlations
 from pluvion.operators.encoding import Scaling, StationRates, labelled, out_of_fold_rates
 from pluvion.operators.features import FEATURE_COLUMNS, SEQUENCE_INPUTS, feature_table, scorable, sequence_samples
+from pluvion.operators.imputation import null_counts
 from pluvion.operators.splits import N_FOLDS
 from pluvion.plans.defaults import TARGET_DATE, TRAINING_END
 from pluvion.session import output_folder, spread
@@ -144,8 +145,7 @@ def build_feature_table(
     """
     folder, observation = output_folder(spark, out_dir), Observation()
     rows = feature_table(read_reports(spark, data_dir), backfill=backfill)
-    counted = rows.observe(observation, *named(**{name: f"count_if({name} IS NULL)" for name in rows.columns}))
-    stored = _write_by_year(counted, f"{folder}/features")
+    stored = _write_by_year(rows.observe(observation, *null_counts(rows.columns)), f"{folder}/features")
     nulls = {name: count for name, count in observation.get.items() if count}
     write_json(spark, f"{folder}/feature_nulls.json", nulls)
     if nulls:
