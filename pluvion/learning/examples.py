@@ -28,7 +28,7 @@ from pluvion.operators.distribution import equal_frequency_limits
 from pluvion.operators.encoding import StationRates
 from pluvion.operators.lookup import Lookup
 from pluvion.operators.splits import SEED, random_key
-from pluvion.session import prepare_workers
+from pluvion.session import materialize, prepare_workers
 
 # Every tree, on any number of rows, chooses its splits among this many bins per feature.
 N_BINS = 128
@@ -151,7 +151,7 @@ class Examples:
 
     Station rates are fitted anew on each subset's training parts, so no label reaches a fit that is validated
     on it. The rows are read a few times, so costly ones should be materialized. Use as a context manager, which
-    gives the caches back.
+    gives the cache back.
     """
 
     def __init__(
@@ -179,9 +179,8 @@ class Examples:
         return self
 
     def __exit__(self, *_) -> None:
-        for cached in self._computed.values():
-            if isinstance(cached, DataFrame):
-                cached.unpersist()
+        if "binned" in self._computed:
+            self.binned.unpersist()
 
     def size(self, parts: Sequence[int]) -> tuple[int, int]:
         """How many rows some parts hold, and how many of those are wet."""
@@ -203,7 +202,7 @@ class Examples:
 
     @_computed_once
     def vectors(self) -> DataFrame:
-        """The cached columns of a ``Batch``, dealt evenly to the tasks in an order that depends only on the ids."""
+        """The stored columns of a ``Batch``, dealt evenly to the tasks in an order that depends only on the ids."""
         if not self.n_rows:
             raise ValueError("There are no rows to train on")
         prepare_workers()
@@ -212,7 +211,7 @@ class Examples:
         if self.layout.refits_rates:
             rows = self._with_rates(rows)
         rows = project(rows, "part", TEMPERATURE, "x", label="CAST(label AS TINYINT)", draw=random_key(self.seed + 1))
-        return rows.repartition(self.n_tasks, "draw").sortWithinPartitions("draw").persist()
+        return materialize(rows.repartition(self.n_tasks, "draw").sortWithinPartitions("draw"))
 
     @_computed_once
     def binned(self) -> DataFrame:
@@ -272,7 +271,7 @@ def in_parts(parts: Sequence[int]) -> str:
 
 def tasks_for(n_rows: int) -> int:
     """How many tasks share the rows. It does not depend on the cluster, so neither does any model."""
-    return max(2 ** (max(n_rows // 2400, 2).bit_length() // 2), math.ceil(n_rows / MAX_TASK_ROWS))
+    return max(2 ** (max(n_rows // 5000, 2).bit_length() // 2), math.ceil(n_rows / MAX_TASK_ROWS))
 
 
 def read_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Batch]:

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pluvion.functions.arrays import logistic
 from pluvion.learning import forest
 from pluvion.learning.boosting import train_boosters
 from pluvion.learning.examples import N_BINS, TEMPERATURE, Examples, Fit, Settings, Subset
@@ -124,11 +125,11 @@ def test_boosting_equals_a_plain_sequential_fit(examples, target):
         best = max(sides, key=lambda pair: sum(weight[side].sum() * mean(side) ** 2 for side in pair), default=None)
         return members * mean(members) if best is None else sum(tree(residual, side, depth - 1) for side in best)
 
-    # The loss of a chance curves a quarter as much as a squared error at most, so its steps are four times as long.
-    link, step = (lambda score: 1 / (1 + np.exp(-score)), 4) if target == "label" else (lambda score: score, 1)
+    # Spark fits half the log-odds, first to labels of -1 and 1 and then to gradients of four times the residuals.
+    link, steps = (logistic, [4] + [8 * 0.5] * 5) if target == "label" else (np.positive, [1] + [0.5] * 5)
     scores = np.zeros(len(rows))
-    for rate in [1.0] + [0.5] * 5:
-        scores += rate * step * tree(actual - link(scores), np.ones(len(rows), bool), 2)
+    for step in steps:
+        scores += step * tree(actual - link(scores), np.ones(len(rows), bool), 2)
     trained = train_and_measure(examples, train_boosters, kept=[fit]).models[fit]
     np.testing.assert_allclose(_predicted(trained, examples, "part < 2"), link(scores), rtol=1e-9)
 
