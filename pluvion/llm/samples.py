@@ -41,7 +41,7 @@ def bounded_sample(
     candidates = materialize(derive(candidates, stratum="label" if balanced else "0"))
     sized = candidates.join(joinable(aggregate(candidates, ["stratum"], n="count(DISTINCT text_hash)")), "stratum")
     # A draw is about the row's rank in its stratum, which leaves few rows to be sorted.
-    draws = project(sized, "text_hash", "label", "n_bytes", draw="n * pmod(xxhash64(text_hash), 1L << 52) / (1L << 52)")
+    draws = project(sized, "text_hash", "label", "n_bytes", draw="pmod(xxhash64(text_hash), 1L << 52) / (1L << 52) * n")
     first = draws.where(f"draw <= {max_rows}").distinct().orderBy("draw", "label").limit(max_rows).toArrow()
     fits = []
     for n_bytes in first["n_bytes"].to_pylist():

@@ -57,8 +57,8 @@ def test_log_count_ratios_compare_the_classes_shares():
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_storage(spark):
-    rows = [(number, prose(number, 20), "big" if number % 10 else "small") for number in range(600)]
-    rows += [(600 + number, prose(0, 20), "small") for number in range(300)] + [(999, prose(1, 9_000), "huge")]
+    rows = [(number, prose(number, 20), "big" if number % 10 else "small") for number in range(6_000)]
+    rows += [(6_000 + number, prose(0, 20), "small") for number in range(300)] + [(9_999, prose(1, 9_000), "huge")]
 
     def sample(ordered: list) -> list:
         docs = small_table(spark, ordered, "doc_id long, text string, lang string")
