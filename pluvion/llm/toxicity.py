@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvion.functions.arrays import logistic
@@ -19,7 +20,7 @@ from pluvion.functions.sql import aggregate
 from pluvion.llm.corpus import Columns, carried, joinable, keyed, map_texts
 from pluvion.llm.label_model import LabelModel
 from pluvion.llm.linear import Hyperplane, fit_sparse_logistic
-from pluvion.llm.samples import binary_labels, bounded_sample, described, labelled
+from pluvion.llm.samples import binary_labels, bounded_sample, described
 from pluvion.llm.voters import LEXICONS, PATTERNS, TellingTerms, TermList, Voters, word_terms
 from pluvion.operators.bounded import small_table
 from pluvion.session import materialize
@@ -55,7 +56,9 @@ class ToxicityClassifier:
         ``max_bytes`` bytes. If no voter ever fires, all texts get the same score.
         """
         labels = small_table(docs.sparkSession, [], "doc_id long, label int") if labels is None else labels
-        examples = materialize(bounded_sample(docs, labelled(docs, labels), max_rows, max_bytes))
+        labels = joinable(binary_labels(labels))
+        candidates = materialize(described(docs).drop("label").join(labels, "doc_id", "left"))
+        examples = materialize(bounded_sample(docs, candidates.where("label IS NOT NULL"), max_rows, max_bytes))
         written = {name: word_terms(words) for name, words in lexicons.items()}
         voters = Voters.of(written | TellingTerms.of(examples).lexicons(), patterns)
         if not 1 <= len(voters.names) <= MAX_VOTERS:
@@ -64,9 +67,9 @@ class ToxicityClassifier:
 
         def weakly_labelled(batch: pa.RecordBatch) -> Columns:
             chances = label_model.posterior(voters.unpacked(voters.vote(batch["text"])))
-            return {"text": batch["text"], "draw": batch["draw"], "label": chances}
+            return {"text": batch["text"], "draw": batch["draw"], "label": pc.coalesce(batch["label"], chances)}
 
-        sample = bounded_sample(docs, described(docs), max_rows, max_bytes)
+        sample = bounded_sample(docs, candidates, max_rows, max_bytes)
         sample = materialize(map_texts(sample, weakly_labelled, "text string, draw double, label double"))
         telling = TellingTerms.of(sample)
         fitted = fit_sparse_logistic(telling.rows, telling.labels, len(telling.terms))
@@ -102,7 +105,7 @@ def _fit_label_model(docs: DataFrame, labels: DataFrame, voters: Voters) -> Labe
         lambda batch: {**carried(batch), "ballot": voters.vote(batch["text"])},
         "doc_id long, ballot long",
     )
-    observed = ballots.join(joinable(binary_labels(labels)), "doc_id", "left")
+    observed = ballots.join(labels, "doc_id", "left")
     counts = aggregate(observed, ["ballot", "label"], n="count(*)")
     patterns = counts.orderBy("ballot", "label").limit(MAX_VOTE_PATTERNS + 1).toArrow()
     if len(patterns) > MAX_VOTE_PATTERNS:

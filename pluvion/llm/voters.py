@@ -28,6 +28,7 @@ TERM_KINDS = (0, 3, 4, 5, 6, 7, 8, 9, 10)
 MINED_KINDS = {"words": (0,), "short_stems": (3, 4, 5), "middle_stems": (5, 6, 7), "long_stems": (7, 8, 9, 10)}
 MAX_TELLING_TERMS = 4096
 MINING_BAGS = 3
+SURE_GAIN = 8
 SIEVE_BITS = 18
 
 # English words that are typical of abuse, by kind.
@@ -132,19 +133,25 @@ class TellingTerms:
         return cls(terms, SparseRows.from_columns(table), table["label"].to_numpy())
 
     def lexicons(self) -> dict[str, np.ndarray]:
-        """A short lexicon for each kind of term and each of a few overlapping parts of the sample."""
-        holders, mined = owners(np.diff(self.rows.bounds)), {}
+        """A short lexicon for each kind of term and each of a few overlapping parts of the sample.
+
+        Among so many rare terms, some occur only in toxic texts by chance. So a text that has a term which is sure
+        gives no credit to its doubtful ones.
+        """
+        holders, worth, mined = owners(np.diff(self.rows.bounds)), 3 * self.labels - 2, {}
+        is_sure = (np.bincount(self.rows.features, worth[holders]) >= SURE_GAIN)[self.rows.features]
+        counts = is_sure | (worth[holders] < 0) | ~np.isin(holders, holders[is_sure])
         for name, kinds in MINED_KINDS.items():
             for bag in range(MINING_BAGS):
-                usable = np.isin(self.terms.kinds, kinds)[self.rows.features] & (holders % MINING_BAGS != bag)
-                if chosen := _cover(holders[usable], self.rows.features[usable], self.labels):
+                usable = counts & np.isin(self.terms.kinds, kinds)[self.rows.features] & (holders % MINING_BAGS != bag)
+                if chosen := _cover(holders[usable], self.rows.features[usable], worth.copy()):
                     mined[f"mined_{name}_{bag}"] = self.terms.terms[chosen]
         return mined
 
 
-def _cover(holders: np.ndarray, features: np.ndarray, labels: np.ndarray) -> list[int]:
-    """Pick features as long as one adds two more toxic texts than twice the clean texts that it adds."""
-    worth, chosen = 3 * labels - 2, []
+def _cover(holders: np.ndarray, features: np.ndarray, worth: np.ndarray) -> list[int]:
+    """Pick features as long as one adds texts that are worth 2; a toxic text is worth 1 and a clean one -2."""
+    chosen = []
     while (gains := np.bincount(features, worth[holders], 1)).max() >= 2:
         chosen.append(int(gains.argmax()))
         worth[holders[features == chosen[-1]]] = 0

@@ -68,9 +68,15 @@ def write_odd_tables(folder: Path, is_empty: bool) -> str:
 
 
 @pytest.fixture(scope="module")
-def folders(tmp_path_factory, small_dir, medium_dir) -> dict[str, str]:
+def large_dir(data_root) -> str:
+    """Tables with about a hundred held-out documents of each rare label."""
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, small_dir, large_dir) -> dict[str, str]:
     made = {kind: write_odd_tables(tmp_path_factory.mktemp(kind), kind == "empty") for kind in ("odd", "empty")}
-    return {**made, "small": small_dir, "medium": medium_dir, "out": str(tmp_path_factory.mktemp("pipeline"))}
+    return {**made, "small": small_dir, "large": large_dir, "out": str(tmp_path_factory.mktemp("pipeline"))}
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +92,7 @@ def result(spark, folders):
     learned = (jobs.toxicity_scores, jobs.language_predictions, jobs.quality_scores)
     cases = [
         (corpus_pipeline.run, "small"),
-        *((job, "medium" if job in learned else "small") for job in JOBS),
+        *((job, "large" if job in learned else "small") for job in JOBS),
         *((step, kind) for step in (*JOBS, *STAGES) for kind in ("odd", "empty")),
     ]
     with side_by_side(run, cases) as wait_for:
@@ -149,17 +155,17 @@ def test_shard_assignment(result, small_dir):
 @pytest.mark.parametrize(
     ("job", "label", "n_folds", "fold"), [(jobs.toxicity_scores, "toxic", 5, 0), (jobs.quality_scores, "quality", 4, 2)]
 )
-def test_scores_are_right_on_held_out_labels(result, medium_dir, job, label, n_folds, fold):
-    found = by_id(result(job, "medium"), "held_out", "predicted")
+def test_scores_are_right_on_held_out_labels(result, large_dir, job, label, n_folds, fold):
+    found = by_id(result(job, "large"), "held_out", "predicted")
     assert all(row[0] == (zlib.crc32(str(doc_id).encode()) % n_folds == fold) for doc_id, row in found.items())
-    outcomes = Counter((row[label], *found[row["doc_id"]]) for row in read_records(medium_dir, "labels"))
+    outcomes = Counter((row[label], *found[row["doc_id"]]) for row in read_records(large_dir, "labels"))
     for value in (0, 1):
         assert outcomes[value, True, value] >= 5 * outcomes[value, True, 1 - value]
 
 
-def test_languages_are_right_on_held_out_documents(result, medium_dir):
-    found = by_id(result(jobs.language_predictions, "medium"), "held_out", "lang_pred")
-    held_out = [row for row in read_records(medium_dir, "documents") if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1]
+def test_languages_are_right_on_held_out_documents(result, large_dir):
+    found = by_id(result(jobs.language_predictions, "large"), "held_out", "lang_pred")
+    held_out = [row for row in read_records(large_dir, "documents") if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1]
     assert sum(found[row["doc_id"]] == (True, row["lang"]) for row in held_out) >= 0.98 * len(held_out)
 
 
