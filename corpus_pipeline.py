@@ -1,7 +1,14 @@
 """From raw documents to packed training sequences, with the operators of ``pluvion.llm``.
 
 Each stage takes a session, the documents that the stage before kept and the folder of the input tables. All but the
-last return the columns that they were given. Odd rows are treated as ``pluvion.llm.corpus`` and each operator say.
+last return the columns that they were given, whatever their names. Each stage can also be run alone, on any rows:
+
+- A null or empty text is dropped by the quality rules, passed on by the next three stages and packed as the end token.
+- A text of any length is treated whole. A null id stays null and counts as later than all others.
+- A repeated row is kept once by the near-duplicate stage, and as often as it is given by the others. Between
+  different texts with one id, a hash of the text decides which is earlier.
+- A null language is judged by its script, and other null columns are passed on.
+- An empty table gives an empty table.
 """
 
 from __future__ import annotations
