@@ -117,6 +117,7 @@ def map_texts(
         for batch in batches:
             for part in text_portions(batch["text"], budget):
                 yield from _batches(function(batch[part]), fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(over_texts, schema)
 

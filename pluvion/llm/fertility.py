@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pluvion.functions.sql import aggregate, derive, double, project
 from pluvion.llm.corpus import KEY_TYPES, Columns, carried, joinable, keyed, map_texts, without
 from pluvion.llm.ragged import runs, scramble, totals
-from pluvion.llm.vocabularies import vocabulary_path, word_vocabulary
+from pluvion.llm.vocabularies import BATCH_BYTES, PerTask, WordVocabulary, vocabulary_path, word_vocabulary
 from pluvion.llm.words import LINE_BREAK, Words, among
 from pluvion.session import materialize
 
@@ -139,7 +139,7 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] | None = None) ->
     ``token_entropy``. The last is a share of the most that so many tokens, counting up to 256, could have. Words
     are tokenised one by one, and in parts if they are longer than 512 bytes.
     """
-    paths = list(vocabularies or map(vocabulary_path, DEFAULT_VOCABULARIES))
+    paths, loaded = list(vocabularies or map(vocabulary_path, DEFAULT_VOCABULARIES)), PerTask(word_vocabulary)
     rows = keyed(docs, lang=f"CAST({'lang' if 'lang' in docs.columns else 'NULL'} AS STRING)")
     rows = derive(rows, text_hash="xxhash64(text)", text="make_valid_utf8(text)")
 
@@ -147,13 +147,14 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str] | None = None) ->
         words = Words.split(batch["text"])
         counts, parts = _counts(words), words.cut_to(LONGEST_WORD_BYTES)
         distinct = parts.strings().dictionary_encode()
-        means = np.mean([_token_measures(path, distinct, parts.bounds, counts["word_chars"]) for path in paths], axis=0)
+        each = [_token_measures(loaded[path], distinct, parts.bounds, counts["word_chars"]) for path in paths]
+        means = np.mean(each, axis=0)
         measures = {name: pa.array(mean, mask=words.counts == 0) for name, mean in zip(MEASURES, means)}
         return {**carried(batch), **counts, **measures, "script": _scripts(words)}
 
     types = [*(f"{name} long" for name in COUNTS), *(f"{name} double" for name in MEASURES)]
     schema = f"doc_id long, {KEY_TYPES}, text_hash long, lang string, script string, {', '.join(types)}"
-    return map_texts(rows, measure, schema)
+    return map_texts(rows, measure, schema, BATCH_BYTES)
 
 
 def fit_norms(measured: DataFrame) -> DataFrame:
@@ -204,8 +205,9 @@ def _equal_within_texts(hashes: np.ndarray, texts: np.ndarray) -> tuple[np.ndarr
     return order[equal], order[equal + 1]
 
 
-def _token_measures(path: str, words: pa.DictionaryArray, bounds: np.ndarray, n_chars: np.ndarray) -> list[np.ndarray]:
-    vocabulary = word_vocabulary(path)
+def _token_measures(
+    vocabulary: WordVocabulary, words: pa.DictionaryArray, bounds: np.ndarray, n_chars: np.ndarray
+) -> list[np.ndarray]:
     ids, word_bounds = vocabulary.encode(words)
     bounds = word_bounds[bounds]
     n_tokens = np.maximum(np.diff(bounds), 1)

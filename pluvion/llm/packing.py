@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from pluvion.functions.sql import aggregate, derive, over, project
 from pluvion.llm.bin_packing import Pattern, pack
-from pluvion.llm.corpus import ARROW_BYTES, KEY, KEY_TYPES, Columns, joinable, keyed, map_texts
+from pluvion.llm.corpus import KEY, KEY_TYPES, Columns, joinable, keyed, map_texts
 from pluvion.llm.ragged import as_lists, bounds_of, owners
-from pluvion.llm.vocabularies import text_tokenizer
+from pluvion.llm.vocabularies import BATCH_BYTES, PerTask, TextTokenizer
 from pluvion.operators.bounded import collect_at_most, small_table
 from pluvion.session import materialize
 
@@ -44,14 +44,14 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for a token")
-    extra = ["ids"] if with_ids else []
+    extra, tokenizers = ["ids"] if with_ids else [], PerTask(TextTokenizer)
     schema = f"doc_id long, {KEY_TYPES}, piece int, start long, length long, ids_crc32 long"
     pieces = materialize(
         map_texts(
             derive(keyed(docs), text="make_valid_utf8(text)"),
-            lambda batch: _pieces(batch, tokenizer_path, capacity, end_id),
+            lambda batch: _pieces(batch, tokenizers[tokenizer_path], capacity, end_id),
             schema + ", ids array<int>" * with_ids,
-            ARROW_BYTES,
+            BATCH_BYTES,
         )
     )
     counts = dict(collect_at_most(aggregate(pieces, ["length"], n="count(*)"), capacity, "piece lengths"))
@@ -76,8 +76,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return project(ordered, "sequence_id", ids="flatten(pieces.ids)", doc_ids="pieces.doc_id", offsets="pieces.offset")
 
 
-def _pieces(batch: pa.RecordBatch, tokenizer_path: str, capacity: int, end_id: int) -> Columns:
-    ids, bounds = text_tokenizer(tokenizer_path).encode(batch["text"])
+def _pieces(batch: pa.RecordBatch, tokenizer: TextTokenizer, capacity: int, end_id: int) -> Columns:
+    ids, bounds = tokenizer.encode(batch["text"])
     ids, n_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
     n_pieces = -(-n_tokens // capacity)
     rows = owners(n_pieces)

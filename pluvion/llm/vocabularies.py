@@ -1,4 +1,4 @@
-"""Tokenising with public vocabularies. A worker tokenises a word once and then remembers it.
+"""Tokenising with public vocabularies. A task tokenises a word once and then remembers it.
 
 The vocabulary files have to lie at the same path on every executor.
 """
@@ -8,7 +8,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterable
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -28,8 +27,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How byte-level vocabularies split a text before they merge bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BATCH_BYTES = 2 << 20
 ENCODED_AT_ONCE = 1 << 13
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 8 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -77,7 +77,6 @@ class WordVocabulary(Remembering):
         self.is_fallback = is_fallback
 
 
-@cache
 def word_vocabulary(path: str) -> WordVocabulary:
     """Load a SentencePiece ``.model`` file or a ``.tiktoken`` file of ranks."""
     if path.endswith(".model"):
@@ -137,10 +136,17 @@ class TextTokenizer:
         return ids, np.diff(np.searchsorted(bounds_of(self.token_bytes[ids]), utf8(chunks)[1]))
 
 
-@cache
-def text_tokenizer(path: str) -> TextTokenizer:
-    """Load a ``tokenizers`` file once per process."""
-    return TextTokenizer(path)
+class PerTask(dict):
+    """Vocabularies by path, loaded on first use.
+
+    Every task gets its own empty copy with its function, so a worker that is reused does not hold on to them.
+    """
+
+    def __init__(self, load: Callable[[str], WordVocabulary | TextTokenizer]):
+        self.load = load
+
+    def __missing__(self, path: str) -> WordVocabulary | TextTokenizer:
+        return self.setdefault(path, self.load(path))
 
 
 def _never_merged_across(data: bytes) -> np.ndarray:

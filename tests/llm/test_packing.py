@@ -15,13 +15,15 @@ from hypothesis import strategies as st
 from pluvion.llm.bin_packing import best_fit_decreasing, pack, reduce_by_dominance
 from pluvion.llm.jobs import TRAINING_VOCABULARY
 from pluvion.llm.packing import assemble_sequences, pack_documents
-from pluvion.llm.vocabularies import text_tokenizer, vocabulary_path
+from pluvion.llm.vocabularies import TextTokenizer, vocabulary_path
 from tests.llm.corpora import documents, odd_documents, prose, tally
 
 CAPACITY = 20
 SIZES = st.lists(st.integers(1, CAPACITY) | st.integers(4, 10), max_size=10)
 FRAGMENTS = [*" \n\t\u00a0\u2003\u0085.,'aéя東7", "  ", "'s", "Zo", "<|endoftext|>"]
 
+text_tokenizer = cache(TextTokenizer)
+
 
 @cache
 def fewest_bins(sizes: tuple[int, ...], rooms: tuple[int, ...] = ()) -> int:
@@ -70,6 +72,14 @@ def test_tokenising_each_chunk_once_changes_no_id(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("pluvion.llm.vocabularies.REMEMBERED_BYTES", 1_500)
+    tokenizer = TextTokenizer(vocabulary_path(TRAINING_VOCABULARY))
+    for text in (prose(seed, 100) for seed in range(20)):
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == tokenizer.tokenizer.encode(text).ids
+        assert tokenizer.chunks.pieces.nbytes < 3_000
+
+
 def test_sequences_hold_every_document_s_tokens(spark, strained):
     rows = [*((seed, prose(seed, seed % 70)) for seed in range(300)), *odd_documents()]
     path, capacity = vocabulary_path(TRAINING_VOCABULARY), 64
