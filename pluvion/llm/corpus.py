@@ -2,7 +2,7 @@
 
 Every operator reads ``doc_id`` and ``text`` and follows these rules unless it says otherwise:
 
-- A null text is an empty one.
+- A null text is an empty one, and a text of any length is treated whole.
 - A *document* is a pair of an id and a text. Rows that repeat both are one document: they are not copies of
   each other, and each row gets the document's result. Different texts under one id are different documents.
 - Documents are ordered by id, with a null id last, and then by a hash of the text.
