@@ -13,6 +13,8 @@ Every operator reads ``doc_id`` and ``text`` and follows these rules unless it s
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import threading
 import uuid
 from collections import Counter
@@ -117,7 +119,7 @@ def map_texts(
         for batch in batches:
             for part in text_portions(batch["text"], budget):
                 yield from _batches(function(batch[part]), fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(over_texts, schema)
 
@@ -140,6 +142,7 @@ def map_groups(
         for table in _whole_groups(batches, keys, budget):
             for columns in function(table.combine_chunks()):
                 yield from _batches(columns, fields)
+        _release_memory()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(over_groups, schema)
 
@@ -197,6 +200,13 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task, so that an idle worker does not sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _batches(columns: Columns, fields: pa.Schema) -> list[pa.RecordBatch]:
     return pa.table({name: columns[name] for name in fields.names}, fields).to_batches(65_536)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -101,9 +102,10 @@ class TextTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.chunks = Remembering(self._encode_chunks)
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # A method of this object would form a cycle, and keep the vocabulary in memory long after its task.
+        self.chunks = Remembering(partial(_encode_chunks, self.tokenizer, token_bytes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text's."""
@@ -129,12 +131,6 @@ class TextTokenizer:
             and all(token.content.isascii() and set(token.content).isdisjoint(" \n.,") for token in added)
         )
 
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        batch = [chunks.to_pylist()]
-        (encoding,) = self.tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        return ids, np.diff(np.searchsorted(bounds_of(self.token_bytes[ids]), utf8(chunks)[1]))
-
 
 class PerTask(dict):
     """Vocabularies by path, loaded on first use.
@@ -149,6 +145,12 @@ class PerTask(dict):
         return self.setdefault(path, self.load(path))
 
 
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    (encoding,) = tokenizer.encode_batch_fast([chunks.to_pylist()], is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(encoding.ids, np.uint32)
+    return ids, np.diff(np.searchsorted(bounds_of(token_bytes[ids]), utf8(chunks)[1]))
+
+
 def _never_merged_across(data: bytes) -> np.ndarray:
     """Positions at which ``BYTE_LEVEL_SPLIT`` always cuts, whatever the rest of the text is."""
     is_edge = np.zeros(len(data) + 1, bool)

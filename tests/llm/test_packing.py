@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -104,3 +105,11 @@ def test_sequences_hold_every_document_s_tokens(spark, strained):
 
     again = pack_documents(documents(strained, rows[::-1]), path, capacity, with_ids=False)
     assert tally(again, "*") == tally(packed.drop("ids"), "*")
+
+
+def test_a_tokenizer_is_freed_with_its_last_reference():
+    tokenizer = TextTokenizer(vocabulary_path(TRAINING_VOCABULARY))
+    tokenizer.encode(pa.array(["a few words"]))
+    remembered = weakref.ref(tokenizer.chunks)
+    del tokenizer
+    assert remembered() is None
