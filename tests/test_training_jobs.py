@@ -1,6 +1,6 @@
 """The training and tuning jobs learn something, keep their books and save what they should.
 
-The single forest has its standard settings. Other ensembles get fewer trees here, to keep the tests short.
+Jobs that train one model have their standard settings. Sessions and searches get fewer trees, to keep the tests short.
 """
 
 from __future__ import annotations
@@ -43,9 +43,9 @@ _RUNS = {
     training.fit_logistic_regression: {},
     training.train_decision_tree: {},
     training.train_random_forest: {},
-    training.train_boosted_trees: {"settings": {"n_trees": 20}},
+    training.train_boosted_trees: {},
     training.train_rain_classifiers: {"settings": dict.fromkeys(tuning.ENSEMBLES, {"n_trees": 10})},
-    training.train_temp_regressor: {"settings": {"n_trees": 80}},
+    training.train_temp_regressor: {},
     tuning.cross_validate_classifiers: {},
     tuning.grid_search: {},
     tuning.grid_search_ensembles: {"grids": _SMALL_GRIDS},
