@@ -71,7 +71,7 @@ class ToxicityClassifier:
 
         sample = bounded_sample(docs, candidates, max_rows, max_bytes)
         sample = materialize(map_texts(sample, weakly_labelled, "text string, draw double, label double"))
-        telling = TellingTerms.of(sample)
+        telling = TellingTerms.of(sample, written.values())
         fitted = fit_sparse_logistic(telling.rows, telling.labels, len(telling.terms))
         used = fitted.weights > 0
         terms, classifier = TermList(telling.terms.terms[used]), Hyperplane(fitted.weights[used], fitted.bias)

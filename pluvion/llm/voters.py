@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pluvion.functions.sql import aggregate, derive
 from pluvion.llm.corpus import Columns, carried, map_texts
@@ -26,7 +25,6 @@ from pluvion.llm.words import LOW_BYTES, PUNCTUATION, Words, octets
 KIND_BITS = 15
 TERM_KINDS = (0, 3, 4, 5, 6, 7, 8, 9, 10)
 MINED_KINDS = {"words": (0,), "short_stems": (3, 4, 5), "middle_stems": (5, 6, 7), "long_stems": (7, 8, 9, 10)}
-MAX_TELLING_TERMS = 4096
 MINING_BAGS = 3
 SURE_GAIN = 8
 SIEVE_BITS = 18
@@ -53,7 +51,7 @@ class TermList:
 
     def __init__(self, terms: np.ndarray):
         self.terms, self.order, self.kinds = terms, np.argsort(terms), terms & KIND_BITS
-        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self.ordered, self.sieve = terms[self.order], np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[_sieve_places(terms)] = True
 
     def __len__(self) -> int:
@@ -64,7 +62,7 @@ class TermList:
         occurrences = []
         for owner, terms in _terms(texts, {0, *self.kinds.tolist()}):
             likely = np.flatnonzero(self.sieve[_sieve_places(terms)])
-            places = find(self.terms[self.order], terms[likely])
+            places = find(self.ordered, terms[likely])
             occurrences.append((owner[likely[places >= 0]], self.order[places[places >= 0]]))
         counts = SparseRows.counted(occurrences, len(texts), len(self).bit_length())
         return SparseRows(counts.features, np.ones_like(counts.values), counts.bounds)
@@ -109,22 +107,27 @@ def word_terms(words: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TellingTerms:
-    """The terms that most surely go with a high label in a sample, strongest first, and the sample in those terms."""
+    """All the terms that go with a high label in a sample, the surest first, and the sample in those terms."""
 
     terms: TermList
     rows: SparseRows
     labels: np.ndarray
 
     @classmethod
-    def of(cls, sample: DataFrame) -> TellingTerms:
-        """Count all terms of a stored ``bounded_sample`` whose labels lie between 0 and 1."""
+    def of(cls, sample: DataFrame, written: Iterable[np.ndarray] = ()) -> TellingTerms:
+        """Count all terms of a stored ``bounded_sample`` whose labels lie between 0 and 1.
+
+        Every term of two or more texts with a mean label above 0.6 is kept; the sample's bytes bound their number.
+        The other terms of the ``written`` lexicons follow, whatever their counts.
+        """
         counts = map_texts(sample, _term_counts, "term long, n long, mass double")
         shares = aggregate(counts, ["term"], n="sum(n)", share="sum(mass) / sum(n)")
         # The lower end of Wilson's interval for the share, two standard deviations wide.
         surety = "(share + 2 / n - 2 * sqrt(abs(share * (1 - share)) / n + 1 / n / n)) / (1 + 4 / n)"
         ranked = derive(shares.where("n > 1 AND share > 0.6"), surety=f"round({surety}, 9)")
-        best = ranked.orderBy(F.desc("surety"), "term").limit(MAX_TELLING_TERMS).toArrow()
-        terms = TermList(best["term"].to_numpy())
+        passed = ranked.select("term", "surety").toArrow().sort_by([("surety", "descending"), ("term", "ascending")])
+        found, listed = passed["term"].to_numpy(), np.concatenate([np.empty(0, np.int64), *written])
+        terms = TermList(np.concatenate([found, np.setdiff1d(listed, found)]))
 
         def featured(batch: pa.RecordBatch) -> Columns:
             return {**carried(batch), **terms.find_in(batch["text"]).columns()}

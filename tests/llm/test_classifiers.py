@@ -146,3 +146,27 @@ def test_stems_mined_from_labels_catch_held_out_inflections(spark):
     labels = small_table(spark, [(number, int(number % 5 == 0)) for number in range(150)], LABEL_SCHEMA)
     scores = dict(ToxicityClassifier.fit(docs, labels).score(docs).collect())
     assert all((scores[number] >= 0.5) == (number % 5 == 0) for number in range(150, 502))
+
+
+@pytest.mark.parametrize(
+    ("insults", "is_labelled"),
+    [(["idiot", "Scum,", "pathetic", "bastard"], False), (["grumbolt", "zorvak", "quibnix", "wuxhead"], True)],
+)
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_other_insult(spark, insults, is_labelled):
+    # The long text is made up for the test: random letters and four insults that no other text has.
+    generator = random.Random(1)
+    filler = " ".join("".join(generator.choices("bcdfghjklm", k=10)) for _ in range(1_000))
+    copies = [(number, f"{filler} moron vermin ugly crap {number}") for number in range(1_000, 1_750, 5)]
+    rows = abusive_corpus(insults) + copies
+    known = [(number, int(number % 5 == 0)) for number, _ in rows[:150] + copies]
+    docs, labels = documents(spark, rows), small_table(spark, known, LABEL_SCHEMA) if is_labelled else None
+    scores = dict(ToxicityClassifier.fit(docs, labels).score(docs).collect())
+    assert [number for number, _ in rows if (scores[number] >= 0.5) != (number % 5 == 0)] == []
+
+
+def test_a_word_of_a_written_lexicon_counts_even_if_only_one_text_has_it(spark):
+    # The insults are made up for the test.
+    docs = documents(spark, [*abusive_corpus(["idiot", "Scum,", "pathetic", "bastard"]), (1_000, "cretin")])
+    model = ToxicityClassifier.fit(docs, small_table(spark, [(1_000, 1)], LABEL_SCHEMA))
+    scores = dict(model.score(documents(spark, [(0, "cretin"), (1, None)])).collect())
+    assert scores[0] > 10 * scores[1]
