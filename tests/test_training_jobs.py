@@ -53,7 +53,7 @@ _RUNS = {
     tuning.adaptive_search: {},
     tuning.learning_curves: {},
     finetuning.finetune_session: {},
-    finetuning.compare_tuned_models: {"session_options": {"methods": ["random_search"], "n_candidates": 2}},
+    finetuning.compare_tuned_models: {"models": tuning.QUICK_MODELS, "methods": ["random_search"], "n_candidates": 2},
     sequences.train_sequence_model: {},
 }
 
@@ -177,7 +177,7 @@ def test_a_day_is_read_from_its_own_year_alone(spark, small_dir, medium_dir, fea
 def test_several_models_are_tuned_and_ranked_in_one_table(spark, outcome):
     rows, folder = outcome(finetuning.compare_tuned_models)
     assert list(rows.sort_values("rank_no")["model_name"]) == ["logistic_regression", "decision_tree"]
-    assert rows.sort_values("rank_no")["best_cv_auc"].is_monotonic_decreasing
+    assert rows.sort_values("rank_no")["best_auc"].is_monotonic_decreasing
     assert _logged(spark, folder) == {"tuning": 2}
 
 
