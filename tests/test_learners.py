@@ -17,7 +17,7 @@ from pluvion.learning.validation import SIDES, train_and_measure
 from pluvion.models.store import TrainedModel
 from pluvion.operators import metrics
 from pluvion.operators.bounded import small_table
-from tests.support import frame, pairwise_auc
+from tests.support import frame, pairwise_auc, physical_plan
 
 _FEATURES = ("smooth", "coarse", "flag", "constant", "station_rainrate")
 _SUBSET = Subset(train=(0, 1), validate=(2,))
@@ -90,11 +90,21 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_split(examples, monkeypatch
     assert finished_in_tasks.shape[1] > 50 and finished_in_tasks[4].min() >= 5
     monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", 0)
     monkeypatch.setattr(forest, "PASS_BYTES", 400_000)
-    monkeypatch.setattr(forest, "FAN_IN", 2)
     monkeypatch.setattr(examples, "n_tasks", 3)
     np.testing.assert_array_equal(nodes(), finished_in_tasks)
 
 
+def test_spark_adds_up_the_class_counts_of_each_bin(examples, monkeypatch):
+    handed, by_leaves = [], forest._by_leaves
+    monkeypatch.setattr(forest, "_by_leaves", lambda rows, *rest: handed.append(rows) or by_leaves(rows, *rest))
+    list(forest.train_forests(examples, [Fit(_SUBSET, Settings(max_depth=1))]))
+    assert "HashAggregate" in physical_plan(handed[0])
+    cells, label = frame(handed[0]), _training_rows(examples)["label"]
+    assert not cells.duplicated(["node", "feature", "bin"]).any()
+    totals = cells.groupby("feature")[["n_dry", "n_wet", "n_rows"]].sum()
+    assert totals.to_numpy().tolist() == [[*np.bincount(label), len(label)]] * len(_FEATURES)
+
+
 def test_a_bootstrap_draws_as_many_rows_as_there_are_with_replacement(examples):
     grove = forest.Grove(examples, [Fit(_SUBSET, Settings(bootstrap=True))])
     draws = np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)
