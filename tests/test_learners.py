@@ -205,6 +205,16 @@ def test_the_largest_forest_of_the_grid_is_accepted_on_a_million_rows(examples,
     assert len(list(forest.train_forests(examples, [Fit(subset, settings) for subset in examples.layout.subsets]))) == 2
 
 
+def test_measuring_a_fit_stores_none_of_its_scores(examples, monkeypatch):
+    fit = Fit(_SUBSET, Settings())
+    waves = list(train_regressions(examples, [fit]))
+    monkeypatch.setattr(type(examples.rows), "checkpoint", lambda _: pytest.fail("The scores were stored"))
+    results = train_and_measure(examples, lambda *_: waves, [fit], sides=SIDES)
+    model, rows = waves[0].trained[0].model(fit), _training_rows(examples)
+    chances = model.predict_arrays([rows[name].to_numpy() for name in model.features])
+    assert results.metrics[fit, "train"]["roc_auc"] == pytest.approx(pairwise_auc(chances, rows["label"]), rel=1e-12)
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
