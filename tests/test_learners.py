@@ -215,6 +215,23 @@ def test_measuring_a_fit_stores_none_of_its_scores(examples, monkeypatch):
     assert results.metrics[fit, "train"]["roc_auc"] == pytest.approx(pairwise_auc(chances, rows["label"]), rel=1e-12)
 
 
+@pytest.mark.parametrize("subtree_rows", [60, forest.MAX_SUBTREE_ROWS])
+def test_candidates_grown_together_equal_those_grown_alone(examples, monkeypatch, subtree_rows):
+    fits = [Fit(_SUBSET, Settings(max_depth=depth, min_leaf=leaf)) for depth, leaf in [(7, 2), (5, 9), (4, 70)]]
+    alone = [next(forest.train_forests(examples, [fit])).trained[0].model(fit) for fit in fits]
+    monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", subtree_rows)
+    together = next(forest.train_forests(examples, fits)).trained
+    assert [grove.model(fit) for grove, fit in zip(together, fits, strict=True)] == alone
+
+
+def test_candidates_that_agree_on_their_upper_splits_move_each_row_once(examples, monkeypatch):
+    handed, by_leaves = [], forest._by_leaves
+    monkeypatch.setattr(forest, "_by_leaves", lambda rows, *rest: handed.append(rows) or by_leaves(rows, *rest))
+    list(forest.train_forests(examples, [Fit(_SUBSET, Settings(min_leaf=leaf)) for leaf in (5, 6, 7, 8)]))
+    n_moved = sum(map(len, frame(handed[-1])["records"])) / (len(_FEATURES) + 6)
+    assert 0 < n_moved <= examples.size(_SUBSET.train)[0]
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
