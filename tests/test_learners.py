@@ -10,7 +10,7 @@ import pytest
 from pluvion.functions.arrays import logistic
 from pluvion.learning import forest
 from pluvion.learning.boosting import train_boosters
-from pluvion.learning.examples import N_BINS, TEMPERATURE, Examples, Fit, Settings, Subset
+from pluvion.learning.examples import N_BINS, TEMPERATURE, Examples, Fit, Settings, Subset, read_batches
 from pluvion.learning.learners import RANDOM_FOREST
 from pluvion.learning.regression import train_regressions
 from pluvion.learning.validation import SIDES, train_and_measure
@@ -232,6 +232,18 @@ def test_candidates_that_agree_on_their_upper_splits_move_each_row_once(examples
     assert 0 < n_moved <= examples.size(_SUBSET.train)[0]
 
 
+def test_overlapping_histories_are_stored_whole_in_a_fraction_of_their_size(spark):
+    vector = "transform(sequence(20 * obs_id, 20 * obs_id + 139), k -> CAST(sin(k) AS FLOAT))"
+    rows = spark.range(2000).selectExpr("id AS obs_id", "'' AS station", "0 AS part", "0 AS label", "1D * id max_temp")
+    with Examples(rows, [Subset(train=(0,))], [f"x{place}" for place in range(140)], vector=vector) as histories:
+        stored = histories.batches.toArrow()
+    assert stored.nbytes < 2000 * 140 * 4 / 4
+    batches = list(read_batches(stored.to_batches()))
+    ids, x = np.concatenate([batch.max_temp for batch in batches]), np.hstack([batch.x for batch in batches])
+    assert sorted(ids) == list(range(2000))
+    np.testing.assert_allclose(x, np.sin(20 * ids + np.arange(140)[:, None]), atol=1e-7)
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
