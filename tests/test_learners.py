@@ -244,6 +244,17 @@ def test_overlapping_histories_are_stored_whole_in_a_fraction_of_their_size(spar
     np.testing.assert_allclose(x, np.sin(20 * ids + np.arange(140)[:, None]), atol=1e-7)
 
 
+def test_further_penalties_start_from_the_first_solution_and_reach_their_own(examples, monkeypatch):
+    def solved(*c_values):
+        monkeypatch.setattr(examples, "solutions", {})
+        wave = next(train_regressions(examples, [Fit(_SUBSET, Settings(c_value=c_value)) for c_value in c_values]))
+        return wave.trained[0].solution
+
+    alone, following = solved(2.0), solved(2.0, 2.5, 3.0)
+    assert following.n_iterations < alone.n_iterations
+    np.testing.assert_allclose(following.weights, alone.weights, atol=1e-6)
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
