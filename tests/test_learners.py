@@ -255,6 +255,24 @@ def test_further_penalties_start_from_the_first_solution_and_reach_their_own(exa
     np.testing.assert_allclose(following.weights, alone.weights, atol=1e-6)
 
 
+def test_a_subtree_is_the_same_when_only_the_smaller_children_are_counted(examples, monkeypatch):
+    generator, counted, class_counts = np.random.default_rng(1), [], forest.class_counts
+    x = generator.integers(0, N_BINS, (len(_FEATURES), 6000), np.int8)
+    labels = (generator.integers(0, N_BINS, 6000) < x[0]).astype(np.int8)
+    sample = forest.Sample(x, labels, np.arange(6000), np.ones(6000, np.int8), np.zeros(6000, np.intp))
+    grove = forest.Grove(examples, [Fit(_SUBSET, Settings(max_depth=12, min_leaf=3))])
+    monkeypatch.setattr(forest, "class_counts", lambda *own: counted.append(len(own[2])) or class_counts(*own))
+
+    def grown(least_rows):
+        counted.clear()
+        monkeypatch.setattr(forest, "_ROWS_WORTH_SUBTRACTING", least_rows)
+        return vars(grove.finish(0, np.array([1]), sample)), sum(counted)
+
+    (plain, n_plain), (subtracted, n_subtracted), (mixed, _) = grown(6000), grown(0), grown(200)
+    np.testing.assert_equal([subtracted, mixed], [plain, plain])
+    assert n_subtracted < n_plain / 2
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
