@@ -273,6 +273,14 @@ def test_a_subtree_is_the_same_when_only_the_smaller_children_are_counted(exampl
     assert n_subtracted < n_plain / 2
 
 
+def test_the_rows_of_several_folds_are_prepared_without_a_shuffle(examples, monkeypatch):
+    monkeypatch.setattr(type(examples.rows), "repartition", lambda *_: pytest.fail("The rows were shuffled"))
+    with Examples(examples.rows, examples.layout.subsets, _FEATURES) as fresh:
+        for train in (train_regressions, forest.train_forests):
+            fits = [Fit(subset, Settings(max_depth=1)) for subset in fresh.layout.subsets]
+            assert len(next(train(fresh, fits)).trained) == 2
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
