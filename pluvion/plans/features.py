@@ -19,7 +19,7 @@ from pluvion.operators.splits import N_FOLDS
 from pluvion.plans.defaults import TARGET_DATE, TRAINING_END
 from pluvion.session import output_folder, spread
 from pluvion.sources.files import write_json, write_table
-from pluvion.sources.stored import StoredTable, by_date
+from pluvion.sources.stored import MONTHLY_FROM_BYTES, StoredTable, by_date
 from pluvion.sources.tables import read_reports, require_columns, table_bytes
 
 __all__ = [
@@ -90,8 +90,9 @@ def refresh_lag_features(
     reports = read_reports(spark, data_dir)
     is_new = f"received_at >= TIMESTAMP_NTZ {quoted(received_from)}"
     path = f"{output_folder(spark, out_dir)}/lag_features"
-    partition = by_date("obs_date", table_bytes(spark, data_dir, "weather_obs"))
-    table = StoredTable(spark, path, changes.LAG_TABLE_SCHEMA, partition)
+    size = table_bytes(spark, data_dir, "weather_obs")
+    partition = by_date("obs_date", size)
+    table = StoredTable(spark, path, changes.LAG_TABLE_SCHEMA, partition, rebalance=size >= MONTHLY_FROM_BYTES)
     if not table.is_created:
         table.create(changes.initial_lags(reports.where(f"NOT {is_new}")))
     table.upsert(changes.changed_lags(table.read(), reports.where(is_new)), ["obs_id"])

@@ -17,12 +17,15 @@ from pluvion.sources import files
 PART = "part"
 MAX_PARTITIONS = 200_000
 
+# A dated table of less than this size has one partition a year.
+MONTHLY_FROM_BYTES = 120 << 30
+
 
 def by_date(date: str, expected_bytes: int) -> str:
     """Partitions by day, month or year: the finest that leaves about a gigabyte in each over a decade of data."""
     if expected_bytes >= 3650 << 30:
         return f"year({date}) * 10000 + month({date}) * 100 + day({date})"
-    return f"year({date}) * 100 + month({date})" if expected_bytes >= 120 << 30 else f"year({date})"
+    return f"year({date}) * 100 + month({date})" if expected_bytes >= MONTHLY_FROM_BYTES else f"year({date})"
 
 
 def by_hash(key: str, expected_bytes: int) -> str:
@@ -56,9 +59,14 @@ class StoredTable:
     the overwrite from the staged copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
-        """``partition`` is the formula for a row's integer partition number; an existing table keeps its own."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, rebalance: bool = True):
+        """``partition`` is the formula for a row's integer partition number; an existing table keeps its own.
+
+        Without ``rebalance``, rows are written by the tasks that hold them. That saves a shuffle on every write and
+        costs a file for each task and partition, so it suits wide rows in few partitions.
+        """
         self.spark = spark
+        self._rebalance = rebalance
         self._schema = f"{schema}, {PART} int"
         self._layout = f"{path}/layout.json"
         layout = files.read_json(spark, self._layout)
@@ -126,7 +134,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", mode)
+        placed = rows.hint("rebalance", PART) if self._rebalance else rows
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(PART).parquet(self._rows)
 
     @staticmethod

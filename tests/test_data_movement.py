@@ -34,3 +34,20 @@ def test_finished_features_are_written_by_year_without_a_shuffle(spark, tmp_path
     assert_same(features._write_by_year(rows, str(tmp_path)).drop("year_no"), rows)
     assert len(list(tmp_path.glob("year_no=*"))) == 3
     assert "Exchange" not in written_plans[0]
+
+
+@pytest.fixture
+def yearly_dir(tmp_path, small_dir):
+    """One station's reports, made up for the test: one a year, of which that of 2012 came late."""
+    reports = [
+        {"obs_id": year, "station": "A", "obs_date": date(year, 1, 1), "max_temp": year - 2000.0, "rain_tomorrow": "No"}
+        | {"received_at": datetime(2018 if year == 2012 else year, 1, 2)}
+        for year in range(2008, 2018)
+    ]
+    return write_tables(tmp_path / "data", small_dir, weather_obs=reports)
+
+
+def test_a_yearly_lag_table_is_refreshed_without_rebalancing_its_rows(spark, yearly_dir, written_plans):
+    refreshed = features.refresh_lag_features(spark, yearly_dir)
+    assert_same(refreshed.drop("origin"), features.lag_rolling_features(spark, yearly_dir))
+    assert len(written_plans) == 3 and not any("REBALANCE" in plan for plan in written_plans)
