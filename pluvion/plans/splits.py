@@ -42,7 +42,10 @@ def date_split(spark: SparkSession, data_dir: str, *, out_dir: str | None = None
     cut = splits.cut_date(rows)
     cut_date = date_literal(cut) if cut else "CAST(NULL AS DATE)"
     split = derive(rows, split_name=f"IF(obs_date <= {cut_date}, 'train', 'test')")
-    split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split_name").parquet(path)
+    # A partitioned write would first sort all of a task's rows in memory; two filtered writes only stream them.
+    for name in ("train", "test"):
+        own = split.where(f"split_name = '{name}'").drop("split_name")
+        own.write.mode("overwrite").parquet(f"{path}/split_name={name}")
     return aggregate(
         spark.read.schema(split.schema).parquet(path),
         ["split_name"],

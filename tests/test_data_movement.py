@@ -51,3 +51,12 @@ def test_a_yearly_lag_table_is_refreshed_without_rebalancing_its_rows(spark, yea
     refreshed = features.refresh_lag_features(spark, yearly_dir)
     assert_same(refreshed.drop("origin"), features.lag_rolling_features(spark, yearly_dir))
     assert len(written_plans) == 3 and not any("REBALANCE" in plan for plan in written_plans)
+
+
+def test_a_date_split_streams_each_set_into_its_folder(spark, yearly_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("A partitioned write sorts its rows"))
+    for _ in range(2):
+        summary = splits.date_split(spark, yearly_dir, out_dir=str(tmp_path))
+    assert dict(summary.select("split_name", "n_rows").collect()) == {"train": 8, "test": 2}
+    held_out = spark.read.parquet(f"{tmp_path}/date_split/split_name=test")
+    assert sorted(row.obs_id for row in held_out.collect()) == [2016, 2017]
