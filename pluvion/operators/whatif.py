@@ -7,6 +7,7 @@ belongs to, so sweeping multiplies the work but not the rows that are shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
@@ -33,7 +34,9 @@ def sweeps(
     n_points: int = 80,
 ) -> DataFrame:
     """Per row and measure, the chance across the measure's range and whether it ends higher than it starts."""
-    curves = _curves(rows, [key], model, {measure: _grid(catalog, measure, n_points) for measure in measures})
+    grids = {measure: _grid(catalog, measure, n_points) for measure in measures}
+    # Each measure has tasks of its own, so a worker holds one curve per row of its batch however many are swept.
+    curves = reduce(DataFrame.union, (_curves(rows, [key], model, {name: grid}) for name, grid in grids.items()))
     trend = f"IF(probs[{n_points - 1}] > probs[0], 'up', 'down')"
     points = _points(derive(curves, trend=trend))
     return points.select(key, "feature", "point_no", "feature_value", "prob_rain", "trend")

@@ -60,3 +60,12 @@ def test_a_date_split_streams_each_set_into_its_folder(spark, yearly_dir, tmp_pa
     assert dict(summary.select("split_name", "n_rows").collect()) == {"train": 8, "test": 2}
     held_out = spark.read.parquet(f"{tmp_path}/date_split/split_name=test")
     assert sorted(row.obs_id for row in held_out.collect()) == [2016, 2017]
+
+
+def test_a_worker_traces_one_swept_measure_at_a_time(spark):
+    nodes = {"tree_no": [0] * 3, "node_no": [1, 2, 3], "feature": ["a", LEAF, LEAF], "leaf_value": [0.0, -1.0, 1.0]}
+    model = TreeEnsemble(pa.table(nodes | dict.fromkeys(("threshold", "cover"), [0.5] * 3)), LOGISTIC)
+    catalog = dict.fromkeys("ab", MeasureRange(0.0, 1.0, 0.0))
+    swept = sweeps(spark.range(1).selectExpr("id", "0D AS a", "0D AS b"), "id", model, catalog, ["a", "b"])
+    assert [line.count("trace(") for line in physical_plan(swept).splitlines() if "ArrowEvalPython" in line] == [1, 1]
+    assert sorted(swept.groupBy("feature", "trend").count().collect()) == [("a", "up", 80), ("b", "down", 80)]
