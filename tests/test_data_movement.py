@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from pluvion.models.base import LOGISTIC
 from pluvion.models.trees import LEAF, TreeEnsemble
+from pluvion.operators.splits import SEED, random_key, shuffled
 from pluvion.operators.whatif import sweeps
 from pluvion.plans import features, splits
 from pluvion.sources.tables import MeasureRange
@@ -69,3 +70,12 @@ def test_a_worker_traces_one_swept_measure_at_a_time(spark):
     swept = sweeps(spark.range(1).selectExpr("id", "0D AS a", "0D AS b"), "id", model, catalog, ["a", "b"])
     assert [line.count("trace(") for line in physical_plan(swept).splitlines() if "ArrowEvalPython" in line] == [1, 1]
     assert sorted(swept.groupBy("feature", "trend").count().collect()) == [("a", "up", 80), ("b", "down", 80)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 700])
+def test_rows_get_their_random_places_without_passing_through_a_window(strained, n_rows):
+    rows = strained.range(n_rows).selectExpr("id % 650 AS obs_id", "nullif(least(id % 5, 2), 0) AS label")
+    place = f"CAST(row_number() OVER (PARTITION BY label ORDER BY {random_key(SEED)}) AS BIGINT) AS place"
+    placed = shuffled(rows, ["label"])
+    assert_same(placed, rows.selectExpr("*", place, "count(*) OVER (PARTITION BY label) AS place_total"))
+    assert "Window" not in physical_plan(placed)

@@ -281,6 +281,18 @@ def test_the_rows_of_several_folds_are_prepared_without_a_shuffle(examples, monk
             assert len(next(train(fresh, fits)).trained) == 2
 
 
+def test_a_start_from_a_sample_saves_passes_and_reaches_the_same_solution(examples, monkeypatch):
+    def solved():
+        monkeypatch.setattr(examples, "solutions", {})
+        return next(train_regressions(examples, [Fit(_SUBSET, Settings())])).trained[0].solution
+
+    plain = solved()
+    monkeypatch.setattr("pluvion.learning.regression.START_ROWS", 110)
+    started = solved()
+    assert started.n_iterations < plain.n_iterations
+    np.testing.assert_allclose(started.weights, plain.weights, atol=1e-6)
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
