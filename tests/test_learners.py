@@ -293,6 +293,28 @@ def test_a_start_from_a_sample_saves_passes_and_reaches_the_same_solution(exampl
     np.testing.assert_allclose(started.weights, plain.weights, atol=1e-6)
 
 
+@pytest.mark.parametrize("laxer_depth", [5, 8])
+def test_a_subtree_is_the_same_when_it_takes_over_the_splits_of_a_laxer_twin(examples, monkeypatch, laxer_depth):
+    generator, counted, class_counts = np.random.default_rng(2), [], forest.class_counts
+    x = generator.integers(0, N_BINS, (len(_FEATURES), 6000), np.int8)
+    labels = (generator.integers(0, 3 * N_BINS, 6000) < x[:3].sum(axis=0)).astype(np.int8)
+    sample = forest.Sample(x, labels, np.arange(6000), np.ones(6000, np.int8), np.arange(6000) % 2)
+    lax = forest.Grove(examples, [Fit(_SUBSET, Settings(max_depth=laxer_depth, min_leaf=3))])
+    strict, roots = forest.Grove(examples, [Fit(_SUBSET, Settings(max_depth=6, min_leaf=20))]), np.array([2, 3])
+    laxer = forest.Finished(lax.finish(0, roots, sample), laxer_depth)
+    monkeypatch.setattr(forest, "class_counts", lambda *own: counted.append(len(own[2])) or class_counts(*own))
+
+    def grown(*twin):
+        counted.clear()
+        tree = strict.finish(0, roots, sample, *twin)
+        nodes = zip(tree.node_no, tree.node_no[tree.left], tree.column, tree.cut, tree.value, tree.size, strict=True)
+        return sorted(nodes), sum(counted)
+
+    (alone, n_alone), (shared, n_shared) = grown(), grown(laxer)
+    assert shared == alone
+    assert 0 < n_shared < n_alone / 2
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
