@@ -315,6 +315,19 @@ def test_a_subtree_is_the_same_when_it_takes_over_the_splits_of_a_laxer_twin(exa
     assert 0 < n_shared < n_alone / 2
 
 
+def test_the_rows_and_draws_of_a_bootstrap_are_counted_in_one_sweep(monkeypatch):
+    generator, sweeps, bincount = np.random.default_rng(3), [], np.bincount
+    x, labels = generator.integers(0, 3, (1, 5000), np.int8), generator.integers(0, 2, 5000, np.int8)
+    weights, slots = generator.integers(1, 13, 5000, np.int8), np.arange(5000) % 2
+    expected = np.zeros((3, 2, 1, N_BINS))
+    np.add.at(expected, (labels, slots, 0, x[0]), weights)
+    np.add.at(expected, (forest.ROWS, slots, 0, x[0]), 1)
+    monkeypatch.setattr(np, "bincount", lambda *own, **named: sweeps.append(len(own[0])) or bincount(*own, **named))
+    counts = forest.class_counts(x, labels, np.arange(5000), weights, slots, np.zeros((2, 1), int))
+    np.testing.assert_array_equal(counts, expected)
+    assert sweeps == [5000]
+
+
 def _edges(examples):
     return examples.edges[examples.layout.columns(_SUBSET)]
 
