@@ -8,12 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pluvion.columns import REPORT_KEYS
 from pluvion.models.base import LOGISTIC
 from pluvion.models.trees import LEAF, TreeEnsemble
-from pluvion.operators.splits import SEED, random_key, shuffled
+from pluvion.operators import history
+from pluvion.operators.features import feature_table
+from pluvion.operators.imputation import FillValues
+from pluvion.operators.ordering import Slices
+from pluvion.operators.splits import SEED, last_rows_formula, ordered_split, random_key, shuffled
 from pluvion.operators.whatif import sweeps
 from pluvion.plans import features, splits
-from pluvion.sources.tables import MeasureRange
+from pluvion.sources.tables import MeasureRange, read_reports
 from tests.support import assert_same, physical_plan, write_tables
 
 
@@ -79,3 +84,53 @@ def test_rows_get_their_random_places_without_passing_through_a_window(strained,
     placed = shuffled(rows, ["label"])
     assert_same(placed, rows.selectExpr("*", place, "count(*) OVER (PARTITION BY label) AS place_total"))
     assert "Window" not in physical_plan(placed)
+
+
+@pytest.fixture
+def sorted_sizes(monkeypatch):
+    """The sizes of the tables of reports that are put in order during a test."""
+    sizes, plan = [], Slices.plan
+
+    def recorded(rows, *keys, **options):
+        if "obs_id" in rows.columns:
+            sizes.append(rows.count())
+        return plan(rows, *keys, **options)
+
+    monkeypatch.setattr(Slices, "plan", recorded)
+    return sizes
+
+
+@pytest.mark.parametrize("max_temp", [20.0, None])
+def test_same_day_features_fill_only_their_fields_and_sort_only_the_last_days(
+    spark, tmp_path, small_dir, sorted_sizes, monkeypatch, max_temp
+):
+    # Made up for the test: three stations with two gauges each.
+    records = [
+        {"obs_id": n, "station": "ABC"[n % 3], "obs_date": date(2016, 1, 1 + n // 6), "rain_tomorrow": "No"}
+        | ({"max_temp": max_temp, "min_temp": n / 4, "rain_today": "Yes", "rainfall": 2.0} if n % 7 else {})
+        for n in range(60)
+    ]
+    reports = read_reports(spark, write_tables(tmp_path / "data", small_dir, weather_obs=records))
+    columns, fitted, fit = ["temp_range", "rain_today_bin"], [], FillValues.fit
+    monkeypatch.setattr(FillValues, "fit", lambda *own: fitted.append(fit(*own)) or fitted[-1])
+    same_day = feature_table(reports, columns)
+    assert sorted_sizes == [6] and set(fitted[0].fields) == {"min_temp", "max_temp", "rain_today"}
+    assert same_day.count() == (57 if max_temp else 0)
+    assert_same(same_day, feature_table(reports).select(*REPORT_KEYS, *columns, "label"))
+
+
+def test_each_station_loses_just_its_last_report_even_if_keys_repeat_or_are_null(strained):
+    day = "date_add(DATE '2016-01-01', nullif(CAST(id % 5 AS INT), 0)) AS obs_date"
+    rows = strained.range(400).selectExpr("id % 200 AS obs_id", "CAST(nullif(id % 4, 0) AS STRING) AS station", day)
+    ahead = rows.selectExpr("*", "lead(true) OVER (PARTITION BY station ORDER BY obs_date, obs_id) AS is_followed")
+    assert_same(history.without_last_reports(rows), ahead.where("is_followed").drop("is_followed"))
+
+
+@pytest.mark.parametrize(("n_rows", "test_percent"), [(0, 20), (1, 20), (300, 20), (317, 20), (317, 0), (317, 100)])
+def test_the_latest_rows_are_found_by_sorting_a_single_day(strained, sorted_sizes, n_rows, test_percent):
+    day = "date_add(DATE '2016-01-01', CAST(id % 10 AS INT)) AS obs_date"
+    rows = strained.range(n_rows).selectExpr("id * 7 % 317 AS obs_id", day)
+    latest = rows.where(last_rows_formula(rows, test_percent))
+    assert sum(sorted_sizes) <= 32
+    split = ordered_split(rows, ["obs_date", "obs_id"], test_percent, n_rows)
+    assert_same(latest, split.where("split_name = 'test'").select(*rows.columns))
