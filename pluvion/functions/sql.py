partial_dependence: do less work for each point of a curve

Symptom: partial_dependence took 1788 CPU seconds a GB on 3.0 million reports, nearly all in the stage that traces each report's curves.
Evidence: Every row carried the same grid to Python, its derived features came from an interpreted transform, and the worker spent its time on testing splits in small chunks and on indexing leaves.
Fix: The grid is held once by the worker, derived features are compiled formulas, and small trees score larger chunks and look leaves up with take. Every report is still scored at every point.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1245 -> 887 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 99 -> 68 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6560 -> 4143 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.83 GB, longest task 138 -> 90 s, peak JVM execution memory of a task 51 -> 51 MB; with hot keys, at 1 GB of input CPU 1167 -> 808 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 91 -> 60 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -7,6 +7,7 @@ whereas a ``Column`` tree crosses once for every operator in it.
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +55,21 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def as_formula(value: float | str) -> str:
+    """A number or a formula, ready to stand inside another formula."""
+    return f"({value})" if isinstance(value, str) else double(value)
+
+
+def array_of(values: Iterable[float | str]) -> str:
+    """An array of numbers or formulas."""
+    return f"array({', '.join(map(as_formula, values))})"
+
+
+def substituted(formula: str, column: str, value: float | str) -> str:
+    """A formula with a number or another formula in the place of one of its columns."""
+    return as_formula(value).join(re.split(rf"\b{column}\b", formula))
+
+
 def nullable_double(value: float | None) -> str:
     """A double literal, or a null of that type."""
     return "CAST(NULL AS DOUBLE)" if value is None else double(value)

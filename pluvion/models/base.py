@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # How a raw score becomes the prediction: it is log-odds, it is a share already, or it is a temperature.
 LOGISTIC, SHARE, IDENTITY = "logistic", "share", "identity"
 
+# The values of a feature along a curve: numbers that all rows share, or formulas that give each row its own.
+FeaturePath = Sequence[float] | Sequence[str]
+
 
 class MissingModelError(LookupError):
     """No saved model has the requested name."""
@@ -28,8 +31,8 @@ class Model(Protocol):
     def prediction(self) -> Column:
         """The prediction for each row; null if one of the model's features is."""
 
-    def curve(self, paths: Mapping[str, str]) -> Column:
-        """An array of predictions for each row, as the features in ``paths`` move along equally long arrays."""
+    def curve(self, paths: Mapping[str, FeaturePath]) -> Column:
+        """An array of predictions for each row, as some features move along equally long ``paths``."""
 
     def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:
         """The predictions inside a task, from one array for each of ``features``; the arrays broadcast."""

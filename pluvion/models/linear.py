@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvion.functions.arrays import logistic
-from pluvion.functions.sql import double, schema_text, sigmoid
-from pluvion.models.base import LOGISTIC
+from pluvion.functions.sql import array_of, double, schema_text, sigmoid
+from pluvion.models.base import LOGISTIC, FeaturePath
 from pluvion.operators.bounded import small_table
 from pluvion.sources.tables import TABLE_TYPES
 
@@ -68,8 +68,8 @@ class LinearModel:
         products = f"zip_with({vector}, array({ordered}), (x, slope) -> x * slope)"
         return F.expr(self._linked(f"aggregate({products}, {double(offset)}, (sum, part) -> sum + coalesce(part, 0D))"))
 
-    def curve(self, paths: Mapping[str, str]) -> Column:
-        points = f"arrays_zip({', '.join(paths.values())})"
+    def curve(self, paths: Mapping[str, FeaturePath]) -> Column:
+        points = f"arrays_zip({', '.join(map(array_of, paths.values()))})"
         point_type = f"array<struct<{', '.join(f'{feature}: double' for feature in paths)}>>"
         score = self.raw_score({feature: f"point.{feature}" for feature in paths})
         return F.expr(f"transform(CAST({points} AS {point_type}), point -> {self._linked(score)})")

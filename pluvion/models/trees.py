@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from pluvion.functions.arrays import as_lists, as_matrix, logistic
-from pluvion.models.base import LOGISTIC, SHARE
+from pluvion.functions.arrays import as_lists, as_matrix, logistic, taken
+from pluvion.functions.sql import array_of
+from pluvion.models.base import LOGISTIC, SHARE, FeaturePath
 from pluvion.session import prepare_workers
 
 LEAF = "leaf"
@@ -27,7 +28,11 @@ NODES_PER_TASK = 250_000
 
 # Up to this size it is quicker to test all of a tree's splits than to look up each row's next one.
 _SMALL_TREE_NODES = 127
-_CELLS_PER_CHUNK = 1 << 16
+
+# How many points of curves are scored at once. Walking a large tree holds every feature for each point; testing
+# a small one holds only those that move, but pays a fixed cost for each split and chunk.
+_WALKED_CELLS = 1 << 16
+_TESTED_CELLS = 1 << 18
 
 
 class TreeEnsemble:
@@ -68,31 +73,37 @@ class TreeEnsemble:
         prepare_workers()
         return F.arrow_udf(predict, DoubleType())(*(self.features or [F.lit(0.0)]))
 
-    def curve(self, paths: Mapping[str, str]) -> Column:
+    def curve(self, paths: Mapping[str, FeaturePath]) -> Column:
+        (n_points,) = set(map(len, paths.values()))
+        own = {name: array_of(path) for name, path in paths.items() if isinstance(path[0], str)}
+        # A path that all rows share is not sent with each of them, and a split tests it once for a whole chunk.
+        shared = {name: np.array(path, np.float64)[:, None] for name, path in paths.items() if name not in own}
         fixed = [name for name in self.features if name not in paths]
+        step = max(1, (_TESTED_CELLS if self._is_small().all() else _WALKED_CELLS) // n_points)
 
         def trace(*columns: pa.Array) -> pa.Array:
             n_rows = len(columns[0])
-            points = as_matrix(path.flatten() for path in columns[: len(paths)]).reshape(len(paths), n_rows, -1)
-            values = dict(zip(paths, points.swapaxes(1, 2), strict=True))
-            values |= zip(fixed, as_matrix(columns[len(paths) :]), strict=True)
-            chances = np.empty(points.shape[1:])
-            step = max(1, _CELLS_PER_CHUNK // chances.shape[1])
+            points = as_matrix(path.flatten() for path in columns[: len(own)]).reshape(len(own), n_rows, n_points)
+            values = dict(zip(own, points.swapaxes(1, 2), strict=True))
+            values |= zip(fixed, as_matrix(columns[len(own) : len(own) + len(fixed)]), strict=True)
+            chances = np.empty((n_rows, n_points))
             for chunk in (slice(start, start + step) for start in range(0, n_rows, step)):
-                chances.T[:, chunk] = self.predict_arrays([values[name][..., chunk].copy() for name in self.features])
+                chances.T[:, chunk] = self.predict_arrays(
+                    [shared[name] if name in shared else values[name][..., chunk].copy() for name in self.features]
+                )
             return as_lists(chances)
 
         prepare_workers()
-        return F.arrow_udf(trace, ArrayType(DoubleType()))(*map(F.expr, paths.values()), *fixed)
+        return F.arrow_udf(trace, ArrayType(DoubleType()))(*map(F.expr, own.values()), *(fixed or [F.lit(0.0)]))
 
     def predict_arrays(self, values: Sequence[np.ndarray]) -> np.ndarray:
         shape = np.broadcast_shapes(*(column.shape for column in values))
-        is_small = np.diff(self.roots, append=len(self.left)) <= _SMALL_TREE_NODES
+        is_small = self._is_small()
         # Trees are summed by the shape of their result, so that one which ignores a moving feature stays cheap.
         totals = defaultdict(float)
         for root in self.roots[is_small].tolist():
             leaves = self._tested(root, root, values)
-            totals[leaves.shape] += self.value[root:][leaves]
+            totals[leaves.shape] += taken(self.value[root:], leaves)
         if not is_small.all():
             matrix = np.array([np.broadcast_to(column, shape).ravel() for column in values])
             totals[shape] += self._walked(matrix, np.flatnonzero(~is_small)).reshape(shape)
@@ -110,6 +121,9 @@ class TreeEnsemble:
         rows = spark.createDataFrame(pa.table(nodes)).coalesce(math.ceil(len(self.node_no) / NODES_PER_TASK))
         return rows.select(F.lit(name).alias("model_name"), "*")
 
+    def _is_small(self) -> np.ndarray:
+        return np.diff(self.roots, append=len(self.left)) <= _SMALL_TREE_NODES
+
     def _tested(self, root: int, node: int, values: Sequence[np.ndarray]) -> np.ndarray:
         """The leaves reached from a node, as bytes counted from the root, by testing every split on all rows."""
         if self.is_leaf[node]:

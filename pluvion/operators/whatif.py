@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 
 from pluvion.columns import CORE_MEASURES, MODEL_FEATURES
-from pluvion.functions.sql import aggregate, derive, double, over, project, quoted, stack
+from pluvion.functions.sql import aggregate, array_of, derive, double, over, project, quoted, stack, substituted
 from pluvion.functions.weather import formulas_for, inputs_of
-from pluvion.models.base import Model, require_features
+from pluvion.models.base import FeaturePath, Model, require_features
 from pluvion.operators.scenarios import WET_FROM
 from pluvion.operators.splits import SEED, random_sample
 from pluvion.sources.tables import Catalog
@@ -52,7 +52,8 @@ def two_measure_grid(
     n_steps: int = 40,
 ) -> DataFrame:
     """Per row and ``step_no`` of one measure, the chances along another and the steps where the verdict flips."""
-    stepped = rows.drop(across).selectExpr("*", f"posexplode({_grid(catalog, across, n_steps)}) AS (step_no, {across})")
+    steps = array_of(_grid(catalog, across, n_steps))
+    stepped = rows.drop(across).selectExpr("*", f"posexplode({steps}) AS (step_no, {across})")
     lines = derive(require_features(stepped, model), **_dependents(across))
     flips = f"(probs[step] >= {WET_FROM}) != (probs[step - 1] >= {WET_FROM})"
     return project(
@@ -74,7 +75,7 @@ def tornado(
     for measure in CORE_MEASURES:
         lo, hi, _ = catalog[measure]
         step = double(deviations * (hi - lo) / DEVIATIONS_PER_RANGE)
-        ends[measure] = f"array(greatest({double(lo)}, {measure} - {step}), least({double(hi)}, {measure} + {step}))"
+        ends[measure] = [f"greatest({double(lo)}, {measure} - {step})", f"least({double(hi)}, {measure} + {step})"]
     unchanged = require_features(rows, model).withColumn("prob_rain", model.prediction())
     swing = "abs(probs[1] - probs[0])"
     bars = project(
@@ -116,31 +117,32 @@ def partial_dependence(
     # Summing the arrays place by place spares turning every row into dozens.
     totals = f"array({', '.join(f'sum(probs[{point}])' for point in range(n_points))})"
     sums = aggregate(_curves(rows, [], model, grids), ["feature"], probs=totals, n_rows="count(*)")
-    grid = f"CASE feature {' '.join(f'WHEN {quoted(measure)} THEN {values}' for measure, values in grids.items())} END"
-    points = _points(derive(sums, grid=grid))
+    cases = " ".join(f"WHEN {quoted(measure)} THEN {array_of(grid)}" for measure, grid in grids.items())
+    points = _points(derive(sums, grid=f"CASE feature {cases} END"))
     return points.selectExpr("feature", "point_no", "feature_value", "prob_rain / n_rows AS mean_prob", "n_rows")
 
 
-def _grid(catalog: Catalog, measure: str, n_points: int) -> str:
-    return f"array({', '.join(map(double, catalog[measure].grid(n_points)))})"
+def _grid(catalog: Catalog, measure: str, n_points: int) -> FeaturePath:
+    return catalog[measure].grid(n_points)
 
 
 def _dependents(measure: str) -> dict[str, str]:
     return {name: formula for name, formula in formulas_for(*MODEL_FEATURES).items() if measure in inputs_of(name)}
 
 
-def _curve(model: Model, measure: str, values: str) -> Column:
-    # The lambda's variable hides the column of the same name, so the usual formulas apply unchanged.
-    derived = {name: f"transform({values}, {measure} -> {formula})" for name, formula in _dependents(measure).items()}
+def _curve(model: Model, measure: str, values: FeaturePath) -> Column:
+    # Written out for each point, the usual formulas are compiled; inside ``transform`` Spark would interpret them.
+    formulas = _dependents(measure).items()
+    derived = {name: [substituted(formula, measure, value) for value in values] for name, formula in formulas}
     return model.curve({measure: values, **derived})
 
 
-def _curves(rows: DataFrame, keep: Sequence[str], model: Model, grids: Mapping[str, str]) -> DataFrame:
+def _curves(rows: DataFrame, keep: Sequence[str], model: Model, grids: Mapping[str, FeaturePath]) -> DataFrame:
     """One row per row and measure: ``feature``, the values tried as ``grid`` and the chances as ``probs``."""
     traced = require_features(rows, model).withColumns(
         {f"{measure}_probs": _curve(model, measure, grid) for measure, grid in grids.items()}
     )
-    curves = {measure: (grid, f"{measure}_probs") for measure, grid in grids.items()}
+    curves = {measure: (array_of(grid), f"{measure}_probs") for measure, grid in grids.items()}
     return traced.selectExpr(*keep, stack(curves, ("feature", "grid", "probs")))
 
 
