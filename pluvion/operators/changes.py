@@ -13,7 +13,7 @@ from pluvion.operators import history
 from pluvion.operators.lookup import Lookup
 from pluvion.operators.ordering import first_rows
 from pluvion.operators.prediction import first_reports
-from pluvion.session import materialize_measured
+from pluvion.session import materialize, materialize_measured
 
 STATION_DAY = ("station", "obs_date")
 IS_KNOWN_CHANGE = "(change_kind IN ('upsert', 'delete')) IS TRUE"
@@ -89,14 +89,24 @@ def changed_lags(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     and the seven before it. Reports that are stored already are not new.
     """
     columns = (*REPORT_KEYS, *history.LAGGED_MEASURES)
+    arrivals = materialize(arrivals.select(*columns))
     starts = Lookup(aggregate(arrivals, ["station"], first_new="min(obs_date)"), ["station"])
-    old = project(starts.attach(stored), *columns, "origin", "first_new", is_new="false")
-    overlapping = old.where("obs_date >= first_new").drop("first_new")
-    lead_in = first_rows(old.where("obs_date < first_new"), ["station"], history.NEWEST_FIRST, history.HISTORY_LENGTH)
-    new = project(arrivals.join(overlapping, "obs_id", "left_anti"), *columns, origin="'inserted'", is_new="true")
-    context, n_rows = materialize_measured(new.unionByName(overlapping).unionByName(lead_in.drop("first_new")))
+    values = project(stored, *columns, is_inserted="origin = 'inserted'")
+    old, n_old = materialize_measured(_overlap_and_lead_in(values, starts))
+    new, n_new = materialize_measured(arrivals.join(old.where("overlaps"), "obs_id", "left_anti"))
+    context = derive(new, is_inserted="true", is_new="true").unionByName(derive(old.drop("overlaps"), is_new="false"))
     follows_new = history.across_preceding("max(is_new)", history.HISTORY_LENGTH)
     formulas = {**history.lag_formulas(), "follows_new": follows_new}
-    recomputed = history.with_history(context, formulas, slices=history.station_slices(context, n_rows))
-    changed = derive(recomputed.where("is_new OR follows_new"), origin="IF(origin = 'kept', 'refreshed', origin)")
-    return changed.drop("is_new", "follows_new")
+    recomputed = history.with_history(context, formulas, slices=history.station_slices(context, n_old + n_new))
+    changed = derive(recomputed.where("is_new OR follows_new"), origin="IF(is_inserted, 'inserted', 'refreshed')")
+    return changed.drop("is_inserted", "is_new", "follows_new")
+
+
+def _overlap_and_lead_in(stored: DataFrame, starts: Lookup) -> DataFrame:
+    """In one pass, each station's rows from its ``first_new`` date on, marked by ``overlaps``, and the seven before."""
+    numbered = starts.attach(derive(stored, row_no="monotonically_increasing_id()"))
+    dated = numbered.where("obs_date IS NOT NULL AND first_new IS NOT NULL")
+    # Each overlapping row is a group of its own, which the limit keeps and which spreads a busy station over tasks.
+    grouped = project(dated, *stored.columns, overlap_no="IF(obs_date >= first_new, row_no, NULL)")
+    kept = first_rows(grouped, ["station", "overlap_no"], history.NEWEST_FIRST, history.HISTORY_LENGTH)
+    return project(kept, *stored.columns, overlaps="overlap_no IS NOT NULL")
