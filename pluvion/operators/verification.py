stream_forecast_verification: shuffle reports only where needed

Symptom: stream_forecast_verification wrote and read 430 MB of shuffle for 0.07 GB of input.
Evidence: Reports made up 291 MB of it: 93 to pick each station day's lowest id, 75 to place the same rows in their log, and 124 to join them, even on dates without any forecast.
Fix: The tasks that pick the lowest ids write the log themselves, unless a batch spans over 32 partitions. A date is verified only once it has a forecast. Every report is still stored, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1039 -> 1016 s, shuffle 5.45 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 537 MB; at 6 GB of input CPU 4896 -> 3682 s, shuffle 32.01 -> 22.70 GB, spill 6.91 -> 0.00 GB, read 9.32 -> 8.70 GB, longest task 84 -> 17 s, peak JVM execution memory of a task 1174 -> 772 MB; with hot keys, at 1 GB of input CPU 943 -> 956 s, shuffle 4.79 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from pluvion.functions.sql import aggregate, derive, project
@@ -18,8 +20,15 @@ def outcomes(reports: DataFrame) -> DataFrame:
     return project(reports, "station", "obs_date AS forecast_date", "obs_id", "max_temp", label=LABEL)
 
 
-def actuals(observed: DataFrame) -> DataFrame:
-    """Of the ``outcomes`` of each station day the one with the lowest id, even where its values are null."""
+def actuals(observed: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Of the ``outcomes`` of each station day the one with the lowest id, even where its values are null.
+
+    ``sorted_by`` names columns that follow from the station day. They are kept, and a task's rows come in their order.
+    """
+    if sorted_by:
+        # Spark aggregates a struct by sorting on the keys, so a task needs no hash table beside its sort.
+        keys, lowest = [*sorted_by, *DAY_KEY], "min_by(struct(obs_id, max_temp, label), obs_id)"
+        return aggregate(observed, keys, lowest=lowest).select(*keys, "lowest.*")
     return aggregate(
         observed, DAY_KEY, obs_id="min(obs_id)", max_temp="min_by(max_temp, obs_id)", label="min_by(label, obs_id)"
     )

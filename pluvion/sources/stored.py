@@ -77,6 +77,11 @@ class StoredTable:
         if state and state["pending"]:
             self._apply_staged(state["emptied"])
 
+    @property
+    def partition(self) -> str:
+        """The formula for a row's partition number."""
+        return self._partition
+
     def create(self, rows: DataFrame) -> None:
         """Write the table's first content. The layout goes last and marks the table as existing."""
         self._write(derive(rows, **{PART: self._partition}), "static")

@@ -19,6 +19,9 @@ BATCH = "batch_no"
 # The most input that one batch takes, unless a single file is larger.
 BATCH_BYTES = 32 << 30
 
+# A task that wrote to more partitions than this would leave too many small files.
+MAX_FILES_PER_TASK = 32
+
 
 def read_deliveries(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the files that arrive in a folder, against the declared schema of the input table ``name``."""
@@ -101,9 +104,17 @@ class PartitionedLog:
         found = collect_at_most(rows.selectExpr(self.partition).dropna().distinct(), MAX_PARTITIONS, "partitions")
         return [row[0] for row in found]
 
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store a batch's rows, in place of those of an earlier attempt at it."""
-        placed = derive(rows, **{PART: self.partition, BATCH: f"{batch_no}L"}).hint("rebalance", PART)
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition number, which they may bring along to ``write``."""
+        return rows if PART in rows.columns else derive(rows, **{PART: self.partition})
+
+    def write(self, rows: DataFrame, batch_no: int, rebalance: bool = True) -> None:
+        """Store a batch's rows, in place of those of an earlier attempt at it.
+
+        Without ``rebalance``, rows are written by the tasks that hold them, in a file for each task and partition.
+        """
+        numbered = derive(self.with_partition(rows), **{BATCH: f"{batch_no}L"})
+        placed = numbered.hint("rebalance", PART) if rebalance else numbered
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PART, BATCH).parquet(self._rows)
 

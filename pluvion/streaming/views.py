@@ -8,7 +8,10 @@ remembered for good is therefore kept in the tables, and in Spark's state store
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pluvion.columns import REPORT_KEYS, REPORT_TYPES
@@ -22,8 +25,8 @@ from pluvion.operators.profiling import RAIN_COUNTS, RAIN_RATE
 from pluvion.session import in_parallel, materialize
 from pluvion.sources import report_files
 from pluvion.sources.report_files import LINE_KEY
-from pluvion.sources.stored import StoredTable, by_date, by_hash
-from pluvion.streaming.deliveries import BATCH, BatchTable, PartitionedLog, for_each_batch
+from pluvion.sources.stored import PART, StoredTable, by_date, by_hash
+from pluvion.streaming.deliveries import BATCH, MAX_FILES_PER_TASK, BatchTable, PartitionedLog, for_each_batch
 
 
 class LoadedFiles:
@@ -199,22 +202,35 @@ class DailyVerification:
         return for_each_batch(both, f"{self.folder}/checkpoint", self.apply)
 
     def apply(self, arrivals: DataFrame, batch_no: int) -> None:
-        """Store a batch's forecasts and outcomes, then verify the dates among them."""
+        """Store a batch's forecasts and outcomes, then verify those of its dates that have any forecast."""
         forecasts = arrivals.where("obs_id IS NULL").select(*self._FORECAST)
-        actuals = verification.actuals(arrivals.where("obs_id IS NOT NULL"))
-        # The calendar bounds both lists.
-        (dates, partitions), _, _ = in_parallel(
+        outcomes = self._actuals.with_partition(arrivals.where("obs_id IS NOT NULL"))
+        actuals = verification.actuals(outcomes, sorted_by=[PART])
+        days = self._days_of(arrivals)
+        # The actuals leave their own shuffle evenly spread and in the order of their partitions, ready to be written.
+        is_scattered = len({day.log_part for day in days}) > MAX_FILES_PER_TASK
+        verified, _, _ = in_parallel(
             self.spark,
             [
-                arrivals.selectExpr("collect_set(forecast_date)", f"collect_set({self._forecasts.partition})").first,
+                lambda: self._verified_dates(sorted({day.table_part for day in days})),
                 lambda: self._forecasts.write(forecasts, batch_no),
-                lambda: self._actuals.write(actuals, batch_no),
+                lambda: self._actuals.write(actuals, batch_no, rebalance=is_scattered),
             ],
         )
-        if dates:
-            touched = f"forecast_date IN ({', '.join(map(date_literal, dates))})"
+        if due := [day for day in days if day.has_forecast or day.forecast_date in verified]:
+            touched = f"forecast_date IN ({', '.join(date_literal(day.forecast_date) for day in due)})"
+            partitions = sorted({day.log_part for day in due})
             sides = (log.read(partitions).where(touched) for log in (self._forecasts, self._actuals))
             self._table.upsert(verification.daily_errors(*sides), changes.FORECAST_DAY)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _days_of(self, arrivals: DataFrame) -> list[Row]:
+        """A batch's dates, which the calendar bounds, with their partitions and whether a forecast came for them."""
+        days = aggregate(arrivals, ["forecast_date"], has_forecast="bool_or(obs_id IS NULL)").dropna()
+        return derive(days, log_part=self._forecasts.partition, table_part=self._table.partition).collect()
+
+    def _verified_dates(self, partitions: Sequence[int]) -> set[datetime.date]:
+        """The dates in some partitions for which earlier batches brought forecasts."""
+        return set(self._table.read(partitions).selectExpr("collect_set(forecast_date)").first()[0])
